@@ -47,6 +47,11 @@ def midnight(day: str) -> str:
     return f"CAST({day} AS TIMESTAMP_NTZ)"
 
 
+def hour_of(moment: str) -> str:
+    """The start of the hour of ``moment``."""
+    return f"({midnight(f'date({moment})')} + hour({moment}) * INTERVAL 1 HOUR)"
+
+
 def month_of(moment: str) -> str:
     """The first day of the month of ``moment``."""
     return f"trunc(date({moment}), 'month')"

@@ -46,14 +46,8 @@ def misfits(text: str, sql_type: str) -> str:
 
 
 def split_record(line: str) -> str:
-    """All fields of a CSV record of unknown width, unquoted, with null for an empty one."""
+    """All fields of a CSV record of unknown width, without their quoting."""
     fields = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1)"
     inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform({fields}, field -> CASE WHEN field IN ('', '""') THEN NULL
-        WHEN field LIKE '"%"' THEN {inner} ELSE field END)"""
-
-
-def date_in_name(path: str, prefix: str) -> str:
-    """The date of the first ``<prefix>_YYYYMMDD.csv`` in ``path``; null if absent or not a real date."""
-    digits = f"regexp_extract({path}, concat({prefix}, '_([0-9]{{8}})[.]csv'), 1)"
-    return f"try_cast(regexp_replace({digits}, '(....)(..)(..)', '$1-$2-$3') AS DATE)"
+    unquoted = f"""transform({fields}, field -> if(field LIKE '"%"', {inner}, field))"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,6 +12,9 @@ from mixlake.functions.rules import Rules
 
 KM_PER_DEGREE = 111
 
+# Coordinates have eight decimals. Counted in these steps they are whole numbers, whose differences are exact.
+STEPS_PER_DEGREE = 10**8
+
 _NO_POSITION = "{lat} IS NULL OR {lon} IS NULL"
 
 
@@ -38,6 +42,23 @@ class Band(NamedTuple):
         return f"({lat} IS NOT NULL AND {lon} >= {self.west} AND {lon} <= {self.east})"
 
 
+class FlatMap(NamedTuple):
+    """A plane on which one step in ``x`` and in ``y`` has a fixed length in kilometres."""
+
+    x_km: float
+    y_km: float
+
+    def km(self, dx: str, dy: str) -> str:
+        """The straight-line length of an offset."""
+        east, north = f"(({dx}) * {self.x_km!r}D)", f"(({dy}) * {self.y_km!r}D)"
+        return f"sqrt({east} * {east} + {north} * {north})"
+
+
+def steps(degrees: str) -> str:
+    """A latitude as ``y``, or a longitude as ``x``, of a city's flat map."""
+    return f"rint(double({degrees}) * {STEPS_PER_DEGREE})"
+
+
 @dataclass(frozen=True)
 class City:
     """The map that sites are labelled by. Where zones overlap, the one listed first wins."""
@@ -95,6 +116,12 @@ class City:
             "DENSIDAD_BAJA_PERIFERICA",
         )
 
+    @property
+    def flat_map(self) -> FlatMap:
+        """The map for distances between any two places, with longitudes shrunk as at the centre."""
+        step_km = KM_PER_DEGREE / STEPS_PER_DEGREE
+        return FlatMap(step_km * math.cos(math.radians(self.centre[0])), step_km)
+
     def km_from_centre(self, lat: str, lon: str) -> str:
         """Straight-line distance on a flat map, with degrees of longitude shrunk at the site's latitude."""
         north = f"double({lat} - ({self.centre[0]}))"

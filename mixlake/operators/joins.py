@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
+from mixlake.session import materialize
+
+BROADCAST_ROWS = 100_000
+
+
+def _fetch(df: DataFrame, max_rows: int) -> DataFrame | None:
+    head = df.limit(max_rows + 1).toArrow()
+    return df.sparkSession.createDataFrame(head, df.schema) if head.num_rows <= max_rows else None
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,10 +23,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     A larger one is returned as it came and gets a shuffle join. Left alone, Spark would learn that an
     aggregate is small only after it had begun to shuffle the large side of the join.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    small = _fetch(df, max_rows)
+    return df if small is None else F.broadcast(small)
+
+
+def settle(df: DataFrame, max_rows: int = 1000) -> DataFrame:
+    """Compute a ``df`` that is used many times: into a local table up to ``max_rows``, else into the shared folder."""
+    small = _fetch(df, max_rows)
+    return materialize(df)[0] if small is None else small
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

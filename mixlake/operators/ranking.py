@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import aggregate, derive, project
@@ -29,33 +29,46 @@ class Ranking(NamedTuple):
     total: str | None = None
 
 
-def _sorted_slices(df: DataFrame, ranking: Ranking, ties: Sequence[str] = ()) -> DataFrame:
+def _sorted_slices(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort ``df`` across the cluster, adding each row's ``_slice`` and a ``_serial`` that counts up in it.
 
     The slice edges come from a sample, so they are fixed by a checkpoint before anything relies on them.
     """
-    order = [*ranking.within, F.desc_nulls_last(ranking.by), *ties]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(derive(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
 
 
-def _with_slice_offsets(sliced: DataFrame, ranking: Ranking, weight: str) -> DataFrame:
-    """Add ``_before``, the group's weight in earlier slices, ``_first``, its lowest serial here, and its total."""
-    keys = [*ranking.within, "_slice"]
-    group = f"PARTITION BY {', '.join(ranking.within)}" if ranking.within else ""
-    of_slice = {"_weight": f"sum({weight})", "_first": "min(_serial)"}
-    of_group = {"_before": f"sum(_weight) OVER ({group} ORDER BY _slice) - _weight"}
-    if ranking.total:
-        of_slice["_sum"] = f"sum({ranking.by} * {weight})"
-        of_group[ranking.total] = f"sum(_sum) OVER ({group})"
-    offsets = project(aggregate(sliced, keys, **of_slice), *keys, "_first", **of_group)
+def _with_slice_offsets(sliced: DataFrame, within: Sequence[str], weight: str, totals: Mapping[str, str]) -> DataFrame:
+    """Add ``_before``, the group's weight in earlier slices, ``_first``, its lowest serial here, and ``totals``."""
+    keys = [*within, "_slice"]
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    sums = {name: f"sum({value})" for name, value in totals.items()}
+    offsets = project(
+        aggregate(sliced, keys, _weight=f"sum({weight})", _first="min(_serial)", **sums),
+        *keys,
+        "_first",
+        _before=f"sum(_weight) OVER ({group} ORDER BY _slice) - _weight",
+        **{name: f"sum({name}) OVER ({group})" for name in totals},
+    )
     return lookup(sliced, broadcast_if_small(offsets), keys)
 
 
+def with_row_number(
+    df: DataFrame,
+    name: str,
+    within: Sequence[str],
+    order: Sequence[str | Column],
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Number the rows of each group 1, 2, 3… in ``order``. ``totals`` adds the group's sums of columns."""
+    placed = _with_slice_offsets(_sorted_slices(df, [*within, *order]), within, "1", totals or {})
+    return derive(placed, **{name: "_before + _serial - _first + 1"}).drop("_slice", "_serial", "_first", "_before")
+
+
 def with_position(df: DataFrame, name: str, ranking: Ranking, ties: Sequence[str]) -> DataFrame:
     """Add each row's position 1, 2, 3… in its group. Equal values go by ``ties``, ascending, nulls first."""
-    placed = _with_slice_offsets(_sorted_slices(df, ranking, ties), ranking, "1")
-    return derive(placed, **{name: "_before + _serial - _first + 1"}).drop("_slice", "_serial", "_first", "_before")
+    totals = {ranking.total: ranking.by} if ranking.total else {}
+    return with_row_number(df, name, ranking.within, [F.desc_nulls_last(ranking.by), *ties], totals)
 
 
 def with_positions(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequence[str]) -> DataFrame:
@@ -79,14 +92,15 @@ def with_positions(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequenc
     return lookup(df, aggregate(placed, keys, **columns), keys)
 
 
-def with_rank(df: DataFrame, name: str, ranking: Ranking) -> DataFrame:
-    """Add each row's rank in its group, where ties share a rank and leave a gap: 1, 1, 3.
+def with_rank(df: DataFrame, name: str, by: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's rank in its group, greatest first and nulls last. Ties share one and leave a gap: 1, 1, 3.
 
     Only the distinct values are sorted, so any number of rows may tie. ``df`` is read twice.
     """
-    keys = [*ranking.within, ranking.by]
-    values = _with_slice_offsets(_sorted_slices(aggregate(df, keys, _rows="count(*)"), ranking), ranking, "_rows")
-    in_slice = f"PARTITION BY {', '.join([*ranking.within, '_slice'])} ORDER BY _serial"
+    keys = [*within, by]
+    sliced = _sorted_slices(aggregate(df, keys, _rows="count(*)"), [*within, F.desc_nulls_last(by)])
+    values = _with_slice_offsets(sliced, within, "_rows", {})
+    in_slice = f"PARTITION BY {', '.join([*within, '_slice'])} ORDER BY _serial"
     ranks = derive(values, **{name: f"_before + sum(_rows) OVER ({in_slice}) - _rows + 1"})
     return lookup(df, ranks.drop("_rows", "_slice", "_serial", "_first", "_before"), keys)
 

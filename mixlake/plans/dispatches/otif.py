@@ -42,12 +42,12 @@ def in_full(delivered: str, ordered: str) -> str:
 
 
 TICKET_ON_TIME = on_time(delay_minutes("start_time", "on_job_time"))
-TICKET_OTIF = f"({TICKET_ON_TIME} AND {in_full('delv_qty', 'order_qty')})"
+TICKET_OTIF = f"({TICKET_ON_TIME} AND delv_qty >= {FULL_SHARE} * order_qty)"
 
 
-def order_totals(tickets: DataFrame, order_qty: Literal["sum", "max"] = "sum") -> DataFrame:
-    """The sums and extreme times that an order is judged by."""
-    singles = project(
+def ticket_totals(tickets: DataFrame) -> DataFrame:
+    """The sums and extreme times that an order is judged by, as if each ticket were its only one."""
+    return project(
         derive(require(tickets, "order_code", "order_date"), order_date="date(order_date)"),
         *ORDER_KEYS,
         "order_qty",
@@ -57,7 +57,6 @@ def order_totals(tickets: DataFrame, order_qty: Literal["sum", "max"] = "sum") -
         planned_delivery_time="start_time",
         actual_delivery_time="on_job_time",
     )
-    return combine_totals(singles, order_qty)
 
 
 def combine_totals(totals: DataFrame, order_qty: Literal["sum", "max"] = "sum") -> DataFrame:
@@ -97,7 +96,7 @@ def order_otif(tickets: DataFrame, order_qty: Literal["sum", "max"] = "sum") ->
     The ordered quantity is the sum over the tickets, which is right where each states its own load. Pass
     ``order_qty="max"`` for a source that repeats the whole order's quantity on every ticket.
     """
-    return with_verdict(order_totals(tickets, order_qty))
+    return with_verdict(combine_totals(ticket_totals(tickets), order_qty))
 
 
 def otif_summary(orders: DataFrame) -> DataFrame:

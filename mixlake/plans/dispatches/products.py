@@ -1,6 +1,6 @@
 """The tables that the delivery domain publishes."""
 
-from mixlake.sources.lake import Product
+from mixlake.sources.lake import Partition, Product
 
 _PLANT_DAY = {
     "plant_code": ("string", "Plant that loaded the trucks"),
@@ -10,6 +10,7 @@ _PLANT_DAY = {
     "fecha_analisis": ("date", "Day of the orders"),
 }
 _FILE_DATE = {"file_date": ("date", "Date of the file that brought the tickets")}
+_BY_FILE_DATE = Partition("file_date")
 
 DISPATCH_CYCLE = Product(
     domain="operaciones",
@@ -42,6 +43,7 @@ DISPATCH_CYCLE = Product(
         "productividad": ("double", "Cubic metres per minute of the cycle"),
         **_FILE_DATE,
     },
+    partition=_BY_FILE_DATE,
 )
 
 ORDER_OTIF = Product(
@@ -69,6 +71,7 @@ ORDER_OTIF = Product(
         "otif_category": ("string", "Perfect, Late, Short, or Late&Short, which also covers the unknown"),
         **_FILE_DATE,
     },
+    partition=_BY_FILE_DATE,
 )
 
 PLANT_OTIF_DAILY = Product(
@@ -94,6 +97,7 @@ PLANT_OTIF_DAILY = Product(
         "productos_despachados": ("bigint", "Distinct mixes"),
         **_FILE_DATE,
     },
+    partition=_BY_FILE_DATE,
 )
 
 PLANT_VOLUME_COLUMNS = {

@@ -9,8 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -73,14 +72,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, int]:
     """Write ``df`` to the shared folder; return the stored rows and how many meet ``count_where``.
 
-    Loops use this instead of ``checkpoint``: the count that ends the loop comes with the write, and
-    the next pass is planned from the true size of the files instead of a compounding estimate.
+    Loops use this instead of ``checkpoint``, so that the next pass is planned from the true size of the
+    files instead of a compounding estimate.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "step")
-    seen = Observation()
-    df.observe(seen, F.expr(f"count_if({count_where}) AS matching")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), seen.get["matching"]
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored, stored.where(count_where).count()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

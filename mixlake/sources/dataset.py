@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, LINEAGE, ORDERS, TICKETS, ddl
+from mixlake.sources.files import Files, escape_glob
 
 # The day that reports on a dataset look back from unless they are given another.
 REPORT_DATE = date(2024, 7, 1)
 
+STREAM_BATCH_BYTES = 2**40
+
 TABLES = {
     "raw_pedidos": {**ORDERS.columns, **LINEAGE},
     "raw_despachos": {**TICKETS.columns, **LINEAGE},
@@ -50,6 +53,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+    """A table's files as a stream, in batches of about ``batch_bytes`` at most."""
+    path = table_path(data_dir, name)
+    # A file stream takes a single file only in the form of a pattern.
+    pattern = path if Files(spark, path).is_folder(path) else f"{escape_glob(path[:-1])}[{path[-1]}]"
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze order lines."""
     return read_table(spark, data_dir, ORDERS.bronze_name)

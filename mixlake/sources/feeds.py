@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 # Columns that CSV headers spell differently from the tables.
 HEADER_SPELLINGS = {"tamano_de_carga": "tamaño_de_carga"}
+TABLE_SPELLINGS = {header: name for name, header in HEADER_SPELLINGS.items()}
 
 # What a load adds to every row of a dated feed.
 LINEAGE = {"file_date": "date", "source_file_path": "string", "inserted_at": "timestamp_ntz"}
@@ -19,12 +20,22 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of extract. ``name`` is both its landing folder and the prefix of its files."""
+    """One kind of extract, landed in the folder ``name``.
+
+    A ``dated`` feed brings new rows in files called ``<name>_YYYYMMDD.csv``. Any other is a snapshot, of
+    which all files in the folder are parts.
+    """
 
     name: str
     domain: str
     description: str
     columns: Mapping[str, str]
+    dated: bool = False
+
+    @property
+    def file_pattern(self) -> str:
+        """The names in the folder that belong to the feed."""
+        return f"{self.name}_*.csv" if self.dated else "*"
 
     @property
     def bronze_name(self) -> str:
@@ -41,6 +52,7 @@ ORDERS = Feed(
     name="pedidos",
     domain="comercial",
     description="Order lines as received from the order system",
+    dated=True,
     columns={
         "proj_code": "bigint",
         "order_date": "timestamp_ntz",
@@ -71,6 +83,7 @@ TICKETS = Feed(
     name="despachos",
     domain="operaciones",
     description="Truck tickets as received from the dispatch system, one per delivery",
+    dated=True,
     columns={
         "proj_code": "bigint",
         "order_date": "timestamp_ntz",

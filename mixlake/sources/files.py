@@ -16,11 +16,6 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark's readers pass over it, as they do over markers and checksums."""
-        return self.name.startswith(("_", "."))
-
 
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally, even if it holds brackets or stars."""
@@ -31,6 +26,7 @@ class Files:
     """The file system that holds ``root``. Rows never pass through here; Spark reads and writes those."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._io = spark._jvm.java.io
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,34 +34,37 @@ class Files:
         """Whether a file or folder is at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what is at ``path`` is a folder."""
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``, by name; nothing if it does not exist."""
+        """What lies directly in ``folder``, by name, without the markers and checksums that Spark hides."""
         if not self.exists(folder):
             return []
         found = ((item.getPath().getName(), item.isDirectory()) for item in self._fs.listStatus(self._path(folder)))
-        return sorted(Entry(name, f"{folder}/{name}", is_folder) for name, is_folder in found)
+        return sorted(Entry(name, f"{folder}/{name}", is_folder) for name, is_folder in found if name[0] not in "_.")
 
-    def head(self, path: str, size: int) -> bytes:
-        """The first ``size`` bytes of a file, or all of a shorter one."""
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readNBytes(size))
-
-    def read_note(self, path: str) -> str:
-        """The text of a small file."""
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+    def first_line(self, path: str) -> str:
+        """The first line of a file; empty if it has none."""
+        stream = self._io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8")
+        with closing(self._io.BufferedReader(stream)) as reader:
+            return reader.readLine() or ""
 
     def write_note(self, path: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""
-        draft = f"{path}.draft"
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_draft_{name}"
         with closing(self._fs.create(self._path(draft))) as stream:
             stream.write(text.encode())
         self.move(draft, path)
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and any missing parents."""
+        self._fs.mkdirs(self._path(path))
+
     def move(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is not in use."""
+        """Give a file or folder a name that is not in use, in a folder that exists."""
         destination = self._path(target)
-        if not self._fs.exists(destination.getParent()):
-            self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +16,15 @@ from mixlake.functions.literals import literal
 from mixlake.operators.frames import derive, project
 from mixlake.session import scratch_path
 from mixlake.sources.feeds import Feed
-from mixlake.sources.tables import replace_table, table_location
+from mixlake.sources.tables import PartitionedTable, read_stored, replace_table
+
+
+class Partition(NamedTuple):
+    """The column that a table is changed by. One that is not among its columns has a type and a ``value``."""
+
+    column: str
+    sql_type: str | None = None
+    value: str | None = None
 
 
 @dataclass(frozen=True)
@@ -28,11 +37,14 @@ class Product:
     comment: str
     columns: Mapping[str, tuple[str, str]]
     stamp: str = "created_at"
+    partition: Partition | None = None
 
     @property
     def schema(self) -> StructType:
-        """The stored columns with their comments, the run time last."""
+        """The stored columns with their comments: the product's own, the run time, and any partition column."""
         columns = {**self.columns, self.stamp: ("timestamp_ntz", "When the run that wrote the row began")}
+        if self.partition and self.partition.value:
+            columns[self.partition.column] = (self.partition.sql_type, "The partition that holds the row")
         fields = (f"{name} {sql_type} COMMENT {literal(comment)}" for name, (sql_type, comment) in columns.items())
         return StructType.fromDDL(", ".join(fields))
 
@@ -41,8 +53,11 @@ class Product:
         return project(df, **{name: f"CAST({name} AS {self.columns[name][0]})" for name in names or self.columns})
 
     def stamped(self, df: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-        """``df`` as it is stored: with the run time and the column comments."""
-        return derive(df, **{self.stamp: literal(run_time(run_ts))}).to(self.schema)
+        """``df`` as it is stored, in the form of ``schema``."""
+        added = {self.stamp: literal(run_time(run_ts))}
+        if self.partition and self.partition.value:
+            added[self.partition.column] = self.partition.value
+        return derive(df, **added).to(self.schema)
 
 
 @dataclass(frozen=True)
@@ -78,17 +93,29 @@ class Lake:
         """The name that ``product`` is published under."""
         return self.qualify(product.domain, product.layer, product.name)
 
+    def open(self, product: Product) -> PartitionedTable:
+        """The table of a product that is changed partition by partition, ready for use."""
+        table = PartitionedTable(self.spark, self.table(product), product.partition.column)
+        table.open(product.schema, product.comment)
+        return table
+
     def publish(self, product: Product, df: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-        """Replace the stored rows of ``product`` with ``df``. Returns them as stored, without the run time."""
-        table = self.table(product)
-        replace_table(product.stamped(df, run_ts), table, product.comment)
-        return self.spark.table(table).drop(product.stamp)
+        """Replace the whole table of ``product`` with ``df``, unpartitioned. Returns the rows as stored."""
+        replace_table(product.stamped(df, run_ts), self.table(product), product.comment)
+        return self.read(product)
+
+    def publish_view(self, product: Product, source: Product) -> DataFrame:
+        """Show the stored rows of ``source`` under the name of ``product``, without copying them."""
+        view = self.table(product)
+        columns = ", ".join(f"{column.name} COMMENT {literal(column.metadata['comment'])}" for column in product.schema)
+        rows = f"SELECT {', '.join(product.schema.names)} FROM {self.table(source)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT {literal(product.comment)} AS {rows}")
+        return self.read(product)
 
     def read(self, product: Product) -> DataFrame:
-        """The stored rows of ``product`` without the run time, even if another session's catalog listed them."""
-        table = self.table(product)
-        if self.spark.catalog.tableExists(table):
-            stored = self.spark.table(table)
-        else:
-            stored = self.spark.read.schema(product.schema).parquet(table_location(self.spark, table))
-        return stored.selectExpr(*product.columns)
+        """The product's own columns of its stored rows."""
+        return read_stored(self.spark, self.table(product), product.schema).selectExpr(*product.columns)
+
+    def read_bronze(self, feed: Feed) -> DataFrame:
+        """The loaded rows of ``feed``."""
+        return read_stored(self.spark, self.bronze(feed))

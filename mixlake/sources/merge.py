@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlake.operators.frames import project
 from mixlake.session import checkpoint
 from mixlake.sources.tables import PartitionedTable
 
@@ -16,20 +17,23 @@ def merge_into(
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     meets: str | None = None,
-    change_id: str | None = None,
+    change_id: int | None = None,
 ) -> None:
-    """Fold ``changes`` into ``table``, which must be open.
+    """Fold ``changes``, which are rows as an empty table would store them, into the open ``table``.
 
-    ``combine`` gets the changes together with the stored rows of every partition they touch, both with
-    the columns of ``changes``, and returns what those partitions hold afterwards. A change touches its own
-    partition, and that of each stored row it ``meets``: a join condition on ``stored`` and ``change`` that
-    is needed when a key does not decide its partition. Finding those reads only the columns it names.
+    ``combine`` gets the changes together with the stored rows of every partition they touch, and returns
+    what those partitions hold afterwards. A change touches its own partition, and that of each stored row
+    it ``meets``: a join condition on ``stored`` and ``change`` that is needed when a key does not decide its
+    partition. Finding those reads only the columns it names.
 
     Repeating the latest ``change_id`` does nothing, which makes the replay of a streaming batch harmless.
     """
-    latest = table.finish_rewrite()
+    latest = table.recover()
     if change_id is not None and change_id == latest:
         return
+    if table.is_blank:
+        table.add(table.clustered(changes), None, change_id)
+        return
     changes = checkpoint(changes)
     reached = changes.select(table.column)
     if meets is not None:
@@ -38,3 +42,16 @@ def merge_into(
     if touched := table.partitions_in(reached):
         stored = table.read(touched).selectExpr(*changes.columns)
         table.rewrite(combine(stored.union(changes)), touched, change_id)
+
+
+def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append those of ``rows`` whose ``keys`` the open ``table`` does not have. The keys must decide the partition.
+
+    Only the partitions of ``rows`` are searched. Whatever part of them a stopped attempt wrote counts as seen.
+    """
+    if not table.is_blank:
+        table.register_partitions()
+        rows = checkpoint(rows)
+        seen = project(table.read(table.partitions_in(rows)), _key=f"struct({', '.join(keys)})")
+        rows = rows.join(seen, F.expr(f"_key = struct({', '.join(keys)})"), "left_anti")
+    table.append(table.clustered(rows))

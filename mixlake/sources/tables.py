@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mixlake.functions.literals import Value, identifier, literal, one_of
@@ -24,6 +23,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{dict(details)['Location']}/{table.lower()}"
 
 
+def read_stored(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a table, also if only the catalog of an earlier session listed it."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return spark.read.load(table_location(spark, name), "parquet", schema)
+
+
 def replace_table(df: DataFrame, name: str, comment: str | None = None, partition_by: str | None = None) -> None:
     """Drop the table ``name`` if it exists and create it anew with the rows and column comments of ``df``."""
     spark = df.sparkSession
@@ -34,10 +40,11 @@ def replace_table(df: DataFrame, name: str, comment: str | None = None, partitio
 
 
 class PartitionedTable:
-    """A table that changes one whole partition at a time.
+    """A table that changes whole partitions at a time, through Spark's dynamic partition overwrite.
 
-    Spark writes new partitions beside the table and moves each into place only when every task has
-    succeeded. A job that stops therefore leaves no half-written partition, and can simply be run again.
+    That overwrite is not atomic: a job can stop with some partitions in place, or on an object store with
+    part of one. ``add`` and ``rewrite`` therefore leave a note before and after, and ``open`` undoes or
+    finishes a change that has only the first.
     """
 
     def __init__(self, spark: SparkSession, name: str, column: str) -> None:
@@ -55,25 +62,27 @@ class PartitionedTable:
         return Files(self.spark, self.location)
 
     @property
-    def _staging(self) -> str:
-        return f"{self.location}/_rewrite/staged"
+    def is_blank(self) -> bool:
+        """Whether the table has no partition at all."""
+        return not self._files.entries(self.location)
 
     def open(self, schema: StructType, comment: str = "") -> bool:
         """Make the table ready for use, and tell whether it had to be created.
 
         Partitions that an earlier session wrote are taken up again, so a catalog that forgets its tables
-        loses nothing. A rewrite that was stopped is completed.
+        loses nothing.
         """
         created = False
         if not self.spark.catalog.tableExists(self.name):
             created = not self._files.exists(self.location)
+            self._files.make_folder(self.location)
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
                 f" PARTITIONED BY ({self.column}) COMMENT {literal(comment)} LOCATION {literal(self.location)}"
             )
             if not created:
                 self.register_partitions()
-        self.finish_rewrite()
+        self.recover()
         return created
 
     def recreate(self, schema: StructType, comment: str = "") -> None:
@@ -97,57 +106,76 @@ class PartitionedTable:
 
     def register_partitions(self) -> None:
         """Bring the catalog up to date with the partition folders."""
-        if self._files.exists(self.location):
-            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to their partitions."""
-        self._writer(df).parquet(self.location, mode="append")
-        self.register_partitions()
+        """Add rows to their partitions. After a stop, any part of them may be there."""
+        self._write(df, "append")
 
     def replace(self, df: DataFrame) -> None:
-        """Replace or add the partitions that ``df`` has rows for. No other partition is touched."""
-        self._writer(df).parquet(self.location, mode="overwrite")
-        self.register_partitions()
+        """Replace or add the partitions that ``df`` has rows for. After a stop, the caller must do it again."""
+        self._write(df, "overwrite")
 
     def clear(self, partitions: Collection[Value]) -> None:
         """Leave ``partitions`` without rows."""
         for value in partitions:
             nulls = ", ".join("NULL" for _ in self.read().columns[:-1])
-            target = f"{self.name} PARTITION ({self.column} = {literal(value)})"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+            partition = f"PARTITION ({self.column} = {literal(value)})"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def rewrite(self, df: DataFrame, partitions: Collection[Value], change_id: str | None = None) -> None:
-        """Replace ``partitions`` with rows that were computed from those very partitions.
+    def add(self, df: DataFrame, partitions: Collection[Value] | None, change_id: int | None = None) -> None:
+        """Fill ``partitions``, which have no rows yet, with ``df``. None stands for all of a blank table."""
+        self._note(state="adding", partitions=partitions and list(partitions), change_id=self.recover())
+        self.replace(df)
+        self._note(state="done", change_id=change_id)
+
+    def rewrite(
+        self, df: DataFrame, partitions: Collection[Value], change_id: int | None = None, files: int | None = None
+    ) -> None:
+        """Replace ``partitions`` with ``df``, which may be computed from those very partitions.
 
         Such rows cannot be computed again once some partitions have been swapped, so they are staged
-        first. After a stop, ``finish_rewrite`` publishes the staged rows once more. If ``df`` has an
-        integer column ``_file``, the rows of a partition that agree on it end in one file.
+        first. To choose the files, pass their number and give each row's file in a column ``_file``.
         """
-        df.write.parquet(self._staging, mode="overwrite")
-        filled = self.partitions_in(self.spark.read.schema(df.schema).parquet(self._staging))
-        plan = {
-            "change_id": change_id or uuid.uuid4().hex,
-            "schema": df.schema.jsonValue(),
-            "emptied": [value for value in partitions if value not in filled],
-        }
-        self._files.write_note(f"{self._staging}/_PLAN", json.dumps(plan, default=str))
-        self.finish_rewrite()
-
-    def finish_rewrite(self) -> str | None:
-        """Publish fully staged rows if that is still to do. Returns the latest rewrite's ``change_id``."""
-        if not self._files.exists(f"{self._staging}/_PLAN"):
+        (df if files else self.clustered(df)).write.parquet(self._staging, mode="overwrite")
+        staged = self.spark.read.schema(df.schema).parquet(self._staging)
+        emptied = list(set(partitions) - self.partitions_in(staged))
+        self._note(state="staged", emptied=emptied, files=files, change_id=change_id)
+        self._publish(staged, emptied, files, change_id)
+
+    def recover(self) -> int | None:
+        """Settle a change that was stopped. Returns the ``change_id`` of the last one that took effect."""
+        notes = self._files.entries(self._notes)
+        if not notes:
             return None
-        plan = json.loads(self._files.read_note(f"{self._staging}/_PLAN"))
-        if not self._files.exists(f"{self._staging}/_PUBLISHED"):
-            staged = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(self._staging)
-            if "_file" in staged.columns:
-                self.replace(staged.repartition(self.column, "_file").drop("_file"))
-            else:
-                self.replace(self.clustered(staged))
-            self.clear(plan["emptied"])
-            self._files.write_note(f"{self._staging}/_PUBLISHED")
-        return plan["change_id"]
-
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.column)
+        note = json.loads(self._files.first_line(notes[-1].path))
+        if note["state"] == "adding":
+            self.register_partitions()
+            self.clear(self.partitions_in(self.read(note["partitions"])))
+            self._note(state="done", change_id=note["change_id"])
+        elif note["state"] == "staged":
+            self._publish(self.spark.read.parquet(self._staging), note["emptied"], note["files"], note["change_id"])
+        return note["change_id"]
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.location}/_changes/staged"
+
+    @property
+    def _notes(self) -> str:
+        return f"{self.location}/_changes/notes"
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        df.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode, partitionBy=self.column)
+        self.register_partitions()
+
+    def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, change_id: int | None) -> None:
+        self.replace(staged.repartitionById(files, "_file").drop("_file") if files else staged)
+        self.clear(emptied)
+        self._note(state="done", change_id=change_id)
+
+    def _note(self, **note: object) -> None:
+        notes = self._files.entries(self._notes)
+        number = int(notes[-1].name) + 1 if notes else 0
+        self._files.write_note(f"{self._notes}/{number:010d}", json.dumps(note, default=str))
