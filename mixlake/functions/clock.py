@@ -32,14 +32,9 @@ def delay_minutes(planned: str, actual: str) -> str:
     return f"(({whole_seconds(actual)} - {whole_seconds(planned)}) / 60)"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Exact decimal seconds from ``start`` to ``end``."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
-
-
-def minutes(seconds: str) -> str:
-    """Seconds as minutes, unrounded."""
-    return f"(double({seconds}) / 60)"
+def minutes(duration: str) -> str:
+    """An interval in minutes, unrounded."""
+    return f"(({duration}) DIV INTERVAL 1 MICROSECOND / 6e7)"
 
 
 def midnight(day: str) -> str:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 
+def hashed(column: str) -> str:
+    """A number that stands for a value of any type, and null for null."""
+    return f"if({column} IS NULL, NULL, xxhash64({column}))"
+
+
 def distinct_sketch(column: str, log_buckets: int = 14) -> str:
     """Aggregate: a HyperLogLog sketch of the non-null values; 8 kB and 0.8 percent error by default.
 
     The values are hashed first, because the sketch takes only a few types and passes over empty text.
     """
-    return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {log_buckets})"
+    return f"hll_sketch_agg({hashed(column)}, {log_buckets})"

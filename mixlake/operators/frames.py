@@ -38,6 +38,11 @@ def require(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The distinct combinations of many ``columns``, which are faster to hash and compare as one struct."""
+    return df.selectExpr(f"struct({', '.join(columns)}) AS row").distinct().select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
     combined, *others = frames

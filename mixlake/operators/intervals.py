@@ -9,19 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mixlake.functions.clock import midnight, seconds_between, whole_seconds
+from mixlake.functions.clock import midnight, whole_seconds
 from mixlake.operators.frames import aggregate, derive, project
 
+_MOST_SLOTS = 512
+
 
 def daily_occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many intervals of each key are open through each calendar ``work_day``.
 
     One row per ``instant`` at which that can change: ``opened`` intervals begin there or are carried over
-    midnight, and ``level`` are open for the next ``seconds``. Intervals exclude their end.
+    midnight, and ``level`` are open for the ``duration`` until the next. Intervals exclude their end.
     """
-    last_day = "date(ends - INTERVAL 1 MICROSECOND)"
-    by_day = project(intervals, *keys, "starts", "ends", work_day=f"explode(sequence(date(starts), {last_day}))")
+    days = derive(intervals, _days_on="explode(sequence(0, datediff(date(ends - INTERVAL 1 MICROSECOND), date(starts))))")
+    by_day = derive(days, work_day="date_add(date(starts), _days_on)")
     opening = f"struct(greatest(starts, {midnight('work_day')}) AS instant, 1 AS step)"
     closing = f"struct(least(ends, {midnight('date_add(work_day, 1)')}) AS instant, -1 AS step)"
     events = by_day.selectExpr(*keys, "work_day", f"inline(array({opening}, {closing}))")
@@ -34,14 +37,14 @@ def daily_occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         "instant",
         "opened",
         level=f"sum(step) {through_day}",
-        seconds=f"coalesce({seconds_between('instant', f'lead(instant) {through_day}')}, 0)",
+        duration=f"lead(instant) {through_day} - instant",
     )
 
 
 def covered_stretches(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce each key's intervals to stretches without a hole, each with its number of ``intervals``.
 
-    ``gap_seconds`` is the uncovered time before a stretch, or null if it is the first or if an earlier
+    ``gap`` is the uncovered time before a stretch, or null if it is the first or if an earlier
     one reaches it. Intervals are merged day by day first, so the pass over a whole key sees only stretches.
     """
     key_list = ", ".join(keys)
@@ -56,8 +59,7 @@ def covered_stretches(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         numbered, [*keys, "_day", "_stretch"], starts="min(starts)", ends="max(ends)", intervals="sum(intervals)"
     )
     reached = derive(stretches, _reached=reach(key_list))
-    gap = f"if(starts > _reached, {seconds_between('_reached', 'starts')}, NULL)"
-    return project(reached, *keys, "starts", "ends", "intervals", gap_seconds=gap)
+    return project(reached, *keys, "starts", "ends", "intervals", gap="if(starts > _reached, starts - _reached, NULL)")
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], slot_seconds: int = 1800) -> DataFrame:
@@ -65,17 +67,21 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], slot_seconds: i
 
     Two intervals overlap exactly if the second starts within the first. Each is therefore matched only
     with those that start in a time slot it covers: every pair is met once, a hot key is spread over its
-    slots, and the work follows the number of true overlaps.
+    slots, and the work follows the number of true overlaps. A very long interval is cut into wider slots.
     """
 
     def slot(moment: str) -> str:
-        return f"({whole_seconds(moment)} DIV {slot_seconds})"
+        return f"({whole_seconds(moment)} DIV _width)"
 
+    slots_long = f"greatest(bigint(ends - starts) / {slot_seconds}, 1)"
+    sized = derive(intervals, _width=f"{slot_seconds} * bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))")
     covered = f"explode(sequence({slot('starts')}, {slot('ends')}))"
-    firsts = project(intervals, *keys, first_start="starts", first_end="ends", _slot=covered)
-    seconds = project(intervals, *keys, second_start="starts", second_end="ends", _slot=slot("starts"))
+    firsts = project(sized, *keys, "_width", first_start="starts", first_end="ends", _slot=covered)
+    at_each_width = intervals.withColumn("_width", F.explode(aggregate(sized, [], widths="collect_set(_width)").scalar()))
+    seconds = project(at_each_width, *keys, "_width", second_start="starts", second_end="ends", _slot=slot("starts"))
     follows = "second_start > first_start OR (second_start = first_start AND second_end > first_end)"
-    return firsts.join(seconds, [*keys, "_slot"]).where(f"second_start < first_end AND ({follows})").drop("_slot")
+    met = firsts.join(seconds, [*keys, "_width", "_slot"])
+    return met.where(f"second_start < first_end AND ({follows})").drop("_width", "_slot")
 
 
 def sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: int, sums: Sequence[str]) -> DataFrame:

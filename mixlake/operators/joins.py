@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlake.operators.frames import local_frame
 from mixlake.session import materialize
 
 BROADCAST_ROWS = 100_000
 
 
 def _fetch(df: DataFrame, max_rows: int) -> DataFrame | None:
-    head = df.limit(max_rows + 1).toArrow()
-    return df.sparkSession.createDataFrame(head, df.schema) if head.num_rows <= max_rows else None
+    head = df.take(max_rows + 1)
+    return local_frame(df.sparkSession, head, df.schema) if len(head) <= max_rows else None
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.literals import literal
 from mixlake.operators.frames import aggregate, derive, require, union_all
 from mixlake.operators.ranking import first_per_group
+from mixlake.operators.skew import split_hot
 
 LIST_SEPARATOR = ", "
 
@@ -20,6 +21,11 @@ class ValueList(NamedTuple):
     column: str
     max_length: int | None = None
 
+    def of(self, text: str) -> str:
+        """Aggregate: the list, gathered from the values given as ``text``."""
+        joined = f"array_join(sort_array(collect_set({text})), {literal(LIST_SEPARATOR)})"
+        return joined if self.max_length is None else f"left({joined}, {self.max_length})"
+
 
 def summarize(
     df: DataFrame,
@@ -50,6 +56,30 @@ def summarize(
     return summary.select("_key.*", "*").drop("_key")
 
 
+def summarize_small_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    distinct: Mapping[str, str],
+    lists: Mapping[str, ValueList],
+    sized_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """The same as ``summarize``, but several times faster where most groups have just a few rows.
+
+    Those gather their values in one aggregate. Only the groups that a count shows to be hot take the long
+    way. That count may go by ``sized_by``, a part of the keys.
+    """
+    ordinary, hot = split_hot(df, sized_by or keys)
+    summary = aggregate(
+        ordinary,
+        keys,
+        **measures,
+        **{name: f"bigint(size(collect_set({column})))" for name, column in distinct.items()},
+        **{name: spec.of(f"string({spec.column})") for name, spec in lists.items()},
+    )
+    return summary if hot is None else summary.unionByName(summarize(hot, keys, measures, distinct, lists))
+
+
 def _value_lists(keyed: DataFrame, lists: Mapping[str, ValueList]) -> DataFrame:
     """Build the lists of each ``_key``, never gathering more of a cut list than can show before the cut."""
     numbered = dict(enumerate(lists.values()))
@@ -64,10 +94,8 @@ def _value_lists(keyed: DataFrame, lists: Mapping[str, ValueList]) -> DataFrame:
         can_show = max(spec.max_length for spec in cut.values()) // len(LIST_SEPARATOR) + 2
         sources.append(first_per_group(values, ["_key", "_list"], "_value", can_show))
 
-    def joined(number: int, spec: ValueList) -> str:
-        value = f"_whole_{number}" if number in whole else f"if(_list = {number}, _value, NULL)"
-        text = f"array_join(sort_array(collect_set({value})), {literal(LIST_SEPARATOR)})"
-        return text if number in whole else f"left({text}, {spec.max_length})"
-
-    columns = {name: joined(number, spec) for number, (name, spec) in enumerate(lists.items())}
+    columns = {
+        name: spec.of(f"_whole_{number}" if number in whole else f"if(_list = {number}, _value, NULL)")
+        for number, (name, spec) in enumerate(lists.items())
+    }
     return aggregate(union_all(sources), ["_key"], **columns)

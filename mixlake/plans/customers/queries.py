@@ -20,7 +20,7 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_profile(spark: SparkSession, data_dir: str, service: DataFrame) -> DataFrame:
-    months = monthly_measures(daily_measures(read_orders(spark, data_dir)))
+    months = monthly_measures(daily_measures(read_orders(spark, data_dir), variety=False))
     rows = profile.customer_profile(_segments(spark, data_dir), months, service)
     return profile.by_importance(Lake.scratch(spark).publish(products.CUSTOMER_PROFILE, rows))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from mixlake.functions.clock import minutes, seconds_between
+from mixlake.functions.clock import minutes
 from mixlake.functions.numbers import percent
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.intervals import covered_stretches, daily_occupancy, overlapping_pairs
@@ -19,13 +19,13 @@ def _absences(tickets: DataFrame, *keys: str) -> DataFrame:
 
 def truck_daily_utilisation(tickets: DataFrame) -> DataFrame:
     """The minutes each truck was away each day, counting overlaps once, and its idle minutes between trips."""
-    busy = minutes("sum(if(level > 0, seconds, 0))")
+    busy = minutes("sum(if(level > 0, duration, NULL))")
     return aggregate(
         daily_occupancy(_absences(tickets, "truck_code"), ["truck_code"]),
         ["truck_code", "work_day"],
         trips="sum(opened)",
         busy_minutes=busy,
-        idle_minutes=minutes("sum(if(level = 0, seconds, 0))"),
+        idle_minutes=f"coalesce({minutes('sum(if(level = 0, duration, NULL))')}, 0)",
         utilisation_pct=percent(busy, str(SHIFT_MINUTES)),
     )
 
@@ -44,7 +44,7 @@ def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
 def truck_double_bookings(tickets: DataFrame) -> DataFrame:
     """The pairs of trips that have one truck in two places at once, which points to a wrong code or clock."""
     pairs = overlapping_pairs(_absences(tickets, "truck_code"), ["truck_code"])
-    return derive(pairs, overlap_minutes=minutes(seconds_between("second_start", "least(first_end, second_end)")))
+    return derive(pairs, overlap_minutes=minutes("least(first_end, second_end) - second_start"))
 
 
 def pour_gaps(tickets: DataFrame) -> DataFrame:
@@ -58,10 +58,10 @@ def pour_gaps(tickets: DataFrame) -> DataFrame:
         pours="sum(intervals)",
         pour_start="min(starts)",
         pour_end="max(ends)",
-        gaps="count(gap_seconds)",
-        gap_minutes=minutes("coalesce(sum(gap_seconds), 0)"),
-        longest_gap_minutes=minutes("coalesce(max(gap_seconds), 0)"),
+        gaps="count(gap)",
+        gap_minutes=f"coalesce({minutes('sum(gap)')}, 0)",
+        longest_gap_minutes=f"coalesce({minutes('max(gap)')}, 0)",
         frecuencia="max(spacing)",
-        gaps_over_spacing="if(max(spacing) IS NULL, NULL, count_if(gap_seconds > spacing * 60L))",
+        gaps_over_spacing="if(max(spacing) IS NULL, NULL, count_if(gap > spacing * INTERVAL 1 MINUTE))",
     )
     return orders.where("pours >= 2")

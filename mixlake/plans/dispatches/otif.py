@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.clock import delay_minutes
 from mixlake.functions.numbers import mean, percent
 from mixlake.functions.rules import Rules
-from mixlake.operators.frames import aggregate, derive, project, require
+from mixlake.operators.frames import aggregate, derive, distinct_rows, project, require
 from mixlake.plans.dispatches.products import ORDER_OTIF
 from mixlake.sources.feeds import TICKETS
 
@@ -118,9 +118,8 @@ def consolidated_otif(tickets: DataFrame) -> DataFrame:
 
     A ticket that was sent again unchanged counts once.
     """
-    distinct = require(tickets, "order_code", "order_date").selectExpr(*TICKETS.columns).distinct()
     orders = aggregate(
-        distinct,
+        distinct_rows(require(tickets, "order_code", "order_date"), TICKETS.columns),
         ["order_code"],
         tickets="count(*)",
         plants="count(DISTINCT plant_code)",

@@ -21,6 +21,8 @@ from mixlake.session import checkpoint, scratch_path
 
 HASHED_FEATURES = 2**13
 
+_CONVERGENCE = {"maxIter": 50, "tol": 1e-3}
+
 
 def category(value: str) -> str:
     """A feature with one weight for each value, null included."""
@@ -41,7 +43,7 @@ def fit_classifier(
     """
     counted = aggregate(examples, named({**features, "label": f"double({label})"}), weight="double(count(*))")
     prior = local_frame(examples.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, predictionCol="")
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, **_CONVERGENCE, predictionCol="")
     return _fit(union_all([counted, prior]), features, learner, path)
 
 
@@ -51,7 +53,7 @@ def fit_regression(
     """A ridge regression for ``label``. Examples with equal features are fitted as one, by their mean."""
     counted = aggregate(examples, named(features), label=f"avg({label})", weight="double(count(*))")
     prior = local_frame(examples.sparkSession, [(0.0, 1e-6), (1.0, 1e-6)], "label double, weight double")
-    learner = LinearRegression(weightCol="weight", regParam=penalty, maxIter=30)
+    learner = LinearRegression(weightCol="weight", regParam=penalty, **_CONVERGENCE)
     return _fit(union_all([counted, prior]), features, learner, path)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from mixlake.functions.clock import WEEKDAY, midnight, month_of
 from mixlake.functions.geo import LIMA, City, box_area_and_diagonal
 from mixlake.functions.numbers import denoised, mean, percent, rounded, zero_unless_positive
-from mixlake.operators.frames import derive, require
-from mixlake.operators.ranking import Ranking, with_position
-from mixlake.operators.summaries import ValueList, summarize
+from mixlake.operators.frames import aggregate, derive, require
+from mixlake.operators.ranking import Ranking, with_positions
+from mixlake.operators.summaries import ValueList, summarize_small_groups
 from mixlake.plans.dispatches.trips import cycle_efficiency
 from mixlake.plans.orders import classes
 from mixlake.plans.orders.products import DAY_KEYS, DAY_STANDING_COLUMNS, ORDERS_DAILY
@@ -40,6 +40,7 @@ _LISTS = {
     "muestra_proyectos_atendidos": ValueList("proj_code", max_length=100),
 }
 
+_CUSTOMER_AND_DAY = ("cust_code", "fecha_pedido")
 _ZONE_AND_DAY = ("zona_geografica_obra", "fecha_pedido")
 _TIE_BREAKERS = tuple(key for key in DAY_KEYS if key not in _ZONE_AND_DAY)
 
@@ -88,15 +89,23 @@ def with_place(orders: DataFrame, city: City = LIMA) -> DataFrame:
     ).drop("_km")
 
 
-def daily_measures(orders: DataFrame, city: City = LIMA) -> DataFrame:
+def daily_measures(orders: DataFrame, city: City = LIMA, variety: bool = True) -> DataFrame:
     """All columns of the daily table that follow from a row's own orders.
 
-    Select what you need: Spark drops the scans and aggregates behind the other columns.
+    Select what you need: Spark drops the work behind the other columns. Without ``variety`` there are no
+    distinct counts and lists, which are the only columns for which hot groups have to be looked for.
     """
-    lines = require(orders, "cust_code", "order_date").fillna(0, ["order_qty", "delv_qty", *_LEG_MEANS.values()])
-    placed = derive(with_place(lines, city), fecha_pedido="date(order_date)")
-    days = _classified(_with_rates(summarize(placed, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS)))
-    return ORDERS_DAILY.shape(days, [name for name in ORDERS_DAILY.columns if name not in DAY_STANDING_COLUMNS])
+    lines = _dated_lines(orders, city).fillna(0, ["order_qty", "delv_qty", *_LEG_MEANS.values()])
+    if variety:
+        days = summarize_small_groups(lines, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS, _CUSTOMER_AND_DAY)
+        days = derive(days, diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
+    else:
+        days = aggregate(lines, DAY_KEYS, **_MEASURES)
+    return ORDERS_DAILY.shape_part(_classified(_with_rates(days)))
+
+
+def _dated_lines(orders: DataFrame, city: City) -> DataFrame:
+    return derive(with_place(require(orders, "cust_code", "order_date"), city), fecha_pedido="date(order_date)")
 
 
 def _with_rates(days: DataFrame) -> DataFrame:
@@ -133,7 +142,6 @@ def _classified(days: DataFrame) -> DataFrame:
         dia_semana_nombre=WEEKDAY.of("dayofweek(fecha_pedido)"),
         intensidad_dia=classes.DAY_INTENSITY.of("total_pedidos_dia"),
         categoria_volumen_dia=classes.DAY_VOLUME.of("volumen_pedido_dia"),
-        diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"),
         categoria_performance=classes.DAY_PERFORMANCE.of(fulfilment="fulfilment", orders="total_pedidos_dia"),
         categoria_dispersion_geografica=classes.DISPERSION.of(denoised("latitude_spread + longitude_spread", 6)),
         perfil_cliente_por_zona=classes.AREA_PROFILE.of("densidad_urbana_obra"),
@@ -155,11 +163,11 @@ def _classified(days: DataFrame) -> DataFrame:
     )
 
 
-def with_zone_standing(days: DataFrame) -> DataFrame:
+def _with_zone_standing(days: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the customer's month-to-date totals in the zone, and the row's position and share there that day.
 
     The running totals span one customer's daily rows of a month, which the calendar bounds. A zone's day
-    holds every customer, and is ranked across the cluster.
+    holds every customer, and may have to be ranked across the cluster.
     """
     to_date = (
         f"OVER (PARTITION BY cust_code, zona_geografica_obra, {month_of('fecha_pedido')}"
@@ -171,9 +179,9 @@ def with_zone_standing(days: DataFrame) -> DataFrame:
         volumen_acumulado_mes_zona=f"sum(volumen_pedido_dia) {to_date}",
     )
     by_volume = Ranking("volumen_pedido_dia", _ZONE_AND_DAY, total="zone_volume")
-    ranked = with_position(running, "ranking_cliente_dia_zona", by_volume, _TIE_BREAKERS)
+    ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS), sized_by=lines)
     shared = derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
-    return ORDERS_DAILY.shape(shared, [*days.columns, *DAY_STANDING_COLUMNS])
+    return ORDERS_DAILY.shape_part(shared)
 
 
 def with_day_pattern(days: DataFrame) -> DataFrame:
@@ -193,4 +201,10 @@ def with_day_pattern(days: DataFrame) -> DataFrame:
 
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """The full daily table."""
-    return with_zone_standing(daily_measures(orders, city))
+    return _with_zone_standing(daily_measures(orders, city), _dated_lines(orders, city))
+
+
+def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
+    """Of the daily table, only each customer's month-to-date totals in a zone, and its position and share there."""
+    days = daily_measures(orders, city, variety=False).select(*DAY_KEYS, "total_pedidos_dia", "volumen_pedido_dia")
+    return _with_zone_standing(days, _dated_lines(orders, city)).select(*DAY_KEYS, *DAY_STANDING_COLUMNS)

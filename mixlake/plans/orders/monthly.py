@@ -16,14 +16,7 @@ from mixlake.functions.numbers import growth_percent, mean, percent, ratio, roun
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.ranking import Ranking, with_positions
 from mixlake.plans.orders import classes
-from mixlake.plans.orders.products import (
-    DEMAND_MONTHLY,
-    DEMAND_QUARTERLY,
-    MONTH_KEYS,
-    MONTH_MARKET_COLUMNS,
-    MONTH_TREND_COLUMNS,
-)
-from mixlake.session import checkpoint
+from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, MONTH_KEYS
 
 # The columns that a market position is worked out from.
 MARKET_INPUTS = (
@@ -38,10 +31,6 @@ MARKET_INPUTS = (
 
 _SUMS = {
     "total_pedidos_mes": "total_pedidos_dia",
-    "total_ordenes_mes": "ordenes_unicas_dia",
-    "total_obras_mes": "obras_dia",
-    "total_productos_mes": "productos_diferentes_dia",
-    "total_proyectos_mes": "proyectos_diferentes_dia",
     "volumen_pedido_mes": "volumen_pedido_dia",
     "volumen_entregado_mes": "volumen_entregado_dia",
     "pedidos_cumplidos_mes": "pedidos_cumplidos_completos",
@@ -75,10 +64,18 @@ _MODES = {
     "performance_predominante_mes": ("categoria_performance", classes.DAY_PERFORMANCE),
     "intensidad_predominante_mes": ("intensidad_dia", classes.DAY_INTENSITY),
     "categoria_volumen_predominante_mes": ("categoria_volumen_dia", classes.DAY_VOLUME),
-    "diversidad_productos_predominante": ("diversidad_productos", classes.PRODUCT_DIVERSITY),
     "dia_semana_mas_activo": ("dia_semana_nombre", WEEKDAY),
 }
 
+_VARIETY = {
+    "total_ordenes_mes": "sum(ordenes_unicas_dia)",
+    "total_obras_mes": "sum(obras_dia)",
+    "total_productos_mes": "sum(productos_diferentes_dia)",
+    "total_proyectos_mes": "sum(proyectos_diferentes_dia)",
+    "obras_promedio_por_dia_activo": rounded(ratio("sum(obras_dia)", days_present("fecha_pedido")), 2),
+    "diversidad_productos_predominante": most_frequent("diversidad_productos", classes.PRODUCT_DIVERSITY.labels),
+}
+
 _RANKINGS = {
     "ranking_pedidos_general_mes": Ranking("total_pedidos_mes", ["periodo_mes"], total="market_orders"),
     "ranking_volumen_general_mes": Ranking("volumen_pedido_mes", ["periodo_mes"], total="market_volume"),
@@ -93,7 +90,7 @@ _RANKINGS = {
 def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
     """All columns of the monthly table that follow from a row's own days, in one hash aggregate.
 
-    ``city`` must be the one that labelled the days.
+    ``city`` must be the one that labelled the days. Days without their distinct counts give months without.
     """
     months = aggregate(
         days,
@@ -101,6 +98,7 @@ def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
         **{name: f"sum({column})" for name, column in _SUMS.items()},
         **{name: mean(column, places, per_unit=10**places) for name, (column, places) in _MEANS.items()},
         **{name: most_frequent(column, rules.labels) for name, (column, rules) in _MODES.items()},
+        **(_VARIETY if "obras_dia" in days.columns else {}),
         zona_predominante_mes=most_frequent("zona_geografica_obra", city.zone.labels),
         cuadrante_predominante_mes=most_frequent("cuadrante_obra", city.quadrant.labels),
         anillo_predominante_mes=most_frequent("anillo_distancia_obra", city.ring.labels),
@@ -126,7 +124,6 @@ def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
         periodo_trimestre=quarter_label("month"),
         pedidos_promedio_por_dia_activo=rounded(ratio("total_pedidos_mes", "dias_activos_mes"), 2),
         volumen_promedio_por_dia_activo=rounded(ratio("volumen_pedido_mes", "dias_activos_mes"), 2),
-        obras_promedio_por_dia_activo=rounded(ratio("total_obras_mes", "dias_activos_mes"), 2),
         porcentaje_dias_con_alertas=percent("dias_con_alertas_mes", "dias_activos_mes", 2),
         frecuencia_actividad_mes_pct=percent("dias_activos_mes", "if(month(month) = 2, 28, day(last_day(month)))", 2),
         eficiencia_entrega_mes_pct=zero_unless_positive("volumen_pedido_mes", delivered),
@@ -137,8 +134,7 @@ def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
         served="tasa_cumplimiento_completo_mes_pct",
         alerts="porcentaje_dias_con_alertas",
     )
-    own_columns = [name for name in DEMAND_MONTHLY.columns if name not in MONTH_TREND_COLUMNS | MONTH_MARKET_COLUMNS]
-    return DEMAND_MONTHLY.shape(derive(rated, salud_cliente=health), own_columns)
+    return DEMAND_MONTHLY.shape_part(derive(rated, salud_cliente=health))
 
 
 def with_trends(months: DataFrame) -> DataFrame:
@@ -172,15 +168,15 @@ def with_trends(months: DataFrame) -> DataFrame:
         volumen_acumulado_ano=f"sum(volumen_pedido_mes) {this_year}",
         clasificacion_crecimiento=classes.GROWTH.of("crecimiento_volumen_ano_pct"),
     )
-    return DEMAND_MONTHLY.shape(accumulated, [*months.columns, *MONTH_TREND_COLUMNS])
+    return DEMAND_MONTHLY.shape_part(accumulated)
 
 
 def with_market_position(months: DataFrame) -> DataFrame:
     """Add each row's positions and shares among all customers of the month, and its strategic segment.
 
-    The rows are checkpointed, so pass only ``MARKET_INPUTS`` and the columns that you want to keep.
+    Large months are checkpointed, so pass only ``MARKET_INPUTS`` and the columns that you want to keep.
     """
-    ranked = with_positions(checkpoint(months), _RANKINGS, list(MONTH_KEYS))
+    ranked = with_positions(months, _RANKINGS, list(MONTH_KEYS))
     positioned = derive(
         ranked,
         participacion_pedidos_mercado_pct=percent("total_pedidos_mes", "market_orders", 3),
@@ -190,12 +186,12 @@ def with_market_position(months: DataFrame) -> DataFrame:
             position="ranking_volumen_general_mes", activity="frecuencia_actividad_mes_pct"
         ),
     )
-    return DEMAND_MONTHLY.shape(positioned, [*months.columns, *MONTH_MARKET_COLUMNS])
+    return DEMAND_MONTHLY.shape_part(positioned)
 
 
 def demand_monthly(days: DataFrame, city: City = LIMA) -> DataFrame:
     """The full monthly table."""
-    return DEMAND_MONTHLY.shape(with_market_position(with_trends(monthly_measures(days, city))))
+    return with_market_position(with_trends(monthly_measures(days, city)))
 
 
 def demand_quarterly(months: DataFrame, city: City = LIMA) -> DataFrame:

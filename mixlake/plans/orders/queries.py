@@ -16,12 +16,12 @@ from mixlake.sources.lake import Lake
 LAST_WEEK = REPORT_DATE - timedelta(days=7)
 
 
-def _days(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    return daily.daily_measures(read_orders(spark, data_dir)).selectExpr(*DAY_KEYS, *columns)
+def _days(spark: SparkSession, data_dir: str, columns: Iterable[str], variety: bool = False) -> DataFrame:
+    return daily.daily_measures(read_orders(spark, data_dir), variety=variety).selectExpr(*DAY_KEYS, *columns)
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.monthly_measures(daily.daily_measures(read_orders(spark, data_dir)))
+def _months(spark: SparkSession, data_dir: str, variety: bool = False) -> DataFrame:
+    return monthly.monthly_measures(daily.daily_measures(read_orders(spark, data_dir), variety=variety))
 
 
 def order_geo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each customer's orders, sites, mixes and volume per day and place."""
-    return _days(spark, data_dir, products.DAY_VOLUME_COLUMNS)
+    return _days(spark, data_dir, products.DAY_VOLUME_COLUMNS, variety=True)
 
 
 def daily_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def daily_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer's mixes, load sizes, building elements and projects per day and place."""
-    return _days(spark, data_dir, products.DAY_LIST_COLUMNS)
+    return _days(spark, data_dir, products.DAY_LIST_COLUMNS, variety=True)
 
 
 def daily_site_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,7 @@ def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_zone_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's month-to-date totals in a zone, and its daily position and share there."""
-    standing = daily.with_zone_standing(_days(spark, data_dir, ["total_pedidos_dia", "volumen_pedido_dia"]))
-    return standing.selectExpr(*DAY_KEYS, *products.DAY_STANDING_COLUMNS)
+    return daily.zone_standing(read_orders(spark, data_dir))
 
 
 def demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def monthly_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_operating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll each customer's daily counts, fulfilment and cycle times up to the month."""
-    return _months(spark, data_dir).selectExpr(*MONTH_KEYS, *products.MONTH_OPERATING_COLUMNS)
+    return _months(spark, data_dir, variety=True).selectExpr(*MONTH_KEYS, *products.MONTH_OPERATING_COLUMNS)
 
 
 def monthly_geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def monthly_geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each customer's month from its deliveries and alerts, and describe its typical day."""
-    return _months(spark, data_dir).selectExpr(*MONTH_KEYS, *products.MONTH_HEALTH_COLUMNS)
+    return _months(spark, data_dir, variety=True).selectExpr(*MONTH_KEYS, *products.MONTH_HEALTH_COLUMNS)
 
 
 def monthly_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ class Product:
         """The product's columns of ``df``, or only ``names``, with their published types."""
         return project(df, **{name: f"CAST({name} AS {self.columns[name][0]})" for name in names or self.columns})
 
+    def shape_part(self, df: DataFrame) -> DataFrame:
+        """Those of the product's columns that ``df`` has so far, with their published types."""
+        present = set(df.columns)
+        return self.shape(df, [name for name in self.columns if name in present])
+
     def stamped(self, df: DataFrame, run_ts: datetime | None = None) -> DataFrame:
         """``df`` as it is stored, in the form of ``schema``."""
         added = {self.stamp: literal(run_time(run_ts))}

@@ -54,4 +54,4 @@ def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str])
         rows = checkpoint(rows)
         seen = project(table.read(table.partitions_in(rows)), _key=f"struct({', '.join(keys)})")
         rows = rows.join(seen, F.expr(f"_key = struct({', '.join(keys)})"), "left_anti")
-    table.append(table.clustered(rows))
+    table.append(rows)

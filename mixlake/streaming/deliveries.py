@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mixlake.functions.clock import hour_of
 from mixlake.functions.numbers import mean, total
 from mixlake.functions.rules import Rules
-from mixlake.operators.frames import aggregate, derive, project, require, union_all
+from mixlake.operators.frames import aggregate, derive, distinct_rows, project, require, union_all
 from mixlake.operators.intervals import sessions
 from mixlake.operators.ranking import first_per_group
 from mixlake.plans.dispatches import otif
@@ -121,6 +121,6 @@ def follow_distinct_tickets(lake: Lake, tickets: DataFrame, every: str | None =
     columns = list(DISTINCT_TICKETS.columns)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        append_unseen(table, DISTINCT_TICKETS.stamped(batch.distinct()), columns)
+        append_unseen(table, DISTINCT_TICKETS.stamped(distinct_rows(batch, columns)), columns)
 
     return start_stream(tickets.selectExpr(*columns), table, write_batch, every)
