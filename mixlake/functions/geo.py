@@ -50,8 +50,7 @@ class FlatMap(NamedTuple):
 
     def km(self, dx: str, dy: str) -> str:
         """The straight-line length of an offset."""
-        east, north = f"(({dx}) * {self.x_km!r}D)", f"(({dy}) * {self.y_km!r}D)"
-        return f"sqrt({east} * {east} + {north} * {north})"
+        return f"sqrt(pow(({dx}) * {self.x_km!r}D, 2D) + pow(({dy}) * {self.y_km!r}D, 2D))"
 
 
 def steps(degrees: str) -> str:

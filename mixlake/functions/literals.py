@@ -8,6 +8,9 @@ from decimal import Decimal
 
 Value = str | int | float | Decimal | date | datetime | None
 
+# A dollar sign is escaped because Spark would expand ``${name}`` even between quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """The SQL literal for ``value``. A datetime is a wall-clock time without a zone."""
@@ -18,7 +21,7 @@ def literal(value: Value) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"{value!r}D"
     return str(value)

@@ -80,7 +80,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], slot_seconds: i
     at_each_width = intervals.withColumn("_width", F.explode(aggregate(sized, [], widths="collect_set(_width)").scalar()))
     seconds = project(at_each_width, *keys, "_width", second_start="starts", second_end="ends", _slot=slot("starts"))
     follows = "second_start > first_start OR (second_start = first_start AND second_end > first_end)"
-    met = firsts.join(seconds, [*keys, "_width", "_slot"])
+    # Spark sizes a side by its compressed columns, and would take millions of intervals for few.
+    met = firsts.join(seconds.hint("merge"), [*keys, "_width", "_slot"])
     return met.where(f"second_start < first_end AND ({follows})").drop("_width", "_slot")
 
 

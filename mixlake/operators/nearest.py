@@ -12,8 +12,9 @@ from mixlake.operators.frames import aggregate, derive, project
 from mixlake.operators.joins import lookup
 from mixlake.session import materialize
 
-INLINE_CENTRES = 500
+INLINE_CENTRES = 100
 
+_CELL = ["cell_x", "cell_y"]
 _SPLIT = 4
 
 
@@ -24,13 +25,18 @@ def with_nearest(points: DataFrame, centres: DataFrame, on: FlatMap, inline_up_t
     written into the plan, so the points are not shuffled. More are first narrowed down on a grid. Without any
     centre there are no rows.
     """
-    few = centres.select("centre", "x", "y").limit(inline_up_to + 1).collect()
+    few = sorted(centres.select("centre", "x", "y").take(inline_up_to + 1))
     if len(few) > inline_up_to:
         return _with_nearest_by_grid(points, centres, on)
-    entries = (f"struct({literal(name)} AS centre, {literal(x)} AS x, {literal(y)} AS y)" for name, x, y in few)
-    listed = f"CAST(array({', '.join(entries)}) AS ARRAY<{centres.select('centre', 'x', 'y').schema.simpleString()}>)"
-    distances = f"transform({listed}, c -> struct({on.km('x - c.x', 'y - c.y')} AS nearest_km, c.centre AS nearest))"
-    return points.where(str(bool(few))).selectExpr("*", f"inline(array(array_min({distances})))")
+    if not few:
+        return derive(points.where("false"), nearest_km="double(NULL)", nearest="string(NULL)")
+    names = ", ".join(literal(name) for name, _, _ in few)
+    distances = ", ".join(on.km(f"x - {literal(x)}", f"y - {literal(y)}") for _, x, y in few)
+    return derive(
+        derive(points, _distances=f"array({distances})"),
+        nearest_km="array_min(_distances)",
+        nearest=f"elt(int(array_position(_distances, array_min(_distances))), {names})",
+    ).drop("_distances")
 
 
 def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) -> DataFrame:
@@ -38,30 +44,30 @@ def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) ->
 
     A centre is out once even its closest approach to the cell is beyond another centre's farthest.
     """
-    places, count = materialize(points.select("x", "y").distinct())
-    west, south, side = places.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y)) + 1").first()
-    cell = ["column", "row"]
+    places, _ = materialize(points.select("x", "y").distinct())
+    extent = aggregate(places, [], x="min(x)", y="min(y)", side="greatest(max(x) - min(x), max(y) - min(y))")
+    corner = extent.fillna(0).first()
+    side = corner.side + 1
 
-    def with_cell(df: DataFrame) -> DataFrame:
-        return derive(
-            df, column=f"floor((x - {literal(west)}) / {literal(side)})", row=f"floor((y - {literal(south)}) / {literal(side)})"
-        )
-
-    candidates, size = materialize(project(centres, "centre", cx="x", cy="y", column="0L", row="0L"))
-    for _ in range(math.ceil(math.log(size, _SPLIT**2)) + 2 if count else 0):
+    candidates, count = materialize(project(centres, "centre", centre_x="x", centre_y="y", cell_x="0L", cell_y="0L"))
+    for _ in range(math.ceil(math.log(count, _SPLIT**2)) + 2):
         side /= _SPLIT
-        for axis in cell:
-            candidates = derive(candidates, **{axis: f"explode(sequence({axis} * {_SPLIT}, ({axis} + 1) * {_SPLIT} - 1))"})
-        dx = f"abs(cx - {literal(west)} - (column + 0.5D) * {literal(side)})"
-        dy = f"abs(cy - {literal(south)} - (row + 0.5D) * {literal(side)})"
+        cells, offsets = {}, []
+        for axis in "xy":
+            cell, origin = f"cell_{axis}", literal(corner[axis])
+            parts = f"explode(sequence({cell} * {_SPLIT}, {cell} * {_SPLIT} + {_SPLIT - 1}))"
+            candidates = derive(candidates, **{cell: parts})
+            cells[cell] = f"floor(({axis} - {origin}) / {literal(side)})"
+            offsets.append(f"abs(centre_{axis} - {origin} - ({cell} + 0.5D) * {literal(side)})")
+        places = derive(places, **cells)
         half = literal(side * 0.500001)
         measured = derive(
-            candidates.join(with_cell(places).select(*cell).distinct(), cell, "left_semi"),
-            closest=on.km(f"greatest({dx} - {half}, 0)", f"greatest({dy} - {half}, 0)"),
-            farthest=on.km(f"{dx} + {half}", f"{dy} + {half}"),
+            candidates.join(places.select(*_CELL).distinct(), _CELL, "left_semi"),
+            closest=on.km(*(f"greatest({offset} - {half}, 0)" for offset in offsets)),
+            farthest=on.km(*(f"{offset} + {half}" for offset in offsets)),
         )
-        kept = lookup(measured, aggregate(measured, cell, bound="min(farthest)"), cell).where("closest <= bound")
-        candidates, _ = materialize(kept.select("centre", "cx", "cy", *cell))
-    best = f"min(struct({on.km('x - cx', 'y - cy')} AS nearest_km, centre AS nearest))"
-    found = aggregate(with_cell(places).join(candidates, cell), ["x", "y"], best=best)
+        kept = lookup(measured, aggregate(measured, _CELL, bound="min(farthest)"), _CELL).where("closest <= bound")
+        candidates, _ = materialize(kept.select("centre", "centre_x", "centre_y", *_CELL))
+    best = f"min(struct({on.km('x - centre_x', 'y - centre_y')} AS nearest_km, centre AS nearest))"
+    found = aggregate(places.join(candidates, _CELL), ["x", "y"], best=best)
     return lookup(points, found.select("x", "y", "best.*"), ["x", "y"], "inner")

@@ -1,11 +1,7 @@
-"""Exact positions, ranks and totals within groups of any size.
+"""Exact positions and ranks within groups of any size.
 
 A window sorts each group in a single task, and "all customers of a month" is a large part of the table.
-A window is therefore used only after a count has shown every group to be small. Otherwise the rows are
-range-partitioned into slices of equal size. Each slice numbers its own rows, and a table with one row per
-slice and group says how many came before.
-
-Where ``df`` is costly to count, ``sized_by`` may give rows that are at least as many in every group.
+Groups that are not known to be small are therefore sorted across the cluster.
 """
 
 from __future__ import annotations
@@ -13,68 +9,60 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import aggregate, derive, project
-from mixlake.operators.joins import broadcast_if_small, lookup
-from mixlake.operators.skew import groups_are_small
+from mixlake.operators.joins import lookup
+from mixlake.operators.skew import Groups
+from mixlake.operators.slices import Order, accumulated_in_slices, numbered_in_slices
 from mixlake.session import checkpoint
 
-Order = Sequence[str | Column]
-
 
 class Ranking(NamedTuple):
-    """Rank by the column ``by``, greatest first and nulls last, among rows that agree on ``within``.
+    """Rank by the column ``by`` ``within`` groups, greatest first and nulls last.
 
     ``total`` names a column to add with the group's sum of ``by``, from which shares follow.
     """
 
     by: str
-    within: Sequence[str]
+    within: Groups
     total: str | None = None
 
 
-def with_row_number(df: DataFrame, name: str, within: Sequence[str], order: Order) -> DataFrame:
-    """Number the rows of each group 1, 2, 3… in ``order``."""
-    number = _numbered_by_window if groups_are_small(df, within) else _numbered_by_slices
-    return number(df, name, within, order, {})
+def with_row_number(df: DataFrame, name: str, groups: Groups, order: Order, /, **totals: str) -> DataFrame:
+    """Number the rows of each group 1, 2, 3… in ``order``. ``totals`` adds the group's sums of columns."""
+    if not groups.are_small:
+        return numbered_in_slices(df, name, groups.keys, order, totals)
+    in_order = Window.partitionBy(*groups.keys).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {total: F.sum(column).over(whole) for total, column in totals.items()}
+    return df.withColumns({**sums, name: F.row_number().over(in_order).cast("bigint")})
 
 
-def with_positions(
-    df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequence[str], sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Add one position 1, 2, 3… per ranking. ``keys`` identify a row, and break ties ascending, nulls first.
+def with_positions(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequence[str]) -> DataFrame:
+    """Add one position 1, 2, 3… per ranking by a number of up to six decimals.
 
-    The rankings must have a ``within`` column in common, and be by numbers of up to six decimals.
+    ``keys`` identify a row, and break ties ascending, nulls first.
     """
-    first, *others = rankings.values()
-    common = [column for column in first.within if all(column in other.within for other in others)]
-    if groups_are_small(df if sized_by is None else sized_by, common):
-        number = _numbered_by_window
-    elif others:
+    if sum(not ranking.within.are_small for ranking in rankings.values()) > 1:
         return _positions_in_one_sort(checkpoint(df), rankings, keys)
-    else:
-        number = _numbered_by_slices
-    for name, (by, within, total) in rankings.items():
-        df = number(df, name, within, [F.desc_nulls_last(by), *keys], {total: by} if total else {})
+    for name, (by, groups, total) in rankings.items():
+        df = with_row_number(df, name, groups, [F.desc_nulls_last(by), *keys], **({total: by} if total else {}))
     return df
 
 
-def with_rank(
-    df: DataFrame, name: str, by: str, within: Sequence[str] = (), sized_by: DataFrame | None = None
-) -> DataFrame:
+def with_rank(df: DataFrame, name: str, by: str, groups: Groups) -> DataFrame:
     """Add each row's rank in its group, greatest first and nulls last. Ties share one and leave a gap: 1, 1, 3.
 
     Of large groups only the distinct values are sorted, so any number of rows may tie.
     """
-    if within and groups_are_small(df if sized_by is None else sized_by, within):
-        return derive(df, **{name: f"rank() OVER (PARTITION BY {', '.join(within)} ORDER BY {by} DESC)"})
-    rows, keys = checkpoint(df), [*within, by]
-    sliced = _sorted_slices(aggregate(rows, keys, _rows="count(*)"), [*within, F.desc_nulls_last(by)])
-    values = _with_slice_offsets(sliced, within, "_rows", {})
-    in_slice = f"PARTITION BY {', '.join([*within, '_slice'])} ORDER BY _serial"
-    return lookup(rows, project(values, *keys, **{name: f"_before + sum(_rows) OVER ({in_slice}) - _rows + 1"}), keys)
+    if groups.are_small:
+        return derive(df, **{name: f"rank() OVER (PARTITION BY {', '.join(groups.keys)} ORDER BY {by} DESC)"})
+    rows, keys = checkpoint(df), [*groups.keys, by]
+    values = aggregate(rows, keys, _tied="count(*)")
+    counted = accumulated_in_slices(values, groups.keys, [F.desc_nulls_last(by)], {"_so_far": "_tied"})
+    return lookup(rows, project(counted, *keys, **{name: "_so_far - _tied + 1"}), keys)
 
 
 def first_per_group(df: DataFrame, within: Sequence[str], order: str, rows: int = 1) -> DataFrame:
@@ -87,58 +75,19 @@ def first_per_group(df: DataFrame, within: Sequence[str], order: str, rows: int
     return numbered.where(f"_place <= {rows}").drop("_place")
 
 
-def _numbered_by_window(
-    df: DataFrame, name: str, within: Sequence[str], order: Order, totals: Mapping[str, str]
-) -> DataFrame:
-    in_order = Window.partitionBy(*within).orderBy(*order)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {total: F.sum(column).over(whole) for total, column in totals.items()}
-    return df.withColumns({name: F.row_number().over(in_order).cast("bigint"), **sums})
-
-
-def _numbered_by_slices(
-    df: DataFrame, name: str, within: Sequence[str], order: Order, totals: Mapping[str, str]
-) -> DataFrame:
-    placed = _with_slice_offsets(_sorted_slices(df, [*within, *order]), within, "1", totals)
-    return derive(placed, **{name: "_before + _serial - _first + 1"}).select(*df.columns, name, *totals)
-
-
 def _positions_in_one_sort(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequence[str]) -> DataFrame:
     """Sort narrow entries for all rankings together, so that the wide rows are shuffled only once."""
     entries, columns = [], {}
     for number, (name, ranking) in enumerate(rankings.items()):
-        group = ", ".join(f"string({column})" for column in ranking.within)
+        group = ", ".join(f"string({column})" for column in ranking.within.keys)
         entries.append(
-            f"struct({number} AS _ranking, array({group}) AS _group, CAST({ranking.by} AS DECIMAL(26, 6)) AS _value)"
+            f"struct({number} AS _ranking, CAST(array({group}) AS ARRAY<STRING>) AS _group,"
+            f" CAST({ranking.by} AS DECIMAL(26, 6)) AS _value)"
         )
-        columns[name] = f"max(if(_ranking = {number}, _position, NULL))"
         if ranking.total:
             columns[ranking.total] = f"max(if(_ranking = {number}, _total, NULL))"
+        columns[name] = f"max(if(_ranking = {number}, _position, NULL))"
     narrow = df.selectExpr(*keys, f"inline(array({', '.join(entries)}))")
     order = [F.desc_nulls_last("_value"), *keys]
-    placed = _numbered_by_slices(narrow, "_position", ["_ranking", "_group"], order, {"_total": "_value"})
+    placed = numbered_in_slices(narrow, "_position", ["_ranking", "_group"], order, {"_total": "_value"})
     return lookup(df, aggregate(placed, keys, **columns), keys)
-
-
-def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    """Sort ``df`` across the cluster, adding each row's ``_slice`` and a ``_serial`` that counts up in it.
-
-    The slice edges come from a sample, so they are fixed by a checkpoint before anything relies on them.
-    """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(derive(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
-
-
-def _with_slice_offsets(sliced: DataFrame, within: Sequence[str], weight: str, totals: Mapping[str, str]) -> DataFrame:
-    """Add ``_before``, the group's weight in earlier slices, ``_first``, its lowest serial here, and ``totals``."""
-    keys = [*within, "_slice"]
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    sums = {name: f"sum({value})" for name, value in totals.items()}
-    offsets = project(
-        aggregate(sliced, keys, _weight=f"sum({weight})", _first="min(_serial)", **sums),
-        *keys,
-        "_first",
-        _before=f"sum(_weight) OVER ({group} ORDER BY _slice) - _weight",
-        **{name: f"sum({name}) OVER ({group})" for name in totals},
-    )
-    return lookup(sliced, broadcast_if_small(offsets), keys)

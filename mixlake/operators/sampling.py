@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from mixlake.operators.frames import aggregate, derive
 from mixlake.operators.joins import lookup
 from mixlake.operators.ranking import first_per_group, with_row_number
+from mixlake.operators.skew import Groups
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], member: str, size: int, seed: int) -> DataFrame:
@@ -21,5 +22,5 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], member: str, size: i
     if size < int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         drawn = first_per_group(lots, strata, f"_lot, {member}", size)
     else:
-        drawn = with_row_number(lots, "_place", strata, ["_lot", member]).where(f"_place <= {size}")
+        drawn = with_row_number(lots, "_place", Groups(tuple(strata)), ["_lot", member]).where(f"_place <= {size}")
     return lookup(drawn.select(*strata, member), aggregate(members, strata, stratum_size="count(*)"), strata)

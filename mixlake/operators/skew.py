@@ -1,30 +1,49 @@
 """Telling the groups that one task can hold from those that have to be spread over many.
 
-Operators that have a cheap way for small groups count the rows first, and take it only where it is safe.
+Operators that have a cheap way for small groups take it only after a count has shown it to be safe.
 The result is the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import aggregate
 from mixlake.operators.joins import settle
 
 GROUP_LIMIT_SETTING = "spark.mixlake.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 50_000
 
 
-def groups_are_small(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no value of ``keys`` has more rows than the session's limit."""
-    return _hot_groups(df, keys).isEmpty()
+class Groups(NamedTuple):
+    """The groups of rows that agree on ``keys``, and whether each is known to fit into one task."""
+
+    keys: tuple[str, ...]
+    are_small: bool = False
+
+    def split_by(self, *keys: str) -> Groups:
+        """Finer groups, which are small if these are."""
+        return Groups((*self.keys, *keys), self.are_small)
+
+
+ALL_ROWS = Groups(())
+
+
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, "50000"))
+
+
+def measure_groups(rows: DataFrame, *keys: str) -> Groups:
+    """Count the groups of ``rows`` now. The finding also holds for aggregates of them that keep the keys."""
+    return Groups(keys, _hot_groups(rows, keys).isEmpty())
 
 
 def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups within the session's limit, and those of the others if there are any."""
+    """The rows of the small groups, and those of the others if there are any."""
     hot = settle(_hot_groups(df, keys))
     if hot.isEmpty():
         return df, None
@@ -38,5 +57,5 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def _hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    return aggregate(df, [f"{_group_hash(keys)} AS _hot"], rows="count(*)").where(f"rows > {limit}").select("_hot")
+    sizes = aggregate(df, [f"{_group_hash(keys)} AS _hot"], rows="count(*)")
+    return sizes.where(f"rows > {group_limit(df.sparkSession)}").select("_hot")

@@ -26,6 +26,11 @@ def order_otif(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).publish(products.ORDER_OTIF, otif.order_otif(read_tickets(spark, data_dir)))
 
 
+def order_otif_whole_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the orders as if every ticket repeated the whole order's quantity instead of stating its own load."""
+    return otif.order_otif(read_tickets(spark, data_dir), order_qty="max")
+
+
 def otif_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of the orders was perfect, late, short or both."""
     return otif.otif_summary(otif.order_otif(read_tickets(spark, data_dir)))

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 
 from mixlake.functions.clock import run_time
 from mixlake.functions.literals import one_of
-from mixlake.operators.frames import aggregate, local_frame
+from mixlake.operators.frames import aggregate
 from mixlake.plans.dispatches.otif import order_otif
 from mixlake.plans.dispatches.plants import plant_otif_daily
 from mixlake.plans.dispatches.products import DISPATCH_CYCLE, ORDER_OTIF, PLANT_OTIF_DAILY
 from mixlake.plans.dispatches.trips import dispatch_cycle
 from mixlake.session import run_together
-from mixlake.sources.files import Files
 from mixlake.sources.lake import Lake, Product
 from mixlake.sources.tables import PartitionedTable
 
@@ -29,52 +28,41 @@ INCREMENTAL_PRODUCTS = (
     (ORDER_OTIF, order_otif),
 )
 
-# What bronze held for each file date: its rows and their latest load time. A reload changes the latter.
-Loads = dict[date, tuple[int, datetime]]
-_LOADS_SCHEMA = "file_date date, bronze_rows bigint, loaded_at timestamp_ntz"
-
 
 def refresh_silver(lake: Lake, tickets: DataFrame, run_ts: datetime | None = None) -> set[date]:
     """Bring the trip, plant and OTIF tables up to date with bronze. Returns the file dates it rewrote.
 
-    Each table keeps a record of the bronze loads it reflects. Dates that are new, late, reloaded or gone
-    show up as differences from that record; all others are neither computed nor written.
+    Each table is marked with the row count and load time of every bronze date it reflects. Dates that are
+    new, late, reloaded or gone show up as differences from that; all others are neither computed nor written.
     """
-    loads = _by_date(aggregate(tickets, ["file_date"], bronze_rows="count(*)", loaded_at="max(inserted_at)"))
+    per_date = aggregate(tickets, ["file_date"], load="concat(count(*), ' rows at ', max(inserted_at))")
+    loads = {str(day): load for day, load in per_date.collect()}
     refresh = partial(_refresh_product, lake, tickets, loads, run_time(run_ts))
     changed = run_together(lake.spark, *(partial(refresh, product, build) for product, build in INCREMENTAL_PRODUCTS))
     return set().union(*changed)
 
 
-def _by_date(loads: DataFrame) -> Loads:
-    return {row.file_date: (row.bronze_rows, row.loaded_at) for row in loads.collect()}
-
-
 def _refresh_product(
     lake: Lake,
     tickets: DataFrame,
-    loads: Loads,
+    loads: dict[str, str],
     run_ts: datetime,
     product: Product,
     build: Callable[[DataFrame], DataFrame],
 ) -> set[date]:
-    spark = lake.spark
-    table = PartitionedTable(spark, lake.table(product), "file_date")
-    record = f"{table.location}/_refresh/loads"
-    if Files(spark, record).exists(f"{record}/_SUCCESS"):
+    table = PartitionedTable(lake.spark, lake.table(product), "file_date")
+    if reflected := table.recover():
         table.open(product.schema, product.comment)
-        reflected = _by_date(spark.read.schema(_LOADS_SCHEMA).parquet(record))
     else:
         table.recreate(product.schema, product.comment)
         reflected = {}
 
-    changed = {day for day in loads.keys() | reflected.keys() if loads.get(day) != reflected.get(day)}
+    changed = {date.fromisoformat(day) for day, _ in loads.items() ^ reflected.items()}
     if changed:
         rows = build(tickets.where(one_of("file_date", changed)))
         table.replace(table.clustered(product.stamped(rows, run_ts)))
-        if stale := changed & reflected.keys():
+        if stale := {day for day in changed if str(day) in reflected}:
             table.clear(stale - table.partitions_in(rows.where(one_of("file_date", stale))))
-        # Written last, so that a refresh which stops before this point is done again.
-        entries = [(day, *load) for day, load in loads.items()]
-        local_frame(spark, entries, _LOADS_SCHEMA).coalesce(1).write.parquet(record, mode="overwrite")
+        # Last of all, so that a refresh which stops before this point is done again.
+        table.set_mark(loads)
     return changed

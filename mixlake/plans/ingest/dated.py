@@ -62,6 +62,13 @@ def bronze_schema(feed: Feed) -> StructType:
     return StructType.fromDDL(ddl({**feed.columns, **LINEAGE}))
 
 
+def open_bronze(spark: SparkSession, feed: Feed, table_name: str) -> PartitionedTable:
+    """A dated feed's table, created if it is missing, and without anything that a stopped load left in it."""
+    table = PartitionedTable(spark, table_name, "file_date")
+    table.open(bronze_schema(feed), feed.description)
+    return table
+
+
 def load_dated_files(
     spark: SparkSession,
     feed: Feed,
@@ -117,15 +124,14 @@ def reload_corrected(
     The ordinary load skips a date it already has, so a corrected file takes effect only through this.
     """
     landing = LandingArea(spark, landing_path)
-    table = PartitionedTable(spark, table_name, "file_date")
-    created = table.open(bronze_schema(feed), feed.description)
+    table = open_bronze(spark, feed, table_name)
     chosen = [delivery for delivery in landing.deliveries(feed) if dates is None or delivery.file_date in dates]
     stored = _rows_by_date(table.read(), chosen)
     corrections = [delivery for delivery in chosen if delivery.file_date in stored]
     report, accepted = _decide(_judge(landing, feed, corrections, stored={}, count_all=True), corrections)
     if accepted:
         table.rewrite(_bronze_rows(landing, feed, accepted, run_ts), [delivery.file_date for delivery in accepted])
-    return Load(report, created)
+    return Load(report)
 
 
 def preview_load(landing: LandingArea, feed: Feed, bronze: DataFrame) -> DataFrame:

@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame
 from mixlake.functions.fields import misfits, parsed, split_record
 from mixlake.functions.literals import literal, one_of
 from mixlake.functions.rules import Rules, relabel
-from mixlake.operators.frames import aggregate, derive, local_frame, project, union_all
-from mixlake.operators.joins import broadcast_if_small
+from mixlake.operators.frames import across_cores, aggregate, derive, local_frame, project, union_all
+from mixlake.operators.joins import broadcast_if_small, settle
 from mixlake.operators.ranking import with_row_number
-from mixlake.sources.feeds import DATED_FEEDS, SNAPSHOT_FEEDS, TABLE_SPELLINGS, Feed
+from mixlake.operators.skew import measure_groups
+from mixlake.sources.feeds import TABLE_SPELLINGS, Feed
 from mixlake.sources.landing import LandingArea
 
 # The narrowest type of one value. Y and N stay text, because many a column of codes holds nothing else.
 _VALUE_TYPE = Rules(
     {
-        "int": f"{parsed('value', 'int')} IS NOT NULL",
-        "bigint": f"{parsed('value', 'bigint')} IS NOT NULL",
+        "int": "{as_int} IS NOT NULL",
+        "bigint": "{as_bigint} IS NOT NULL",
         "double": "{as_double} IS NOT NULL",
-        "timestamp": "{as_timestamp} IS NOT NULL",
-        "boolean": "value IN ('true', 'false')",
+        "timestamp": "{as_timestamp_ntz} IS NOT NULL",
+        "boolean": "{value} IN ('true', 'false')",
     },
     "string",
-).of(as_double=parsed("value", "double"), as_timestamp=parsed("value", "timestamp_ntz"))
+).of("value", **{f"as_{kind}": parsed("value", kind) for kind in ("int", "bigint", "double", "timestamp_ntz")})
 
 # Column types from the narrowest on, each with the value types it can hold.
 _HOLDS = {
@@ -42,57 +43,48 @@ _HOLDS = {
 
 
 class Records(NamedTuple):
-    """CSV files split into fields.
+    """The CSV files of ``feeds``, split into fields.
 
-    ``files`` has a ``file_id``, the ``file_path`` and the ``header`` names. ``lines`` has the ``file_id``, the
-    ``fields``, and a ``line_id`` that is unique in the file and sorts its lines.
+    ``files`` has a ``file_id``, the ``file_path``, its ``folder`` and the ``header`` names. ``lines`` has the
+    ``file_id``, the ``fields``, and a ``line_id`` that is unique in the file and sorts its lines.
     """
 
+    feeds: Sequence[Feed]
     files: DataFrame
     lines: DataFrame
 
-    def files_of(self, feeds: Sequence[Feed]) -> DataFrame:
-        """The files that belong to ``feeds``, with their ``folder``."""
-        patterns = (f"{feed.name}/{feed.file_pattern}".replace("_", r"\_").replace("*", "%") for feed in feeds)
-        chosen = self.files.where(f"file_path LIKE ANY ({', '.join(map(literal, patterns))})")
-        return broadcast_if_small(derive(chosen, folder="substring_index(file_path, '/', 1)"), max_rows=20_000)
 
-
-def archived_records(files: DataFrame, lines: DataFrame) -> Records:
+def archived_records(files: DataFrame, lines: DataFrame, feeds: Sequence[Feed]) -> Records:
     """The records of a landing area that is kept as the tables ``landing_files`` and ``landing_lines``."""
+    patterns = (f"{feed.name}/{feed.file_pattern}".replace("_", r"\_").replace("*", "%") for feed in feeds)
     respelled = f"coalesce({relabel(TABLE_SPELLINGS, None).of('name')}, name)"
-    return Records(
-        project(files, "file_id", "file_path", header=f"transform({split_record('header_text')}, name -> {respelled})"),
-        project(lines, "file_id", "line_id", fields=split_record("line_text")),
+    chosen = project(
+        settle(files.where(f"file_path LIKE ANY ({', '.join(map(literal, patterns))})").drop("landed_at")),
+        "file_id",
+        "file_path",
+        folder="substring_index(file_path, '/', 1)",
+        header=f"transform({split_record('header_text')}, name -> {respelled})",
     )
+    of_chosen = across_cores(lines).join(chosen, "file_id", "left_semi")
+    return Records(feeds, chosen, project(of_chosen, "file_id", "line_id", fields=split_record("line_text")))
 
 
 def landed_records(landing: LandingArea, feeds: Sequence[Feed]) -> Records:
     """The records of the files that ``feeds`` have in a landing area."""
-    deliveries = [delivery for feed in feeds for delivery in landing.deliveries(feed)]
-    listing = [(delivery.file_path, delivery.file_path, list(delivery.header)) for delivery in deliveries]
+    folders = {delivery: feed.name for feed in feeds for delivery in landing.deliveries(feed)}
+    listing = [(delivery.file_path, folder, list(delivery.header)) for delivery, folder in folders.items()]
+    files = local_frame(landing.spark, listing, "file_path string, folder string, header array<string>")
     place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
     parts = [local_frame(landing.spark, [], "file_id string, line_id string, fields array<string>")]
-    for header, scan in landing.scans(deliveries):
+    for header, scan in landing.scans(folders):
         fields = f"array({', '.join(f'_c{position}' for position in range(len(header)))})"
         parts.append(project(scan, file_id="file_path", line_id=f"printf('%s %019d %019d', {place})", fields=fields))
-    files = local_frame(landing.spark, listing, "file_id string, file_path string, header array<string>")
-    return Records(files, union_all(parts))
-
-
-def _filled_values(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("file_id", "line_id", "posexplode(fields) AS (position, value)").where("value != ''")
-
-
-def _header_columns(files: DataFrame) -> DataFrame:
-    columns = files.selectExpr("file_id", "file_path", "folder", "posexplode(header) AS (position, column_name)")
-    return columns.where("column_name != ''")
+    return Records(feeds, derive(files, file_id="file_path"), union_all(parts))
 
 
-def misfit_values(records: Records, feeds: Sequence[Feed] = DATED_FEEDS) -> DataFrame:
+def misfit_values(records: Records) -> DataFrame:
     """Every value that does not fit its column, with the file and line where its sender can find it."""
-    files = records.files_of(feeds)
-    lines = records.lines.join(files, "file_id", "left_semi")
+    feeds, files, lines = records
     declared = [(feed.name, *column) for feed in feeds for column in feed.typed_columns.items()]
     types = local_frame(files.sparkSession, declared, "folder string, column_name string, sql_type string")
     typed_columns = broadcast_if_small(_header_columns(files).join(types, ["folder", "column_name"]))
@@ -100,9 +92,10 @@ def misfit_values(records: Records, feeds: Sequence[Feed] = DATED_FEEDS) -> Data
     tests = (f"WHEN {literal(kind)} THEN {misfits('value', kind)}" for kind in sorted({row[2] for row in declared}))
     values = _filled_values(lines).join(typed_columns, ["file_id", "position"])
     found = values.where(f"CASE sql_type {' '.join(tests)} END")
-    numbers = with_row_number(lines.select("file_id", "line_id"), "data_line", ["file_id"], ["line_id"])
+    places = lines.select("file_id", "line_id")
+    numbers = with_row_number(places, "data_line", measure_groups(places, "file_id"), ["line_id"])
     return project(
-        found.join(numbers, ["file_id", "line_id"]),
+        found.join(numbers.hint("merge"), ["file_id", "line_id"]),
         "line_id",
         "column_name",
         "file_path",
@@ -111,10 +104,9 @@ def misfit_values(records: Records, feeds: Sequence[Feed] = DATED_FEEDS) -> Data
     )
 
 
-def infer_types(records: Records, feeds: Sequence[Feed] = SNAPSHOT_FEEDS) -> DataFrame:
-    """For each column of each feed's folder, the narrowest type that every one of its values fits."""
-    files = records.files_of(feeds)
-    lines = records.lines.join(files.select("file_id", "folder"), "file_id")
+def infer_types(records: Records) -> DataFrame:
+    """For each column of each folder, the narrowest type that every one of its values fits."""
+    _, files, lines = records
     tallies = aggregate(_filled_values(lines), ["file_id", "position", f"{_VALUE_TYPE} AS value_type"], seen="count(*)")
     narrowest = Rules({name: f"bool_and({one_of('value_type', held)})" for name, held in _HOLDS.items()}, "string")
     columns = aggregate(
@@ -123,5 +115,15 @@ def infer_types(records: Records, feeds: Sequence[Feed] = SNAPSHOT_FEEDS) -> Dat
         inferred_type=narrowest.of(),
         filled_values="coalesce(sum(seen), 0)",
     )
-    sized = columns.join(aggregate(lines, ["folder"], lines="count(*)"), "folder", "left")
+    lengths = aggregate(lines, ["file_id"], lines="count(*)").join(files, "file_id")
+    sized = columns.join(aggregate(lengths, ["folder"], lines="sum(lines)"), "folder", "left")
     return derive(sized, empty_values="coalesce(lines, 0) - filled_values").drop("lines")
+
+
+def _filled_values(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("file_id", "line_id", "posexplode(fields) AS (position, value)").where("value != ''")
+
+
+def _header_columns(files: DataFrame) -> DataFrame:
+    columns = files.selectExpr("file_id", "file_path", "folder", "posexplode(header) AS (position, column_name)")
+    return columns.where("column_name != ''")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from mixlake.operators.frames import across_cores
 from mixlake.session import run_together
 from mixlake.sources.dataset import read_table, table_path
 from mixlake.sources.feeds import DATED_FEEDS, Feed
@@ -31,5 +32,8 @@ def land_extracts(
             present.append(feed)
         else:
             log.warning("Nothing is delivered for %s: %s is missing", feed.name, source)
-    uploads = (partial(landing.deliver, feed, read_table(spark, data_dir, feed.bronze_name), day) for feed in present)
-    return dict(zip(run_together(spark, *uploads), present, strict=True))
+
+    def upload(feed: Feed) -> tuple[Delivery, Feed]:
+        return landing.deliver(feed, across_cores(read_table(spark, data_dir, feed.bronze_name)), day), feed
+
+    return dict(run_together(spark, *(partial(upload, feed) for feed in present)))

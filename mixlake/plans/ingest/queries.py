@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from mixlake.plans.ingest.extracts import land_extracts
 from mixlake.plans.ingest.reconciliation import delivered_totals
 from mixlake.session import scratch_path
 from mixlake.sources.dataset import REPORT_DATE, read_table
+from mixlake.sources.feeds import DATED_FEEDS, SNAPSHOT_FEEDS, Feed
 from mixlake.sources.landing import LandingArea
 
 
-def _records(spark: SparkSession, data_dir: str) -> diagnostics.Records:
+def _records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> diagnostics.Records:
     files, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
-    return diagnostics.archived_records(files, lines)
+    return diagnostics.archived_records(files, lines, feeds)
 
 
 def land_dated_extracts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -27,9 +29,9 @@ def land_dated_extracts(spark: SparkSession, data_dir: str, as_of: date = REPORT
 
 def landing_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value that keeps an order or ticket file from loading."""
-    return diagnostics.misfit_values(_records(spark, data_dir))
+    return diagnostics.misfit_values(_records(spark, data_dir, DATED_FEEDS))
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of the customer and inventory extracts from all their values."""
-    return diagnostics.infer_types(_records(spark, data_dir))
+    return diagnostics.infer_types(_records(spark, data_dir, SNAPSHOT_FEEDS))

@@ -39,7 +39,7 @@ def read_snapshot(landing: LandingArea, feed: Feed, columns: Mapping[str, str] |
 
 def inferred_columns(landing: LandingArea, feed: Feed) -> dict[str, str]:
     """The columns in the headers of the feed's files, each with the narrowest type that all its values fit."""
-    found = {row.column_name: row.inferred_type for row in infer_types(landed_records(landing, [feed]), [feed]).collect()}
+    found = {row.column_name: row.inferred_type for row in infer_types(landed_records(landing, [feed])).collect()}
     names = (name for delivery in landing.deliveries(feed) for name in delivery.header if name)
     return {name: found[name].replace("timestamp", "timestamp_ntz") for name in names}
 

@@ -12,10 +12,12 @@ from mixlake.functions.geo import LIMA, City, box_area_and_diagonal
 from mixlake.functions.numbers import denoised, mean, percent, rounded, zero_unless_positive
 from mixlake.operators.frames import aggregate, derive, require
 from mixlake.operators.ranking import Ranking, with_positions
+from mixlake.operators.skew import measure_groups
 from mixlake.operators.summaries import ValueList, summarize_small_groups
+from mixlake.operators.windows import with_group_totals, with_running_sums
 from mixlake.plans.dispatches.trips import cycle_efficiency
 from mixlake.plans.orders import classes
-from mixlake.plans.orders.products import DAY_KEYS, DAY_STANDING_COLUMNS, ORDERS_DAILY
+from mixlake.plans.orders.products import DAY_KEYS, DAY_LOCATION_COLUMNS, DAY_STANDING_COLUMNS, ORDERS_DAILY
 
 # The daily mean of each leg, and the order system's figure that it is taken from.
 _LEG_MEANS = {
@@ -41,8 +43,6 @@ _LISTS = {
 }
 
 _CUSTOMER_AND_DAY = ("cust_code", "fecha_pedido")
-_ZONE_AND_DAY = ("zona_geografica_obra", "fecha_pedido")
-_TIE_BREAKERS = tuple(key for key in DAY_KEYS if key not in _ZONE_AND_DAY)
 
 
 def _delivered_at_least(share: float) -> str:
@@ -166,39 +166,23 @@ def _classified(days: DataFrame) -> DataFrame:
 def _with_zone_standing(days: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the customer's month-to-date totals in the zone, and the row's position and share there that day.
 
-    The running totals span one customer's daily rows of a month, which the calendar bounds. A zone's day
-    holds every customer, and may have to be ranked across the cluster.
+    The groups are measured on the order ``lines``, which costs less than making the days twice.
     """
-    to_date = (
-        f"OVER (PARTITION BY cust_code, zona_geografica_obra, {month_of('fecha_pedido')}"
-        f" ORDER BY fecha_pedido, {', '.join(_TIE_BREAKERS)} ROWS UNBOUNDED PRECEDING)"
-    )
-    running = derive(
+    by_month = derive(lines, mes_pedido=month_of("fecha_pedido"))
+    running = with_running_sums(
         days,
-        pedidos_acumulados_mes_zona=f"sum(total_pedidos_dia) {to_date}",
-        volumen_acumulado_mes_zona=f"sum(volumen_pedido_dia) {to_date}",
+        measure_groups(by_month, "cust_code", "mes_pedido").split_by("zona_geografica_obra"),
+        ["fecha_pedido", *DAY_KEYS],
+        pedidos_acumulados_mes_zona="total_pedidos_dia",
+        volumen_acumulado_mes_zona="volumen_pedido_dia",
     )
-    by_volume = Ranking("volumen_pedido_dia", _ZONE_AND_DAY, total="zone_volume")
-    ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS), sized_by=lines)
+    zone_days = measure_groups(lines, "fecha_pedido").split_by("zona_geografica_obra")
+    by_volume = Ranking("volumen_pedido_dia", zone_days, total="zone_volume")
+    ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS))
     shared = derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
     return ORDERS_DAILY.shape_part(shared)
 
 
-def with_day_pattern(days: DataFrame) -> DataFrame:
-    """Add ``patron_dia_cliente``: how concentrated the customer was over all its places that day.
-
-    The window spans one customer's daily rows of a day, and the sets hold a few labels each.
-    """
-    whole_day = "OVER (PARTITION BY cust_code, fecha_pedido)"
-    counted = derive(
-        days,
-        _zones=f"size(collect_set(zona_geografica_obra) {whole_day})",
-        _quadrants=f"size(collect_set(cuadrante_obra) {whole_day})",
-    )
-    pattern = classes.CONCENTRATION.of(zones="_zones", quadrants="_quadrants")
-    return derive(counted, patron_dia_cliente=pattern).drop("_zones", "_quadrants")
-
-
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """The full daily table."""
     return _with_zone_standing(daily_measures(orders, city), _dated_lines(orders, city))
@@ -206,5 +190,18 @@ def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
 
 def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """Of the daily table, only each customer's month-to-date totals in a zone, and its position and share there."""
-    days = daily_measures(orders, city, variety=False).select(*DAY_KEYS, "total_pedidos_dia", "volumen_pedido_dia")
+    needed = (*DAY_KEYS, "mes_pedido", "total_pedidos_dia", "volumen_pedido_dia")
+    days = daily_measures(orders, city, variety=False).select(*needed)
     return _with_zone_standing(days, _dated_lines(orders, city)).select(*DAY_KEYS, *DAY_STANDING_COLUMNS)
+
+
+def location_profile(orders: DataFrame, city: City = LIMA) -> DataFrame:
+    """The location classes of the daily table, and ``patron_dia_cliente``: the concentration over all places that day."""
+    seen = with_group_totals(
+        daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS),
+        measure_groups(_dated_lines(orders, city), *_CUSTOMER_AND_DAY),
+        zones="collect_set(zona_geografica_obra)",
+        quadrants="collect_set(cuadrante_obra)",
+    )
+    pattern = classes.CONCENTRATION.of(zones="size(zones)", quadrants="size(quadrants)")
+    return derive(seen, patron_dia_cliente=pattern).drop("zones", "quadrants")

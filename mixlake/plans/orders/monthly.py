@@ -15,10 +15,13 @@ from mixlake.functions.literals import literal
 from mixlake.functions.numbers import growth_percent, mean, percent, ratio, rounded, total, zero_unless_positive
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.ranking import Ranking, with_positions
+from mixlake.operators.skew import measure_groups
+from mixlake.operators.windows import with_look_back, with_running_sums
 from mixlake.plans.orders import classes
 from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, MONTH_KEYS
 
-# The columns that a market position is worked out from.
+# The columns that trends and market positions are worked out from.
+TREND_INPUTS = (*MONTH_KEYS, "ano_pedido", "total_pedidos_mes", "volumen_pedido_mes")
 MARKET_INPUTS = (
     *MONTH_KEYS,
     "total_pedidos_mes",
@@ -76,16 +79,6 @@ _VARIETY = {
     "diversidad_productos_predominante": most_frequent("diversidad_productos", classes.PRODUCT_DIVERSITY.labels),
 }
 
-_RANKINGS = {
-    "ranking_pedidos_general_mes": Ranking("total_pedidos_mes", ["periodo_mes"], total="market_orders"),
-    "ranking_volumen_general_mes": Ranking("volumen_pedido_mes", ["periodo_mes"], total="market_volume"),
-    "ranking_eficiencia_general_mes": Ranking("eficiencia_entrega_mes_pct", ["periodo_mes"]),
-    "ranking_cumplimiento_general_mes": Ranking("tasa_cumplimiento_completo_mes_pct", ["periodo_mes"]),
-    "ranking_volumen_zona_predominante_mes": Ranking(
-        "volumen_pedido_mes", ["periodo_mes", "zona_predominante_mes"], total="zone_volume"
-    ),
-}
-
 
 def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
     """All columns of the monthly table that follow from a row's own days, in one hash aggregate.
@@ -137,15 +130,8 @@ def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
     return DEMAND_MONTHLY.shape_part(derive(rated, salud_cliente=health))
 
 
-def with_trends(months: DataFrame) -> DataFrame:
-    """Add growth, moving means and year-to-date totals. The windows span one customer's months.
-
-    They count the customer's rows, as published, so a month without orders or a second spelling of the
-    name shifts them. ``calendar_trends`` compares true calendar months.
-    """
-    history = "PARTITION BY cust_code ORDER BY periodo_mes, no_cli"
+def _comparisons(history: str) -> dict[str, str]:
     last_three = f"OVER ({history} ROWS 2 PRECEDING)"
-    this_year = "OVER (PARTITION BY cust_code, ano_pedido ORDER BY periodo_mes, no_cli ROWS UNBOUNDED PRECEDING)"
 
     def growth(column: str, rows_back: int) -> str:
         return growth_percent(column, f"lag({column}, {rows_back}) OVER ({history})")
@@ -153,22 +139,32 @@ def with_trends(months: DataFrame) -> DataFrame:
     def moving_mean(column: str) -> str:
         return rounded(ratio(f"sum({column}) {last_three}", f"count(*) {last_three}"), 2)
 
-    compared = derive(
-        months,
-        crecimiento_pedidos_mes_pct=growth("total_pedidos_mes", 1),
-        crecimiento_volumen_mes_pct=growth("volumen_pedido_mes", 1),
-        crecimiento_pedidos_ano_pct=growth("total_pedidos_mes", 12),
-        crecimiento_volumen_ano_pct=growth("volumen_pedido_mes", 12),
-        promedio_movil_3m_pedidos=moving_mean("total_pedidos_mes"),
-        promedio_movil_3m_volumen=moving_mean("volumen_pedido_mes"),
-    )
-    accumulated = derive(
-        compared,
-        pedidos_acumulados_ano=f"sum(total_pedidos_mes) {this_year}",
-        volumen_acumulado_ano=f"sum(volumen_pedido_mes) {this_year}",
-        clasificacion_crecimiento=classes.GROWTH.of("crecimiento_volumen_ano_pct"),
+    return {
+        "crecimiento_pedidos_mes_pct": growth("total_pedidos_mes", 1),
+        "crecimiento_volumen_mes_pct": growth("volumen_pedido_mes", 1),
+        "crecimiento_pedidos_ano_pct": growth("total_pedidos_mes", 12),
+        "crecimiento_volumen_ano_pct": growth("volumen_pedido_mes", 12),
+        "promedio_movil_3m_pedidos": moving_mean("total_pedidos_mes"),
+        "promedio_movil_3m_volumen": moving_mean("volumen_pedido_mes"),
+    }
+
+
+def with_trends(months: DataFrame) -> DataFrame:
+    """Add growth, moving means and year-to-date totals.
+
+    They count the customer's rows, as published, so a month without orders or a second spelling of the
+    name shifts them. ``calendar_trends`` compares true calendar months.
+    """
+    customers, in_time = measure_groups(months, "cust_code"), ["periodo_mes", "no_cli"]
+    accumulated = with_running_sums(
+        with_look_back(months, customers, in_time, 12, _comparisons),
+        customers.split_by("ano_pedido"),
+        in_time,
+        pedidos_acumulados_ano="total_pedidos_mes",
+        volumen_acumulado_ano="volumen_pedido_mes",
     )
-    return DEMAND_MONTHLY.shape_part(accumulated)
+    growth = classes.GROWTH.of("crecimiento_volumen_ano_pct")
+    return DEMAND_MONTHLY.shape_part(derive(accumulated, clasificacion_crecimiento=growth))
 
 
 def with_market_position(months: DataFrame) -> DataFrame:
@@ -176,7 +172,16 @@ def with_market_position(months: DataFrame) -> DataFrame:
 
     Large months are checkpointed, so pass only ``MARKET_INPUTS`` and the columns that you want to keep.
     """
-    ranked = with_positions(months, _RANKINGS, list(MONTH_KEYS))
+    market = measure_groups(months, "periodo_mes")
+    zones = market.split_by("zona_predominante_mes")
+    rankings = {
+        "ranking_pedidos_general_mes": Ranking("total_pedidos_mes", market, total="market_orders"),
+        "ranking_volumen_general_mes": Ranking("volumen_pedido_mes", market, total="market_volume"),
+        "ranking_eficiencia_general_mes": Ranking("eficiencia_entrega_mes_pct", market),
+        "ranking_cumplimiento_general_mes": Ranking("tasa_cumplimiento_completo_mes_pct", market),
+        "ranking_volumen_zona_predominante_mes": Ranking("volumen_pedido_mes", zones, total="zone_volume"),
+    }
+    ranked = with_positions(months, rankings, list(MONTH_KEYS))
     positioned = derive(
         ranked,
         participacion_pedidos_mercado_pct=percent("total_pedidos_mes", "market_orders", 3),

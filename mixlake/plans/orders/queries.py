@@ -61,7 +61,7 @@ def daily_site_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each customer's day by the kind of area it builds in, and by how many areas."""
-    return daily.with_day_pattern(_days(spark, data_dir, products.DAY_LOCATION_COLUMNS))
+    return daily.location_profile(read_orders(spark, data_dir))
 
 
 def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def monthly_customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each customer's growth, moving means and year-to-date totals."""
-    return monthly.with_trends(_months(spark, data_dir)).selectExpr(*MONTH_KEYS, *products.MONTH_TREND_COLUMNS)
+    trends = monthly.with_trends(_months(spark, data_dir).selectExpr(*monthly.TREND_INPUTS))
+    return trends.selectExpr(*MONTH_KEYS, *products.MONTH_TREND_COLUMNS)
 
 
 def monthly_market_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.clock import month_label, month_of
 from mixlake.functions.literals import identifier, literal
 from mixlake.functions.numbers import percent, total
-from mixlake.functions.sketches import distinct_sketch, hashed
+from mixlake.functions.sketches import distinct_sketch
 from mixlake.operators.frames import aggregate, derive, project, require, union_all
 from mixlake.operators.sampling import stratified_sample
 from mixlake.sources.feeds import CLOCKS, LEGS
@@ -74,25 +74,21 @@ def column_profile(tables: Mapping[str, DataFrame], columns_per_scan: int = 12)
     Each column is read once. Narrow scans keep the generated code small enough for the JVM to compile.
     """
 
-    def cell(name: str, sql_type: str) -> str:
+    def profile(table_name: str, name: str, sql_type: str) -> str:
         column = identifier(name)
-        padded = f"({column} LIKE ' %' OR {column} LIKE '% ') IS TRUE" if sql_type == "string" else "NULL"
-        return f"struct({literal(name)} AS column_name, {hashed(column)} AS value, bigint({padded}) AS padded)"
+        padded = f"count_if({column} LIKE ' %' OR {column} LIKE '% ')" if sql_type == "string" else "bigint(NULL)"
+        return (
+            f"struct({literal(table_name)} AS table_name, {literal(name)} AS column_name, count(*) AS row_count,"
+            f" count(*) - count({column}) AS null_count, {padded} AS padded_count,"
+            f" hll_sketch_estimate({distinct_sketch(column)}) AS distinct_estimate)"
+        )
 
     scans = []
     for table_name, table in tables.items():
-        cells = [cell(*column) for column in table.dtypes]
-        for start in range(0, len(cells), columns_per_scan):
-            some = ", ".join(cells[start : start + columns_per_scan])
-            scans.append(project(table, f"inline(array({some}))", table_name=literal(table_name)))
-    return aggregate(
-        union_all(scans),
-        ["table_name", "column_name"],
-        row_count="count(*)",
-        null_count="count(*) - count(value)",
-        padded_count="sum(padded)",
-        distinct_estimate=f"hll_sketch_estimate({distinct_sketch('value')})",
-    )
+        profiles = [profile(table_name, *column) for column in table.dtypes]
+        for start in range(0, len(profiles), columns_per_scan):
+            scans.append(table.selectExpr(f"inline(array({', '.join(profiles[start : start + columns_per_scan])}))"))
+    return union_all(scans)
 
 
 def audit_sample(tickets: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:

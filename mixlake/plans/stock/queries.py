@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlake.plans.stock import rotation, sales
+from mixlake.plans.stock import products, rotation, sales
 from mixlake.session import scratch_path
 from mixlake.sources.dataset import read_table
 from mixlake.sources.lake import Lake
@@ -28,12 +28,23 @@ def rotation_month(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAT
     return rotation.record_last_month(Lake.scratch(spark), *_stock_and_sales(spark, data_dir), as_of)
 
 
+def rotation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the rotation history, in which the products are ranked within each month."""
+    history = rotation.record_months(Lake.scratch(spark), *_stock_and_sales(spark, data_dir))
+    return history.read().select(*products.ROTATION_HISTORY.columns)
+
+
 def rotation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the rotation history for all months, and publish the newest."""
     lake = Lake.scratch(spark)
     return rotation.publish_latest(lake, rotation.record_months(lake, *_stock_and_sales(spark, data_dir)))
 
 
+def priced_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sale line its total."""
+    return sales.with_line_total(read_table(spark, data_dir, "lineas_venta"))
+
+
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every sale line, total the revenue per product, and deliver both as CSV."""
     return sales.deliver_sales(read_table(spark, data_dir, "lineas_venta"), scratch_path(spark, "sales"))

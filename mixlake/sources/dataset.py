@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, LINEAGE, ORDERS, TICKETS, ddl
-from mixlake.sources.files import Files, escape_glob
+from mixlake.sources.files import ANY_FILE_AGE, Files, escape_glob
 
 # The day that reports on a dataset look back from unless they are given another.
 REPORT_DATE = date(2024, 7, 1)
@@ -58,7 +58,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     path = table_path(data_dir, name)
     # A file stream takes a single file only in the form of a pattern.
     pattern = path if Files(spark, path).is_folder(path) else f"{escape_glob(path[:-1])}[{path[-1]}]"
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(ddl(TABLES[name])).parquet(pattern)
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:

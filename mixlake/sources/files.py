@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -30,6 +33,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """``path`` with its scheme and from the top, as a catalog needs it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
         return self._fs.exists(self._path(path))

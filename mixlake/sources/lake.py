@@ -16,6 +16,7 @@ from mixlake.functions.literals import literal
 from mixlake.operators.frames import derive, project
 from mixlake.session import scratch_path
 from mixlake.sources.feeds import Feed
+from mixlake.sources.files import Files
 from mixlake.sources.tables import PartitionedTable, read_stored, replace_table
 
 
@@ -87,7 +88,8 @@ class Lake:
         """The full name of a table, whose database exists from here on."""
         table = self.table_names.get(name, f"{self.prefix}{domain}_{layer}.{name}")
         if database := table.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{self.root}/{database}')}")
+            folder = Files(self.spark, self.root).absolute(f"{self.root}/{database}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(folder)}")
         return table
 
     def bronze(self, feed: Feed) -> str:

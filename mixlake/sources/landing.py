@@ -85,15 +85,16 @@ class LandingArea:
         return Delivery(file_path, day, location, True, self._files)
 
     def scans(
-        self, deliveries: Iterable[Delivery], keep_ragged: bool = False
+        self, deliveries: Iterable[Delivery], keep_ragged: bool = False, by_header: bool = True
     ) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
         """Each distinct header, with one scan of all its deliveries that has their fields and ``file_path``.
 
         Spark binds the columns of a multi-file scan by position, so only files with equal headers may share one.
+        Lines that are only to be counted need not be told apart ``by_header``.
         """
         alike = defaultdict(list)
         for delivery in deliveries:
-            alike[delivery.header, delivery.in_pieces].append(delivery.location)
+            alike[delivery.header if by_header else (), delivery.in_pieces].append(delivery.location)
         for (header, in_pieces), paths in alike.items():
             fields = read_fields(self.spark, paths, max(len(header), 1), in_pieces, keep_ragged)
             encoded = f"substring_index(substring_index(_metadata.file_path, '/', {-3 if in_pieces else -2}), '/', 2)"
@@ -108,7 +109,7 @@ class LandingArea:
         if strays:
             nothing["_strays"] = "array(string(NULL))"
         parts = []
-        for header, fields in self.scans(deliveries, keep_ragged=strays):
+        for header, fields in self.scans(deliveries, keep_ragged=strays, by_header=bool(columns) or strays):
             bound = {name: f"_c{header.index(name)}" for name in columns if name in header}
             if strays:
                 bound["_strays"] = _strays(header or ("",), taken=set(bound.values()))

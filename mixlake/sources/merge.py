@@ -17,7 +17,7 @@ def merge_into(
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     meets: str | None = None,
-    change_id: int | None = None,
+    batch_id: int | None = None,
 ) -> None:
     """Fold ``changes``, which are rows as an empty table would store them, into the open ``table``.
 
@@ -26,13 +26,13 @@ def merge_into(
     it ``meets``: a join condition on ``stored`` and ``change`` that is needed when a key does not decide its
     partition. Finding those reads only the columns it names.
 
-    Repeating the latest ``change_id`` does nothing, which makes the replay of a streaming batch harmless.
+    Repeating the latest ``batch_id`` does nothing, which makes the replay of a stream's batch harmless.
     """
     latest = table.recover()
-    if change_id is not None and change_id == latest:
+    if batch_id is not None and batch_id == latest:
         return
     if table.is_blank:
-        table.add(table.clustered(changes), None, change_id)
+        table.add(table.clustered(changes), None, batch_id)
         return
     changes = checkpoint(changes)
     reached = changes.select(table.column)
@@ -41,7 +41,7 @@ def merge_into(
         reached = reached.union(met.select(table.column))
     if touched := table.partitions_in(reached):
         stored = table.read(touched).selectExpr(*changes.columns)
-        table.rewrite(combine(stored.union(changes)), touched, change_id)
+        table.rewrite(combine(stored.union(changes)), touched, batch_id)
 
 
 def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from mixlake.functions.literals import Value, identifier, literal, one_of
 from mixlake.sources.files import Files
 
+# What a table reflects, in the terms of the job that writes it: the number of a batch, say.
+Mark = int | dict[str, str] | None
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder of a table, or the one it would get in its database."""
@@ -124,14 +127,14 @@ class PartitionedTable:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def add(self, df: DataFrame, partitions: Collection[Value] | None, change_id: int | None = None) -> None:
+    def add(self, df: DataFrame, partitions: Collection[Value] | None, mark: Mark = None) -> None:
         """Fill ``partitions``, which have no rows yet, with ``df``. None stands for all of a blank table."""
-        self._note(state="adding", partitions=partitions and list(partitions), change_id=self.recover())
+        self._note(state="adding", partitions=partitions and list(partitions), mark=self.recover())
         self.replace(df)
-        self._note(state="done", change_id=change_id)
+        self.set_mark(mark)
 
     def rewrite(
-        self, df: DataFrame, partitions: Collection[Value], change_id: int | None = None, files: int | None = None
+        self, df: DataFrame, partitions: Collection[Value], mark: Mark = None, files: int | None = None
     ) -> None:
         """Replace ``partitions`` with ``df``, which may be computed from those very partitions.
 
@@ -141,11 +144,15 @@ class PartitionedTable:
         (df if files else self.clustered(df)).write.parquet(self._staging, mode="overwrite")
         staged = self.spark.read.schema(df.schema).parquet(self._staging)
         emptied = list(set(partitions) - self.partitions_in(staged))
-        self._note(state="staged", emptied=emptied, files=files, change_id=change_id)
-        self._publish(staged, emptied, files, change_id)
+        self._note(state="staged", emptied=emptied, files=files, mark=mark)
+        self._publish(staged, emptied, files, mark)
+
+    def set_mark(self, mark: Mark) -> None:
+        """Note that the table is whole, and what it reflects."""
+        self._note(state="done", mark=mark)
 
-    def recover(self) -> int | None:
-        """Settle a change that was stopped. Returns the ``change_id`` of the last one that took effect."""
+    def recover(self) -> Mark:
+        """Settle a change that was stopped. Returns the ``mark`` of the last one that took effect."""
         notes = self._files.entries(self._notes)
         if not notes:
             return None
@@ -153,10 +160,10 @@ class PartitionedTable:
         if note["state"] == "adding":
             self.register_partitions()
             self.clear(self.partitions_in(self.read(note["partitions"])))
-            self._note(state="done", change_id=note["change_id"])
+            self.set_mark(note["mark"])
         elif note["state"] == "staged":
-            self._publish(self.spark.read.parquet(self._staging), note["emptied"], note["files"], note["change_id"])
-        return note["change_id"]
+            self._publish(self.spark.read.parquet(self._staging), note["emptied"], note["files"], note["mark"])
+        return note["mark"]
 
     @property
     def _staging(self) -> str:
@@ -170,10 +177,10 @@ class PartitionedTable:
         df.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode, partitionBy=self.column)
         self.register_partitions()
 
-    def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, change_id: int | None) -> None:
+    def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, mark: Mark) -> None:
         self.replace(staged.repartitionById(files, "_file").drop("_file") if files else staged)
         self.clear(emptied)
-        self._note(state="done", change_id=change_id)
+        self.set_mark(mark)
 
     def _note(self, **note: object) -> None:
         notes = self._files.entries(self._notes)

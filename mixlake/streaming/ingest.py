@@ -8,11 +8,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mixlake.plans.ingest.dated import bronze_schema, load_deliveries
+from mixlake.plans.ingest.dated import load_deliveries, open_bronze
 from mixlake.sources.feeds import Feed
-from mixlake.sources.files import escape_glob
+from mixlake.sources.files import ANY_FILE_AGE, escape_glob
 from mixlake.sources.landing import Delivery, LandingArea
-from mixlake.sources.tables import PartitionedTable
 from mixlake.streaming.sinks import start_stream
 
 log = logging.getLogger(__name__)
@@ -35,8 +34,7 @@ def follow_landing(
     before its marker, for which a batch waits up to ``patience_seconds``.
     """
     landing = LandingArea(spark, landing_path)
-    table = PartitionedTable(spark, table_name, "file_date")
-    table.open(bronze_schema(feed), feed.description)
+    table = open_bronze(spark, feed, table_name)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         names = {name for row in batch.collect() for name in row.path.split("/")[-2:]}
@@ -48,8 +46,7 @@ def follow_landing(
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(f"{escape_glob(landing.root)}/{feed.name}/{feed.file_pattern}")
     )
     return start_stream(files.select("path"), table, write_batch, every)

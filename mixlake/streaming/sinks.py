@@ -40,6 +40,6 @@ def fold_stream(
         return product.stamped(combine(rows))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        merge_into(table, stored(batch), stored, meets, change_id=number)
+        merge_into(table, stored(batch), stored, meets, batch_id=number)
 
     return start_stream(partials, table, write_batch, every)
