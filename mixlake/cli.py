@@ -191,7 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *options: str, feeds: Sequence[Feed] = ()) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=command)
         if feeds:
             added.add_argument("feed", choices=[feed.name for feed in feeds])
@@ -200,7 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add(deliver, "--data", "--landing", "--as-of")
-    add(run, "--lake", "--landing", "--as-of").add_argument("domain", choices=["orders", "dispatches", "customers", "all"])
+    add(run, "--lake", "--landing", "--as-of").add_argument(
+        "domain", choices=["orders", "dispatches", "customers", "all"]
+    )
     add(load, "--lake", "--landing", feeds=DATED_FEEDS).add_argument(
         "--full-refresh", action="store_true", help="drop the table first"
     )
@@ -220,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     queries = add(query, "--data")
     queries.add_argument("name", choices=QUERIES, metavar="name")
-    queries.add_argument("--as-of", type=date.fromisoformat, help="report date as YYYY-MM-DD (default: the query's own)")
+    queries.add_argument("--as-of", type=date.fromisoformat, help="report date (default: the query's own)")
     queries.formatter_class = argparse.RawDescriptionHelpFormatter
     queries.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     return parser

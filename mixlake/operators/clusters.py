@@ -57,7 +57,8 @@ class _Grid:
         return f"hypot({dx}, {dy}) <= {self.radius_km / self.side_km * parts * 1.000001!r}D"
 
     def any_link(self, points: str, others: str) -> str:
-        return f"exists({points}, p -> exists({others}, q -> {self.on.km('p.x - q.x', 'p.y - q.y')} <= {self.radius_km}D))"
+        is_link = f"{self.on.km('p.x - q.x', 'p.y - q.y')} <= {self.radius_km}D"
+        return f"exists({points}, p -> exists({others}, q -> {is_link}))"
 
 
 def _boxes(places: DataFrame, keys: list[str], box_points: int) -> DataFrame:

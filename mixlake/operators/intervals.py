@@ -23,7 +23,8 @@ def daily_occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     One row per ``instant`` at which that can change: ``opened`` intervals begin there or are carried over
     midnight, and ``level`` are open for the ``duration`` until the next. Intervals exclude their end.
     """
-    days = derive(intervals, _days_on="explode(sequence(0, datediff(date(ends - INTERVAL 1 MICROSECOND), date(starts))))")
+    last_day = "date(ends - INTERVAL 1 MICROSECOND)"
+    days = derive(intervals, _days_on=f"explode(sequence(0, datediff({last_day}, date(starts))))")
     by_day = derive(days, work_day="date_add(date(starts), _days_on)")
     opening = f"struct(greatest(starts, {midnight('work_day')}) AS instant, 1 AS step)"
     closing = f"struct(least(ends, {midnight('date_add(work_day, 1)')}) AS instant, -1 AS step)"
@@ -74,10 +75,12 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], slot_seconds: i
         return f"({whole_seconds(moment)} DIV _width)"
 
     slots_long = f"greatest(bigint(ends - starts) / {slot_seconds}, 1)"
-    sized = derive(intervals, _width=f"{slot_seconds} * bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))")
+    widening = f"bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))"
+    sized = derive(intervals, _width=f"{slot_seconds} * {widening}")
     covered = f"explode(sequence({slot('starts')}, {slot('ends')}))"
     firsts = project(sized, *keys, "_width", first_start="starts", first_end="ends", _slot=covered)
-    at_each_width = intervals.withColumn("_width", F.explode(aggregate(sized, [], widths="collect_set(_width)").scalar()))
+    widths = aggregate(sized, [], widths="collect_set(_width)").scalar()
+    at_each_width = intervals.withColumn("_width", F.explode(widths))
     seconds = project(at_each_width, *keys, "_width", second_start="starts", second_end="ends", _slot=slot("starts"))
     follows = "second_start > first_start OR (second_start = first_start AND second_end > first_end)"
     # Spark sizes a side by its compressed columns, and would take millions of intervals for few.

@@ -18,7 +18,9 @@ def holding_rollup(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Where ownership runs in a circle there is no top, and ``in_loop`` says so.
     """
     owners = aggregate(
-        require(customers, "cust_code"), ["cust_code AS node"], parent="min(nullif(client_parent_holding_id, cust_code))"
+        require(customers, "cust_code"),
+        ["cust_code AS node"],
+        parent="min(nullif(client_parent_holding_id, cust_code))",
     )
     demand = aggregate(require(orders, "cust_code"), ["cust_code AS node"], volume=total("order_qty"))
     traced = project(

@@ -21,7 +21,8 @@ def usual_positions(mapped: DataFrame, code: str, *summed: str) -> DataFrame:
     """Each ``code`` at its most frequent ``x`` and ``y``, southernmost and then westernmost in a tie."""
     sums = {name: f"sum({name})" for name in summed}
     seen = aggregate(require(mapped, code), [code, "x", "y"], times="count(*)", **sums)
-    return aggregate(seen, [code], usual="min(struct(-times, y, x))", **sums).select(code, "usual.x", "usual.y", *summed)
+    settled = aggregate(seen, [code], usual="min(struct(-times, y, x))", **sums)
+    return settled.select(code, "usual.x", "usual.y", *summed)
 
 
 def plant_positions(tickets: DataFrame, city: City) -> DataFrame:

@@ -11,8 +11,9 @@ WITH RECURSIVE demand AS (
     SELECT step + 1, plant_code, ifnull(sum(y * volume) / sum(volume), latitud),
            ifnull(sum(x * volume) / sum(volume), longitud), ifnull(sum(n), 0), ifnull(sum(volume), 0)
     FROM steps
-    LEFT JOIN (SELECT demand.*, first(plant_code ORDER BY (y - latitud) ^ 2 + ((x - longitud) * cos(radians(12.05))) ^ 2,
-                                                          plant_code) AS plant_code
+    LEFT JOIN (SELECT demand.*,
+                      first(plant_code ORDER BY (y - latitud) ^ 2 + ((x - longitud) * cos(radians(12.05))) ^ 2,
+                                                plant_code) AS plant_code
                FROM demand, steps GROUP BY ALL) USING (plant_code)
     WHERE step < 10
     GROUP BY step, plant_code, latitud, longitud

@@ -72,7 +72,13 @@ def _standings(orders: DataFrame, tickets: DataFrame, cuts: Sequence[date]) -> D
     """
     events = union_all(
         [
-            project(require(orders, "cust_code", "order_date"), "cust_code", "order_qty", day="date(order_date)", ordered="true"),
+            project(
+                require(orders, "cust_code", "order_date"),
+                "cust_code",
+                "order_qty",
+                day="date(order_date)",
+                ordered="true",
+            ),
             project(
                 require(tickets, "cust_code", "order_date"),
                 "cust_code",

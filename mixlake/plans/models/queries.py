@@ -16,7 +16,8 @@ _TICKET = ("tkt_code", "order_code", "start_time")
 
 
 def _split(tickets: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    return tickets.where(f"start_time < {midnight(literal(day))}"), tickets.where(f"start_time >= {midnight(literal(day))}")
+    is_past = f"start_time < {midnight(literal(day))}"
+    return tickets.where(is_past), tickets.where(f"NOT {is_past}")
 
 
 def late_arrival_model(

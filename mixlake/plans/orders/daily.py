@@ -196,7 +196,7 @@ def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
 
 
 def location_profile(orders: DataFrame, city: City = LIMA) -> DataFrame:
-    """The location classes of the daily table, and ``patron_dia_cliente``: the concentration over all places that day."""
+    """The daily table's location classes, and ``patron_dia_cliente``: the concentration over all places that day."""
     seen = with_group_totals(
         daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS),
         measure_groups(_dated_lines(orders, city), *_CUSTOMER_AND_DAY),

@@ -130,22 +130,23 @@ def monthly_measures(days: DataFrame, city: City = LIMA) -> DataFrame:
     return DEMAND_MONTHLY.shape_part(derive(rated, salud_cliente=health))
 
 
+def _moving_mean(column: str, over: str) -> str:
+    return rounded(ratio(f"sum({column}) {over}", f"count(*) {over}"), 2)
+
+
 def _comparisons(history: str) -> dict[str, str]:
     last_three = f"OVER ({history} ROWS 2 PRECEDING)"
 
     def growth(column: str, rows_back: int) -> str:
         return growth_percent(column, f"lag({column}, {rows_back}) OVER ({history})")
 
-    def moving_mean(column: str) -> str:
-        return rounded(ratio(f"sum({column}) {last_three}", f"count(*) {last_three}"), 2)
-
     return {
         "crecimiento_pedidos_mes_pct": growth("total_pedidos_mes", 1),
         "crecimiento_volumen_mes_pct": growth("volumen_pedido_mes", 1),
         "crecimiento_pedidos_ano_pct": growth("total_pedidos_mes", 12),
         "crecimiento_volumen_ano_pct": growth("volumen_pedido_mes", 12),
-        "promedio_movil_3m_pedidos": moving_mean("total_pedidos_mes"),
-        "promedio_movil_3m_volumen": moving_mean("volumen_pedido_mes"),
+        "promedio_movil_3m_pedidos": _moving_mean("total_pedidos_mes", last_three),
+        "promedio_movil_3m_volumen": _moving_mean("volumen_pedido_mes", last_three),
     }
 
 
@@ -241,6 +242,6 @@ def calendar_trends(orders: DataFrame) -> DataFrame:
         volumen_pedido_mes="volume",
         crecimiento_volumen_mes_pct=growth_percent("volume", f"max(volume) {months_back(1, 1)}"),
         crecimiento_volumen_ano_pct=growth_percent("volume", f"max(volume) {months_back(12, 12)}"),
-        promedio_movil_3m_volumen=rounded(ratio(f"sum(volume) {months_back(2, 0)}", f"count(*) {months_back(2, 0)}"), 2),
+        promedio_movil_3m_volumen=_moving_mean("volume", months_back(2, 0)),
         frecuencia_actividad_mes_pct=percent("active_days", "day(last_day(month))", 2),
     )

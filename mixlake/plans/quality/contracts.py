@@ -43,7 +43,8 @@ class Contract:
     def frame(self, spark: SparkSession) -> DataFrame:
         """The contract as a one-row table."""
         lists = ", ".join(f"rules_field_{rule} array<string>" for rule in _FIELD_RULES)
-        return local_frame(spark, [astuple(self)], f"data_product_name string, table_name string, freshness string, {lists}")
+        schema = f"data_product_name string, table_name string, freshness string, {lists}"
+        return local_frame(spark, [astuple(self)], schema)
 
 
 def check_contracts(contracts: DataFrame, tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -54,7 +55,9 @@ def check_contracts(contracts: DataFrame, tables: Mapping[str, DataFrame], as_of
     """
     spark = contracts.sparkSession
     rules = _rules(contracts)
-    tests = {(name, *check): sql for name, table in tables.items() for check, sql in _possible_tests(table, as_of).items()}
+    tests = {
+        (name, *check): sql for name, table in tables.items() for check, sql in _possible_tests(table, as_of).items()
+    }
     schema = "table_name string, rule string, column_name string"
     # At most a few per column of the tables, however many contracts there are.
     asked = local_frame(spark, tests, schema).join(rules, _CHECK, "left_semi").collect()

@@ -23,7 +23,9 @@ def reconcile_deliveries(orders: DataFrame, tickets: DataFrame) -> DataFrame:
 
     A ticket that was sent again counts once. Rows without a ticket code cannot be told apart, and all count.
     """
-    stated = aggregate(require(orders, "order_code"), ["order_code"], order_rows="count(*)", stated_qty=_LATEST_QUANTITY)
+    stated = aggregate(
+        require(orders, "order_code"), ["order_code"], order_rows="count(*)", stated_qty=_LATEST_QUANTITY
+    )
     coded = aggregate(
         require(tickets, "order_code"),
         ["order_code", "tkt_code"],

@@ -81,7 +81,9 @@ def follow_site_sessions(
     return fold_stream(lake, SITE_SESSIONS, arrivals, joined_up, meets, every)
 
 
-def follow_order_progress(lake: Lake, orders: DataFrame, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_order_progress(
+    lake: Lake, orders: DataFrame, tickets: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the delivered part of each order. Tickets that come before their order wait in the table for it."""
     from_orders = project(orders, "order_code", "order_qty", status="'waiting'", first_file_date="file_date")
     from_tickets = project(

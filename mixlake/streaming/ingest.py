@@ -54,7 +54,9 @@ def follow_landing(
 
 def _once_complete(deliveries: list[Delivery], patience_seconds: float) -> list[Delivery]:
     deadline = time.monotonic() + patience_seconds
-    while (unfinished := [delivery for delivery in deliveries if not delivery.is_complete]) and time.monotonic() < deadline:
+    while unfinished := [delivery for delivery in deliveries if not delivery.is_complete]:
+        if time.monotonic() >= deadline:
+            break
         time.sleep(1)
     for delivery in unfinished:
         log.warning("%s was not finished and has to be delivered again", delivery.file_path)

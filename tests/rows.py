@@ -48,21 +48,23 @@ ORDINARY = {
     },
 }
 
-_READERS = {"decimal": lambda value: Decimal(str(value)), "date": date.fromisoformat, "double": float}
-_READERS["timestamp_ntz"] = lambda value: datetime.fromisoformat(str(value))
+
+def _typed(value: object, sql_type: str) -> object:
+    if value is None:
+        return None
+    if sql_type.startswith("decimal"):
+        return Decimal(str(value))
+    readers = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "double": float}
+    return readers[sql_type](value) if sql_type in readers else value
 
 
 def table(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFrame:
-    """The source table ``name`` with ``rows``. Times may be given as text, and decimals as plain numbers."""
+    """The source table ``name`` with ``rows``. Times are given as text, and decimals as plain numbers."""
     columns = TABLES[name]
-
-    def typed(row: Mapping[str, object]) -> list[object]:
-        assert row.keys() <= columns.keys()
-        values = ({**ORDINARY.get(name, {}), **row}.get(column) for column in columns)
-        readers = (_READERS.get(sql_type.partition("(")[0]) for sql_type in columns.values())
-        return [read(value) if read and value is not None else value for read, value in zip(readers, values, strict=True)]
-
-    return local_frame(spark, map(typed, rows), ddl(columns))
+    assert all(row.keys() <= columns.keys() for row in rows)
+    filled = ({**ORDINARY.get(name, {}), **row} for row in rows)
+    typed = ([_typed(row.get(column), sql_type) for column, sql_type in columns.items()] for row in filled)
+    return local_frame(spark, typed, ddl(columns))
 
 
 def orders(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:

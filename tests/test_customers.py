@@ -24,9 +24,9 @@ def profile_of(spark, customer, order_rows=(), ticket_rows=()):
 
 def test_unknown_credit_and_delay_give_the_last_segments(spark):
     row = {"corporative_segmentation": "PREMIUM", "credit_line": 0, "available_credit": 5}
-    labels = ("credit_utilization_pct", "segmento_pago", "segmento_credito", "segmento_principal", "potencial_crecimiento")
+    labels = ("segmento_pago", "segmento_credito", "segmento_principal", "potencial_crecimiento")
     expected = (None, "Deficiente", "Mínimo", "Premium", "Bajo Potencial")
-    assert values(segments.customer_segments(customers(spark, row)), *labels) == [expected]
+    assert values(segments.customer_segments(customers(spark, row)), "credit_utilization_pct", *labels) == [expected]
 
 
 def test_the_directory_takes_the_active_flag_as_text_too(spark):

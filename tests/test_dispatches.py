@@ -39,7 +39,8 @@ def test_a_repeated_order_quantity_can_be_read_either_way(spark):
     loads = tickets(spark, *({"order_qty": 16, "delv_qty": 8, "tkt_code": code} for code in "ab"))
     assert values(otif.order_otif(loads), "qty_fill_rate") == [50]
     assert values(otif.order_otif(loads, order_qty="max"), "qty_fill_rate") == [100]
-    assert values(otif.consolidated_otif(loads.union(loads)), "tickets", "fill_sum_pct", "fill_max_pct") == [(2, 50, 100)]
+    consolidated = otif.consolidated_otif(loads.union(loads))
+    assert values(consolidated, "tickets", "fill_sum_pct", "fill_max_pct") == [(2, 50, 100)]
 
 
 def test_a_cycle_between_two_speed_bands_falls_in_none(spark):
@@ -79,7 +80,8 @@ def test_recent_plant_days_come_newest_and_busiest_first(spark, data_dir):
 
 
 def test_trips_over_midnight_count_on_both_days_and_overlaps_once(spark):
-    rows = tickets(spark, *[away("05 20:00", "05 21:00")] * 2, away("05 20:30", "05 22:00"), away("05 23:00", "06 01:00"))
+    doubled = [away("05 20:00", "05 21:00")] * 2
+    rows = tickets(spark, *doubled, away("05 20:30", "05 22:00"), away("05 23:00", "06 01:00"))
     use = fleet.truck_daily_utilisation(rows)
     assert values(use, "day(work_day)", "trips", "busy_minutes", "idle_minutes") == [(5, 3, 180, 60), (6, 1, 60, 0)]
     peaks = [(datetime(2024, 3, 5, 20, 30), 2), (datetime(2024, 3, 6), 1)]
@@ -94,7 +96,8 @@ def test_refresh_rewrites_only_what_changed_and_equals_a_rebuild(spark, lake):
     before = data_files(location)
 
     later = {"inserted_at": "2024-04-01"}
-    changes = [{**reloaded, **later, "delv_qty": 1}, {**emptied, **later, "order_code": None}, {"file_date": "2023-01-02"}]
+    late = {"file_date": "2023-01-02"}
+    changes = [{**reloaded, **later, "delv_qty": 1}, {**emptied, **later, "order_code": None}, late]
     bronze = tickets(spark, kept, *changes)
     assert refresh_silver(lake, bronze) == {date(2023, 1, 2), *(date(2024, 3, day) for day in (11, 18, 25))}
     assert [path.parent.name for path in before & data_files(location)] == ["file_date=2024-03-04"]
@@ -125,7 +128,8 @@ def test_reach_estimates_are_close_to_exact_counts(spark, large_dir):
     assert estimates.keys() == counts.keys()
     for key, (rows, *distinct) in counts.items():
         assert estimates[key][0] == rows
-        assert all(abs(got - true) <= max(0.05 * true, 2) for got, true in zip(estimates[key][1:], distinct, strict=True))
+        for got, true in zip(estimates[key][1:], distinct, strict=True):
+            assert abs(got - true) <= max(0.05 * true, 2)
 
 
 def test_leg_percentiles_are_real_values_near_their_rank(spark, large_dir):

@@ -45,7 +45,7 @@ def test_scales_include_their_thresholds(evaluate):
 def test_rounded_percentages_equal_exact_arithmetic(spark):
     random = Random(1)
     wholes = [8, 16, 32, 80, 160, 200, 400, 800, 2000, 4000, *(random.randrange(1, 10**9) for _ in range(10))]
-    pairs = [(Decimal(random.randrange(-(10**8), 10**8)) / 100, Decimal(whole)) for whole in wholes for _ in range(2000)]
+    pairs = [(Decimal(random.randrange(-(10**8), 10**8)) / 100, Decimal(whole)) for whole in wholes * 2000]
     got = local_frame(spark, pairs, "a decimal(20,2), b decimal(20,2)").selectExpr(numbers.percent("a", "b", 2))
     exact = [float((100 * a / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs]
     assert [row[0] for row in got.collect()] == exact
@@ -69,7 +69,8 @@ def test_clock_arithmetic_ignores_daylight_saving(evaluate):
 def test_a_tie_between_labels_takes_the_lowest(spark):
     seen = local_frame(spark, [("c",), ("c",), ("b",), ("b",), ("a",)], "label string")
     known = ["d", "c", "b", "a"]
-    assert seen.selectExpr(labels.most_frequent("label", known), labels.labels_present("label", known)).first() == ("b", 3)
+    tallied = seen.selectExpr(labels.most_frequent("label", known), labels.labels_present("label", known))
+    assert tallied.first() == ("b", 3)
 
 
 # The values that must not fit are made up for the test.

@@ -20,7 +20,8 @@ def test_a_site_midway_between_plants_belongs_to_the_lowest_code(spark):
 
 
 def test_a_plant_moves_to_its_weighted_demand_or_stays_without_any(spark):
-    demand = orders(spark, {"obra_latitud": -12.0, "order_qty": 3}, {"obra_latitud": -12.2, "order_qty": 1}, {"order_qty": 0})
+    wanted = [(-12.0, 3), (-12.2, 1), (-12.9, 0)]
+    demand = orders(spark, *({"obra_latitud": lat, "order_qty": quantity} for lat, quantity in wanted))
     sited = network.plant_siting(demand, tickets(spark, plant("A", -12.1), plant("far", -13)), iterations=2)
     assert values(sited, "plant_code", "latitud", "moved_km", "order_rows") == [
         ("A", approx(-12.05), approx(5.55), 2),

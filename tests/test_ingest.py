@@ -106,7 +106,12 @@ def test_corrected_files_are_found_and_replace_only_their_dates(spark, lake, loa
     land(tmp_path, ORDERS, "pedidos_20240102.csv", {"order_code": "twenty"})
     land(tmp_path, ORDERS, "pedidos_20240104.csv", {"order_code": 4})
     compared = reconcile_load(LandingArea(spark, tmp_path), ORDERS, lake.read_bronze(ORDERS))
-    assert values(compared, "day(file_date)", "verdict") == [(1, "differs"), (2, "match"), (3, "match"), (4, "not_loaded")]
+    assert dict(values(compared, "day(file_date)", "verdict")) == {
+        1: "differs",
+        2: "match",
+        3: "match",
+        4: "not_loaded",
+    }
 
     assert dated.reload_corrected(spark, ORDERS, lake.bronze(ORDERS), tmp_path, dates=[date(2024, 1, 2)]).dates == []
     for _ in range(2):

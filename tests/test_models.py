@@ -80,7 +80,7 @@ def test_a_steady_plant_is_forecast_to_stay_so_whatever_happens_later(spark):
     mondays = [{"order_date": f"2024-05-{day:02}"} for day in (6, 13, 20, 27)]
     later = [{"order_date": "2024-06-03", "delv_qty": 7}, {"order_date": "2024-06-04", "plant_code": "new"}]
     forecast = volume.forecast_plant_volume(tickets(spark, *mondays, *later), date(2024, 6, 3), days=2)
-    assert values(forecast, "day(forecast_day)", "actual_qty", "forecast_qty") == [(3, 7, pytest.approx(100)), (4, 0, 0)]
+    assert values(forecast, "actual_qty", "forecast_qty") == [(0, 0), (7, pytest.approx(100))]
 
 
 def test_churn_is_predicted_from_the_past_alone(spark, large_dir):

@@ -27,7 +27,8 @@ EITHER_WAY = pytest.mark.parametrize("groups", [Groups(("key",), True), Groups((
 def skewed(spark):
     random = Random(3)
     keys = ["hot", "hot", "hot", "a", "b", "c", "d", "", None]
-    rows = [(n, random.choice(keys), random.choice([1, 1, 1, 2, 5, -3, None]), random.randrange(99)) for n in range(600)]
+    scores = [1, 1, 1, 2, 5, -3, None]
+    rows = [(n, random.choice(keys), random.choice(scores), random.randrange(99)) for n in range(600)]
     return local_frame(spark, rows, "id int, key string, score int, amount int").repartition(5)
 
 
@@ -166,7 +167,9 @@ def test_nearest_equals_trying_every_centre(spark, inline_up_to):
     centres.append(("a twin", *centres[0][1:]))
     point_frame = local_frame(spark, points, "x double, y double")
     centre_frame = local_frame(spark, centres, "centre string, x double, y double")
-    expected = [(x, y, *min((math.sqrt((x - a) ** 2 + (y - b) ** 2), name) for name, a, b in centres)) for x, y in points]
+    expected = [
+        (x, y, *min((math.sqrt((x - a) ** 2 + (y - b) ** 2), name) for name, a, b in centres)) for x, y in points
+    ]
     assert values(with_nearest(point_frame, centre_frame, PLANE, inline_up_to), "*") == sorted(expected)
     assert with_nearest(point_frame.limit(0), centre_frame, PLANE, inline_up_to).isEmpty()
     assert with_nearest(point_frame, centre_frame.limit(0), PLANE, inline_up_to).isEmpty()

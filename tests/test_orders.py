@@ -110,7 +110,8 @@ def test_current_orders_do_not_depend_on_the_order_or_repeats_of_files(spark, la
     table_name = lake.qualify("comercial", "silver", "orders_current")
     for delivery in (march, january, march, january):
         current.upsert_orders(delivery, table_name)
-    assert values(current.current_orders(spark, table_name), "order_code", "delv_qty", "first_file_date", "versions") == [
+    stored = current.current_orders(spark, table_name)
+    assert values(stored, "order_code", "delv_qty", "first_file_date", "versions") == [
         (1, None, date(2024, 1, 8), 3),
         (2, 100, date(2024, 3, 11), 1),
     ]

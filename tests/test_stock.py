@@ -16,7 +16,8 @@ def stock_and_sales(spark, *products):
 
 def test_the_two_rankings_differ_on_missing_stock_and_sales(spark):
     month = "202401"
-    tables = stock_and_sales(spark, (month, "a", 10, 5), (month, "b", 20, 10), (month, "c", 3, 0), (month, "d", None, 4))
+    products = [("a", 10, 5), ("b", 20, 10), ("c", 3, 0), ("d", None, 4)]
+    tables = stock_and_sales(spark, *((month, *product) for product in products))
     columns = ("producto_id", "rotacion", "ranking_rotacion")
     tied = [("a", 2, 1), ("b", 2, 1)]
     assert values(rotation.rotation_across_months(*tables), *columns) == [*tied, ("c", None, 3), ("d", None, 4)]

@@ -19,7 +19,11 @@ STREAMS = {
     "order_otif": (deliveries.follow_order_otif, [TICKETS], lambda lake: lake.read(products.LIVE_ORDER_OTIF)),
     "plant_hourly": (deliveries.follow_plant_hours, [TICKETS], lambda lake: lake.read(products.PLANT_HOURLY)),
     "site_sessions": (deliveries.follow_site_sessions, [TICKETS], lambda lake: lake.read(products.SITE_SESSIONS)),
-    "distinct_tickets": (deliveries.follow_distinct_tickets, [TICKETS], lambda lake: lake.read(products.DISTINCT_TICKETS)),
+    "distinct_tickets": (
+        deliveries.follow_distinct_tickets,
+        [TICKETS],
+        lambda lake: lake.read(products.DISTINCT_TICKETS),
+    ),
     "order_progress": (deliveries.follow_order_progress, [ORDERS, TICKETS], deliveries.order_progress),
 }
 
