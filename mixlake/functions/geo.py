@@ -14,6 +14,7 @@ KM_PER_DEGREE = 111
 
 # Coordinates have eight decimals. Counted in these steps they are whole numbers, whose differences are exact.
 STEPS_PER_DEGREE = 10**8
+KM_PER_STEP = KM_PER_DEGREE / STEPS_PER_DEGREE
 
 _NO_POSITION = "{lat} IS NULL OR {lon} IS NULL"
 
@@ -27,7 +28,7 @@ class Box(NamedTuple):
     east: float
 
     def contains(self, lat: str = "{lat}", lon: str = "{lon}") -> str:
-        """True for positions in the box. Decimal coordinates are compared exactly."""
+        """True for positions in the box."""
         return f"({lat} >= {self.south} AND {lat} <= {self.north} AND {lon} >= {self.west} AND {lon} <= {self.east})"
 
 
@@ -118,8 +119,7 @@ class City:
     @property
     def flat_map(self) -> FlatMap:
         """The map for distances between any two places, with longitudes shrunk as at the centre."""
-        step_km = KM_PER_DEGREE / STEPS_PER_DEGREE
-        return FlatMap(step_km * math.cos(math.radians(self.centre[0])), step_km)
+        return FlatMap(KM_PER_STEP * math.cos(math.radians(self.centre[0])), KM_PER_STEP)
 
     def km_from_centre(self, lat: str, lon: str) -> str:
         """Straight-line distance on a flat map, with degrees of longitude shrunk at the site's latitude."""
@@ -148,8 +148,8 @@ LIMA = City(
 
 def box_area_and_diagonal(south: str, north: str, west: str, east: str) -> tuple[str, str]:
     """Square kilometres and diagonal kilometres of a bounding box, to two decimals; 0 if an edge is null."""
-    height = f"({KM_PER_DEGREE} * double({north} - {south}))"
-    width = f"({KM_PER_DEGREE} * double({east} - {west}) * cos(radians(double({south} + {north}) / 2)))"
+    height = f"(({steps(north)} - {steps(south)}) * {KM_PER_STEP!r}D)"
+    width = f"(({steps(east)} - {steps(west)}) * {KM_PER_STEP!r}D * cos(radians(double({south} + {north}) / 2)))"
     area = rounded(f"{height} * {width}", 2)
     diagonal = rounded(f"sqrt(pow({height}, 2) + pow({width}, 2))", 2)
     return f"coalesce({area}, 0)", f"coalesce({diagonal}, 0)"

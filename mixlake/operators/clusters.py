@@ -84,9 +84,9 @@ def _linked_cells(places: DataFrame, grid: _Grid, box_points: int) -> DataFrame:
     while True:
         near = pairs.where(grid.within_reach("a_box", "b_box", parts))
         judged = derive(near, linked=grid.any_link("a_points", "b_points")).where("a_crowded OR b_crowded OR linked")
-        judged, unsettled = materialize(judged.select("a", "b", "a_box", "b_box", "linked"), "NOT linked")
+        judged = materialize(judged.select("a", "b", "a_box", "b_box", "linked"))
         links.append(judged.where("linked").select("a", "b"))
-        if not unsettled:
+        if judged.where("NOT linked").isEmpty():
             return union_all(links).distinct()
         pending = judged.join(links[-1], ["a", "b"], "left_anti").toDF("a", "b", "a_parent", "b_parent", "linked")
         parents = project(pending, parent="explode(array(a_parent, b_parent))").distinct()
@@ -112,9 +112,9 @@ def _connected_cells(links: DataFrame, tile_cells: int) -> DataFrame:
         tile=f"struct(tx * {tile_cells} AS x, ty * {tile_cells} AS y)",
         on_border=" OR ".join(borders),
     )
-    members, on_borders = materialize(members, "on_border")
-    if on_borders:
-        onward = project(members.where("on_border"), "tile", a="cell", b="root")
+    members = materialize(members)
+    onward = project(members.where("on_border"), "tile", a="cell", b="root")
+    if not onward.isEmpty():
         merged = _connected_cells(onward, tile_cells * _TILE_GROWTH).toDF("root", "wider_root")
         members = derive(lookup(members, merged, ["root"]), root="coalesce(wider_root, root)")
     return members.select("cell", "root").distinct()

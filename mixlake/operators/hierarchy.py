@@ -12,16 +12,15 @@ from mixlake.session import materialize
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` that has a ``parent``; both are null if its path never ends.
 
-    ``links`` has one row per node. Every pass lets a node jump to where its own target has got, which
-    doubles the distance covered: a chain of a million links takes twenty passes. While a node that can reach
-    a root is still climbing, each pass brings at least one home, so a pass that brings none leaves only loops.
+    ``links`` has one row per node. A node jumps to where its own target has got, which doubles the distance
+    covered; at two jumps a pass, a chain of a million links takes ten. While a node that can reach a root is
+    still climbing, each pass brings at least one home, so a pass that brings none leaves only loops.
     """
-    paths = project(require(links, "parent"), "node", top="parent", depth="1L", is_home="false")
-    paths, climbing = materialize(paths)
-    before = None
+    paths = materialize(project(require(links, "parent"), "node", top="parent", depth="1L", is_home="false"))
+    before, climbing = None, paths.count()
     while climbing not in (0, before):
-        before = climbing
-        paths, climbing = materialize(_jump(_jump(paths)), "NOT is_home")
+        paths = materialize(_jump(_jump(paths)))
+        before, climbing = climbing, paths.where("NOT is_home").count()
     return project(paths, "node", root="if(is_home, top, NULL)", depth="if(is_home, depth, NULL)")
 
 

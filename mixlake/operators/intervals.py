@@ -1,7 +1,7 @@
 """Operators on time intervals, held in the columns ``starts`` and ``ends``.
 
-No window here sees raw rows. Intervals are first reduced to distinct instants and cut by day, so a
-task holds at most a day's instants of one key, however many rows that key has.
+No window here sees all raw rows of a hot key. Intervals are first reduced to distinct instants and cut by
+day, so a task holds at most a day's instants of one key, however many rows that key has.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from mixlake.functions.clock import midnight, whole_seconds
 from mixlake.operators.frames import aggregate, derive, project
+from mixlake.operators.skew import Groups
+from mixlake.operators.windows import with_look_back
 
-_MOST_SLOTS = 512
+_MOST_SLOTS = 1024
 
 
 def daily_occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,28 +65,37 @@ def covered_stretches(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return project(reached, *keys, "starts", "ends", "intervals", gap="if(starts > _reached, starts - _reached, NULL)")
 
 
-def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], slot_seconds: int = 1800) -> DataFrame:
-    """The pairs of distinct intervals of one key that share time, the earlier by start and end first.
+def overlapping_pairs(intervals: DataFrame, groups: Groups, slot_seconds: int = 900) -> DataFrame:
+    """The pairs of distinct intervals of one group that share time, the earlier by start and end first.
 
-    Two intervals overlap exactly if the second starts within the first. Each is therefore matched only
-    with those that start in a time slot it covers: every pair is met once, a hot key is spread over its
-    slots, and the work follows the number of true overlaps. A very long interval is cut into wider slots.
+    Two intervals overlap exactly if the second starts within the first. Only one that outlasts the next
+    start can be a first, and it is matched only with those that start in a time slot it covers. So every pair
+    is met once, a hot group is spread over its slots, and the work follows the number of true overlaps.
     """
 
     def slot(moment: str) -> str:
         return f"({whole_seconds(moment)} DIV _width)"
 
+    # A very long interval is cut into wider slots, and every start is offered at each width that occurs.
     slots_long = f"greatest(bigint(ends - starts) / {slot_seconds}, 1)"
-    widening = f"bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))"
-    sized = derive(intervals, _width=f"{slot_seconds} * {widening}")
-    covered = f"explode(sequence({slot('starts')}, {slot('ends')}))"
-    firsts = project(sized, *keys, "_width", first_start="starts", first_end="ends", _slot=covered)
-    widths = aggregate(sized, [], widths="collect_set(_width)").scalar()
-    at_each_width = intervals.withColumn("_width", F.explode(widths))
-    seconds = project(at_each_width, *keys, "_width", second_start="starts", second_end="ends", _slot=slot("starts"))
-    follows = "second_start > first_start OR (second_start = first_start AND second_end > first_end)"
+    width = f"{slot_seconds} * bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))"
+    widths = aggregate(intervals, [], widths=f"collect_set({width})").scalar()
+    keys = [*groups.keys, "_width"]
+
+    latest_first = ["starts DESC", "ends DESC"]
+    followed = with_look_back(intervals, groups, latest_first, 1, lambda over: {"_next": f"lag(starts) OVER ({over})"})
+    firsts = project(
+        derive(followed.where("_next < ends"), _width=width),
+        *keys,
+        first_start="starts",
+        first_end="ends",
+        _slot=f"explode(sequence({slot('starts')}, {slot('ends')}))",
+    )
+    offered = intervals.withColumn("_width", F.explode(widths))
+    seconds = project(offered, *keys, second_start="starts", second_end="ends", _slot=slot("starts"))
     # Spark sizes a side by its compressed columns, and would take millions of intervals for few.
-    met = firsts.join(seconds.hint("merge"), [*keys, "_width", "_slot"])
+    met = firsts.join(seconds.hint("merge"), [*keys, "_slot"])
+    follows = "second_start > first_start OR (second_start = first_start AND second_end > first_end)"
     return met.where(f"second_start < first_end AND ({follows})").drop("_width", "_slot")
 
 

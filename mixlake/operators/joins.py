@@ -31,7 +31,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 def settle(df: DataFrame, max_rows: int = 1000) -> DataFrame:
     """Compute a ``df`` that is used many times: into a local table up to ``max_rows``, else into the shared folder."""
     small = _fetch(df, max_rows)
-    return materialize(df)[0] if small is None else small
+    return materialize(df) if small is None else small
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

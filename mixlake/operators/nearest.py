@@ -44,13 +44,13 @@ def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) ->
 
     A centre is out once even its closest approach to the cell is beyond another centre's farthest.
     """
-    places, _ = materialize(points.select("x", "y").distinct())
+    places = materialize(points.select("x", "y").distinct())
     extent = aggregate(places, [], x="min(x)", y="min(y)", side="greatest(max(x) - min(x), max(y) - min(y))")
     corner = extent.fillna(0).first()
     side = corner.side + 1
 
-    candidates, count = materialize(project(centres, "centre", centre_x="x", centre_y="y", cell_x="0L", cell_y="0L"))
-    for _ in range(math.ceil(math.log(count, _SPLIT**2)) + 2):
+    candidates = materialize(project(centres, "centre", centre_x="x", centre_y="y", cell_x="0L", cell_y="0L"))
+    for _ in range(math.ceil(math.log(candidates.count(), _SPLIT**2)) + 2):
         side /= _SPLIT
         cells, offsets = {}, []
         for axis in "xy":
@@ -67,7 +67,7 @@ def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) ->
             farthest=on.km(*(f"{offset} + {half}" for offset in offsets)),
         )
         kept = lookup(measured, aggregate(measured, _CELL, bound="min(farthest)"), _CELL).where("closest <= bound")
-        candidates, _ = materialize(kept.select("centre", "centre_x", "centre_y", *_CELL))
+        candidates = materialize(kept.select("centre", "centre_x", "centre_y", *_CELL))
     best = f"min(struct({on.km('x - centre_x', 'y - centre_y')} AS nearest_km, centre AS nearest))"
     found = aggregate(places.join(candidates, _CELL), ["x", "y"], best=best)
     return lookup(points, found.select("x", "y", "best.*"), ["x", "y"], "inner")

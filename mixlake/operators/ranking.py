@@ -9,8 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from mixlake.operators.frames import aggregate, derive, project
 from mixlake.operators.joins import lookup
@@ -34,10 +33,10 @@ def with_row_number(df: DataFrame, name: str, groups: Groups, order: Order, /, *
     """Number the rows of each group 1, 2, 3… in ``order``. ``totals`` adds the group's sums of columns."""
     if not groups.are_small:
         return numbered_in_slices(df, name, groups.keys, order, totals)
-    in_order = Window.partitionBy(*groups.keys).orderBy(*order)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {total: F.sum(column).over(whole) for total, column in totals.items()}
-    return df.withColumns({**sums, name: F.row_number().over(in_order).cast("bigint")})
+    in_order = groups.window(order)
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    sums = {total: f"sum({column}) OVER ({whole})" for total, column in totals.items()}
+    return derive(df, **sums, **{name: f"bigint(row_number() OVER ({in_order}))"})
 
 
 def with_positions(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequence[str]) -> DataFrame:
@@ -48,7 +47,7 @@ def with_positions(df: DataFrame, rankings: Mapping[str, Ranking], keys: Sequenc
     if sum(not ranking.within.are_small for ranking in rankings.values()) > 1:
         return _positions_in_one_sort(checkpoint(df), rankings, keys)
     for name, (by, groups, total) in rankings.items():
-        df = with_row_number(df, name, groups, [F.desc_nulls_last(by), *keys], **({total: by} if total else {}))
+        df = with_row_number(df, name, groups, [f"{by} DESC", *keys], **({total: by} if total else {}))
     return df
 
 
@@ -58,10 +57,10 @@ def with_rank(df: DataFrame, name: str, by: str, groups: Groups) -> DataFrame:
     Of large groups only the distinct values are sorted, so any number of rows may tie.
     """
     if groups.are_small:
-        return derive(df, **{name: f"rank() OVER (PARTITION BY {', '.join(groups.keys)} ORDER BY {by} DESC)"})
+        return derive(df, **{name: f"rank() OVER ({groups.window([f'{by} DESC'])})"})
     rows, keys = checkpoint(df), [*groups.keys, by]
     values = aggregate(rows, keys, _tied="count(*)")
-    counted = accumulated_in_slices(values, groups.keys, [F.desc_nulls_last(by)], {"_so_far": "_tied"})
+    counted = accumulated_in_slices(values, groups.keys, [f"{by} DESC"], {"_so_far": "_tied"})
     return lookup(rows, project(counted, *keys, **{name: "_so_far - _tied + 1"}), keys)
 
 
@@ -88,6 +87,6 @@ def _positions_in_one_sort(df: DataFrame, rankings: Mapping[str, Ranking], keys:
             columns[ranking.total] = f"max(if(_ranking = {number}, _total, NULL))"
         columns[name] = f"max(if(_ranking = {number}, _position, NULL))"
     narrow = df.selectExpr(*keys, f"inline(array({', '.join(entries)}))")
-    order = [F.desc_nulls_last("_value"), *keys]
+    order = ["_value DESC", *keys]
     placed = numbered_in_slices(narrow, "_position", ["_ranking", "_group"], order, {"_total": "_value"})
     return lookup(df, aggregate(placed, keys, **columns), keys)

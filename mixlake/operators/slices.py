@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mixlake.operators.frames import aggregate, derive, project
 from mixlake.operators.joins import broadcast_if_small, lookup
 from mixlake.session import checkpoint
 
-Order = Sequence[str | Column]
+# Column names, each followed by DESC if need be. Nulls are the lowest values.
+Order = Sequence[str]
 
 
 def numbered_in_slices(
@@ -37,7 +39,8 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
 
     The slice edges come from a sample, so they are fixed by a checkpoint before anything relies on them.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = [F.desc(name.removesuffix(" DESC")) if name.endswith(" DESC") else F.asc(name) for name in order]
+    ordered = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
     return checkpoint(derive(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
 
 

@@ -2,46 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from mixlake.operators.frames import aggregate, derive
 from mixlake.operators.joins import lookup
 from mixlake.operators.skew import Groups, group_limit
-from mixlake.operators.slices import accumulated_in_slices, numbered_in_slices
+from mixlake.operators.slices import Order, accumulated_in_slices, numbered_in_slices
 from mixlake.session import checkpoint
 
 
 def with_group_totals(df: DataFrame, groups: Groups, /, **aggregates: str) -> DataFrame:
     """Add to every row some aggregates of its whole group. Each is a single call, such as ``max(price)``."""
     if groups.are_small:
-        whole = f"OVER (PARTITION BY {', '.join(groups.keys)})"
-        return derive(df, **{name: f"{call} {whole}" for name, call in aggregates.items()})
+        return derive(df, **{name: f"{call} OVER ({groups.window()})" for name, call in aggregates.items()})
     rows = checkpoint(df)
     return lookup(rows, aggregate(rows, groups.keys, **aggregates), groups.keys)
 
 
-def with_running_sums(df: DataFrame, groups: Groups, order: Sequence[str], /, **sums: str) -> DataFrame:
+def with_running_sums(df: DataFrame, groups: Groups, order: Order, /, **sums: str) -> DataFrame:
     """Add the sums of columns without nulls over the group's rows in ``order``, up to and including this one."""
     if groups.are_small:
-        so_far = f"OVER (PARTITION BY {', '.join(groups.keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+        so_far = f"OVER ({groups.window(order)} ROWS UNBOUNDED PRECEDING)"
         return derive(df, **{name: f"sum({column}) {so_far}" for name, column in sums.items()})
     return accumulated_in_slices(df, groups.keys, order, sums)
 
 
 def with_look_back(
-    df: DataFrame, groups: Groups, order: Sequence[str], rows_back: int, columns: Callable[[str], Mapping[str, str]]
+    df: DataFrame, groups: Groups, order: Order, rows_back: int, columns: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
     """Add columns that look at most ``rows_back`` rows back. ``columns`` writes them for a window it is given.
 
     A large group is numbered and cut into blocks, each of which also gets the last rows of the one before.
     """
-    keys = ", ".join(groups.keys)
     if groups.are_small:
-        return derive(df, **columns(f"PARTITION BY {keys} ORDER BY {', '.join(order)}"))
+        return derive(df, **columns(groups.window(order)))
     size = max(group_limit(df.sparkSession), rows_back)
     numbered = numbered_in_slices(df, "_row", groups.keys, order, {})
     blocks = derive(numbered, _block=f"explode(sequence(_row DIV {size}, (_row + {rows_back}) DIV {size}))")
-    looked = derive(blocks, **columns(f"PARTITION BY {keys}, _block ORDER BY _row"))
+    looked = derive(blocks, **columns(groups.split_by("_block").window(["_row"])))
     return looked.where(f"_block = _row DIV {size}").drop("_row", "_block")

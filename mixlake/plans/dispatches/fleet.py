@@ -8,6 +8,7 @@ from mixlake.functions.clock import minutes
 from mixlake.functions.numbers import percent
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.intervals import covered_stretches, daily_occupancy, overlapping_pairs
+from mixlake.operators.skew import measure_groups
 from mixlake.plans.dispatches.trips import SHIFT_MINUTES
 
 
@@ -43,7 +44,8 @@ def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
 
 def truck_double_bookings(tickets: DataFrame) -> DataFrame:
     """The pairs of trips that have one truck in two places at once, which points to a wrong code or clock."""
-    pairs = overlapping_pairs(_absences(tickets, "truck_code"), ["truck_code"])
+    trucks = measure_groups(require(tickets, "truck_code"), "truck_code")
+    pairs = overlapping_pairs(_absences(tickets, "truck_code"), trucks)
     return derive(pairs, overlap_minutes=minutes("least(first_end, second_end) - second_start"))
 
 

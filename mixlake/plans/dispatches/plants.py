@@ -17,6 +17,7 @@ from mixlake.plans.dispatches.products import PLANT_DAILY, PLANT_OTIF_DAILY
 from mixlake.plans.dispatches.trips import SHIFT_MINUTES, cycle_efficiency, estimated_km, productivity, with_cycle_parts
 
 PLANT = ("plant_code", "plant_name", "plant_latitud", "plant_longitud")
+RECENT_DAYS = 7
 
 # Published classes of a plant's day, by its mean cycle in minutes and by its tickets.
 EFFICIENCY_CLASS = at_most({"Planta Eficiente": 150, "Planta Normal": 200}, "Planta a Mejorar")
@@ -118,7 +119,7 @@ def plant_otif_daily(tickets: DataFrame) -> DataFrame:
     return PLANT_OTIF_DAILY.shape(days)
 
 
-def recent_plant_days(plant_days: DataFrame, as_of: date, days: int = 7, rows: int = 20) -> DataFrame:
+def recent_plant_days(plant_days: DataFrame, as_of: date, days: int = RECENT_DAYS, rows: int = 20) -> DataFrame:
     """The newest and then busiest of the ``plant_otif_daily`` rows since ``days`` days before ``as_of``."""
     recent = plant_days.where(in_last_days("fecha_analisis", days, as_of))
     top = recent.orderBy(F.desc("fecha_analisis"), F.desc("total_despachos"), *PLANT, "file_date").limit(rows)

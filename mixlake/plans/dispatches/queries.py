@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mixlake.functions.clock import in_last_days
 from mixlake.plans.dispatches import fleet, otif, plants, products, punctuality, sketches, trips
 from mixlake.sources.dataset import REPORT_DATE, read_tickets
 from mixlake.sources.lake import Lake
@@ -76,7 +77,8 @@ def plant_otif_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_recent(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Show the last week's twenty newest and busiest plant days."""
-    return plants.recent_plant_days(plants.plant_otif_daily(read_tickets(spark, data_dir)), as_of)
+    recent = read_tickets(spark, data_dir).where(in_last_days("order_date", plants.RECENT_DAYS, as_of))
+    return plants.recent_plant_days(plants.plant_otif_daily(recent), as_of)
 
 
 def truck_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,64 +5,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mixlake.functions.clock import run_time
-from mixlake.functions.literals import one_of
-from mixlake.operators.frames import aggregate
 from mixlake.plans.dispatches.otif import order_otif
 from mixlake.plans.dispatches.plants import plant_otif_daily
 from mixlake.plans.dispatches.products import DISPATCH_CYCLE, ORDER_OTIF, PLANT_OTIF_DAILY
 from mixlake.plans.dispatches.trips import dispatch_cycle
 from mixlake.session import run_together
-from mixlake.sources.lake import Lake, Product
-from mixlake.sources.tables import PartitionedTable
+from mixlake.sources.lake import Lake
+from mixlake.sources.refresh import BronzeParts, refresh
 
+# Trips keep the layout of bronze. An aggregate scatters each date over all tasks, and is gathered again.
 INCREMENTAL_PRODUCTS = (
     (DISPATCH_CYCLE, dispatch_cycle),
-    (PLANT_OTIF_DAILY, plant_otif_daily),
-    (ORDER_OTIF, order_otif),
+    (PLANT_OTIF_DAILY, lambda tickets: plant_otif_daily(tickets).hint("rebalance", "file_date")),
+    (ORDER_OTIF, lambda tickets: order_otif(tickets).hint("rebalance", "file_date")),
 )
 
 
 def refresh_silver(lake: Lake, tickets: DataFrame, run_ts: datetime | None = None) -> set[date]:
-    """Bring the trip, plant and OTIF tables up to date with bronze. Returns the file dates it rewrote.
-
-    Each table is marked with the row count and load time of every bronze date it reflects. Dates that are
-    new, late, reloaded or gone show up as differences from that; all others are neither computed nor written.
-    """
-    per_date = aggregate(tickets, ["file_date"], load="concat(count(*), ' rows at ', max(inserted_at))")
-    loads = {str(day): load for day, load in per_date.collect()}
-    refresh = partial(_refresh_product, lake, tickets, loads, run_time(run_ts))
-    changed = run_together(lake.spark, *(partial(refresh, product, build) for product, build in INCREMENTAL_PRODUCTS))
-    return set().union(*changed)
-
-
-def _refresh_product(
-    lake: Lake,
-    tickets: DataFrame,
-    loads: dict[str, str],
-    run_ts: datetime,
-    product: Product,
-    build: Callable[[DataFrame], DataFrame],
-) -> set[date]:
-    table = PartitionedTable(lake.spark, lake.table(product), "file_date")
-    if reflected := table.recover():
-        table.open(product.schema, product.comment)
-    else:
-        table.recreate(product.schema, product.comment)
-        reflected = {}
-
-    changed = {date.fromisoformat(day) for day, _ in loads.items() ^ reflected.items()}
-    if changed:
-        rows = build(tickets.where(one_of("file_date", changed)))
-        table.replace(table.clustered(product.stamped(rows, run_ts)))
-        if stale := {day for day in changed if str(day) in reflected}:
-            table.clear(stale - table.partitions_in(rows.where(one_of("file_date", stale))))
-        # Last of all, so that a refresh which stops before this point is done again.
-        table.set_mark(loads)
-    return changed
+    """Bring the trip, plant and OTIF tables up to date with bronze. Returns the file dates it rewrote."""
+    bronze, run_ts = BronzeParts.of(tickets, "file_date"), run_time(run_ts)
+    jobs = (partial(refresh, lake, product, bronze, build, run_ts) for product, build in INCREMENTAL_PRODUCTS)
+    return set().union(*run_together(lake.spark, *jobs))

@@ -121,7 +121,8 @@ def infer_types(records: Records) -> DataFrame:
 
 
 def _filled_values(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("file_id", "line_id", "posexplode(fields) AS (position, value)").where("value != ''")
+    # For a plain explode Spark would split every line twice, once just to see that it has fields.
+    return lines.selectExpr("file_id", "line_id", "posexplode_outer(fields) AS (position, value)").where("value != ''")
 
 
 def _header_columns(files: DataFrame) -> DataFrame:

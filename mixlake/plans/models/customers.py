@@ -11,7 +11,7 @@ from mixlake.functions.clock import midnight
 from mixlake.functions.literals import literal
 from mixlake.functions.numbers import ratio
 from mixlake.operators.frames import aggregate, derive, project, require, union_all
-from mixlake.plans.models.linear import category, clipped, fit_classifier, with_probability
+from mixlake.plans.models.linear import Features, category, clipped, fit_classifier, with_probability
 from mixlake.plans.models.trips import IS_LATE
 from mixlake.session import checkpoint
 
@@ -59,7 +59,7 @@ def churn_risk(
         **{name: f"max({name})" for name in ("corporative_segmentation", "client_type", "average_delay")},
     )
     standings = checkpoint(_standings(orders, tickets, [cut, *earlier]).join(master, "cust_code", "left"))
-    model = fit_classifier(standings.where(f"cut < {literal(cut)}"), _CHURN_FEATURES, "churned", penalty=0.01)
+    model = fit_classifier(standings.where(f"cut < {literal(cut)}"), Features(_CHURN_FEATURES), "churned", penalty=0.01)
     scored = with_probability(model, standings.where(f"cut = {literal(cut)}"), "p_churn")
     return scored.select("cust_code", "last_order_day", "churned", "p_churn")
 
@@ -120,5 +120,5 @@ def bad_payer_risk(customers: DataFrame, proven_before: date) -> DataFrame:
         is_bad="CASE customer_behaviour_calification WHEN 'MALO' THEN true WHEN 'BUENO' THEN false END",
     )
     is_proven = f"(is_bad IS NOT NULL AND created_ts < {midnight(literal(proven_before))}) IS TRUE"
-    model = fit_classifier(rated.where(is_proven), _PAYMENT_FEATURES, "is_bad", penalty=0.01)
+    model = fit_classifier(rated.where(is_proven), Features(_PAYMENT_FEATURES), "is_bad", penalty=0.01)
     return with_probability(model, rated.where(f"NOT {is_proven}"), "p_bad").select("cust_code", "is_bad", "p_bad")

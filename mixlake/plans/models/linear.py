@@ -8,6 +8,7 @@ shared folder, together with its expressions: what ``PipelineModel.load`` gives
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +25,20 @@ HASHED_FEATURES = 2**13
 _CONVERGENCE = {"maxIter": 50, "tol": 1e-3}
 
 
+@dataclass(frozen=True)
+class Features:
+    """The expressions that a model sees. They may use ``helpers``, each of which may use the earlier ones."""
+
+    expressions: Mapping[str, str]
+    helpers: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stage(self) -> SQLTransformer:
+        """The pipeline stage that adds them to raw rows."""
+        columns = ", ".join(named({**self.helpers, **self.expressions}))
+        return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
 def category(value: str) -> str:
     """A feature with one weight for each value, null included."""
     return f"coalesce(string({value}), 'unknown')"
@@ -35,37 +50,36 @@ def clipped(value: str, low: float, high: float) -> str:
 
 
 def fit_classifier(
-    examples: DataFrame, features: Mapping[str, str], label: str, penalty: float, path: str | None = None
+    examples: DataFrame, features: Features, label: str, penalty: float, path: str | None = None
 ) -> PipelineModel:
-    """A logistic regression for the condition ``label``. Equal examples are counted first, and fitted as one.
-
-    One featureless example of each class stands as a prior, so there is a model even without any history.
-    """
-    counted = aggregate(examples, named({**features, "label": f"double({label})"}), weight="double(count(*))")
-    prior = local_frame(examples.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, **_CONVERGENCE, predictionCol="")
-    return _fit(union_all([counted, prior]), features, learner, path)
+    """A logistic regression for the condition ``label``. Equal examples are counted first, and fitted as one."""
+    keys = [*features.expressions, f"double({label}) AS label"]
+    counted = aggregate(features.stage.transform(examples), keys, weight="double(count(*))")
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, predictionCol="", **_CONVERGENCE)
+    return _fit(counted, features, learner, path)
 
 
 def fit_regression(
-    examples: DataFrame, features: Mapping[str, str], label: str, penalty: float, path: str | None = None
+    examples: DataFrame, features: Features, label: str, penalty: float, path: str | None = None
 ) -> PipelineModel:
     """A ridge regression for ``label``. Examples with equal features are fitted as one, by their mean."""
-    counted = aggregate(examples, named(features), label=f"avg({label})", weight="double(count(*))")
-    prior = local_frame(examples.sparkSession, [(0.0, 1e-6), (1.0, 1e-6)], "label double, weight double")
-    learner = LinearRegression(weightCol="weight", regParam=penalty, **_CONVERGENCE)
-    return _fit(union_all([counted, prior]), features, learner, path)
+    prepared = features.stage.transform(examples)
+    counted = aggregate(prepared, features.expressions, label=f"avg({label})", weight="double(count(*))")
+    return _fit(counted, features, LinearRegression(weightCol="weight", regParam=penalty, **_CONVERGENCE), path)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the chance that a classifier gives each row of meeting its condition."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).withColumn(name, vector_to_array("probability")[1]).selectExpr(*rows.columns, name)
 
 
-def _fit(counted: DataFrame, features: Mapping[str, str], learner: Predictor, path: str | None) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    prepare = SQLTransformer(statement=f"SELECT *, {', '.join(named(features))} FROM __THIS__")
-    path = path or scratch_path(counted.sparkSession, "model")
-    PipelineModel([prepare, hasher, learner.fit(hasher.transform(checkpoint(counted)))]).save(path)
+def _fit(counted: DataFrame, features: Features, learner: Predictor, path: str | None) -> PipelineModel:
+    """Two featureless examples of little weight stand as a prior, so there is a model even without history."""
+    spark = counted.sparkSession
+    prior = local_frame(spark, [(0.0, 0.1), (1.0, 0.1)], "label double, weight double")
+    hasher = FeatureHasher(inputCols=list(features.expressions), outputCol="features", numFeatures=HASHED_FEATURES)
+    fitted = learner.fit(hasher.transform(checkpoint(union_all([counted, prior]).hint("rebalance"))))
+    path = path or scratch_path(spark, "model")
+    PipelineModel([features.stage, hasher, fitted]).save(path)
     # Unlike the fitted object, the stored model has no training summary that tasks would have to carry.
     return PipelineModel.load(path)

@@ -8,42 +8,44 @@ from pyspark.sql import DataFrame
 from mixlake.functions.geo import LIMA, City, steps
 from mixlake.operators.frames import project, require
 from mixlake.plans.dispatches.otif import TICKET_ON_TIME
-from mixlake.plans.geography.positions import PLANT, SITE
-from mixlake.plans.models.linear import category, clipped, fit_classifier, fit_regression, with_probability
+from mixlake.plans.models.linear import Features, category, clipped, fit_classifier, fit_regression, with_probability
 
 IS_LATE = f"NOT {TICKET_ON_TIME}"
 
 _LONGEST_DRIVE_MINUTES = 24 * 60
 
-
-def _log_distance(city: City) -> str:
-    """From plant to site; null unless both lie in the service area, if need be after undoing a common slip."""
-    lat, lon = SITE
-    plant_lat, plant_lon = PLANT
-    readings = [(lat, lon), (lon, lat), (f"-{lat}", f"-{lon}"), (f"-{lat}", lon), (lat, f"-{lon}")]
-    branches = " ".join(
-        f"WHEN {city.service_area.contains(y, x)}"
-        f" THEN {city.flat_map.km(f'{steps(x)} - {steps(plant_lon)}', f'{steps(y)} - {steps(plant_lat)}')}"
-        for y, x in readings
-    )
-    return f"if({city.service_area.contains(*PLANT)}, log1p(CASE {branches} END), NULL)"
+# A site's position as written, swapped, and with lost signs put back.
+_READINGS = [("lat", "lon"), ("lon", "lat"), ("-lat", "-lon"), ("-lat", "lon"), ("lat", "-lon")]
 
 
-def _route_features(city: City, bands: int) -> dict[str, str]:
-    return {
-        "distance_band": category(f"floor({_log_distance(city)} * {bands})"),
-        "plant": category("plant_code"),
-        "hour": category("hour(start_time)"),
-        "weekday": category("dayofweek(start_time)"),
-    }
+def _route_features(city: City, bands: int, **others: str) -> Features:
+    """The distance is unknown unless plant and site lie in the service area, if need be after undoing a slip."""
+    readings = " ".join(
+        f"WHEN {city.service_area.contains(lat, lon)}"
+        f" THEN {city.flat_map.km(steps(f'{lon} - plant_lon'), steps(f'{lat} - plant_lat'))}"
+        for lat, lon in _READINGS
+    )
+    return Features(
+        helpers={
+            "lat": "double(obra_latitud)",
+            "lon": "double(obra_longitud)",
+            "plant_lat": "double(plant_latitud)",
+            "plant_lon": "double(plant_longitud)",
+            "log_km": f"if({city.service_area.contains('plant_lat', 'plant_lon')}, log1p(CASE {readings} END), NULL)",
+        },
+        expressions={
+            "distance_band": category(f"floor(log_km * {bands})"),
+            "plant": category("plant_code"),
+            "hour": category("hour(start_time)"),
+            "weekday": category("dayofweek(start_time)"),
+            **others,
+        },
+    )
 
 
 def fit_late_arrival(tickets: DataFrame, path: str | None = None, city: City = LIMA) -> PipelineModel:
     """Learn how likely a delivery is to miss the grace period. Delays pile up over an order's later loads."""
-    features = {
-        **_route_features(city, bands=4),
-        "load": category(clipped("try_cast(load_num AS INT)", 0, 8)),
-    }
+    features = _route_features(city, bands=4, load=category(clipped("try_cast(load_num AS INT)", 0, 8)))
     return fit_classifier(require(tickets, "start_time", "on_job_time"), features, IS_LATE, penalty=0.005, path=path)
 
 
@@ -54,7 +56,7 @@ def with_late_chance(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 def fit_travel_time(tickets: DataFrame, path: str | None = None, city: City = LIMA) -> PipelineModel:
     """Learn the drive to the site. Its logarithm is fitted, because traffic slows a trip by a factor."""
-    features = {**_route_features(city, bands=2), "distance": f"floor({_log_distance(city)} * 20) / 20D"}
+    features = _route_features(city, bands=2, distance="floor(log_km * 20) / 20D")
     return fit_regression(tickets.where("tiempo_a_obra > 0"), features, "ln(tiempo_a_obra)", penalty=0.002, path=path)
 
 

@@ -79,14 +79,16 @@ _MEASURES = {
 
 def with_place(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """Add the zone, quadrant, distance ring and urban density of each row's job site."""
-    site = {"lat": "obra_latitud", "lon": "obra_longitud"}
+    # As doubles the coordinates keep their order and their ties, and compare much faster.
+    site = {"lat": "_lat", "lon": "_lon"}
+    located = derive(orders, _lat="double(obra_latitud)", _lon="double(obra_longitud)")
     return derive(
-        derive(orders, _km=city.km_from_centre(**site)),
+        derive(located, _km=city.km_from_centre(**site)),
         zona_geografica_obra=city.zone.of(**site),
         cuadrante_obra=city.quadrant.of(**site),
         anillo_distancia_obra=city.ring.of(km="_km"),
         densidad_urbana_obra=city.density.of(**site),
-    ).drop("_km")
+    ).drop("_lat", "_lon", "_km")
 
 
 def daily_measures(orders: DataFrame, city: City = LIMA, variety: bool = True) -> DataFrame:
@@ -95,13 +97,16 @@ def daily_measures(orders: DataFrame, city: City = LIMA, variety: bool = True) -
     Select what you need: Spark drops the work behind the other columns. Without ``variety`` there are no
     distinct counts and lists, which are the only columns for which hot groups have to be looked for.
     """
-    lines = _dated_lines(orders, city).fillna(0, ["order_qty", "delv_qty", *_LEG_MEANS.values()])
-    if variety:
-        days = summarize_small_groups(lines, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS, _CUSTOMER_AND_DAY)
-        days = derive(days, diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
-    else:
-        days = aggregate(lines, DAY_KEYS, **_MEASURES)
-    return ORDERS_DAILY.shape_part(_classified(_with_rates(days)))
+    return ORDERS_DAILY.shape_part(_classified(_rated_days(orders, city, variety)))
+
+
+def _rated_days(orders: DataFrame, city: City, variety: bool) -> DataFrame:
+    legs = {leg: f"coalesce(double({leg}), 0)" for leg in _LEG_MEANS.values()}
+    lines = derive(_dated_lines(orders, city).fillna(0, ["order_qty", "delv_qty"]), **legs)
+    if not variety:
+        return _with_rates(aggregate(lines, DAY_KEYS, **_MEASURES))
+    days = summarize_small_groups(lines, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS, _CUSTOMER_AND_DAY)
+    return derive(_with_rates(days), diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
 
 
 def _dated_lines(orders: DataFrame, city: City) -> DataFrame:
@@ -179,20 +184,20 @@ def _with_zone_standing(days: DataFrame, lines: DataFrame) -> DataFrame:
     zone_days = measure_groups(lines, "fecha_pedido").split_by("zona_geografica_obra")
     by_volume = Ranking("volumen_pedido_dia", zone_days, total="zone_volume")
     ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS))
-    shared = derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
-    return ORDERS_DAILY.shape_part(shared)
+    return derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
 
 
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
-    """The full daily table."""
-    return _with_zone_standing(daily_measures(orders, city), _dated_lines(orders, city))
+    """The full daily table. Its long labels are added last, so that they pass through no shuffle."""
+    days = _with_zone_standing(_rated_days(orders, city, variety=True), _dated_lines(orders, city))
+    return ORDERS_DAILY.shape(_classified(days))
 
 
 def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """Of the daily table, only each customer's month-to-date totals in a zone, and its position and share there."""
     needed = (*DAY_KEYS, "mes_pedido", "total_pedidos_dia", "volumen_pedido_dia")
-    days = daily_measures(orders, city, variety=False).select(*needed)
-    return _with_zone_standing(days, _dated_lines(orders, city)).select(*DAY_KEYS, *DAY_STANDING_COLUMNS)
+    days = _rated_days(orders, city, variety=False).select(*needed)
+    return ORDERS_DAILY.shape(_with_zone_standing(days, _dated_lines(orders, city)), DAY_KEYS | DAY_STANDING_COLUMNS)
 
 
 def location_profile(orders: DataFrame, city: City = LIMA) -> DataFrame:

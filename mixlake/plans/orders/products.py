@@ -1,6 +1,7 @@
 """The tables that the order domain publishes. The two wide ones are declared topic by topic."""
 
-from mixlake.sources.lake import Product
+from mixlake.functions.clock import month_of
+from mixlake.sources.lake import Partition, Product
 
 _CUSTOMER = {
     "cust_code": ("string", "Customer"),
@@ -114,6 +115,7 @@ ORDERS_DAILY = Product(
         **DAY_ALERT_COLUMNS,
         **DAY_STANDING_COLUMNS,
     },
+    partition=Partition("month", "date", month_of("fecha_pedido")),
 )
 
 MONTH_KEYS = {**_CUSTOMER, "periodo_mes": ("string", "Month, like 2024-03")}

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.functions.literals import literal
-from mixlake.plans.orders import cohorts, current, daily, monthly, products
+from mixlake.plans.orders import cohorts, current, daily, monthly, products, refresh
 from mixlake.plans.orders.products import DAY_KEYS, MONTH_KEYS
 from mixlake.sources.dataset import REPORT_DATE, read_orders
 from mixlake.sources.lake import Lake
@@ -31,7 +31,9 @@ def order_geo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full table of orders per customer, day and place."""
-    return Lake.scratch(spark).publish(products.ORDERS_DAILY, daily.orders_daily(read_orders(spark, data_dir)))
+    lake = Lake.scratch(spark)
+    refresh.refresh_orders_daily(lake, read_orders(spark, data_dir))
+    return lake.read(products.ORDERS_DAILY)
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from mixlake.plans.dispatches.punctuality import customer_punctuality
 from mixlake.plans.dispatches.refresh import refresh_silver
 from mixlake.plans.ingest.dated import Load, load_dated_files
 from mixlake.plans.ingest.snapshots import load_snapshot
-from mixlake.plans.orders.daily import orders_daily
 from mixlake.plans.orders.monthly import demand_monthly, demand_quarterly
 from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, ORDERS_DAILY
+from mixlake.plans.orders.refresh import refresh_orders_daily
 from mixlake.plans.quality.contracts import Contract, enforce
 from mixlake.session import run_together
 from mixlake.sources.feeds import CUSTOMERS, ORDERS, TICKETS
@@ -31,14 +31,14 @@ DEMAND_CONTRACT = Contract("pedidos", DEMAND_MONTHLY.name, rules_field_not_null=
 
 
 def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None) -> Load:
-    """Load new order files, store the daily table, and publish monthly and quarterly demand.
+    """Load new order files, refresh the daily table, and publish monthly and quarterly demand.
 
     Raises ``ContractError`` if the published demand breaks its contract.
     """
     run_ts = run_time(run_ts)
     load = load_dated_files(lake.spark, ORDERS, lake.bronze(ORDERS), landing_path, run_ts)
-    days = lake.publish(ORDERS_DAILY, orders_daily(lake.read_bronze(ORDERS)), run_ts)
-    months = lake.publish(DEMAND_MONTHLY, demand_monthly(days), run_ts)
+    refresh_orders_daily(lake, lake.read_bronze(ORDERS), run_ts)
+    months = lake.publish(DEMAND_MONTHLY, demand_monthly(lake.read(ORDERS_DAILY)), run_ts)
     run_together(
         lake.spark,
         lambda: lake.publish(DEMAND_QUARTERLY, demand_quarterly(months), run_ts),

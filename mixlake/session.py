@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from mixlake.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -69,17 +72,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, count_where: str = "true") -> tuple[DataFrame, int]:
-    """Write ``df`` to the shared folder; return the stored rows and how many meet ``count_where``.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder.
 
-    Loops use this instead of ``checkpoint``, so that the next pass is planned from the true size of the
-    files instead of a compounding estimate.
+    Unlike a checkpoint it is read by column, and planned with from the true size of its files instead of
+    an estimate that compounds in a loop.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "step")
+    path = path or scratch_path(spark, "step")
     df.write.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    return stored, stored.where(count_where).count()
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream which runs for months leaves nothing behind."""
+    folder = shared_folder(df.sparkSession)
+    with Files(df.sparkSession, folder).own_folder(folder, "step") as path:
+        yield materialize(df, path)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -59,19 +61,17 @@ class Files:
             return reader.readLine() or ""
 
     def write_note(self, path: str, text: str = "") -> None:
-        """Create a small file that appears whole or not at all."""
-        folder, _, name = path.rpartition("/")
-        draft = f"{folder}/_draft_{name}"
-        with closing(self._fs.create(self._path(draft))) as stream:
+        """Write a small file."""
+        with closing(self._fs.create(self._path(path))) as stream:
             stream.write(text.encode())
-        self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and any missing parents."""
         self._fs.mkdirs(self._path(path))
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is not in use, in a folder that exists."""
-        destination = self._path(target)
-        if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
-            raise OSError(f"Could not move {source} to {target}")
+    @contextmanager
+    def own_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A new folder with a random name, which is removed again if the block ends without an error."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        yield path
+        self._fs.delete(self._path(path), True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import project
-from mixlake.session import checkpoint
+from mixlake.session import materialized
 from mixlake.sources.tables import PartitionedTable
 
 
@@ -34,14 +34,13 @@ def merge_into(
     if table.is_blank:
         table.add(table.clustered(changes), None, batch_id)
         return
-    changes = checkpoint(changes)
-    reached = changes.select(table.column)
-    if meets is not None:
-        met = table.read().alias("stored").join(changes.alias("change"), F.expr(meets), "left_semi")
-        reached = reached.union(met.select(table.column))
-    if touched := table.partitions_in(reached):
-        stored = table.read(touched).selectExpr(*changes.columns)
-        table.rewrite(combine(stored.union(changes)), touched, batch_id)
+    with materialized(changes) as computed:
+        reached = computed.select(table.column)
+        if meets is not None:
+            met = table.read().alias("stored").join(computed.alias("change"), F.expr(meets), "left_semi")
+            reached = reached.union(met.select(table.column))
+        if touched := table.partitions_in(reached):
+            table.rewrite(combine(table.read(touched).unionByName(computed)), touched, batch_id)
 
 
 def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -49,9 +48,11 @@ def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str])
 
     Only the partitions of ``rows`` are searched. Whatever part of them a stopped attempt wrote counts as seen.
     """
-    if not table.is_blank:
-        table.register_partitions()
-        rows = checkpoint(rows)
-        seen = project(table.read(table.partitions_in(rows)), _key=f"struct({', '.join(keys)})")
-        rows = rows.join(seen, F.expr(f"_key = struct({', '.join(keys)})"), "left_anti")
-    table.append(rows)
+    if table.is_blank:
+        table.append(rows)
+        return
+    table.register_partitions()
+    key = f"struct({', '.join(keys)})"
+    with materialized(rows) as computed:
+        seen = project(table.read(table.partitions_in(computed)), _key=key)
+        table.append(computed.join(seen.hint("merge"), F.expr(f"_key = {key}"), "left_anti"))

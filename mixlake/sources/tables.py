@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from mixlake.functions.literals import Value, identifier, literal, one_of
 from mixlake.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # What a table reflects, in the terms of the job that writes it: the number of a batch, say.
 Mark = int | dict[str, str] | None
 
@@ -141,11 +145,12 @@ class PartitionedTable:
         Such rows cannot be computed again once some partitions have been swapped, so they are staged
         first. To choose the files, pass their number and give each row's file in a column ``_file``.
         """
-        (df if files else self.clustered(df)).write.parquet(self._staging, mode="overwrite")
-        staged = self.spark.read.schema(df.schema).parquet(self._staging)
-        emptied = list(set(partitions) - self.partitions_in(staged))
-        self._note(state="staged", emptied=emptied, files=files, mark=mark)
-        self._publish(staged, emptied, files, mark)
+        with self._files.own_folder(self._changes, "staged") as staging:
+            (df if files else self.clustered(df)).write.parquet(staging)
+            staged = self.spark.read.schema(df.schema).parquet(staging)
+            emptied = list(set(partitions) - self.partitions_in(staged))
+            self._note(state="staged", staging=staging, emptied=emptied, files=files, mark=mark)
+            self._publish(staged, emptied, files, mark)
 
     def set_mark(self, mark: Mark) -> None:
         """Note that the table is whole, and what it reflects."""
@@ -153,25 +158,20 @@ class PartitionedTable:
 
     def recover(self) -> Mark:
         """Settle a change that was stopped. Returns the ``mark`` of the last one that took effect."""
-        notes = self._files.entries(self._notes)
-        if not notes:
-            return None
-        note = json.loads(self._files.first_line(notes[-1].path))
+        note = self._last_note()
         if note["state"] == "adding":
             self.register_partitions()
             self.clear(self.partitions_in(self.read(note["partitions"])))
             self.set_mark(note["mark"])
+            log.warning("Undid a stopped addition to %s", self.name)
         elif note["state"] == "staged":
-            self._publish(self.spark.read.parquet(self._staging), note["emptied"], note["files"], note["mark"])
+            self._publish(self.spark.read.parquet(note["staging"]), note["emptied"], note["files"], note["mark"])
+            log.warning("Finished a stopped rewrite of %s; %s is no longer needed", self.name, note["staging"])
         return note["mark"]
 
     @property
-    def _staging(self) -> str:
-        return f"{self.location}/_changes/staged"
-
-    @property
-    def _notes(self) -> str:
-        return f"{self.location}/_changes/notes"
+    def _changes(self) -> str:
+        return f"{self.location}/_changes"
 
     def _write(self, df: DataFrame, mode: str) -> None:
         df.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode, partitionBy=self.column)
@@ -183,6 +183,14 @@ class PartitionedTable:
         self.set_mark(mark)
 
     def _note(self, **note: object) -> None:
-        notes = self._files.entries(self._notes)
-        number = int(notes[-1].name) + 1 if notes else 0
-        self._files.write_note(f"{self._notes}/{number:010d}", json.dumps(note, default=str))
+        """Notes take turns in two files, so one that is cut off leaves the one before it readable."""
+        number = self._last_note()["number"] + 1
+        text = json.dumps({"number": number, **note}, default=str)
+        self._files.write_note(f"{self._changes}/note-{number % 2}", text)
+
+    def _last_note(self) -> dict:
+        notes = [{"number": -1, "state": "done", "mark": None}]
+        for path in filter(self._files.exists, (f"{self._changes}/note-{turn}" for turn in range(2))):
+            with suppress(json.JSONDecodeError):
+                notes.append(json.loads(self._files.first_line(path)))
+        return max(notes, key=lambda note: note["number"])

@@ -121,10 +121,12 @@ def test_occupancy_equals_counting_open_intervals(spark, spans):
     assert covered == sum((end - start for _, start, end in spans), timedelta())
 
 
-def test_overlapping_pairs_equal_trying_all_pairs(spark, spans):
+@EITHER_WAY
+@pytest.mark.usefixtures("hot_groups")
+def test_overlapping_pairs_equal_trying_all_pairs(spark, spans, groups):
     spans = sorted([*spans, ("b", datetime(1900, 1, 1), datetime(9999, 1, 1))])
     expected = [(*first, *second[1:]) for first, second in combinations(spans, 2) if first[0] == second[0]]
-    pairs = intervals.overlapping_pairs(span_frame(spark, spans), ["key"])
+    pairs = intervals.overlapping_pairs(span_frame(spark, spans), groups)
     assert values(pairs, "*") == [pair for pair in expected if pair[3] < pair[2]]
 
 

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from mixlake.plans.orders import cohorts, current, daily, monthly
-from tests.rows import orders, values
+from mixlake.plans.orders.products import ORDERS_DAILY
+from mixlake.plans.orders.refresh import refresh_orders_daily
+from tests.rows import data_files, orders, values
 
 
 def day_of(spark, *rows):
@@ -98,6 +100,19 @@ def test_alerts_are_counted_per_daily_row_and_may_pass_all_days(spark):
     assert values(months, "porcentaje_dias_con_alertas", "salud_cliente") == [(200.0, "SALUD_CRITICA")]
 
 
+def test_a_late_file_refreshes_only_the_months_it_has_orders_for(spark, lake):
+    rows = [{"order_date": "2024-01-31 23:59"}, {"order_date": "2024-02-01"}, {}, {"order_date": None}]
+    refresh_orders_daily(lake, orders(spark, *rows))
+    before = data_files(lake.open(ORDERS_DAILY).location)
+
+    late = {"order_date": "2024-02-01", "cust_code": "C2", "order_qty": 300, "inserted_at": "2024-04-01"}
+    bronze = orders(spark, *rows, late)
+    assert refresh_orders_daily(lake, bronze) == {date(2024, 2, 1)}
+    assert values(lake.read(ORDERS_DAILY), "*") == values(daily.orders_daily(bronze), "*")
+    untouched = before & data_files(lake.open(ORDERS_DAILY).location)
+    assert {path.parent.name for path in untouched} == {"month=2024-01-01", "month=2024-03-01"}
+
+
 def test_a_cohort_is_followed_through_months_without_orders(spark):
     rows = [{"order_date": "2023-12-31"}, {"order_date": "2023-12-01", "cust_code": "C2"}, {"order_date": "2024-02-01"}]
     retention = cohorts.cohort_retention(orders(spark, *rows))

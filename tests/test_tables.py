@@ -6,72 +6,89 @@ import pytest
 
 from mixlake.operators.frames import local_frame
 from mixlake.sources.compaction import compact, file_counts
+from mixlake.sources.files import Files
 from mixlake.sources.lake import Lake, Partition, Product
 from tests.rows import data_files, values
 from tests.stops import MOMENTS, stopped
 
-NOTES = Product(
-    domain="office",
+BOXES = Product(
+    domain="store",
     layer="silver",
-    name="notes",
-    comment="What's been noted",
-    columns={"number": ("bigint", "The note's number"), "shelf": ("string", "Where it lies")},
+    name="boxes",
+    comment="What's in store",
+    columns={"number": ("bigint", "The box's number"), "shelf": ("string", "Where it lies")},
     partition=Partition("shelf"),
 )
 
 
-def notes(spark, *rows):
-    return NOTES.stamped(local_frame(spark, rows, "number bigint, shelf string"))
+def boxes(spark, *rows):
+    return BOXES.stamped(local_frame(spark, rows, "number bigint, shelf string"))
 
 
 def forget(lake):
     """Drop the table from the catalog, as a new session without a metastore would, and keep its files."""
-    lake.spark.sql(f"DROP TABLE {lake.table(NOTES)}")
+    lake.spark.sql(f"DROP TABLE {lake.table(BOXES)}")
 
 
 def test_publishing_replaces_the_rows_and_stores_comments_and_run_time(spark, lake):
-    lake.publish(NOTES, notes(spark, (1, "a")))
-    lake.publish(NOTES, notes(spark, (2, "b")), datetime(2024, 7, 1, 6))
-    name = lake.table(NOTES)
+    lake.publish(BOXES, boxes(spark, (1, "a")))
+    lake.publish(BOXES, boxes(spark, (2, "b")), datetime(2024, 7, 1, 6))
+    name = lake.table(BOXES)
     assert values(spark.table(name), "*") == [(2, "b", datetime(2024, 7, 1, 6))]
-    assert spark.catalog.getTable(name).description == NOTES.comment
-    assert spark.catalog.listColumns(name)[0].description == "The note's number"
+    assert spark.catalog.getTable(name).description == BOXES.comment
+    assert spark.catalog.listColumns(name)[0].description == "The box's number"
     forget(lake)
-    assert values(lake.read(NOTES), "number") == [2]
+    assert values(lake.read(BOXES), "number") == [2]
 
 
 def test_a_table_can_be_given_another_name(spark, lake):
-    name = f"{lake.prefix}elsewhere.memos"
-    Lake(spark, lake.root, table_names={"notes": name}).publish(NOTES, notes(spark, (1, "a")))
+    name = f"{lake.prefix}elsewhere.crates"
+    Lake(spark, lake.root, table_names={"boxes": name}).publish(BOXES, boxes(spark, (1, "a")))
     assert spark.table(name).count() == 1
 
 
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_a_stopped_addition_is_undone(spark, lake, moment):
-    lake.open(NOTES).add(notes(spark, (1, "a")), None, mark=1)
+    lake.open(BOXES).add(boxes(spark, (1, "a")), None, mark=1)
     with stopped(moment):
-        lake.open(NOTES).add(notes(spark, (2, "b"), (3, "b")), ["b"], mark=2)
+        lake.open(BOXES).add(boxes(spark, (2, "b"), (3, "b")), ["b"], mark=2)
     forget(lake)
-    assert lake.open(NOTES).recover() == 1
-    assert values(lake.read(NOTES), "number") == [1]
+    assert lake.open(BOXES).recover() == 1
+    assert values(lake.read(BOXES), "number") == [1]
 
 
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_a_stopped_rewrite_is_finished(spark, lake, moment):
-    table = lake.open(NOTES)
-    table.add(notes(spark, (1, "kept"), (2, "changed"), (3, "changed"), (4, None)), None)
-    tenfold = NOTES.stamped(table.read(["changed"]).selectExpr("number * 10 AS number", "shelf"))
+    table = lake.open(BOXES)
+    table.add(boxes(spark, (1, "kept"), (2, "changed"), (3, "changed"), (4, None)), None)
+    tenfold = BOXES.stamped(table.read(["changed"]).selectExpr("number * 10 AS number", "shelf"))
     with stopped(moment):
         table.rewrite(tenfold, ["changed", None], mark=7)
     forget(lake)
-    assert lake.open(NOTES).recover() == 7
-    assert values(lake.read(NOTES), "number") == [1, 20, 30]
+    assert lake.open(BOXES).recover() == 7
+    assert values(lake.read(BOXES), "number") == [1, 20, 30]
+
+
+def test_a_note_that_was_cut_off_counts_as_unwritten(spark, lake):
+    table = lake.open(BOXES)
+    table.add(boxes(spark, (1, "a")), None, mark=1)
+    Files(spark, table.location).write_note(f"{table.location}/_changes/note-1", '{"number": 1, "sta')
+    assert table.recover() is None
+    assert table.is_blank
+
+
+def test_finished_changes_leave_only_two_notes_behind(spark, lake):
+    table = lake.open(BOXES)
+    for number in range(2):
+        table.rewrite(boxes(spark, (number, "a")), ["a"])
+    left = Files(spark, table.location).entries(f"{table.location}/_changes")
+    assert [entry.name for entry in left] == ["note-0", "note-1"]
 
 
 def test_compaction_sizes_files_by_partition_and_survives_a_stop(spark, lake):
-    table = lake.open(NOTES)
+    table = lake.open(BOXES)
     shelf = "CASE WHEN id = 0 THEN 'single' WHEN id % 1000 = 0 THEN NULL ELSE 'large' END AS shelf"
-    table.append(NOTES.stamped(spark.range(0, 30_000, numPartitions=10).selectExpr("xxhash64(id) AS number", shelf)))
+    table.append(BOXES.stamped(spark.range(0, 30_000, numPartitions=10).selectExpr("xxhash64(id) AS number", shelf)))
     rows, files = values(table.read(), "*"), data_files(table.location)
 
     with stopped("half written"):
