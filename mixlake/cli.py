@@ -122,8 +122,8 @@ def examine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Hold a feed's landed files against bronze, without loading any."""
     feed = FEEDS[args.feed]
     check = dated.preview_load if args.check == "preview" else reconciliation.reconcile_load
-    bronze = dated.open_bronze(spark, feed, _lake(spark, args).bronze(feed))
-    return check(LandingArea(spark, args.landing), feed, bronze.read())
+    bronze = dated.loaded_rows(spark, feed, _lake(spark, args).bronze(feed))
+    return check(LandingArea(spark, args.landing), feed, bronze)
 
 
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,8 +136,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite a bronze table's small files as large ones."""
     feed = FEEDS[args.feed]
     table = dated.open_bronze(spark, feed, _lake(spark, args).bronze(feed))
-    compaction.compact(table)
-    return compaction.file_counts(table)
+    return reconciliation.compaction_totals(table, compaction.compact(table))
 
 
 def track_customers(spark: SparkSession, args: argparse.Namespace) -> None:

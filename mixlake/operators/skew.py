@@ -41,9 +41,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, "50000"))
 
 
-def measure_groups(rows: DataFrame, *keys: str) -> Groups:
-    """Count the groups of ``rows`` now. The finding also holds for aggregates of them that keep the keys."""
-    return Groups(keys, _hot_groups(rows, keys).isEmpty())
+def measure_groups(rows: DataFrame, *keys: str, made_from: DataFrame | None = None) -> Groups:
+    """Count the groups of ``rows`` now.
+
+    If ``rows`` is an aggregate, the rows it is ``made_from`` are cheaper to count, and settle it if they are few.
+    """
+    return Groups(keys, any(_hot_groups(df, keys).isEmpty() for df in (made_from, rows) if df is not None))
 
 
 def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

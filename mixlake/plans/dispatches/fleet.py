@@ -44,8 +44,8 @@ def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
 
 def truck_double_bookings(tickets: DataFrame) -> DataFrame:
     """The pairs of trips that have one truck in two places at once, which points to a wrong code or clock."""
-    trucks = measure_groups(require(tickets, "truck_code"), "truck_code")
-    pairs = overlapping_pairs(_absences(tickets, "truck_code"), trucks)
+    trips = _absences(tickets, "truck_code")
+    pairs = overlapping_pairs(trips, measure_groups(trips, "truck_code", made_from=require(tickets, "truck_code")))
     return derive(pairs, overlap_minutes=minutes("least(first_end, second_end) - second_start"))
 
 

@@ -21,7 +21,7 @@ from mixlake.functions.rules import Rules
 from mixlake.operators.frames import aggregate, derive, local_frame, project, union_all
 from mixlake.sources.feeds import LINEAGE, Feed, ddl
 from mixlake.sources.landing import Delivery, LandingArea
-from mixlake.sources.tables import PartitionedTable
+from mixlake.sources.tables import PartitionedTable, read_stored
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,13 @@ def open_bronze(spark: SparkSession, feed: Feed, table_name: str) -> Partitioned
     return table
 
 
+def loaded_rows(spark: SparkSession, feed: Feed, table_name: str) -> DataFrame:
+    """The rows of a dated feed's table, or none if it is missing. Safe to call while a load is running."""
+    if PartitionedTable(spark, table_name, "file_date").is_blank:
+        return local_frame(spark, [], bronze_schema(feed))
+    return read_stored(spark, table_name, bronze_schema(feed))
+
+
 def load_dated_files(
     spark: SparkSession,
     feed: Feed,

@@ -1,17 +1,20 @@
-"""Control totals that hold the landing area against the tables on either side of it."""
+"""Control totals that show a delivery, load, reload or compaction to have lost nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from mixlake.functions.literals import literal
+from mixlake.functions.literals import literal, one_of
 from mixlake.functions.numbers import total
 from mixlake.functions.rules import Rules
 from mixlake.operators.frames import aggregate, derive, local_frame, project, union_all
+from mixlake.sources.compaction import file_counts
 from mixlake.sources.feeds import Feed
 from mixlake.sources.landing import Delivery, LandingArea
+from mixlake.sources.tables import PartitionedTable
 
 _VERDICT = Rules(
     {"no_file": "landed_files = 0", "not_loaded": "stored_rows = 0", "match": "source_rows = stored_rows"}, "differs"
@@ -69,3 +72,24 @@ def stored_totals(bronze: DataFrame, keys: Sequence[str], **distinct: str) -> Da
         order_qty=total("order_qty"),
         delv_qty=total("delv_qty"),
     )
+
+
+def reload_totals(before: DataFrame, after: DataFrame, replaced: Collection[date]) -> DataFrame:
+    """The rows and delivered volume of each file date before and after the ``replaced`` ones were reloaded."""
+    old, new = stored_totals(before, ["file_date"]).alias("old"), stored_totals(after, ["file_date"]).alias("new")
+    return project(
+        old.join(new, "file_date", "full"),
+        "file_date",
+        replaced=one_of("file_date", replaced),
+        rows_before="old.stored_rows",
+        rows_after="new.stored_rows",
+        delv_qty_before="old.delv_qty",
+        delv_qty_after="new.delv_qty",
+    )
+
+
+def compaction_totals(table: PartitionedTable, counts_before: DataFrame, **distinct: str) -> DataFrame:
+    """The ``stored_totals`` of each file date of a compacted table, with its files before and after."""
+    before = project(counts_before, "file_date", files_before="files")
+    after = project(file_counts(table), "file_date", files_after="files")
+    return stored_totals(table.read(), ["file_date"], **distinct).join(before, "file_date").join(after, "file_date")

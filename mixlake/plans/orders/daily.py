@@ -169,19 +169,16 @@ def _classified(days: DataFrame) -> DataFrame:
 
 
 def _with_zone_standing(days: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the customer's month-to-date totals in the zone, and the row's position and share there that day.
-
-    The groups are measured on the order ``lines``, which costs less than making the days twice.
-    """
-    by_month = derive(lines, mes_pedido=month_of("fecha_pedido"))
+    """Add the customer's month-to-date totals in the zone, and the row's position and share there that day."""
+    lines = derive(lines, mes_pedido=month_of("fecha_pedido"))
     running = with_running_sums(
         days,
-        measure_groups(by_month, "cust_code", "mes_pedido").split_by("zona_geografica_obra"),
+        measure_groups(days, "cust_code", "mes_pedido", made_from=lines).split_by("zona_geografica_obra"),
         ["fecha_pedido", *DAY_KEYS],
         pedidos_acumulados_mes_zona="total_pedidos_dia",
         volumen_acumulado_mes_zona="volumen_pedido_dia",
     )
-    zone_days = measure_groups(lines, "fecha_pedido").split_by("zona_geografica_obra")
+    zone_days = measure_groups(days, "fecha_pedido", "zona_geografica_obra", made_from=lines)
     by_volume = Ranking("volumen_pedido_dia", zone_days, total="zone_volume")
     ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS))
     return derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
@@ -202,9 +199,10 @@ def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
 
 def location_profile(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """The daily table's location classes, and ``patron_dia_cliente``: the concentration over all places that day."""
+    days = daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS)
     seen = with_group_totals(
-        daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS),
-        measure_groups(_dated_lines(orders, city), *_CUSTOMER_AND_DAY),
+        days,
+        measure_groups(days, *_CUSTOMER_AND_DAY, made_from=_dated_lines(orders, city)),
         zones="collect_set(zona_geografica_obra)",
         quadrants="collect_set(cuadrante_obra)",
     )

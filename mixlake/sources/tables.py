@@ -6,12 +6,12 @@ import json
 import logging
 from collections.abc import Collection
 from contextlib import suppress
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mixlake.functions.literals import Value, identifier, literal, one_of
+from mixlake.functions.literals import Value, literal, one_of
+from mixlake.operators.frames import local_frame
 from mixlake.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -19,15 +19,20 @@ log = logging.getLogger(__name__)
 # What a table reflects, in the terms of the job that writes it: the number of a batch, say.
 Mark = int | dict[str, str] | None
 
+# Beside a table's folder: a second one to take turns with, and a note of which is in use.
+_SPARE = ".spare"
+_IN_USE = ".in-use"
+
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The folder of a table, or the one it would get in its database."""
+    """The folder of a table, or for one that the catalog does not list, the folder it has in its database."""
     if spark.catalog.tableExists(name):
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        return [row.data_type for row in details if row.col_name == "Location"][-1]
+        return _describe(spark, name)["location"]
     database, _, table = name.rpartition(".")
     details = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").collect()
-    return f"{dict(details)['Location']}/{table.lower()}"
+    home = f"{dict(details)['Location']}/{table.lower()}"
+    files = Files(spark, home)
+    return home + files.first_line(home + _IN_USE) if files.exists(home + _IN_USE) else home
 
 
 def read_stored(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
@@ -37,13 +42,37 @@ def read_stored(spark: SparkSession, name: str, schema: StructType | None = None
     return spark.read.load(table_location(spark, name), "parquet", schema)
 
 
-def replace_table(df: DataFrame, name: str, comment: str | None = None, partition_by: str | None = None) -> None:
-    """Drop the table ``name`` if it exists and create it anew with the rows and column comments of ``df``."""
+def replace_table(df: DataFrame, name: str, comment: str = "", partition_by: str | None = None) -> None:
+    """Make the table ``name`` hold just the rows of ``df``, with its columns and their comments.
+
+    The rows go into the one of two folders that is not in use, and the name moves over once they are all
+    there. Readers thus have the old rows until then, and keep them if the job fails.
+    """
     spark = df.sparkSession
-    writer = df.write.format("parquet").options(path=table_location(spark, name), partitionOverwriteMode="static")
-    writer.saveAsTable(name, mode="overwrite", partitionBy=partition_by)
-    if comment:
-        spark.sql(f"COMMENT ON TABLE {name} IS {literal(comment)}")
+    in_use = table_location(spark, name)
+    home, files = in_use.removesuffix(_SPARE), Files(spark, in_use)
+    turn = _SPARE if in_use == home and files.exists(home) else ""
+    df.write.option("partitionOverwriteMode", "static").parquet(home + turn, "overwrite", partition_by)
+    if in_use != home + turn:
+        files.write_note(home + _IN_USE, turn)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _register(spark, name, df.schema, home + turn, comment, partition_by)
+
+
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _register(
+    spark: SparkSession, name: str, schema: StructType, location: str, comment: str, partition_by: str | None
+) -> None:
+    layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}"
+        f" COMMENT {literal(comment)} LOCATION {literal(location)}"
+    )
+    if partition_by and Files(spark, location).entries(location):
+        spark.catalog.recoverPartitions(name)
 
 
 class PartitionedTable:
@@ -58,15 +87,8 @@ class PartitionedTable:
         self.spark = spark
         self.name = name
         self.column = column
-
-    @cached_property
-    def location(self) -> str:
-        """The folder that holds the partitions."""
-        return table_location(self.spark, self.name)
-
-    @cached_property
-    def _files(self) -> Files:
-        return Files(self.spark, self.location)
+        self.location = table_location(spark, name)
+        self._files = Files(spark, self.location)
 
     @property
     def is_blank(self) -> bool:
@@ -79,24 +101,19 @@ class PartitionedTable:
         Partitions that an earlier session wrote are taken up again, so a catalog that forgets its tables
         loses nothing.
         """
-        created = False
+        created = not self._files.exists(self.location)
+        self._files.make_folder(self.location)
         if not self.spark.catalog.tableExists(self.name):
-            created = not self._files.exists(self.location)
-            self._files.make_folder(self.location)
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
-                f" PARTITIONED BY ({self.column}) COMMENT {literal(comment)} LOCATION {literal(self.location)}"
-            )
-            if not created:
-                self.register_partitions()
+            _register(self.spark, self.name, schema, self.location, comment, self.column)
+        elif _describe(self.spark, self.name).get("partition_columns") != [self.column]:
+            raise ValueError(f"{self.name} is not partitioned by {self.column}")
         self.recover()
         return created
 
     def recreate(self, schema: StructType, comment: str = "") -> None:
-        """Drop the table with all its rows and create it again, empty."""
-        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}" for field in schema)
-        empty = self.spark.range(0).selectExpr(*columns).to(schema.toNullable())
-        replace_table(empty, self.name, comment, self.column)
+        """Drop the table and create it again, empty."""
+        replace_table(local_frame(self.spark, [], schema), self.name, comment, self.column)
+        self.location = table_location(self.spark, self.name)
 
     def read(self, partitions: Collection[Value] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of the whole table."""

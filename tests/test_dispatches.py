@@ -11,6 +11,7 @@ from mixlake.sources.dataset import read_tickets
 from mixlake.sources.feeds import LEGS
 from tests.comparing import connect
 from tests.rows import data_files, tickets, values
+from tests.stops import stopped
 
 AS_OF = date(2024, 7, 1)
 
@@ -91,7 +92,10 @@ def test_trips_over_midnight_count_on_both_days_and_overlaps_once(spark):
 
 def test_refresh_rewrites_only_what_changed_and_equals_a_rebuild(spark, lake):
     kept, reloaded, emptied, gone = ({"file_date": f"2024-03-{day}"} for day in ("04", "11", "18", "25"))
-    refresh_silver(lake, tickets(spark, kept, reloaded, emptied, gone))
+    lake.publish(ORDER_OTIF, otif.order_otif(tickets(spark, {"order_code": 99})))
+    refresh_silver(lake, tickets(spark, kept, reloaded, emptied))
+    with stopped("after", ORDER_OTIF.name):
+        refresh_silver(lake, tickets(spark, kept, reloaded, emptied, gone))
     location = lake.open(ORDER_OTIF).location
     before = data_files(location)
 

@@ -63,7 +63,7 @@ def test_commands_load_and_keep_up_bronze(command):
     assert values(command(f"examine pedidos preview {where}"), "status") == ["success"]
     assert values(command(f"load pedidos {where}"), "records_processed") == [2]
     assert values(command(f"reload pedidos {where} --dates 2024-03-11"), "status") == ["success"]
-    assert values(command("compact pedidos --lake LAKE"), "files") == [1]
+    assert values(command("compact pedidos --lake LAKE"), "files_after") == [1]
     command(f"watch despachos {where}")
     assert values(command(f"examine despachos reconcile {where}"), "verdict") == ["match"]
     assert command("diagnose despachos misfits --landing LANDING").isEmpty()

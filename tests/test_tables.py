@@ -41,6 +41,30 @@ def test_publishing_replaces_the_rows_and_stores_comments_and_run_time(spark, la
     assert values(lake.read(BOXES), "number") == [2]
 
 
+def test_a_failed_refresh_leaves_the_published_rows(spark, lake):
+    failing = spark.range(1).selectExpr("id AS number", "string(raise_error('stopped by the test')) AS shelf")
+    for number in range(3):
+        lake.publish(BOXES, boxes(spark, (number, "a")))
+        with pytest.raises(Exception, match="stopped by the test"):
+            lake.publish(BOXES, failing)
+        assert values(lake.read(BOXES), "number") == [number]
+        forget(lake)
+        assert values(lake.read(BOXES), "number") == [number]
+
+
+def test_a_table_with_another_layout_is_not_written_into(spark, lake):
+    lake.publish(BOXES, boxes(spark, (1, "a")))
+    with pytest.raises(ValueError, match="not partitioned by shelf"):
+        lake.open(BOXES)
+
+
+def test_a_lake_may_have_blanks_in_its_path(spark, lake):
+    spaced = Lake(spark, f"{lake.root}/our lake 100%", lake.prefix)
+    spaced.open(BOXES).add(boxes(spark, (1, "a")), None)
+    spaced.open(BOXES).rewrite(boxes(spark, (2, "b")), ["b"])
+    assert values(spaced.publish(BOXES, spaced.read(BOXES)), "number") == [1, 2]
+
+
 def test_a_table_can_be_given_another_name(spark, lake):
     name = f"{lake.prefix}elsewhere.crates"
     Lake(spark, lake.root, table_names={"boxes": name}).publish(BOXES, boxes(spark, (1, "a")))
