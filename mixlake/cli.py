@@ -19,7 +19,8 @@ from mixlake.plans.ingest import queries as ingest_queries
 from mixlake.plans.models import queries as model_queries
 from mixlake.plans.orders import queries as order_queries
 from mixlake.plans.quality import queries as quality_queries
-from mixlake.plans.runs import domains, totals
+from mixlake.plans.quality.contracts import enforce
+from mixlake.plans.runs import domains, gold, totals
 from mixlake.plans.stock import queries as stock_queries
 from mixlake.plans.stock import rotation
 from mixlake.plans.stock.products import ROTATION_HISTORY
@@ -98,6 +99,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return totals.profile_totals(lake)
 
 
+def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check the gold tables against their contracts, and fail if one is broken."""
+    checked = gold.check_gold(_lake(spark, args), _as_of(args))
+    enforce(checked)
+    return checked
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a feed's new dated files to bronze."""
     feed = FEEDS[args.feed]
@@ -121,9 +129,9 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def examine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Hold a feed's landed files against bronze, without loading any."""
     feed = FEEDS[args.feed]
-    check = dated.preview_load if args.check == "preview" else reconciliation.reconcile_load
+    report = dated.preview_load if args.check == "preview" else reconciliation.reconcile_load
     bronze = dated.loaded_rows(spark, feed, _lake(spark, args).bronze(feed))
-    return check(LandingArea(spark, args.landing), feed, bronze)
+    return report(LandingArea(spark, args.landing), feed, bronze)
 
 
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -203,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(run, "--lake", "--landing", "--as-of").add_argument(
         "domain", choices=["orders", "dispatches", "customers", "all"]
     )
+    add(check, "--lake", "--as-of")
     add(load, "--lake", "--landing", feeds=DATED_FEEDS).add_argument(
         "--full-refresh", action="store_true", help="drop the table first"
     )

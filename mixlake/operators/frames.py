@@ -43,12 +43,6 @@ def distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.selectExpr(f"struct({', '.join(columns)}) AS row").distinct().select("row.*")
 
 
-def across_cores(scan: DataFrame) -> DataFrame:
-    """Spread the rows of a table scan that has fewer splits than there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
     combined, *others = frames

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import aggregate
-from mixlake.operators.joins import settle
+from mixlake.operators.joins import broadcast_if_small
 
 GROUP_LIMIT_SETTING = "spark.mixlake.maxGroupRows"
 
@@ -51,7 +51,7 @@ def measure_groups(rows: DataFrame, *keys: str, made_from: DataFrame | None = No
 
 def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small groups, and those of the others if there are any."""
-    hot = settle(_hot_groups(df, keys))
+    hot = broadcast_if_small(_hot_groups(df, keys))
     if hot.isEmpty():
         return df, None
     is_hot = F.expr(f"_hot = {_group_hash(keys)}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.geo import LIMA, STEPS_PER_DEGREE, City
 from mixlake.functions.numbers import total
 from mixlake.operators.frames import aggregate, derive, project, union_all
-from mixlake.operators.joins import lookup, settle
+from mixlake.operators.joins import broadcast_if_small, lookup, settle
 from mixlake.operators.nearest import with_nearest
 from mixlake.plans.geography.positions import SITE, on_map, plant_positions
 from mixlake.session import checkpoint
@@ -22,7 +22,8 @@ def nearest_plant_savings(tickets: DataFrame, city: City = LIMA) -> DataFrame:
         tickets="count(*)",
         off_pivot="count_if(pivot_plant_code != plant_code)",
     )
-    loaded = lookup(routes, plants.toDF("plant_code", "plant_x", "plant_y"), ["plant_code"], "inner")
+    origins = broadcast_if_small(plants.toDF("plant_code", "plant_x", "plant_y"))
+    loaded = lookup(routes, origins, ["plant_code"], "inner")
     measured = derive(with_nearest(loaded, plants, city.flat_map), km=city.flat_map.km("x - plant_x", "y - plant_y"))
     return aggregate(
         measured,

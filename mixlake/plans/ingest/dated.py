@@ -109,7 +109,7 @@ def load_deliveries(
 ) -> DataFrame:
     """Load those of ``deliveries`` whose date is new to the open ``table``, and report on all of them.
 
-    Files of loaded dates are not even opened, so a load costs the same however long the history is.
+    Files of loaded dates are not even opened, so old files may stay in the landing area.
     """
     stored = _rows_by_date(table.read(), deliveries)
     report, accepted = _decide(_judge(landing, feed, deliveries, stored, count_all=False), deliveries)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.fields import misfits, parsed, split_record
 from mixlake.functions.literals import literal, one_of
 from mixlake.functions.rules import Rules, relabel
-from mixlake.operators.frames import across_cores, aggregate, derive, local_frame, project, union_all
+from mixlake.operators.frames import aggregate, derive, local_frame, project, union_all
 from mixlake.operators.joins import broadcast_if_small, settle
 from mixlake.operators.ranking import with_row_number
 from mixlake.operators.skew import measure_groups
@@ -65,7 +65,7 @@ def archived_records(files: DataFrame, lines: DataFrame, feeds: Sequence[Feed])
         folder="substring_index(file_path, '/', 1)",
         header=f"transform({split_record('header_text')}, name -> {respelled})",
     )
-    of_chosen = across_cores(lines).join(chosen, "file_id", "left_semi")
+    of_chosen = lines.join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi")
     return Records(feeds, chosen, project(of_chosen, "file_id", "line_id", fields=split_record("line_text")))
 
 

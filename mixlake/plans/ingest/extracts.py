@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from mixlake.operators.frames import across_cores
 from mixlake.session import run_together
-from mixlake.sources.dataset import read_table, table_path
+from mixlake.sources.dataset import read_across_cores, table_path
 from mixlake.sources.feeds import DATED_FEEDS, Feed
 from mixlake.sources.files import Files
 from mixlake.sources.landing import Delivery, LandingArea
@@ -34,6 +33,6 @@ def land_extracts(
             log.warning("Nothing is delivered for %s: %s is missing", feed.name, source)
 
     def upload(feed: Feed) -> tuple[Delivery, Feed]:
-        return landing.deliver(feed, across_cores(read_table(spark, data_dir, feed.bronze_name)), day), feed
+        return landing.deliver(feed, read_across_cores(spark, data_dir, feed.bronze_name), day), feed
 
     return dict(run_together(spark, *(partial(upload, feed) for feed in present)))

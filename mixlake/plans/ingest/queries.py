@@ -11,13 +11,13 @@ from mixlake.plans.ingest import diagnostics
 from mixlake.plans.ingest.extracts import land_extracts
 from mixlake.plans.ingest.reconciliation import delivered_totals
 from mixlake.session import scratch_path
-from mixlake.sources.dataset import REPORT_DATE, read_table
+from mixlake.sources.dataset import REPORT_DATE, read_across_cores, read_table
 from mixlake.sources.feeds import DATED_FEEDS, SNAPSHOT_FEEDS, Feed
 from mixlake.sources.landing import LandingArea
 
 
 def _records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> diagnostics.Records:
-    files, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
+    files, lines = read_table(spark, data_dir, "landing_files"), read_across_cores(spark, data_dir, "landing_lines")
     return diagnostics.archived_records(files, lines, feeds)
 
 

@@ -19,7 +19,7 @@ from mixlake.operators.joins import lookup
 
 _EMAIL = r"[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++"
 
-# The oldest file date that each promise of freshness allows.
+# The oldest date that each promise of freshness allows.
 _OLDEST = {"updated_daily": "date_sub({as_of}, 1)", "updated_monthly": "add_months({as_of}, -1)"}
 _FIELD_RULES = ("not_null", "email", "dob")
 _CHECK = ["table_name", "rule", "column_name"]
@@ -47,14 +47,17 @@ class Contract:
         return local_frame(spark, [astuple(self)], schema)
 
 
-def check_contracts(contracts: DataFrame, tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+def check_contracts(
+    contracts: DataFrame, tables: Mapping[str, DataFrame], as_of: date, dated_by: str = "file_date"
+) -> DataFrame:
     """One row per product, table, rule and column, with its ``violations`` and whether it ``passed``.
 
     Each table is scanned once, however many contracts name it. A rule that cannot be tested, because its
     table or column is missing or of the wrong type, fails with null violations and holds up no other.
+    Freshness is judged by the column ``dated_by``.
     """
     spark = contracts.sparkSession
-    rules = _rules(contracts)
+    rules = _rules(contracts, dated_by)
     tests = {
         (name, *check): sql for name, table in tables.items() for check, sql in _possible_tests(table, as_of).items()
     }
@@ -70,17 +73,17 @@ def check_contracts(contracts: DataFrame, tables: Mapping[str, DataFrame], as_of
     return derive(lookup(rules, union_all(results), _CHECK), passed="violations <=> 0")
 
 
-def enforce(contract: Contract, table: DataFrame, as_of: date) -> None:
-    """Raise ``ContractError`` unless ``table`` passes every rule of ``contract``."""
-    checked = check_contracts(contract.frame(table.sparkSession), {contract.table_name: table}, as_of)
+def enforce(checked: DataFrame) -> None:
+    """Raise ``ContractError`` if any rule in the result of ``check_contracts`` did not pass."""
     if broken := checked.where("NOT passed").collect():
-        found = ", ".join(f"{row.rule} on {row.column_name} ({row.violations or 'not testable'})" for row in broken)
-        raise ContractError(f"{contract.table_name} breaks its contract: {found}")
+        found = (f"{rule} on {table}.{column} ({count or 'untestable'})" for _, table, rule, column, count, _ in broken)
+        raise ContractError(f"Broken rules: {', '.join(found)}")
 
 
-def _rules(contracts: DataFrame) -> DataFrame:
+def _rules(contracts: DataFrame, dated_by: str) -> DataFrame:
     lists = [f"struct({literal(rule)} AS rule, rules_field_{rule} AS columns)" for rule in _FIELD_RULES]
-    lists.append(f"struct(freshness AS rule, if({one_of('freshness', _OLDEST)}, array('file_date'), NULL) AS columns)")
+    dating = f"if({one_of('freshness', _OLDEST)}, array({literal(dated_by)}), NULL)"
+    lists.append(f"struct(freshness AS rule, {dating} AS columns)")
     listed = contracts.selectExpr("data_product_name", "table_name", f"inline(array({', '.join(lists)}))")
     return require(derive(listed, column_name="explode(columns)").drop("columns"), "column_name").distinct()
 

@@ -22,13 +22,12 @@ from mixlake.plans.ingest.snapshots import load_snapshot
 from mixlake.plans.orders.monthly import demand_monthly, demand_quarterly
 from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, ORDERS_DAILY
 from mixlake.plans.orders.refresh import refresh_orders_daily
-from mixlake.plans.quality.contracts import Contract, enforce
+from mixlake.plans.quality.contracts import enforce
+from mixlake.plans.runs.gold import check_published
 from mixlake.session import run_together
 from mixlake.sources.feeds import CUSTOMERS, ORDERS, TICKETS
 from mixlake.sources.lake import Lake
 
-DEMAND_CONTRACT = Contract("pedidos", DEMAND_MONTHLY.name, rules_field_not_null=["cust_code"])
-
 
 def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None) -> Load:
     """Load new order files, refresh the daily table, and publish monthly and quarterly demand.
@@ -42,7 +41,7 @@ def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None) ->
     run_together(
         lake.spark,
         lambda: lake.publish(DEMAND_QUARTERLY, demand_quarterly(months), run_ts),
-        lambda: enforce(DEMAND_CONTRACT, months, run_ts.date()),
+        lambda: enforce(check_published(lake, DEMAND_MONTHLY, run_ts.date())),
     )
     return load
 

@@ -26,11 +26,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# On one machine, listing folders needs no job of its own, and small stages should use every core.
+# On one machine, listing folders needs no job of its own, and the garbage collector shares the tasks' cores.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

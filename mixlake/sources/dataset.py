@@ -14,6 +14,8 @@ REPORT_DATE = date(2024, 7, 1)
 
 STREAM_BATCH_BYTES = 2**40
 
+_ROW_GROUP_BYTES = 16 * 2**20
+
 TABLES = {
     "raw_pedidos": {**ORDERS.columns, **LINEAGE},
     "raw_despachos": {**TICKETS.columns, **LINEAGE},
@@ -53,6 +55,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_across_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for costly work on every row. One too small to give each core a row group is dealt out first."""
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
     """A table's files as a stream, in batches of about ``batch_bytes`` at most."""
     path = table_path(data_dir, name)

@@ -47,6 +47,10 @@ class Files:
         """Whether what is at ``path`` is a folder."""
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name, without the markers and checksums that Spark hides."""
         if not self.exists(folder):

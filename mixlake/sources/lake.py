@@ -121,7 +121,11 @@ class Lake:
 
     def read(self, product: Product) -> DataFrame:
         """The product's own columns of its stored rows."""
-        return read_stored(self.spark, self.table(product), product.schema).selectExpr(*product.columns)
+        return self.read_stamped(product).selectExpr(*product.columns)
+
+    def read_stamped(self, product: Product) -> DataFrame:
+        """The stored rows with all columns of the product's ``schema``."""
+        return read_stored(self.spark, self.table(product), product.schema)
 
     def read_bronze(self, feed: Feed) -> DataFrame:
         """The loaded rows of ``feed``."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 from collections.abc import Collection
 from contextlib import suppress
 
@@ -191,7 +192,9 @@ class PartitionedTable:
         return f"{self.location}/_changes"
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        df.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode, partitionBy=self.column)
+        # With the default attempt number, an append would also commit the finished tasks of one that was killed.
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
+        df.write.options(**options).parquet(self.location, mode, partitionBy=self.column)
         self.register_partitions()
 
     def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, mark: Mark) -> None:

@@ -30,10 +30,10 @@ def test_each_rule_counts_its_violations_and_untestable_ones_fail(spark):
 
 
 def test_enforcing_a_contract_names_what_is_broken(spark):
-    contract = Contract("p", "t", "updated_monthly", ["cust_code"])
-    enforce(contract, customers(spark, {}), date(2024, 4, 11))
-    with pytest.raises(ContractError, match=r"not_null on cust_code \(1\)"):
-        enforce(contract, customers(spark, {"cust_code": None}), date(2024, 4, 11))
+    contract = Contract("p", "t", "updated_monthly", ["cust_code"]).frame(spark)
+    enforce(check_contracts(contract, {"t": customers(spark, {})}, date(2024, 4, 11)))
+    with pytest.raises(ContractError, match=r"not_null on t.cust_code \(1\)"):
+        enforce(check_contracts(contract, {"t": customers(spark, {"cust_code": None})}, date(2024, 4, 11)))
 
 
 def test_a_ticket_sent_again_counts_once_unless_it_has_no_code(spark):

@@ -1,11 +1,12 @@
 """Whole runs and the command line, from landed files to gold."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from mixlake.cli import main
 from mixlake.plans.customers.products import CUSTOMER_HISTORY
+from mixlake.plans.quality.contracts import ContractError
 from mixlake.plans.runs import domains, totals
 from mixlake.sources.feeds import CUSTOMERS, ORDERS, TICKETS
 from mixlake.streaming.deliveries import order_progress
@@ -38,10 +39,10 @@ def command(spark, lake, landing, tmp_path, tmp_path_factory, monkeypatch):
     return run
 
 
-def test_a_stopped_run_finishes_when_started_again(lake, landing):
+def test_a_stopped_run_finishes_when_started_again(lake, landing, command):
     with stopped("half written", "dispatch_cycle"):
         domains.run_all(lake, landing, AS_OF)
-    profile = domains.run_all(lake, landing, AS_OF)
+    profile = domains.run_all(lake, landing, AS_OF, datetime(2024, 7, 1, 6))
 
     assert values(profile, "cust_code", "score_operacional", "clasificacion_cliente", "estado_cliente") == [
         ("C1", 100, "REGULAR", "ACTIVO"),
@@ -56,6 +57,9 @@ def test_a_stopped_run_finishes_when_started_again(lake, landing):
         ("plant_otif_daily", 1, 2, 200),
         ("raw_despachos", 2, 2, 200),
     ]
+    assert all(values(command("check --lake LAKE --as-of 2024-07-02"), "passed"))
+    with pytest.raises(ContractError, match="updated_daily on demand_monthly"):
+        command("check --lake LAKE --as-of 2024-07-03")
 
 
 def test_commands_load_and_keep_up_bronze(command):

@@ -93,6 +93,13 @@ def test_a_stopped_rewrite_is_finished(spark, lake, moment):
     assert values(lake.read(BOXES), "number") == [1, 20, 30]
 
 
+def test_an_append_does_not_take_up_what_a_killed_one_had_ready(spark, lake):
+    table = lake.open(BOXES)
+    boxes(spark, (1, "a")).write.parquet(f"{table.location}/_temporary/0/task_1_0001_m_000000", partitionBy="shelf")
+    table.append(boxes(spark, (1, "a")))
+    assert values(table.read(), "number") == [1]
+
+
 def test_a_note_that_was_cut_off_counts_as_unwritten(spark, lake):
     table = lake.open(BOXES)
     table.add(boxes(spark, (1, "a")), None, mark=1)
