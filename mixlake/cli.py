@@ -129,15 +129,18 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def examine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Hold a feed's landed files against bronze, without loading any."""
     feed = FEEDS[args.feed]
-    report = dated.preview_load if args.check == "preview" else reconciliation.reconcile_load
-    bronze = dated.loaded_rows(spark, feed, _lake(spark, args).bronze(feed))
-    return report(LandingArea(spark, args.landing), feed, bronze)
+    landing, bronze = LandingArea(spark, args.landing), dated.loaded_rows(spark, feed, _lake(spark, args).bronze(feed))
+    if args.check == "preview":
+        return dated.preview_load(landing, feed, bronze).report
+    return reconciliation.reconcile_load(landing, feed, bronze)
 
 
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the landed values that do not fit their column, or infer the types that all do fit."""
     records = diagnostics.landed_records(LandingArea(spark, args.landing), [FEEDS[args.feed]])
-    return diagnostics.misfit_values(records) if args.check == "misfits" else diagnostics.infer_types(records)
+    if args.check == "misfits":
+        return diagnostics.misfit_values(records).drop("line_id")
+    return diagnostics.infer_types(records)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

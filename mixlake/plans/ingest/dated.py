@@ -7,6 +7,7 @@ a load scans them once to check them and once more to store the sound ones.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -41,7 +42,7 @@ _STATUS = Rules({"success": "reason IS NULL", "skipped": "reason = 'already_load
 
 @dataclass(frozen=True)
 class Load:
-    """What a load did: ``report`` has one row per file, with the columns of ``preview_load``."""
+    """What a load did, or would do. ``report`` tells for each file whether it is taken, skipped or failed, and why."""
 
     report: DataFrame
     table_created: bool = False
@@ -141,10 +142,12 @@ def reload_corrected(
     return Load(report)
 
 
-def preview_load(landing: LandingArea, feed: Feed, bronze: DataFrame) -> DataFrame:
-    """For each landed file, whether a load into ``bronze`` would take, skip or fail it, and why."""
+def preview_load(landing: LandingArea, feed: Feed, bronze: DataFrame) -> Load:
+    """What a load into ``bronze`` would do, with the row count of every landed file."""
     deliveries = landing.deliveries(feed)
-    return _judge(landing, feed, deliveries, _rows_by_date(bronze, deliveries), count_all=True)
+    stored = _rows_by_date(bronze, deliveries)
+    report, _ = _decide(_judge(landing, feed, deliveries, stored, count_all=True), deliveries)
+    return Load(report)
 
 
 def report_totals(report: DataFrame) -> DataFrame:
@@ -212,6 +215,8 @@ def _decide(report: DataFrame, deliveries: Sequence[Delivery]) -> tuple[DataFram
     for verdict in verdicts:
         level = logging.WARNING if verdict.status == "failed" else logging.INFO
         log.log(level, "%s: %s, %s", verdict.file_path, verdict.status, verdict.reason or f"{verdict.row_count} rows")
+    found = Counter(verdict.status for verdict in verdicts)
+    log.info("%d files: %d processed, %d skipped, %d failed", len(verdicts), *(found[s] for s in _STATUS.labels))
     accepted = {verdict.file_path for verdict in verdicts if verdict.status == "success"}
     decided = local_frame(report.sparkSession, verdicts, report.schema)
     return decided, [delivery for delivery in deliveries if delivery.file_path in accepted]

@@ -18,21 +18,18 @@ log = logging.getLogger(__name__)
 
 def land_extracts(
     landing: LandingArea, data_dir: str, day: date, feeds: Sequence[Feed] = DATED_FEEDS
-) -> dict[Delivery, Feed]:
-    """Deliver each feed's table of a dataset under the name of ``day``. Returns the deliveries made.
+) -> dict[str, list[Delivery]]:
+    """Deliver each feed's table of a dataset under the name of ``day``. Returns the deliveries made, by feed.
 
     A missing table is warned about and does not hold up the others.
     """
     spark = landing.spark
-    present = []
-    for feed in feeds:
+
+    def upload(feed: Feed) -> tuple[str, list[Delivery]]:
         source = table_path(data_dir, feed.bronze_name)
-        if Files(spark, source).exists(source):
-            present.append(feed)
-        else:
+        if not Files(spark, source).exists(source):
             log.warning("Nothing is delivered for %s: %s is missing", feed.name, source)
+            return feed.name, []
+        return feed.name, [landing.deliver(feed, read_across_cores(spark, data_dir, feed.bronze_name), day)]
 
-    def upload(feed: Feed) -> tuple[Delivery, Feed]:
-        return landing.deliver(feed, read_across_cores(spark, data_dir, feed.bronze_name), day), feed
-
-    return dict(run_together(spark, *(partial(upload, feed) for feed in present)))
+    return dict(run_together(spark, *(partial(upload, feed) for feed in feeds)))

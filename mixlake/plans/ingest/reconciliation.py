@@ -12,7 +12,7 @@ from mixlake.functions.numbers import total
 from mixlake.functions.rules import Rules
 from mixlake.operators.frames import aggregate, derive, local_frame, project, union_all
 from mixlake.sources.compaction import file_counts
-from mixlake.sources.feeds import Feed
+from mixlake.sources.feeds import DATED_FEEDS, Feed
 from mixlake.sources.landing import Delivery, LandingArea
 from mixlake.sources.tables import PartitionedTable
 
@@ -48,10 +48,10 @@ def reconcile_load(landing: LandingArea, feed: Feed, bronze: DataFrame) -> DataF
     return derive(dates, verdict=_VERDICT.of())
 
 
-def delivered_totals(landing: LandingArea, delivered: Mapping[Delivery, Feed]) -> DataFrame:
-    """Read deliveries of orders or tickets back, and total them per customer and site."""
+def delivered_totals(landing: LandingArea, delivered: Mapping[str, Sequence[Delivery]]) -> DataFrame:
+    """Read deliveries of orders and tickets back, and total them per customer and site."""
     columns = ("file_path AS landed_path", "cust_code", "de_obr", "order_qty", "delv_qty", "start_time")
-    rows = union_all(landing.read([delivery], feed).selectExpr(*columns) for delivery, feed in delivered.items())
+    rows = union_all(landing.read(delivered[feed.name], feed).selectExpr(*columns) for feed in DATED_FEEDS)
     return aggregate(
         rows,
         ["landed_path", "cust_code", "de_obr"],

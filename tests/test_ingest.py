@@ -40,7 +40,8 @@ def test_every_file_gets_its_verdict_and_a_bad_one_fails_alone(spark, lake, load
     land(tmp_path, ORDERS, "pedidos_b_pedidos_20240101.csv", {"order_code": 3})
 
     columns = ("status", "reason", "records_processed", "existing_records")
-    foreseen = values(dated.preview_load(LandingArea(spark, tmp_path), ORDERS, orders(spark)), "file_path", *columns)
+    preview = dated.preview_load(LandingArea(spark, tmp_path), ORDERS, orders(spark))
+    foreseen = values(preview.report, "file_path", *columns)
     done = load()
     assert values(done.report, "file_path", *columns) == foreseen
     assert [verdict[1:] for verdict in foreseen] == [
@@ -143,7 +144,7 @@ def test_a_missing_source_is_a_warning(spark, tmp_path, caplog):
     add_file(tmp_path, ORDERS.bronze_name, orders(spark, {}).toArrow())
     with caplog.at_level(logging.WARNING):
         delivered = land_extracts(LandingArea(spark, tmp_path / "landing"), str(tmp_path), date(2024, 7, 1))
-    assert list(delivered.values()) == [ORDERS]
+    assert {name: len(made) for name, made in delivered.items()} == {"pedidos": 1, "despachos": 0}
     assert "despachos" in caplog.text
 
 
