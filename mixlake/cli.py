@@ -22,12 +22,11 @@ from mixlake.plans.quality import queries as quality_queries
 from mixlake.plans.quality.contracts import enforce
 from mixlake.plans.runs import domains, gold, totals
 from mixlake.plans.stock import queries as stock_queries
-from mixlake.plans.stock import rotation
-from mixlake.plans.stock.products import ROTATION_HISTORY
+from mixlake.plans.stock import sales
 from mixlake.session import build_session
 from mixlake.sources import compaction
-from mixlake.sources.dataset import read_table, stream_table
-from mixlake.sources.feeds import CUSTOMERS, DATED_FEEDS, ORDERS, SNAPSHOT_FEEDS, TICKETS, Feed
+from mixlake.sources.dataset import stream_table
+from mixlake.sources.feeds import CUSTOMERS, DATED_FEEDS, ORDERS, SALE_LINES, SNAPSHOT_FEEDS, TICKETS, Feed
 from mixlake.sources.lake import Lake
 from mixlake.sources.landing import LandingArea
 from mixlake.streaming import deliveries
@@ -85,7 +84,7 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Run one domain or all from the landing area to gold, and show the control totals."""
+    """Run one domain, all three, or the stocked goods, from the landing area to gold."""
     lake = _lake(spark, args)
     if args.domain == "orders":
         domains.run_orders(lake, args.landing)
@@ -95,6 +94,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         return totals.dispatch_totals(lake)
     if args.domain == "customers":
         return domains.run_customers(lake, args.landing, _as_of(args))
+    if args.domain == "stock":
+        return domains.run_stock(lake, args.landing, _as_of(args))
     domains.run_all(lake, args.landing, _as_of(args))
     return totals.profile_totals(lake)
 
@@ -156,13 +157,10 @@ def track_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     history.merge_snapshot(lake, lake.read_bronze(CUSTOMERS), _as_of(args))
 
 
-def close_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add last month to the stock rotation history, and refresh the tables built on it."""
-    lake = _lake(spark, args)
-    inventory, sales = (read_table(spark, args.data, name) for name in ("inventario", "ventas"))
-    rotation.record_last_month(lake, inventory, sales, _as_of(args))
-    rotation.publish_rotation(lake, inventory, sales)
-    return rotation.publish_latest(lake, lake.open(ROTATION_HISTORY))
+def price_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Price the landed sale lines, total them per product, and deliver both as CSV."""
+    lines = snapshots.read_snapshot(LandingArea(spark, args.landing), SALE_LINES)
+    return sales.deliver_sales(lines.select(*SALE_LINES.columns), args.to)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(deliver, "--data", "--landing", "--as-of")
     add(run, "--lake", "--landing", "--as-of").add_argument(
-        "domain", choices=["orders", "dispatches", "customers", "all"]
+        "domain", choices=["orders", "dispatches", "customers", "all", "stock"]
     )
     add(check, "--lake", "--as-of")
     add(load, "--lake", "--landing", feeds=DATED_FEEDS).add_argument(
@@ -228,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(diagnose, "--landing", feeds=list(FEEDS.values())).add_argument("check", choices=["misfits", "types"])
     add(compact, "--lake", feeds=DATED_FEEDS)
     add(track_customers, "--lake", "--as-of")
-    add(close_month, "--lake", "--data", "--as-of")
+    add(price_sales, "--landing").add_argument("--to", required=True, help="folder for the two CSV outputs")
     add(watch, "--lake", "--landing", "--every", feeds=DATED_FEEDS)
     add(follow, "--lake", "--data", "--every").add_argument("table", choices=[*_TICKET_STREAMS, "order-progress"])
 

@@ -14,17 +14,21 @@ from mixlake.functions.rules import Label
 
 def most_frequent(column: str, labels: Sequence[Label]) -> str:
     """Aggregate: the most frequent of ``labels`` in ``column``; a tie takes the lowest."""
-    tallies = (
-        f"struct(-count_if({column} = {literal(label)}) AS behind, {literal(label)} AS label)" for label in labels
-    )
-    return f"array_min(array({', '.join(tallies)})).label"
+    ordered = sorted(labels)
+    tallies = ", ".join(_tally(column, label) for label in ordered)
+    return f"array({', '.join(map(literal, ordered))})[array_position(array({tallies}), greatest({tallies}, 0)) - 1]"
 
 
 def labels_present(column: str, labels: Sequence[Label]) -> str:
     """Aggregate: how many of ``labels`` occur in ``column``."""
-    return "(" + " + ".join(f"least(count_if({column} = {literal(label)}), 1)" for label in labels) + ")"
+    return "(" + " + ".join(f"least({_tally(column, label)}, 1)" for label in labels) + ")"
 
 
 def days_present(day: str) -> str:
     """Aggregate: the distinct days in a group that lies within one month."""
     return f"bigint(bit_count(bit_or(shiftleft(1L, day({day})))))"
+
+
+def _tally(column: str, label: Label) -> str:
+    """Spark would turn each ``count_if`` into a column of one projection, too long for the JVM to compile."""
+    return f"count(if({column} = {literal(label)}, 1, NULL))"

@@ -12,7 +12,7 @@ from mixlake.plans.ingest.extracts import land_extracts
 from mixlake.plans.ingest.reconciliation import delivered_totals
 from mixlake.session import scratch_path
 from mixlake.sources.dataset import REPORT_DATE, read_across_cores, read_table
-from mixlake.sources.feeds import DATED_FEEDS, SNAPSHOT_FEEDS, Feed
+from mixlake.sources.feeds import CUSTOMERS, DATED_FEEDS, INVENTORY, Feed
 from mixlake.sources.landing import LandingArea
 
 
@@ -34,4 +34,4 @@ def landing_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of the customer and inventory extracts from all their values."""
-    return diagnostics.infer_types(_records(spark, data_dir, SNAPSHOT_FEEDS))
+    return diagnostics.infer_types(_records(spark, data_dir, [CUSTOMERS, INVENTORY]))

@@ -42,6 +42,14 @@ _LISTS = {
     "muestra_proyectos_atendidos": ValueList("proj_code", max_length=100),
 }
 
+_EDGES = {
+    "latitud_min_obras": "min(obra_latitud)",
+    "latitud_max_obras": "max(obra_latitud)",
+    "longitud_min_obras": "min(obra_longitud)",
+    "longitud_max_obras": "max(obra_longitud)",
+}
+_AREA, _DIAGONAL = box_area_and_diagonal(*_EDGES.values())
+
 _CUSTOMER_AND_DAY = ("cust_code", "fecha_pedido")
 
 
@@ -68,10 +76,9 @@ _MEASURES = {
     "frecuencia_maxima": "max(frecuencia)",
     "latitud_promedio_obras": mean("obra_latitud", 6, per_unit=10**8),
     "longitud_promedio_obras": mean("obra_longitud", 6, per_unit=10**8),
-    "south": "min(obra_latitud)",
-    "north": "max(obra_latitud)",
-    "west": "min(obra_longitud)",
-    "east": "max(obra_longitud)",
+    **{name: rounded(edge, 6) for name, edge in _EDGES.items()},
+    "area_cobertura_aproximada_km2": _AREA,
+    "distancia_maxima_entre_obras_km": _DIAGONAL,
     "latitude_spread": denoised("coalesce(stddev_samp(obra_latitud), 0)", 6),
     "longitude_spread": denoised("coalesce(stddev_samp(obra_longitud), 0)", 6),
 }
@@ -114,7 +121,6 @@ def _dated_lines(orders: DataFrame, city: City) -> DataFrame:
 
 
 def _with_rates(days: DataFrame) -> DataFrame:
-    area, diagonal = box_area_and_diagonal("south", "north", "west", "east")
     delivered = percent("volumen_entregado_dia", "volumen_pedido_dia", 2)
     return derive(
         days,
@@ -128,14 +134,8 @@ def _with_rates(days: DataFrame) -> DataFrame:
         eficiencia_entrega_pct=zero_unless_positive("volumen_pedido_dia", delivered),
         ciclo_total_promedio=rounded("cycle", 1),
         eficiencia_ciclo_promedio_pct=cycle_efficiency("pour", "cycle"),
-        latitud_min_obras=rounded("south", 6),
-        latitud_max_obras=rounded("north", 6),
-        longitud_min_obras=rounded("west", 6),
-        longitud_max_obras=rounded("east", 6),
         dispersion_latitud=rounded("latitude_spread", 6),
         dispersion_longitud=rounded("longitude_spread", 6),
-        area_cobertura_aproximada_km2=area,
-        distancia_maxima_entre_obras_km=diagonal,
         zonas_diferentes_dia="1",
         cuadrantes_diferentes_dia="1",
     )

@@ -1,4 +1,4 @@
-"""The weekly run of each domain: load bronze, refresh silver, publish gold.
+"""The weekly run of each domain, and the monthly one of stocked goods: load bronze, refresh silver, publish gold.
 
 Every step is safe to repeat, so a run that stopped is simply started again. Table names come from the lake.
 """
@@ -24,8 +24,9 @@ from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, ORDE
 from mixlake.plans.orders.refresh import refresh_orders_daily
 from mixlake.plans.quality.contracts import enforce
 from mixlake.plans.runs.gold import check_published
+from mixlake.plans.stock import rotation
 from mixlake.session import run_together
-from mixlake.sources.feeds import CUSTOMERS, ORDERS, TICKETS
+from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALES, TICKETS
 from mixlake.sources.lake import Lake
 
 
@@ -68,6 +69,17 @@ def run_customers(lake: Lake, landing_path: str, as_of: date, run_ts: datetime |
     lake.publish(ACTIVE_CUSTOMERS, active_customers(customers, as_of), run_ts)
 
 
+def run_stock(lake: Lake, landing_path: str, as_of: date, run_ts: datetime | None = None) -> DataFrame:
+    """Replace the stock counts and sales, close the month before ``as_of``, and return the newest month's rotation."""
+    run_ts = run_time(run_ts)
+    inventory, sales = (
+        load_snapshot(lake.spark, feed, lake.bronze(feed), landing_path, as_of, run_ts) for feed in (INVENTORY, SALES)
+    )
+    rotation.publish_rotation(lake, inventory, sales, run_ts)
+    rotation.record_last_month(lake, inventory, sales, as_of, run_ts)
+    return rotation.publish_latest(lake, run_ts)
+
+
 def run_all(lake: Lake, landing_path: str, as_of: date, run_ts: datetime | None = None) -> DataFrame:
     """Run the three domains side by side, then publish and return the customer profile that joins them."""
     run_ts = run_time(run_ts)

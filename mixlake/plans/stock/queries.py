@@ -37,7 +37,8 @@ def rotation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rotation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the rotation history for all months, and publish the newest."""
     lake = Lake.scratch(spark)
-    return rotation.publish_latest(lake, rotation.record_months(lake, *_stock_and_sales(spark, data_dir)))
+    rotation.record_months(lake, *_stock_and_sales(spark, data_dir))
+    return rotation.publish_latest(lake)
 
 
 def priced_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:

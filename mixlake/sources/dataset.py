@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlake.sources.feeds import CUSTOMERS, INVENTORY, LINEAGE, ORDERS, TICKETS, ddl
+from mixlake.sources.feeds import CUSTOMERS, INVENTORY, LINEAGE, ORDERS, SALE_LINES, SALES, TICKETS, ddl
 from mixlake.sources.files import ANY_FILE_AGE, Files, escape_glob
 
 # The day that reports on a dataset look back from unless they are given another.
@@ -21,8 +21,8 @@ TABLES = {
     "raw_despachos": {**TICKETS.columns, **LINEAGE},
     "raw_clientes": {**CUSTOMERS.columns, "file_date": "date", "inserted_at": "timestamp_ntz"},
     "inventario": INVENTORY.columns,
-    "ventas": {"cod_mes": "string", "producto_id": "string", "cantidad": "int"},
-    "lineas_venta": {"id": "bigint", "producto": "string", "cantidad": "int", "precio": "double"},
+    "ventas": SALES.columns,
+    "lineas_venta": SALE_LINES.columns,
     "landing_files": {
         "file_id": "bigint",
         "file_path": "string",

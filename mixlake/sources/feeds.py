@@ -187,8 +187,22 @@ INVENTORY = Feed(
     columns={"cod_mes": "string", "producto_id": "string", "producto_nombre": "string", "stock": "int"},
 )
 
+SALES = Feed(
+    name="ventas",
+    domain="comercial",
+    description="Units of stocked goods sold or returned, one row per sale",
+    columns={"cod_mes": "string", "producto_id": "string", "cantidad": "int"},
+)
+
+SALE_LINES = Feed(
+    name="lineas_venta",
+    domain="comercial",
+    description="Sale lines with their unit prices",
+    columns={"id": "bigint", "producto": "string", "cantidad": "int", "precio": "double"},
+)
+
 DATED_FEEDS = (ORDERS, TICKETS)
-SNAPSHOT_FEEDS = (CUSTOMERS, INVENTORY)
+SNAPSHOT_FEEDS = (CUSTOMERS, INVENTORY, SALES, SALE_LINES)
 
 # A ticket's six clocks in the order a truck passes them, and the five legs between them in minutes.
 CLOCKS = ("to_job_time", "on_job_time", "begin_unld_time", "end_unld_time", "to_plant_time", "at_plant_time")

@@ -8,9 +8,9 @@ from mixlake.cli import main
 from mixlake.plans.customers.products import CUSTOMER_HISTORY
 from mixlake.plans.quality.contracts import ContractError
 from mixlake.plans.runs import domains, totals
-from mixlake.sources.feeds import CUSTOMERS, ORDERS, TICKETS
+from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALE_LINES, SALES, TICKETS
 from mixlake.streaming.deliveries import order_progress
-from tests.rows import add_file, land, orders, table, tickets, values
+from tests.rows import add_file, land, orders, tickets, values
 from tests.stops import stopped
 
 AS_OF = date(2024, 7, 1)
@@ -80,15 +80,23 @@ def test_commands_track_customers(lake, command):
     assert values(lake.read(CUSTOMER_HISTORY), "cust_code", "valid_from") == [("C1", AS_OF), ("C2", AS_OF)]
 
 
+def test_commands_take_stocked_goods_from_landed_files(landing, tmp_path, command):
+    land(landing, INVENTORY, "june.csv", "202406,007,Nails,4")
+    land(landing, SALES, "june.csv", "202406,007,12", "202406,007,-2")
+    land(landing, SALE_LINES, "june.csv", "1,Nails,10,0.5")
+    for _ in range(2):
+        newest = command("run stock --lake LAKE --landing LANDING --as-of 2024-07-01")
+        assert values(newest, "producto_id", "rotacion") == [("007", 2.5)]
+    assert values(command("price-sales --landing LANDING --to DATA"), "*") == [("Nails", 5)]
+    assert (tmp_path / "sale_lines.csv/_SUCCESS").exists()
+
+
 def test_commands_work_on_a_dataset(spark, lake, landing, tmp_path, command):
     add_file(tmp_path, "raw_pedidos", orders(spark, {}).toArrow())
     add_file(tmp_path, "raw_despachos", tickets(spark, {}).toArrow())
-    for name in ("inventario", "ventas"):
-        add_file(tmp_path, name, table(spark, name, {"cod_mes": "202406"}).toArrow())
 
     command("deliver --data DATA --landing LANDING --as-of 2024-07-01")
     assert (landing / "pedidos/pedidos_20240701.csv/_SUCCESS").exists()
-    assert values(command("close-month --lake LAKE --data DATA --as-of 2024-07-01"), "periodo") == ["202406"]
     command("follow order-progress --lake LAKE --data DATA")
     assert values(order_progress(lake), "status") == ["complete"]
     assert command("query plant_recent --data DATA").isEmpty()

@@ -37,7 +37,7 @@ def test_recording_a_month_replaces_it_and_leaves_the_others(spark, lake):
         return values(lake.read(ROTATION_HISTORY), "periodo", "total_ventas")
 
     def latest():
-        return values(rotation.publish_latest(lake, lake.open(ROTATION_HISTORY)), "periodo")
+        return values(rotation.publish_latest(lake), "periodo")
 
     assert record(date(2024, 2, 1), ("202401", "a", 1, 5), ("202402", "a", 9, 5)) == [("202401", 1)]
     assert record(date(2024, 1, 31), ("202312", "a", 2, 5)) == [("202312", 2), ("202401", 1)]
