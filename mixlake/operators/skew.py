@@ -28,6 +28,10 @@ class Groups(NamedTuple):
         """Finer groups, which are small if these are."""
         return Groups((*self.keys, *keys), self.are_small)
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring small groups together, so that no later step on the keys needs a shuffle. Others stay spread."""
+        return df.repartition(*self.keys) if self.are_small else df
+
     def window(self, order: Sequence[str] = ()) -> str:
         """The text of a window over these groups."""
         return f"PARTITION BY {', '.join(self.keys)}" + (f" ORDER BY {', '.join(order)}" if order else "")

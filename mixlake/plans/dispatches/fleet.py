@@ -13,16 +13,18 @@ from mixlake.plans.dispatches.trips import SHIFT_MINUTES
 
 
 def _absences(tickets: DataFrame, *keys: str) -> DataFrame:
-    """The distinct spans from leaving the plant to being back, where both clocks are there and in order."""
+    """The spans from leaving the plant to being back, where both clocks are there and in order."""
     usable = require(tickets, *keys).where("to_job_time < at_plant_time")
-    return project(usable, *keys, starts="to_job_time", ends="at_plant_time").distinct()
+    return project(usable, *keys, starts="to_job_time", ends="at_plant_time")
 
 
 def truck_daily_utilisation(tickets: DataFrame) -> DataFrame:
     """The minutes each truck was away each day, counting overlaps once, and its idle minutes between trips."""
+    rows = _absences(tickets, "truck_code")
+    trips = measure_groups(rows, "truck_code").gather(rows).distinct()
     busy = minutes("sum(if(level > 0, duration, NULL))")
     return aggregate(
-        daily_occupancy(_absences(tickets, "truck_code"), ["truck_code"]),
+        daily_occupancy(trips, ["truck_code"]),
         ["truck_code", "work_day"],
         trips="sum(opened)",
         busy_minutes=busy,
@@ -34,7 +36,7 @@ def truck_daily_utilisation(tickets: DataFrame) -> DataFrame:
 def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
     """The most trips that each plant had under way at once each day, and when that first happened."""
     return aggregate(
-        daily_occupancy(_absences(tickets, "plant_code", "truck_code"), ["plant_code"]),
+        daily_occupancy(_absences(tickets, "plant_code", "truck_code").distinct(), ["plant_code"]),
         ["plant_code", "work_day"],
         trips="sum(opened)",
         peak_trips="max(level)",
@@ -44,18 +46,20 @@ def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
 
 def truck_double_bookings(tickets: DataFrame) -> DataFrame:
     """The pairs of trips that have one truck in two places at once, which points to a wrong code or clock."""
-    trips = _absences(tickets, "truck_code")
-    pairs = overlapping_pairs(trips, measure_groups(trips, "truck_code", made_from=require(tickets, "truck_code")))
+    rows = _absences(tickets, "truck_code")
+    trucks = measure_groups(rows, "truck_code")
+    pairs = overlapping_pairs(trucks.gather(rows).distinct(), trucks)
     return derive(pairs, overlap_minutes=minutes("least(first_end, second_end) - second_start"))
 
 
 def pour_gaps(tickets: DataFrame) -> DataFrame:
     """The breaks in pouring of each order with several pours, held against its planned truck spacing."""
     of_orders = require(tickets, "order_code")
-    pours = project(of_orders, "order_code", starts="begin_unld_time", ends="end_unld_time").where("starts <= ends")
+    rows = project(of_orders, "order_code", starts="begin_unld_time", ends="end_unld_time").where("starts <= ends")
+    pours = measure_groups(rows, "order_code").gather(rows).distinct()
     spacing = aggregate(of_orders, ["order_code"], spacing="max(frecuencia)")
     orders = aggregate(
-        covered_stretches(pours.distinct(), ["order_code"]).join(spacing, "order_code"),
+        covered_stretches(pours, ["order_code"]).join(spacing, "order_code"),
         ["order_code"],
         pours="sum(intervals)",
         pour_start="min(starts)",

@@ -26,11 +26,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# On one machine, listing folders needs no job of its own, and the garbage collector shares the tasks' cores.
+# On one machine a shuffle needs few partitions, and listing folders no job of its own.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

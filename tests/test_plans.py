@@ -27,7 +27,8 @@ def plan_of(df):
         ("ticket_time_audit", 1),
         ("monthly_customer_health", 2),
         ("order_ticket_reconciliation", 3),
-        ("truck_daily_utilisation", 3),
+        ("truck_daily_utilisation", 1),
+        ("pour_gaps", 2),
     ],
 )
 def test_queries_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, data_dir, name, shuffles):

@@ -36,8 +36,11 @@ SIZE_DEPENDENT = [
     "demand_monthly",
     "landing_misfit_values",
     "orders_daily",
+    "pour_gaps",
     "rotation_all",
     "rotation_history",
+    "truck_daily_utilisation",
+    "truck_double_bookings",
 ]
 
 
