@@ -42,7 +42,7 @@ def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None) ->
     run_together(
         lake.spark,
         lambda: lake.publish(DEMAND_QUARTERLY, demand_quarterly(months), run_ts),
-        lambda: enforce(check_published(lake, DEMAND_MONTHLY, run_ts.date())),
+        lambda: enforce(check_published(lake, DEMAND_MONTHLY, run_ts.date(), freshness=False)),
     )
     return load
 

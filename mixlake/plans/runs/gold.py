@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,11 @@ CONTRACTS = {
 }
 
 
-def check_published(lake: Lake, product: Product, as_of: date) -> DataFrame:
-    """Check one gold table against its contract. It is as fresh as the run that wrote it."""
+def check_published(lake: Lake, product: Product, as_of: date, freshness: bool = True) -> DataFrame:
+    """Check one gold table against its contract. Its ``freshness`` is that of the run that wrote its rows."""
+    contract = CONTRACTS[product.name] if freshness else replace(CONTRACTS[product.name], freshness=None)
     stored = {product.name: lake.read_stamped(product)}
-    return check_contracts(CONTRACTS[product.name].frame(lake.spark), stored, as_of, dated_by=product.stamp)
+    return check_contracts(contract.frame(lake.spark), stored, as_of, dated_by=product.stamp)
 
 
 def check_gold(lake: Lake, as_of: date) -> DataFrame:

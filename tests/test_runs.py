@@ -62,6 +62,13 @@ def test_a_stopped_run_finishes_when_started_again(lake, landing, command):
         command("check --lake LAKE --as-of 2024-07-03")
 
 
+def test_a_first_run_without_any_files_publishes_empty_tables(lake, tmp_path):
+    for feed in (ORDERS, TICKETS, CUSTOMERS):
+        (tmp_path / feed.name).mkdir()
+    assert domains.run_all(lake, tmp_path, AS_OF).isEmpty()
+    assert set(values(totals.dispatch_totals(lake), "row_count", "tickets", "delivered_qty")) == {(0, 0, 0)}
+
+
 def test_commands_load_and_keep_up_bronze(command):
     where = "--lake LAKE --landing LANDING"
     assert values(command(f"examine pedidos preview {where}"), "status") == ["success"]
