@@ -1,7 +1,6 @@
-"""Operators on time intervals, held in the columns ``starts`` and ``ends``.
+"""Operators on time intervals, held in the columns ``starts`` and ``ends``, for keys with any number of them.
 
-No window here sees all raw rows of a hot key. Intervals are first reduced to distinct instants and cut by
-day, so a task holds at most a day's instants of one key, however many rows that key has.
+Except in ``sessions``, rows that are equal in all columns count once.
 """
 
 from __future__ import annotations
@@ -13,72 +12,65 @@ from pyspark.sql import functions as F
 
 from mixlake.functions.clock import midnight, whole_seconds
 from mixlake.operators.frames import aggregate, derive, project
-from mixlake.operators.skew import Groups
-from mixlake.operators.windows import with_look_back
+from mixlake.operators.skew import Groups, by_group_size
+from mixlake.operators.slices import BEFORE_THIS_ROW
+from mixlake.operators.windows import with_earlier_max, with_look_back, with_running_sums
 
+_SLOT_SECONDS = 900
 _MOST_SLOTS = 1024
 
 
 def daily_occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many intervals of each key are open through each calendar ``work_day``.
+    """How many intervals of each key are open through each calendar ``work_day``. They exclude their end.
 
     One row per ``instant`` at which that can change: ``opened`` intervals begin there or are carried over
-    midnight, and ``level`` are open for the ``duration`` until the next. Intervals exclude their end.
+    midnight, and ``level`` are open from then on, after ``level_before`` for the time ``elapsed`` since the last.
     """
+
+    def sweep(pieces: DataFrame, days: Groups) -> DataFrame:
+        opening = f"struct(greatest(starts, {midnight('work_day')}) AS instant, 1 AS step)"
+        closing = f"struct(least(ends, {midnight('date_add(work_day, 1)')}) AS instant, -1 AS step)"
+        events = pieces.distinct().selectExpr(*days.keys, f"inline(array({opening}, {closing}))")
+        steps = aggregate(events, [*days.keys, "instant"], opened="count_if(step > 0)", step="sum(step)")
+        levels = derive(with_running_sums(steps, days, ["instant"], level="step"), level_before="level - step")
+        return with_look_back(levels, days, ["instant"], 1, _since_last_instant)
+
     last_day = "date(ends - INTERVAL 1 MICROSECOND)"
-    days = derive(intervals, _days_on=f"explode(sequence(0, datediff({last_day}, date(starts))))")
-    by_day = derive(days, work_day="date_add(date(starts), _days_on)")
-    opening = f"struct(greatest(starts, {midnight('work_day')}) AS instant, 1 AS step)"
-    closing = f"struct(least(ends, {midnight('date_add(work_day, 1)')}) AS instant, -1 AS step)"
-    events = by_day.selectExpr(*keys, "work_day", f"inline(array({opening}, {closing}))")
-    steps = aggregate(events, [*keys, "work_day", "instant"], opened="count_if(step > 0)", step="sum(step)")
-    through_day = f"OVER (PARTITION BY {', '.join(keys)}, work_day ORDER BY instant)"
-    return project(
-        steps,
-        *keys,
-        "work_day",
-        "instant",
-        "opened",
-        level=f"sum(step) {through_day}",
-        duration=f"lead(instant) {through_day} - instant",
-    )
+    days_on = derive(intervals, work_day=f"explode(sequence(0, datediff({last_day}, date(starts))))")
+    return by_group_size(derive(days_on, work_day="date_add(date(starts), work_day)"), [*keys, "work_day"], sweep)
 
 
-def covered_stretches(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce each key's intervals to stretches without a hole, each with its number of ``intervals``.
+def _since_last_instant(window: str) -> dict[str, str]:
+    return {"elapsed": f"instant - lag(instant) OVER ({window})"}
 
-    ``gap`` is the uncovered time before a stretch, or null if it is the first or if an earlier
-    one reaches it. Intervals are merged day by day first, so the pass over a whole key sees only stretches.
-    """
-    key_list = ", ".join(keys)
 
-    def reach(scope: str) -> str:
-        return f"max(ends) OVER (PARTITION BY {scope} ORDER BY starts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def with_gaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``gap``, the uncovered time before an interval; null for a key's first, or if an earlier one reaches it."""
 
-    longest = aggregate(intervals, [*keys, "starts"], ends="max(ends)", intervals="count(*)", _day="date(starts)")
-    marked = derive(longest, _opens=f"if(starts > {reach(f'{key_list}, _day')}, 1, 0)")
-    numbered = derive(marked, _stretch=f"sum(_opens) OVER (PARTITION BY {key_list}, _day ORDER BY starts)")
-    stretches = aggregate(
-        numbered, [*keys, "_day", "_stretch"], starts="min(starts)", ends="max(ends)", intervals="sum(intervals)"
-    )
-    reached = derive(stretches, _reached=reach(key_list))
-    return project(reached, *keys, "starts", "ends", "intervals", gap="if(starts > _reached, starts - _reached, NULL)")
+    def reaches(rows: DataFrame, groups: Groups) -> DataFrame:
+        return with_earlier_max(rows.distinct(), "_reached", "ends", groups, ["starts", "ends"])
 
+    reached = by_group_size(intervals, keys, reaches)
+    return derive(reached, gap="if(starts > _reached, starts - _reached, NULL)").drop("_reached")
 
-def overlapping_pairs(intervals: DataFrame, groups: Groups, slot_seconds: int = 900) -> DataFrame:
-    """The pairs of distinct intervals of one group that share time, the earlier by start and end first.
+
+def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs of intervals of one key that share time, the earlier by start and end first.
 
     Two intervals overlap exactly if the second starts within the first. Only one that outlasts the next
     start can be a first, and it is matched only with those that start in a time slot it covers. So every pair
-    is met once, a hot group is spread over its slots, and the work follows the number of true overlaps.
+    is met once, a hot key is spread over its slots, and the work follows the number of true overlaps.
     """
+    return by_group_size(intervals, keys, lambda rows, groups: _pairs(rows.distinct(), groups))
+
 
+def _pairs(intervals: DataFrame, groups: Groups) -> DataFrame:
     def slot(moment: str) -> str:
         return f"({whole_seconds(moment)} DIV _width)"
 
     # A very long interval is cut into wider slots, and every start is offered at each width that occurs.
-    slots_long = f"greatest(bigint(ends - starts) / {slot_seconds}, 1)"
-    width = f"{slot_seconds} * bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))"
+    slots_long = f"greatest(bigint(ends - starts) / {_SLOT_SECONDS}, 1)"
+    width = f"{_SLOT_SECONDS} * bigint(pow({_MOST_SLOTS}, floor(log({_MOST_SLOTS}, {slots_long}))))"
     widths = aggregate(intervals, [], widths=f"collect_set({width})").scalar()
     keys = [*groups.keys, "_width"]
 
@@ -108,7 +100,7 @@ def sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: int, sums: Sequ
     combined = {"starts": "min(starts)", "ends": "max(ends)", **{name: f"sum({name})" for name in sums}}
     slots = aggregate(spans, [*keys, f"{whole_seconds('starts')} DIV {gap_minutes * 60} AS _slot"], **combined)
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _slot"
-    reached = f"max(ends) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max(ends) OVER ({in_order} {BEFORE_THIS_ROW})"
     marked = derive(slots, _opens=f"if(starts > {reached} + INTERVAL {gap_minutes} MINUTES, 1, 0)")
     numbered = derive(marked, _session=f"sum(_opens) OVER ({in_order})")
     return aggregate(numbered, [*keys, "_session"], **combined).drop("_session")

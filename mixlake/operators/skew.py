@@ -6,7 +6,7 @@ The result is the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,6 @@ class Groups(NamedTuple):
         """Finer groups, which are small if these are."""
         return Groups((*self.keys, *keys), self.are_small)
 
-    def gather(self, df: DataFrame) -> DataFrame:
-        """Bring small groups together, so that no later step on the keys needs a shuffle. Others stay spread."""
-        return df.repartition(*self.keys) if self.are_small else df
-
     def window(self, order: Sequence[str] = ()) -> str:
         """The text of a window over these groups."""
         return f"PARTITION BY {', '.join(self.keys)}" + (f" ORDER BY {', '.join(order)}" if order else "")
@@ -62,6 +58,16 @@ def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame
     return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
 
 
+def by_group_size(df: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Do ``work`` on the small groups and on the hot ones apart, and give both results together.
+
+    The small ones are shuffled by their keys first, which is then the only shuffle that they need.
+    """
+    ordinary, hot = split_hot(df, keys)
+    result = work(ordinary.repartition(*keys), Groups(tuple(keys), are_small=True))
+    return result if hot is None else result.unionByName(work(hot, Groups(tuple(keys))))
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     """Cheaper to count than the keys. A collision can only make a small group pass for a hot one."""
     return f"xxhash64({', '.join(keys)})"

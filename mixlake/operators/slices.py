@@ -18,20 +18,35 @@ from mixlake.session import checkpoint
 # Column names, each followed by DESC if need be. Nulls are the lowest values.
 Order = Sequence[str]
 
+THROUGH_THIS_ROW = "ROWS UNBOUNDED PRECEDING"
+BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def numbered_in_slices(
     df: DataFrame, name: str, within: Sequence[str], order: Order, totals: Mapping[str, str]
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3… in ``order``. ``totals`` adds the group's sums of columns."""
-    placed = _with_offsets(_sorted_slices(df, [*within, *order]), within, {"_rows_before": "1"}, totals)
-    return project(placed, *df.columns, *totals, **{name: "_rows_before + _serial - _first + 1"})
+    placed = _with_offsets(_sorted_slices(df, [*within, *order]), within, "sum", {"_rows_before": "1"}, totals)
+    return project(placed, *df.columns, *totals, **{name: "coalesce(_rows_before, 0) + _serial - _first + 1"})
 
 
 def accumulated_in_slices(df: DataFrame, within: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
     """Add running ``sums`` of columns without nulls, over each group in ``order``, the row itself included."""
-    placed = _with_offsets(_sorted_slices(df, [*within, *order]), within, sums, {})
-    in_slice = f"OVER (PARTITION BY {', '.join([*within, '_slice'])} ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-    return project(placed, *df.columns, **{name: f"{name} + sum({column}) {in_slice}" for name, column in sums.items()})
+    placed = _with_offsets(_sorted_slices(df, [*within, *order]), within, "sum", sums, {})
+    so_far = f"OVER ({_in_slice(within)} {THROUGH_THIS_ROW})"
+    running = {name: f"coalesce({name}, 0) + sum({column}) {so_far}" for name, column in sums.items()}
+    return project(placed, *df.columns, **running)
+
+
+def earlier_max_in_slices(df: DataFrame, name: str, column: str, within: Sequence[str], order: Order) -> DataFrame:
+    """Add the greatest value of ``column`` among the group's earlier rows in ``order``."""
+    placed = _with_offsets(_sorted_slices(df, [*within, *order]), within, "max", {name: column}, {})
+    here = f"max({column}) OVER ({_in_slice(within)} {BEFORE_THIS_ROW})"
+    return project(placed, *df.columns, **{name: f"greatest({name}, {here})"})
+
+
+def _in_slice(within: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*within, '_slice'])} ORDER BY _serial"
 
 
 def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
@@ -45,17 +60,21 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
 
 
 def _with_offsets(
-    sliced: DataFrame, within: Sequence[str], before: Mapping[str, str], totals: Mapping[str, str]
+    sliced: DataFrame, within: Sequence[str], function: str, before: Mapping[str, str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add the group's sums in the slices ``before``, its ``totals`` over all, and its ``_first`` serial here."""
+    """Add ``function`` over the group's slices ``before``, its ``totals`` over all, and its ``_first`` serial here."""
     keys = [*within, "_slice"]
     group = f"PARTITION BY {', '.join(within)}" if within else ""
-    sums = {name: f"sum({column})" for name, column in {**before, **totals}.items()}
-    offsets = project(
-        aggregate(sliced, keys, _first="min(_serial)", **sums),
-        *keys,
-        "_first",
-        **{name: f"sum({name}) OVER ({group} ORDER BY _slice) - {name}" for name in before},
+    per_slice = aggregate(
+        sliced,
+        keys,
+        _first="min(_serial)",
+        **{name: f"{function}({column})" for name, column in before.items()},
+        **{name: f"sum({column})" for name, column in totals.items()},
+    )
+    offsets = derive(
+        per_slice,
+        **{name: f"{function}({name}) OVER ({group} ORDER BY _slice {BEFORE_THIS_ROW})" for name in before},
         **{name: f"sum({name}) OVER ({group})" for name in totals},
     )
     return lookup(sliced, broadcast_if_small(offsets), keys)

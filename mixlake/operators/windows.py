@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from mixlake.operators import slices
 from mixlake.operators.frames import aggregate, derive
 from mixlake.operators.joins import lookup
 from mixlake.operators.skew import Groups, group_limit
-from mixlake.operators.slices import Order, accumulated_in_slices, numbered_in_slices
+from mixlake.operators.slices import BEFORE_THIS_ROW, THROUGH_THIS_ROW, Order
 from mixlake.session import checkpoint
 
 
@@ -24,9 +25,16 @@ def with_group_totals(df: DataFrame, groups: Groups, /, **aggregates: str) -> Da
 def with_running_sums(df: DataFrame, groups: Groups, order: Order, /, **sums: str) -> DataFrame:
     """Add the sums of columns without nulls over the group's rows in ``order``, up to and including this one."""
     if groups.are_small:
-        so_far = f"OVER ({groups.window(order)} ROWS UNBOUNDED PRECEDING)"
+        so_far = f"OVER ({groups.window(order)} {THROUGH_THIS_ROW})"
         return derive(df, **{name: f"sum({column}) {so_far}" for name, column in sums.items()})
-    return accumulated_in_slices(df, groups.keys, order, sums)
+    return slices.accumulated_in_slices(df, groups.keys, order, sums)
+
+
+def with_earlier_max(df: DataFrame, name: str, column: str, groups: Groups, order: Order) -> DataFrame:
+    """Add the greatest value of ``column`` among the group's earlier rows in ``order``; null for its first."""
+    if groups.are_small:
+        return derive(df, **{name: f"max({column}) OVER ({groups.window(order)} {BEFORE_THIS_ROW})"})
+    return slices.earlier_max_in_slices(df, name, column, groups.keys, order)
 
 
 def with_look_back(
@@ -39,7 +47,7 @@ def with_look_back(
     if groups.are_small:
         return derive(df, **columns(groups.window(order)))
     size = max(group_limit(df.sparkSession), rows_back)
-    numbered = numbered_in_slices(df, "_row", groups.keys, order, {})
+    numbered = slices.numbered_in_slices(df, "_row", groups.keys, order, {})
     blocks = derive(numbered, _block=f"explode(sequence(_row DIV {size}, (_row + {rows_back}) DIV {size}))")
     looked = derive(blocks, **columns(groups.split_by("_block").window(["_row"])))
     return looked.where(f"_block = _row DIV {size}").drop("_row", "_block")

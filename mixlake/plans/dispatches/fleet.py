@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from mixlake.functions.clock import minutes
 from mixlake.functions.numbers import percent
 from mixlake.operators.frames import aggregate, derive, project, require
-from mixlake.operators.intervals import covered_stretches, daily_occupancy, overlapping_pairs
-from mixlake.operators.skew import measure_groups
+from mixlake.operators.intervals import daily_occupancy, overlapping_pairs, with_gaps
 from mixlake.plans.dispatches.trips import SHIFT_MINUTES
 
 
@@ -20,15 +19,13 @@ def _absences(tickets: DataFrame, *keys: str) -> DataFrame:
 
 def truck_daily_utilisation(tickets: DataFrame) -> DataFrame:
     """The minutes each truck was away each day, counting overlaps once, and its idle minutes between trips."""
-    rows = _absences(tickets, "truck_code")
-    trips = measure_groups(rows, "truck_code").gather(rows).distinct()
-    busy = minutes("sum(if(level > 0, duration, NULL))")
+    busy = minutes("sum(if(level_before > 0, elapsed, NULL))")
     return aggregate(
-        daily_occupancy(trips, ["truck_code"]),
+        daily_occupancy(_absences(tickets, "truck_code"), ["truck_code"]),
         ["truck_code", "work_day"],
         trips="sum(opened)",
         busy_minutes=busy,
-        idle_minutes=f"coalesce({minutes('sum(if(level = 0, duration, NULL))')}, 0)",
+        idle_minutes=f"coalesce({minutes('sum(if(level_before = 0, elapsed, NULL))')}, 0)",
         utilisation_pct=percent(busy, str(SHIFT_MINUTES)),
     )
 
@@ -36,7 +33,7 @@ def truck_daily_utilisation(tickets: DataFrame) -> DataFrame:
 def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
     """The most trips that each plant had under way at once each day, and when that first happened."""
     return aggregate(
-        daily_occupancy(_absences(tickets, "plant_code", "truck_code").distinct(), ["plant_code"]),
+        daily_occupancy(_absences(tickets, "plant_code", "truck_code"), ["plant_code"]),
         ["plant_code", "work_day"],
         trips="sum(opened)",
         peak_trips="max(level)",
@@ -46,28 +43,27 @@ def plant_peak_trucks(tickets: DataFrame) -> DataFrame:
 
 def truck_double_bookings(tickets: DataFrame) -> DataFrame:
     """The pairs of trips that have one truck in two places at once, which points to a wrong code or clock."""
-    rows = _absences(tickets, "truck_code")
-    trucks = measure_groups(rows, "truck_code")
-    pairs = overlapping_pairs(trucks.gather(rows).distinct(), trucks)
+    pairs = overlapping_pairs(_absences(tickets, "truck_code"), ["truck_code"])
     return derive(pairs, overlap_minutes=minutes("least(first_end, second_end) - second_start"))
 
 
 def pour_gaps(tickets: DataFrame) -> DataFrame:
     """The breaks in pouring of each order with several pours, held against its planned truck spacing."""
     of_orders = require(tickets, "order_code")
-    rows = project(of_orders, "order_code", starts="begin_unld_time", ends="end_unld_time").where("starts <= ends")
-    pours = measure_groups(rows, "order_code").gather(rows).distinct()
-    spacing = aggregate(of_orders, ["order_code"], spacing="max(frecuencia)")
+    pours = project(of_orders, "order_code", starts="begin_unld_time", ends="end_unld_time").where("starts <= ends")
+    gaps = with_gaps(pours, ["order_code"])
+    # The gaps fit into the order's span, so even a hot order has few different lengths of them.
+    lengths = aggregate(gaps, ["order_code", "gap"], times="count(*)", starts="min(starts)", ends="max(ends)")
     orders = aggregate(
-        covered_stretches(pours, ["order_code"]).join(spacing, "order_code"),
+        lengths.join(aggregate(of_orders, ["order_code"], spacing="max(frecuencia)"), "order_code"),
         ["order_code"],
-        pours="sum(intervals)",
+        pours="sum(times)",
         pour_start="min(starts)",
         pour_end="max(ends)",
-        gaps="count(gap)",
-        gap_minutes=f"coalesce({minutes('sum(gap)')}, 0)",
+        gaps="sum(if(gap IS NULL, 0, times))",
+        gap_minutes=f"coalesce({minutes('sum(gap * times)')}, 0)",
         longest_gap_minutes=f"coalesce({minutes('max(gap)')}, 0)",
         frecuencia="max(spacing)",
-        gaps_over_spacing="if(max(spacing) IS NULL, NULL, count_if(gap > spacing * INTERVAL 1 MINUTE))",
+        gaps_over_spacing="if(max(spacing) IS NULL, NULL, sum(if(gap > spacing * INTERVAL 1 MINUTE, times, 0)))",
     )
     return orders.where("pours >= 2")

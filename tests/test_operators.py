@@ -33,11 +33,14 @@ def skewed(spark):
 
 
 @pytest.fixture
-def spans():
+def spans(configure):
+    """Intervals of four keys, of which the first has too many for one task."""
+    configure({"spark.mixlake.maxGroupRows": 45, "spark.sql.adaptive.coalescePartitions.enabled": False})
     random = Random(4)
-    starts = (datetime(2024, 3, 9) + timedelta(minutes=10 * random.randrange(400)) for _ in range(150))
+    starts = (datetime(2024, 3, 9) + timedelta(minutes=10 * random.randrange(400)) for _ in range(220))
     lengths = [10, 10, 30, 60, 120, 1500]
-    found = {(random.choice("aabcd"), start, start + timedelta(minutes=random.choice(lengths))) for start in starts}
+    keys = "a" * 8 + "bcd"
+    found = {(random.choice(keys), start, start + timedelta(minutes=random.choice(lengths))) for start in starts}
     return sorted(found | {("a", datetime(2024, 2, 20), datetime(2024, 3, 10))})
 
 
@@ -114,19 +117,17 @@ def test_only_small_tables_are_held_locally(spark):
 
 
 def test_occupancy_equals_counting_open_intervals(spark, spans):
-    steps = intervals.daily_occupancy(span_frame(spark, spans), ["key"]).where("duration IS NOT NULL").collect()
+    steps = intervals.daily_occupancy(span_frame(spark, spans * 2), ["key"]).where("elapsed IS NOT NULL").collect()
     for step in steps:
-        assert step.level == sum(key == step.key and start <= step.instant < end for key, start, end in spans)
-    covered = sum((step.level * step.duration for step in steps), timedelta())
+        assert step.level_before == sum(key == step.key and start < step.instant <= end for key, start, end in spans)
+    covered = sum((step.level_before * step.elapsed for step in steps), timedelta())
     assert covered == sum((end - start for _, start, end in spans), timedelta())
 
 
-@EITHER_WAY
-@pytest.mark.usefixtures("hot_groups")
-def test_overlapping_pairs_equal_trying_all_pairs(spark, spans, groups):
+def test_overlapping_pairs_equal_trying_all_pairs(spark, spans):
     spans = sorted([*spans, ("b", datetime(1900, 1, 1), datetime(9999, 1, 1))])
     expected = [(*first, *second[1:]) for first, second in combinations(spans, 2) if first[0] == second[0]]
-    pairs = intervals.overlapping_pairs(span_frame(spark, spans), groups)
+    pairs = intervals.overlapping_pairs(span_frame(spark, spans * 2), ["key"])
     assert values(pairs, "*") == [pair for pair in expected if pair[3] < pair[2]]
 
 
@@ -142,7 +143,7 @@ def test_sessions_and_gaps_equal_a_walk_through_time(spark, spans):
             sessions.append((key, start, end, 1))
     frame = span_frame(spark, spans)
     assert values(intervals.sessions(frame.selectExpr("*", "1 AS n"), ["key"], 40, ["n"]), "*") == sessions
-    assert values(intervals.covered_stretches(frame, ["key"]).where("gap IS NOT NULL"), "key", "gap") == sorted(gaps)
+    assert values(intervals.with_gaps(frame, ["key"]).where("gap IS NOT NULL"), "key", "gap") == sorted(gaps)
 
 
 def test_roots_equal_following_each_path(spark):
