@@ -140,4 +140,4 @@ def _promising_windows(docs: DataFrame, items: DataFrame, search: WindowSearch)
     wanted = side_table(aggregate(promising, ["doc_id"], windows="collect_list(struct(start, size))"))
     texts = _with_words(docs.select("doc_id", "text").join(wanted, "doc_id"), "doc_id", "windows")
     cut = project(texts, "doc_id", "words", "inline_outer(windows)")
-    return project(cut, "doc_id", "start", "size", shingles=search.shingles("start", "size"))
+    return project(cut, "doc_id", "start", "size", shingles=search.shingles("start", "size")).distinct()
