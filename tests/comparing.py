@@ -8,17 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from mixlake.sources.dataset import TABLES, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view of each table that the dataset has."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = f"{path}/**/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/**/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
