@@ -31,6 +31,8 @@ _REASON = Rules(
     {
         "no_date": "file_date IS NULL",
         "already_loaded": "existing_records IS NOT NULL",
+        "unfinished": "fault = 'unfinished'",
+        "unreadable_name": "fault = 'unreadable_name'",
         "no_data": "row_count = 0",
         "missing_column": "lacks_column",
         "bad_value": "bad_rows > 0",
@@ -175,18 +177,21 @@ def _judge(
     """The report on ``deliveries``. Those that their name rules out get a ``row_count`` only with ``count_all``."""
     listing, candidates, ruled_out = [], [], []
     for delivery in deliveries:
-        is_candidate = delivery.file_date is not None and delivery.file_date not in stored
-        (candidates if is_candidate else ruled_out).append(delivery)
-        lacks_column = is_candidate and not feed.columns.keys() <= set(delivery.header)
-        is_read = is_candidate or count_all
-        listing.append((delivery.file_path, delivery.file_date, stored.get(delivery.file_date), lacks_column, is_read))
+        is_new = delivery.file_date is not None and delivery.file_date not in stored
+        fault = delivery.fault if is_new or count_all else None
+        if is_read := (is_new or count_all) and not fault:
+            (candidates if is_new else ruled_out).append(delivery)
+        headers = filter(None, delivery.headers.values()) if is_new and is_read else ()
+        lacks_column = any(feed.columns.keys() - set(header) for header in headers)
+        facts = (stored.get(delivery.file_date), fault, lacks_column, is_read)
+        listing.append((delivery.file_path, delivery.file_date, *facts))
 
     has_misfit = " OR ".join(misfits(name, sql_type) for name, sql_type in feed.typed_columns.items()) or "false"
     lines = [project(landing.read_text(candidates, list(feed.typed_columns)), "file_path", is_bad=has_misfit)]
     if count_all:
         lines.append(landing.read_text(ruled_out, []))
     counts = aggregate(union_all(lines), ["file_path"], row_count="count(*)", bad_rows="count_if(is_bad)")
-    columns = "file_path string, file_date date, stored_rows bigint, lacks_column boolean, is_read boolean"
+    columns = "file_path string, file_date date, stored_rows bigint, fault string, lacks_column boolean, is_read boolean"
     files = local_frame(landing.spark, listing, columns).join(counts, "file_path", "left")
 
     earlier = "OVER (PARTITION BY file_date ORDER BY file_path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

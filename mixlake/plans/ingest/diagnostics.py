@@ -17,6 +17,7 @@ from mixlake.operators.frames import aggregate, derive, local_frame, project, un
 from mixlake.operators.joins import broadcast_if_small, settle
 from mixlake.operators.ranking import with_row_number
 from mixlake.operators.skew import measure_groups
+from mixlake.session import materialize
 from mixlake.sources.feeds import TABLE_SPELLINGS, Feed
 from mixlake.sources.landing import LandingArea
 
@@ -70,15 +71,17 @@ def archived_records(files: DataFrame, lines: DataFrame, feeds: Sequence[Feed])
 
 
 def landed_records(landing: LandingArea, feeds: Sequence[Feed]) -> Records:
-    """The records of the files that ``feeds`` have in a landing area."""
-    folders = {delivery: feed.name for feed in feeds for delivery in landing.deliveries(feed)}
-    listing = [(delivery.file_path, folder, list(delivery.header)) for delivery, folder in folders.items()]
+    """The records of the readable files that ``feeds`` have in a landing area, in one column order per feed."""
+    place = "printf('%s %019d %019d', _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
+    listing, parts = [], [local_frame(landing.spark, [], "file_id string, line_id string, fields array<string>")]
+    for feed in feeds:
+        readable = [delivery for delivery in landing.deliveries(feed) if not delivery.fault]
+        names = list(dict.fromkeys(name for delivery in readable for name in delivery.columns))
+        listing += [(delivery.file_path, feed.name, names) for delivery in readable]
+        for header, scan in landing.scans(readable):
+            fields = ", ".join(f"_c{header.index(name)}" if name in header else "string(NULL)" for name in names)
+            parts.append(project(scan, file_id="file_path", line_id=place, fields=f"array({fields})"))
     files = local_frame(landing.spark, listing, "file_path string, folder string, header array<string>")
-    place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
-    parts = [local_frame(landing.spark, [], "file_id string, line_id string, fields array<string>")]
-    for header, scan in landing.scans(folders):
-        fields = f"array({', '.join(f'_c{position}' for position in range(len(header)))})"
-        parts.append(project(scan, file_id="file_path", line_id=f"printf('%s %019d %019d', {place})", fields=fields))
     return Records(feeds, derive(files, file_id="file_path"), union_all(parts))
 
 
@@ -91,11 +94,12 @@ def misfit_values(records: Records) -> DataFrame:
 
     tests = (f"WHEN {literal(kind)} THEN {misfits('value', kind)}" for kind in sorted({row[2] for row in declared}))
     values = _filled_values(lines).join(typed_columns, ["file_id", "position"])
-    found = values.where(f"CASE sql_type {' '.join(tests)} END")
-    places = lines.select("file_id", "line_id")
+    found = materialize(values.where(f"CASE sql_type {' '.join(tests)} END"))
+    last_misfits = broadcast_if_small(aggregate(found, ["file_id"], last_misfit="max(line_id)"))
+    places = lines.join(last_misfits, "file_id").where("line_id <= last_misfit").select("file_id", "line_id")
     numbers = with_row_number(places, "data_line", measure_groups(places, "file_id"), ["line_id"])
     return project(
-        found.join(numbers.hint("merge"), ["file_id", "line_id"]),
+        found.join(numbers, ["file_id", "line_id"]),
         "line_id",
         "column_name",
         "file_path",

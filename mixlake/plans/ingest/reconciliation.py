@@ -24,14 +24,15 @@ _VERDICT = Rules(
 def reconcile_load(landing: LandingArea, feed: Feed, bronze: DataFrame) -> DataFrame:
     """Per file date, the lines of its first landed file against its rows in ``bronze``.
 
-    ``not_loaded`` marks a gap, and ``differs`` a file that changed after it was loaded.
+    ``not_loaded`` marks a gap, and ``differs`` a file that changed after it was loaded. A delivery that cannot be
+    read whole is listed with no lines.
     """
     by_date = {}
     for delivery in landing.deliveries(feed):
         if delivery.file_date is not None:
             by_date.setdefault(delivery.file_date, []).append(delivery)
     listing = [(day, rivals[0].file_path, len(rivals)) for day, rivals in by_date.items()]
-    lines = landing.read_text([rivals[0] for rivals in by_date.values()], [])
+    lines = landing.read_text([rivals[0] for rivals in by_date.values() if not rivals[0].fault], [])
     landed = local_frame(landing.spark, listing, "file_date date, file_path string, files bigint").join(
         aggregate(lines, ["file_path"], lines="count(*)"), "file_path", "left"
     )

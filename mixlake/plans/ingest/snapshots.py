@@ -40,7 +40,7 @@ def read_snapshot(landing: LandingArea, feed: Feed, columns: Mapping[str, str] |
 def inferred_columns(landing: LandingArea, feed: Feed) -> dict[str, str]:
     """The columns in the headers of the feed's files, each with the narrowest type that all its values fit."""
     found = {row.column_name: row.inferred_type for row in infer_types(landed_records(landing, [feed])).collect()}
-    names = (name for delivery in landing.deliveries(feed) for name in delivery.header if name)
+    names = (name for delivery in landing.deliveries(feed) for name in delivery.columns)
     return {name: found[name].replace("timestamp", "timestamp_ntz") for name in names}
 
 
@@ -56,6 +56,7 @@ def load_snapshot(
     """Replace the table with the landed extract, whose ``file_date`` is ``as_of`` or the day of the run.
 
     With ``infer_schema`` the columns and types come from the files instead of the feed. Returns the table.
+    Raises ``DeliveryError``, and leaves the table as it is, if any part of the extract is unfinished or unreadable.
     """
     landing = LandingArea(spark, landing_path)
     run_ts = run_time(run_ts)

@@ -8,18 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from mixlake.sources.files import escape_glob
+from mixlake.sources.files import Files, escape_glob
+
+# Markers in a folder of pieces: that its writer has finished, and that some quoted field spans lines.
+FINISHED = "_SUCCESS"
+HAS_LINE_BREAKS = "_LINE_BREAKS"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with ``df`` as headed pieces, each written by its own task."""
+    """Replace the folder ``path`` with ``df`` as headed pieces, each written by its own task, and its markers."""
     # As text, a time shows a fraction of a second only if it has one.
     times = {name: df[name].cast("string") for name, sql_type in df.dtypes if sql_type == "timestamp_ntz"}
-    df.withColumns(times).write.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite")
+    texts = F.concat_ws("", *(name for name, sql_type in df.dtypes if sql_type == "string"))
+    seen = Observation()
+    rows = df.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
+    writer = rows.withColumns(times).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite")
+    files = Files(df.sparkSession, path)
+    if seen.get["line_breaks"]:
+        files.write_note(f"{path}/{HAS_LINE_BREAKS}")
+    files.write_note(f"{path}/{FINISHED}")
 
 
 def read_fields(

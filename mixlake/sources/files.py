@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What writers and file managers leave beside the data.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_LINE_BREAKS|_temporary|_(started|committed)_.*|\.spark-staging-.*|\..*\.crc|\.DS_Store"
+)
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -21,6 +26,11 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it without a word, even if given its very path."""
+        return self.name[0] in "_." or self.name.endswith("._COPYING_")
+
 
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally, even if it holds brackets or stars."""
@@ -51,12 +61,13 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``, by name, without the markers and checksums that Spark hides."""
+    def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
+        """What lies directly in ``folder``, by name. ``hidden`` adds what Spark hides, but for markers and checksums."""
         if not self.exists(folder):
             return []
         found = ((item.getPath().getName(), item.isDirectory()) for item in self._fs.listStatus(self._path(folder)))
-        return sorted(Entry(name, f"{folder}/{name}", is_folder) for name, is_folder in found if name[0] not in "_.")
+        listed = sorted(Entry(name, f"{folder}/{name}", is_folder) for name, is_folder in found)
+        return [entry for entry in listed if not (_BOOKKEEPING.fullmatch(entry.name) if hidden else entry.is_hidden)]
 
     def first_line(self, path: str) -> str:
         """The first line of a file; empty if it has none."""

@@ -1,7 +1,7 @@
 """The landing area: one folder per feed, into which the source systems deliver CSV files.
 
-A delivery is a single file, or a folder of pieces that all have the same header. Such a folder counts
-only once its ``_SUCCESS`` marker is there, so a delivery that is still being written is never half read.
+A delivery is a single file, or a folder of headed pieces, each of which is read as a single file would be. A folder
+counts only once its ``_SUCCESS`` marker is there, so a delivery that is still being written is never half read.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from fnmatch import fnmatchcase
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mixlake.functions.fields import split_record
 from mixlake.functions.literals import identifier, literal
 from mixlake.operators.frames import project, union_all
-from mixlake.sources.csv_files import read_fields, write_csv
+from mixlake.sources.csv_files import FINISHED, HAS_LINE_BREAKS, read_fields, write_csv
 from mixlake.sources.feeds import HEADER_SPELLINGS, TABLE_SPELLINGS, Feed
-from mixlake.sources.files import Files
+from mixlake.sources.files import Entry, Files
 
 
 def date_in_name(name: str, prefix: str) -> date | None:
@@ -34,27 +34,55 @@ def date_in_name(name: str, prefix: str) -> date | None:
         return None
 
 
+class DeliveryError(RuntimeError):
+    """A delivery that is needed cannot be read whole."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A landed file, or folder of pieces. ``file_path`` is its ``folder/name`` within the landing area."""
 
     file_path: str
     file_date: date | None
-    location: str
-    in_pieces: bool
+    entry: Entry
     _files: Files = field(repr=False, compare=False)
 
-    @property
-    def is_complete(self) -> bool:
-        """Whether its writer has finished."""
-        return not self.in_pieces or self._files.exists(f"{self.location}/_SUCCESS")
+    @cached_property
+    def fault(self) -> str | None:
+        """Why it cannot be read whole: it is ``unfinished``, or has an ``unreadable_name`` that Spark would skip."""
+        if self.entry.is_folder and not self._has_marker(FINISHED):
+            return "unfinished"
+        if self.entry.is_hidden or any(piece.is_hidden or piece.is_folder for piece in self.pieces):
+            return "unreadable_name"
+        return None
+
+    @cached_property
+    def pieces(self) -> list[Entry]:
+        """The files that hold its lines."""
+        return self._files.entries(self.entry.path, hidden=True) if self.entry.is_folder else [self.entry]
+
+    @cached_property
+    def has_line_breaks(self) -> bool:
+        """Whether its writer has marked it as having fields that span lines."""
+        return self.entry.is_folder and self._has_marker(HAS_LINE_BREAKS)
 
     @cached_property
-    def header(self) -> tuple[str, ...]:
-        """The column names as the tables spell them; none for an empty file."""
-        paths = [piece.path for piece in self._files.entries(self.location)] if self.in_pieces else [self.location]
-        line = next(filter(None, map(self._files.first_line, paths)), "").removeprefix("\N{BYTE ORDER MARK}")
-        return tuple(TABLE_SPELLINGS.get(name, name) for name in next(csv.reader([line])))
+    def headers(self) -> dict[str, tuple[str, ...]]:
+        """For the path of each piece, its column names as the tables spell them; none for an empty one."""
+
+        def names(path: str) -> tuple[str, ...]:
+            line = self._files.first_line(path).removeprefix("\N{BYTE ORDER MARK}")
+            return tuple(TABLE_SPELLINGS.get(name, name) for name in next(csv.reader([line])))
+
+        return {piece.path: names(piece.path) for piece in self.pieces}
+
+    @property
+    def columns(self) -> list[str]:
+        """The names in any of its headers, in order of appearance."""
+        return list(dict.fromkeys(name for header in self.headers.values() for name in header if name))
+
+    def _has_marker(self, name: str) -> bool:
+        return self._files.exists(f"{self.entry.path}/{name}")
 
 
 class LandingArea:
@@ -65,38 +93,42 @@ class LandingArea:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
 
-    def deliveries(self, feed: Feed, unfinished: bool = False) -> list[Delivery]:
-        """The feed's complete deliveries in path order, empty ones included; also the others if ``unfinished``."""
+    def deliveries(self, feed: Feed) -> list[Delivery]:
+        """All of the feed's deliveries in path order, the empty and the faulty included."""
         folder = f"{self.root}/{feed.name}"
         if not self._files.exists(folder):
             raise FileNotFoundError(f"The landing area has no folder {folder}")
-        found = (
-            Delivery(f"{feed.name}/{name}", date_in_name(name, feed.name), path, is_folder, self._files)
-            for name, path, is_folder in self._files.entries(folder)
-            if fnmatchcase(name, feed.file_pattern)
-        )
-        return [delivery for delivery in found if unfinished or delivery.is_complete]
+        return [
+            Delivery(f"{feed.name}/{entry.name}", date_in_name(entry.name, feed.name), entry, self._files)
+            for entry in self._files.entries(folder, hidden=True)
+            if fnmatchcase(entry.name, feed.file_pattern)
+        ]
 
     def deliver(self, feed: Feed, rows: DataFrame, day: date) -> Delivery:
         """Land the feed's columns of ``rows`` as ``<feed>_YYYYMMDD.csv``, in place of that day's earlier delivery."""
-        file_path = f"{feed.name}/{feed.name}_{day:%Y%m%d}.csv"
-        location = f"{self.root}/{file_path}"
-        write_csv(project(rows, **{HEADER_SPELLINGS.get(name, name): name for name in feed.columns}), location)
-        return Delivery(file_path, day, location, True, self._files)
+        name = f"{feed.name}_{day:%Y%m%d}.csv"
+        folder = Entry(name, f"{self.root}/{feed.name}/{name}", is_folder=True)
+        write_csv(project(rows, **{HEADER_SPELLINGS.get(name, name): name for name in feed.columns}), folder.path)
+        return Delivery(f"{feed.name}/{name}", day, folder, self._files)
 
     def scans(
         self, deliveries: Iterable[Delivery], keep_ragged: bool = False, by_header: bool = True
     ) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
-        """Each distinct header, with one scan of all its deliveries that has their fields and ``file_path``.
+        """Each distinct header, with one scan of all pieces under it that has their fields and ``file_path``.
 
         Spark binds the columns of a multi-file scan by position, so only files with equal headers may share one.
-        Lines that are only to be counted need not be told apart ``by_header``.
+        Lines that are only to be counted need not be told apart ``by_header``. A delivery with a fault raises
+        ``DeliveryError``, so that nothing is ever made from a part of the data.
         """
         alike = defaultdict(list)
         for delivery in deliveries:
-            alike[delivery.header if by_header else (), delivery.in_pieces].append(delivery.location)
-        for (header, in_pieces), paths in alike.items():
-            fields = read_fields(self.spark, paths, max(len(header), 1), in_pieces, keep_ragged)
+            if delivery.fault:
+                raise DeliveryError(f"{delivery.file_path} cannot be read whole: {delivery.fault}")
+            for piece in delivery.pieces:
+                header = delivery.headers[piece.path] if by_header else ()
+                alike[header, delivery.entry.is_folder, delivery.has_line_breaks].append(piece.path)
+        for (header, in_pieces, line_breaks), paths in alike.items():
+            fields = read_fields(self.spark, paths, max(len(header), 1), line_breaks, keep_ragged)
             encoded = f"substring_index(substring_index(_metadata.file_path, '/', {-3 if in_pieces else -2}), '/', 2)"
             yield header, project(fields, "*", "_metadata", file_path=f"url_decode(replace({encoded}, '+', '%2B'))")
 
@@ -122,6 +154,14 @@ class LandingArea:
         return project(self.read_text(deliveries, list(feed.columns)), "file_path", **typed)
 
 
+def read_delivery(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The typed ``columns`` of the file or folder of pieces at ``path``. A value that does not fit becomes null."""
+    files, name = Files(spark, path), path.rpartition("/")[2]
+    delivery = Delivery(name, None, Entry(name, path, files.is_folder(path)), files)
+    typed = {column: f"try_cast({identifier(column)} AS {sql_type})" for column, sql_type in columns.items()}
+    return project(LandingArea(spark, path).read_text([delivery], list(columns)), **typed)
+
+
 def _strays(header: Sequence[str], taken: set[str]) -> str:
     """The filled fields of unknown columns and beyond the header, each as ``name=text``; others are null."""
     unknown = (f"concat({literal(f'{name}=')}, _c{at})" for at, name in enumerate(header) if f"_c{at}" not in taken)

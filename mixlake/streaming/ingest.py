@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mixlake.plans.ingest.dated import load_deliveries, open_bronze
 from mixlake.sources.feeds import Feed
 from mixlake.sources.files import ANY_FILE_AGE, escape_glob
-from mixlake.sources.landing import Delivery, LandingArea
+from mixlake.sources.landing import LandingArea
 from mixlake.streaming.sinks import start_stream
 
-log = logging.getLogger(__name__)
-
 
 def follow_landing(
     spark: SparkSession,
@@ -24,24 +19,30 @@ def follow_landing(
     landing_path: str,
     every: str | None = None,
     files_per_batch: int = 10_000,
-    patience_seconds: float = 600,
 ) -> StreamingQuery:
     """Start loading the feed's CSV files into its bronze table as they land, by the rules of the batch load.
 
     The stream brings the names of new files, and their rows are then read by each file's own header: a CSV
     stream has one fixed schema, and would swap reordered columns or stop at them. A date is always decided
-    among all its landed files, so the batch boundaries do not matter. The pieces of a delivery appear just
-    before its marker, for which a batch waits up to ``patience_seconds``.
+    among all its landed files, so the batch boundaries do not matter.
+
+    Spark does not report the marker that finishes a folder of pieces. A heartbeat therefore starts a batch at every
+    trigger, new names or not, and each batch also takes up the folders that it finds finished and not yet judged.
     """
     landing = LandingArea(spark, landing_path)
     table = open_bronze(spark, feed, table_name)
+    judged = set()
 
     def write_batch(batch: DataFrame, _: int) -> None:
         names = {name for row in batch.collect() for name in row.path.split("/")[-2:]}
-        landed = landing.deliveries(feed, unfinished=True)
-        dates = {delivery.file_date for delivery in landed if delivery.file_path.partition("/")[2] in names}
-        concerned = [delivery for delivery in landed if delivery.file_date in dates]
-        load_deliveries(landing, feed, _once_complete(concerned, patience_seconds), table)
+        landed = landing.deliveries(feed)
+        judged.difference_update(names)
+        waiting = (delivery for delivery in landed if delivery.entry.is_folder and delivery.entry.name not in judged)
+        finished = {delivery.entry.name for delivery in waiting if delivery.fault != "unfinished"}
+        dates = {delivery.file_date for delivery in landed if delivery.entry.name in names | finished}
+        if dates:
+            load_deliveries(landing, feed, [delivery for delivery in landed if delivery.file_date in dates], table)
+        judged.update(finished)
 
     files = (
         spark.readStream.format("binaryFile")
@@ -49,15 +50,5 @@ def follow_landing(
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(f"{escape_glob(landing.root)}/{feed.name}/{feed.file_pattern}")
     )
-    return start_stream(files.select("path"), table, write_batch, every)
-
-
-def _once_complete(deliveries: list[Delivery], patience_seconds: float) -> list[Delivery]:
-    deadline = time.monotonic() + patience_seconds
-    while unfinished := [delivery for delivery in deliveries if not delivery.is_complete]:
-        if time.monotonic() >= deadline:
-            break
-        time.sleep(1)
-    for delivery in unfinished:
-        log.warning("%s was not finished and has to be delivered again", delivery.file_path)
-    return [delivery for delivery in deliveries if delivery not in unfinished]
+    heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(files.select("path").union(heartbeat.selectExpr("''")), table, write_batch, every)

@@ -8,11 +8,11 @@ import pytest
 
 from mixlake.plans.ingest import dated, diagnostics
 from mixlake.plans.ingest.extracts import land_extracts
-from mixlake.plans.ingest.reconciliation import reconcile_load
+from mixlake.plans.ingest.reconciliation import reconcile_load, reload_totals
 from mixlake.plans.ingest.snapshots import load_snapshot
 from mixlake.sources.dataset import read_table
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, TICKETS
-from mixlake.sources.landing import LandingArea
+from mixlake.sources.landing import DeliveryError, LandingArea
 from mixlake.sources.tables import table_location
 from tests.rows import add_file, data_files, land, orders, values
 from tests.stops import MOMENTS, stopped
@@ -134,12 +134,50 @@ def test_a_delivered_extract_loads_back_exactly(spark, lake, odd_dir, tmp_path,
 def test_a_delivery_loads_only_once_it_is_complete(spark, lake, load, tmp_path):
     for piece in (1, 2):
         land(tmp_path, ORDERS, f"pedidos_20240101.csv/part-{piece}.csv", {"order_code": piece})
-    assert load().dates == []
+    assert values(load().report, "status", "reason") == [("failed", "unfinished")]
+    assert values(reconcile_load(LandingArea(spark, tmp_path), ORDERS, orders(spark)), "verdict") == ["not_loaded"]
     (tmp_path / "pedidos/pedidos_20240101.csv/_SUCCESS").touch()
     load()
     assert stored(lake) == [1, 2]
 
 
+def test_each_piece_is_read_as_a_plain_file_would_be(spark, lake, load, configure, tmp_path):
+    row, backwards = {"order_qty": 9, "delv_qty": 1}, list(reversed(ORDERS.columns))
+    land(tmp_path, ORDERS, "pedidos_20240101.csv/part-0.csv", *[row] * 100).with_name("_SUCCESS").touch()
+    land(tmp_path, ORDERS, "pedidos_20240101.csv/part-1.csv", row, header=backwards)
+    path = land(tmp_path, ORDERS, "pedidos_20240101.csv/part-2.csv", row)
+    path.write_text(path.read_text(encoding="utf-8"), encoding="utf-8", newline="\r\n")
+    land(tmp_path, ORDERS, "pedidos_20240108.csv/part-0.csv", row).with_name("_SUCCESS").touch()
+    land(tmp_path, ORDERS, "pedidos_20240108.csv/part-1.csv", row, header=backwards[1:])
+    land(tmp_path, ORDERS, "pedidos_20240115.csv/_part-0.csv", row).with_name("_SUCCESS").touch()
+
+    assert values(load().report, "reason") == [None, "missing_column", "unreadable_name"]
+    assert stored(lake, *row, "promedio_tiempo_a_planta") == [(9, 1, 20)] * 102
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    landing = LandingArea(spark, tmp_path)
+    assert landing.read(landing.deliveries(ORDERS)[:1], ORDERS).selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+@pytest.mark.parametrize(("name", "fault"), [("new.csv/part-0.csv", "unfinished"), ("_b.csv", "unreadable_name")])
+def test_a_snapshot_that_cannot_be_read_whole_leaves_the_old_rows(spark, lake, tmp_path, name, fault):
+    land(tmp_path, INVENTORY, "a.csv", {"stock": 1})
+    load_snapshot(spark, INVENTORY, lake.bronze(INVENTORY), tmp_path)
+    land(tmp_path, INVENTORY, "a.csv", {"stock": 2})
+    land(tmp_path, INVENTORY, name, {"stock": 3})
+    with pytest.raises(DeliveryError, match=fault):
+        load_snapshot(spark, INVENTORY, lake.bronze(INVENTORY), tmp_path)
+    assert values(lake.read_bronze(INVENTORY), "stock") == [1]
+
+
+def test_reload_totals_set_each_date_before_and_after_side_by_side(spark):
+    earlier = {"file_date": "2024-03-04"}
+    before, after = orders(spark, earlier, {}, {"delv_qty": None}), orders(spark, earlier, {"delv_qty": 7})
+    assert values(reload_totals(before, after, [date(2024, 3, 11)]), "*") == [
+        (date(2024, 3, 4), False, 1, 1, 100, 100),
+        (date(2024, 3, 11), True, 2, 1, 100, 7),
+    ]
+
+
 def test_a_missing_source_is_a_warning(spark, tmp_path, caplog):
     add_file(tmp_path, ORDERS.bronze_name, orders(spark, {}).toArrow())
     with caplog.at_level(logging.WARNING):

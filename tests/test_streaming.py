@@ -76,8 +76,7 @@ def test_a_running_stream_takes_up_new_files(spark, lake, tmp_path):
 
 def test_the_landing_stream_loads_each_date_once_from_its_first_sound_file(spark, lake, tmp_path):
     def drain():
-        stream = follow_landing(spark, ORDERS, lake.bronze(ORDERS), tmp_path, files_per_batch=1, patience_seconds=0)
-        stream.awaitTermination()
+        follow_landing(spark, ORDERS, lake.bronze(ORDERS), tmp_path, files_per_batch=1).awaitTermination()
         return values(lake.read_bronze(ORDERS), "order_code")
 
     land(tmp_path, ORDERS, "pedidos_copy_pedidos_20240101.csv", {"order_code": 9})
@@ -89,6 +88,7 @@ def test_the_landing_stream_loads_each_date_once_from_its_first_sound_file(spark
     assert drain() == [1, 1]
 
     land(tmp_path, ORDERS, "pedidos_20240115.csv/part-0.csv", {"order_code": 3})
+    marker = land(tmp_path, ORDERS, "pedidos_20240115.csv/part-1.csv", {"order_code": 4}).with_name("_SUCCESS")
     assert drain() == [1, 1]
-    land(tmp_path, ORDERS, "pedidos_20240115.csv/part-1.csv", {"order_code": 4}).with_name("_SUCCESS").touch()
-    assert drain() == [1, 1, 3, 4]
+    marker.touch()
+    assert drain() == drain() == [1, 1, 3, 4]
