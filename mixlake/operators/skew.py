@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlake.operators.frames import aggregate
+from mixlake.operators.frames import aggregate, derive
 from mixlake.operators.joins import broadcast_if_small
+from mixlake.session import materialize
 
 GROUP_LIMIT_SETTING = "spark.mixlake.maxGroupRows"
 
@@ -41,12 +42,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, "50000"))
 
 
-def measure_groups(rows: DataFrame, *keys: str, made_from: DataFrame | None = None) -> Groups:
-    """Count the groups of ``rows`` now.
+class GroupStep(NamedTuple):
+    """``add`` gives rows new columns that follow from the columns it ``reads`` in their group of ``keys``."""
+
+    keys: Sequence[str]
+    reads: Sequence[str]
+    add: Callable[[DataFrame, Groups], DataFrame]
 
-    If ``rows`` is an aggregate, the rows it is ``made_from`` are cheaper to count, and settle it if they are few.
-    """
-    return Groups(keys, any(_hot_groups(df, keys).isEmpty() for df in (made_from, rows) if df is not None))
+
+def measure_groups(rows: DataFrame, *keys: str) -> Groups:
+    """Count the groups of ``rows`` now."""
+    return Groups(keys, _hot_groups(rows, keys).isEmpty())
 
 
 def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -68,6 +74,24 @@ def by_group_size(df: DataFrame, keys: Sequence[str], work: Callable[[DataFrame,
     return result if hot is None else result.unionByName(work(hot, Groups(tuple(keys))))
 
 
+def with_group_columns(df: DataFrame, *steps: GroupStep) -> DataFrame:
+    """Compute ``df`` once, size the groups of all ``steps`` in one job, and add the columns of each step.
+
+    A step without hot groups is a plain window. Any other works on just the columns it reads, sends only its hot
+    groups the long way, and is joined back.
+    """
+    stored = materialize(derive(df, _stored_row="monotonically_increasing_id()"))
+    groups = stored.selectExpr(f"posexplode(array({', '.join(_group_hash(step.keys) for step in steps)}))")
+    hot = aggregate(groups, ["pos", "col"], rows="count(*)").where(f"rows > {group_limit(df.sparkSession)}")
+    has_hot, result = hot.agg(F.collect_set("pos")).first()[0], stored
+    for keys, reads, add in (steps[number] for number in sorted(has_hot)):
+        added = by_group_size(stored.select("_stored_row", *reads), keys, add)
+        result = result.join(added.drop(*reads), "_stored_row")
+    for keys, _, add in (step for number, step in enumerate(steps) if number not in has_hot):
+        result = add(result, Groups(tuple(keys), are_small=True))
+    return result.drop("_stored_row")
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     """Cheaper to count than the keys. A collision can only make a small group pass for a hot one."""
     return f"xxhash64({', '.join(keys)})"

@@ -11,6 +11,7 @@ from mixlake.functions.literals import literal
 from mixlake.operators.frames import aggregate, derive, require, union_all
 from mixlake.operators.ranking import first_per_group
 from mixlake.operators.skew import split_hot
+from mixlake.session import materialize
 
 LIST_SEPARATOR = ", "
 
@@ -77,7 +78,9 @@ def summarize_small_groups(
         **{name: f"bigint(size(collect_set({column})))" for name, column in distinct.items()},
         **{name: spec.of(f"string({spec.column})") for name, spec in lists.items()},
     )
-    return summary if hot is None else summary.unionByName(summarize(hot, keys, measures, distinct, lists))
+    if hot is None:
+        return summary
+    return summary.unionByName(summarize(materialize(hot), keys, measures, distinct, lists))
 
 
 def _value_lists(keyed: DataFrame, lists: Mapping[str, ValueList]) -> DataFrame:

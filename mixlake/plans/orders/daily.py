@@ -12,7 +12,7 @@ from mixlake.functions.geo import LIMA, City, box_area_and_diagonal
 from mixlake.functions.numbers import denoised, mean, percent, rounded, zero_unless_positive
 from mixlake.operators.frames import aggregate, derive, require
 from mixlake.operators.ranking import Ranking, with_positions
-from mixlake.operators.skew import measure_groups
+from mixlake.operators.skew import Groups, GroupStep, with_group_columns
 from mixlake.operators.summaries import ValueList, summarize_small_groups
 from mixlake.operators.windows import with_group_totals, with_running_sums
 from mixlake.plans.dispatches.trips import cycle_efficiency
@@ -51,6 +51,7 @@ _EDGES = {
 _AREA, _DIAGONAL = box_area_and_diagonal(*_EDGES.values())
 
 _CUSTOMER_AND_DAY = ("cust_code", "fecha_pedido")
+_STANDING_INPUTS = (*DAY_KEYS, "mes_pedido", "total_pedidos_dia", "volumen_pedido_dia")
 
 
 def _delivered_at_least(share: float) -> str:
@@ -168,43 +169,46 @@ def _classified(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_zone_standing(days: DataFrame, lines: DataFrame) -> DataFrame:
+def _month_to_date(days: DataFrame, groups: Groups) -> DataFrame:
+    sums = {"pedidos_acumulados_mes_zona": "total_pedidos_dia", "volumen_acumulado_mes_zona": "volumen_pedido_dia"}
+    return with_running_sums(days, groups, ["fecha_pedido", *DAY_KEYS], **sums)
+
+
+def _zone_position(days: DataFrame, groups: Groups) -> DataFrame:
+    by_volume = Ranking("volumen_pedido_dia", groups, total="zone_volume")
+    ranked = with_positions(days, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS))
+    return derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
+
+
+def _with_zone_standing(days: DataFrame) -> DataFrame:
     """Add the customer's month-to-date totals in the zone, and the row's position and share there that day."""
-    lines = derive(lines, mes_pedido=month_of("fecha_pedido"))
-    running = with_running_sums(
+    return with_group_columns(
         days,
-        measure_groups(days, "cust_code", "mes_pedido", made_from=lines).split_by("zona_geografica_obra"),
-        ["fecha_pedido", *DAY_KEYS],
-        pedidos_acumulados_mes_zona="total_pedidos_dia",
-        volumen_acumulado_mes_zona="volumen_pedido_dia",
+        GroupStep(["cust_code", "mes_pedido", "zona_geografica_obra"], _STANDING_INPUTS, _month_to_date),
+        GroupStep(["fecha_pedido", "zona_geografica_obra"], _STANDING_INPUTS, _zone_position),
     )
-    zone_days = measure_groups(days, "fecha_pedido", "zona_geografica_obra", made_from=lines)
-    by_volume = Ranking("volumen_pedido_dia", zone_days, total="zone_volume")
-    ranked = with_positions(running, {"ranking_cliente_dia_zona": by_volume}, list(DAY_KEYS))
-    return derive(ranked, participacion_cliente_zona_dia_pct=percent("volumen_pedido_dia", "zone_volume", 2))
 
 
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """The full daily table. Its long labels are added last, so that they pass through no shuffle."""
-    days = _with_zone_standing(_rated_days(orders, city, variety=True), _dated_lines(orders, city))
-    return ORDERS_DAILY.shape(_classified(days))
+    return ORDERS_DAILY.shape(_classified(_with_zone_standing(_rated_days(orders, city, variety=True))))
 
 
 def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """Of the daily table, only each customer's month-to-date totals in a zone, and its position and share there."""
-    needed = (*DAY_KEYS, "mes_pedido", "total_pedidos_dia", "volumen_pedido_dia")
-    days = _rated_days(orders, city, variety=False).select(*needed)
-    return ORDERS_DAILY.shape(_with_zone_standing(days, _dated_lines(orders, city)), DAY_KEYS | DAY_STANDING_COLUMNS)
+    days = _rated_days(orders, city, variety=False).select(*_STANDING_INPUTS)
+    return ORDERS_DAILY.shape(_with_zone_standing(days), DAY_KEYS | DAY_STANDING_COLUMNS)
 
 
 def location_profile(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """The daily table's location classes, and ``patron_dia_cliente``: the concentration over all places that day."""
-    days = daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS)
-    seen = with_group_totals(
-        days,
-        measure_groups(days, *_CUSTOMER_AND_DAY, made_from=_dated_lines(orders, city)),
-        zones="collect_set(zona_geografica_obra)",
-        quadrants="collect_set(cuadrante_obra)",
-    )
-    pattern = classes.CONCENTRATION.of(zones="size(zones)", quadrants="size(quadrants)")
-    return derive(seen, patron_dia_cliente=pattern).drop("zones", "quadrants")
+    places = {"zones": "zona_geografica_obra", "quadrants": "cuadrante_obra"}
+
+    def with_pattern(days: DataFrame, groups: Groups) -> DataFrame:
+        seen = with_group_totals(days, groups, **{name: f"collect_set({column})" for name, column in places.items()})
+        pattern = classes.CONCENTRATION.of(zones="size(zones)", quadrants="size(quadrants)")
+        return derive(seen, patron_dia_cliente=pattern).drop(*places)
+
+    located = daily_measures(orders, city, variety=False).select(*DAY_KEYS, *DAY_LOCATION_COLUMNS)
+    reads = [*_CUSTOMER_AND_DAY, *places.values()]
+    return with_group_columns(located, GroupStep(_CUSTOMER_AND_DAY, reads, with_pattern))

@@ -15,7 +15,7 @@ from mixlake.functions.literals import literal
 from mixlake.functions.numbers import growth_percent, mean, percent, ratio, rounded, total, zero_unless_positive
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.ranking import Ranking, with_positions
-from mixlake.operators.skew import measure_groups
+from mixlake.operators.skew import Groups, GroupStep, with_group_columns
 from mixlake.operators.windows import with_look_back, with_running_sums
 from mixlake.plans.orders import classes
 from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, MONTH_KEYS
@@ -150,13 +150,8 @@ def _comparisons(history: str) -> dict[str, str]:
     }
 
 
-def with_trends(months: DataFrame) -> DataFrame:
-    """Add growth, moving means and year-to-date totals.
-
-    They count the customer's rows, as published, so a month without orders or a second spelling of the
-    name shifts them. ``calendar_trends`` compares true calendar months.
-    """
-    customers, in_time = measure_groups(months, "cust_code"), ["periodo_mes", "no_cli"]
+def _trends(months: DataFrame, customers: Groups) -> DataFrame:
+    in_time = ["periodo_mes", "no_cli"]
     accumulated = with_running_sums(
         with_look_back(months, customers, in_time, 12, _comparisons),
         customers.split_by("ano_pedido"),
@@ -164,16 +159,10 @@ def with_trends(months: DataFrame) -> DataFrame:
         pedidos_acumulados_ano="total_pedidos_mes",
         volumen_acumulado_ano="volumen_pedido_mes",
     )
-    growth = classes.GROWTH.of("crecimiento_volumen_ano_pct")
-    return DEMAND_MONTHLY.shape_part(derive(accumulated, clasificacion_crecimiento=growth))
-
+    return derive(accumulated, clasificacion_crecimiento=classes.GROWTH.of("crecimiento_volumen_ano_pct"))
 
-def with_market_position(months: DataFrame) -> DataFrame:
-    """Add each row's positions and shares among all customers of the month, and its strategic segment.
 
-    Large months are checkpointed, so pass only ``MARKET_INPUTS`` and the columns that you want to keep.
-    """
-    market = measure_groups(months, "periodo_mes")
+def _market_position(months: DataFrame, market: Groups) -> DataFrame:
     zones = market.split_by("zona_predominante_mes")
     rankings = {
         "ranking_pedidos_general_mes": Ranking("total_pedidos_mes", market, total="market_orders"),
@@ -182,9 +171,8 @@ def with_market_position(months: DataFrame) -> DataFrame:
         "ranking_cumplimiento_general_mes": Ranking("tasa_cumplimiento_completo_mes_pct", market),
         "ranking_volumen_zona_predominante_mes": Ranking("volumen_pedido_mes", zones, total="zone_volume"),
     }
-    ranked = with_positions(months, rankings, list(MONTH_KEYS))
-    positioned = derive(
-        ranked,
+    return derive(
+        with_positions(months, rankings, list(MONTH_KEYS)),
         participacion_pedidos_mercado_pct=percent("total_pedidos_mes", "market_orders", 3),
         participacion_volumen_mercado_pct=percent("volumen_pedido_mes", "market_volume", 3),
         participacion_volumen_zona_predominante_pct=percent("volumen_pedido_mes", "zone_volume", 2),
@@ -192,12 +180,37 @@ def with_market_position(months: DataFrame) -> DataFrame:
             position="ranking_volumen_general_mes", activity="frecuencia_actividad_mes_pct"
         ),
     )
-    return DEMAND_MONTHLY.shape_part(positioned)
+
+
+_TRENDS = GroupStep(["cust_code"], TREND_INPUTS, _trends)
+_MARKET = GroupStep(["periodo_mes"], MARKET_INPUTS, _market_position)
+
+
+def with_trends(months: DataFrame) -> DataFrame:
+    """Add growth, moving means and year-to-date totals.
+
+    They count the customer's rows, as published, so a month without orders or a second spelling of the
+    name shifts them. ``calendar_trends`` compares true calendar months.
+    """
+    return DEMAND_MONTHLY.shape_part(with_group_columns(months, _TRENDS))
+
+
+def with_market_position(months: DataFrame) -> DataFrame:
+    """Add each row's positions and shares among all customers of the month, and its strategic segment.
+
+    The months are stored on the way, so pass only ``MARKET_INPUTS`` and the columns that you want to keep.
+    """
+    return DEMAND_MONTHLY.shape_part(with_group_columns(months, _MARKET))
+
+
+def demand_from_measures(months: DataFrame) -> DataFrame:
+    """The full monthly table, from the ``monthly_measures`` of all months."""
+    return DEMAND_MONTHLY.shape_part(with_group_columns(months, _TRENDS, _MARKET))
 
 
 def demand_monthly(days: DataFrame, city: City = LIMA) -> DataFrame:
-    """The full monthly table."""
-    return with_market_position(with_trends(monthly_measures(days, city)))
+    """The full monthly table, from the daily one."""
+    return demand_from_measures(monthly_measures(days, city))
 
 
 def demand_quarterly(months: DataFrame, city: City = LIMA) -> DataFrame:

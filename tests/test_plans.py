@@ -8,8 +8,10 @@ import pytest
 from mixlake.cli import QUERIES
 from mixlake.operators.frames import aggregate
 from mixlake.operators.joins import lookup
-from mixlake.operators.ranking import first_per_group
+from mixlake.operators.ranking import first_per_group, with_row_number
+from mixlake.operators.skew import GroupStep, with_group_columns
 from mixlake.session import scratch_path, shared_folder
+from mixlake.sources.dataset import read_orders
 
 
 def plan_of(df):
@@ -37,6 +39,51 @@ def test_queries_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, data_
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
 
 
+def rows_scanned(spark, table_name, action):
+    """How many rows of a table the scans of ``action`` give, by Spark's own metrics."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, total = latest() + 1, 0
+    action()
+    for execution in range(first, latest() + 1):
+        reported = store.executionMetrics(execution).mkString("\n")
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and f"{table_name}.parquet" in node.desc():
+                (counter,) = (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows")
+                counted = re.search(rf"^{counter.accumulatorId()} -> ([\d,]+)", reported, re.MULTILINE)
+                total += int(counted[1].replace(",", "")) if counted else 0
+    return total
+
+
+@pytest.mark.parametrize(
+    ("name", "group_limit", "reads"),
+    [("orders_daily", 50_000, 2), ("orders_daily", 3, 3), ("demand_monthly", 3, 3), ("demand_quarterly", 50_000, 1)],
+)
+def test_the_order_chain_reads_bronze_only_so_often(spark, configure, data_dir, name, group_limit, reads):
+    configure({"spark.mixlake.maxGroupRows": group_limit, "spark.sql.maxMetadataStringLength": 10_000})
+    rows = read_orders(spark, data_dir).count()
+    assert rows_scanned(spark, "raw_pedidos", lambda: QUERIES[name](spark, data_dir).count()) == reads * rows
+
+
+def test_one_hot_group_does_not_send_the_others_the_long_way(spark, configure):
+    configure({"spark.mixlake.maxGroupRows": 10})
+    given = {}
+
+    def numbered(rows, groups):
+        given[groups.are_small] = (rows.count(), "wide" in rows.columns)
+        return with_row_number(rows, "place", groups, ["id"])
+
+    rows = spark.range(90).selectExpr("id", "if(id < 30, 0, id DIV 2) AS key", "uuid() AS wide")
+    placed = with_group_columns(rows, GroupStep(["key"], ["key", "id"], numbered))
+    assert given == {True: (60, False), False: (30, False)}
+    assert placed.where("place = if(id < 30, id, id % 2) + 1").count() == 90
+
+
 def test_the_scan_gets_the_filters_and_reads_only_the_needed_columns(spark, configure, data_dir):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     plan = plan_of(QUERIES["daily_site_footprint"](spark, data_dir))
