@@ -4,6 +4,7 @@ from __future__ import annotations
 
 # A few dozen units in the last place: more than a division loses, less than tells two quotients apart.
 _NUDGE = 1 + 1e-14
+_NUDGED_BELOW = 1e13
 
 
 def rounded(value: str, places: int) -> str:
@@ -11,10 +12,11 @@ def rounded(value: str, places: int) -> str:
 
     A quotient that is exactly a half, such as 201 / 200, may come out of floating point just short
     of it. Scaling by slightly more than the power of ten carries it over, and moves no other quotient
-    whose numerator has fewer than 14 digits.
+    whose numerator has fewer than 14 digits. Longer values are rounded as they are.
     """
     scale = 10**places
-    return f"(rint(double({value}) * {scale * _NUDGE!r}D) / {scale} + 0D)"
+    factor = f"if(abs(double({value})) < {_NUDGED_BELOW / scale!r}D, {scale * _NUDGE!r}D, {scale}D)"
+    return f"(rint(double({value}) * {factor}) / {scale} + 0D)"
 
 
 def denoised(value: str, places: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mixlake.operators.frames import project, require
 from mixlake.operators.joins import lookup
-from mixlake.session import materialize
+from mixlake.session import LoopState
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     covered; at two jumps a pass, a chain of a million links takes ten. While a node that can reach a root is
     still climbing, each pass brings at least one home, so a pass that brings none leaves only loops.
     """
-    paths = materialize(project(require(links, "parent"), "node", top="parent", depth="1L", is_home="false"))
+    state = LoopState()
+    paths = state.store(project(require(links, "parent"), "node", top="parent", depth="1L", is_home="false"))
     before, climbing = None, paths.count()
     while climbing not in (0, before):
-        paths = materialize(_jump(_jump(paths)))
+        paths = state.store(_jump(_jump(paths)))
         before, climbing = climbing, paths.where("NOT is_home").count()
     return project(paths, "node", root="if(is_home, top, NULL)", depth="if(is_home, depth, NULL)")
 

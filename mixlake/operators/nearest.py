@@ -10,7 +10,7 @@ from mixlake.functions.geo import FlatMap
 from mixlake.functions.literals import literal
 from mixlake.operators.frames import aggregate, derive, project
 from mixlake.operators.joins import lookup
-from mixlake.session import materialize
+from mixlake.session import LoopState, materialize
 
 INLINE_CENTRES = 100
 
@@ -49,7 +49,8 @@ def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) ->
     corner = extent.fillna(0).first()
     side = corner.side + 1
 
-    candidates = materialize(project(centres, "centre", centre_x="x", centre_y="y", cell_x="0L", cell_y="0L"))
+    state = LoopState()
+    candidates = state.store(project(centres, "centre", centre_x="x", centre_y="y", cell_x="0L", cell_y="0L"))
     for _ in range(math.ceil(math.log(candidates.count(), _SPLIT**2)) + 2):
         side /= _SPLIT
         cells, offsets = {}, []
@@ -67,7 +68,7 @@ def _with_nearest_by_grid(points: DataFrame, centres: DataFrame, on: FlatMap) ->
             farthest=on.km(*(f"{offset} + {half}" for offset in offsets)),
         )
         kept = lookup(measured, aggregate(measured, _CELL, bound="min(farthest)"), _CELL).where("closest <= bound")
-        candidates = materialize(kept.select("centre", "centre_x", "centre_y", *_CELL))
+        candidates = state.store(kept.select("centre", "centre_x", "centre_y", *_CELL))
     best = f"min(struct({on.km('x - centre_x', 'y - centre_y')} AS nearest_km, centre AS nearest))"
     found = aggregate(places.join(candidates, _CELL), ["x", "y"], best=best)
     return lookup(points, found.select("x", "y", "best.*"), ["x", "y"], "inner")

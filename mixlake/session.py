@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -91,6 +91,19 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield materialize(df, path)
 
 
+class LoopState:
+    """``materialize`` for a loop in which each step needs only the one before, whose files are then removed."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the next step's rows in place of the last."""
+        earlier, self._held = self._held, ExitStack()
+        with earlier:
+            return self._held.enter_context(materialized(df))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at the same time, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from mixlake.operators.frames import derive, project
 from mixlake.session import scratch_path
 from mixlake.sources.feeds import Feed
 from mixlake.sources.files import Files
-from mixlake.sources.tables import PartitionedTable, read_stored, replace_table
+from mixlake.sources.tables import PartitionedTable, read_stored, replace_table, table_location
 
 
 class Partition(NamedTuple):
@@ -106,11 +106,25 @@ class Lake:
         table.open(product.schema, product.comment)
         return table
 
-    def publish(self, product: Product, df: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-        """Replace the whole table of ``product`` with ``df``, unpartitioned. Returns the rows as stored."""
-        replace_table(product.stamped(df, run_ts), self.table(product), product.comment)
+    def publish(
+        self,
+        product: Product,
+        df: DataFrame,
+        run_ts: datetime | None = None,
+        approve: Callable[[DataFrame], None] | None = None,
+        drop_first: bool = False,
+    ) -> DataFrame:
+        """Replace the whole table of ``product`` with ``df``, as ``replace_table`` does. Returns the rows as stored."""
+        rows, column = product.stamped(df, run_ts), product.partition and product.partition.column
+        gathered = rows.hint("rebalance", column) if column else rows
+        replace_table(gathered, self.table(product), product.comment, column, approve, drop_first)
         return self.read(product)
 
+    def has(self, product: Product) -> bool:
+        """Whether ``product`` has been stored."""
+        location = table_location(self.spark, self.table(product))
+        return Files(self.spark, location).exists(location)
+
     def publish_view(self, product: Product, source: Product) -> DataFrame:
         """Show the stored rows of ``source`` under the name of ``product``, without copying them."""
         view = self.table(product)

@@ -5,20 +5,21 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mixlake.functions.literals import Value, literal, one_of
 from mixlake.operators.frames import local_frame
-from mixlake.sources.files import Files
+from mixlake.sources.files import Files, escape_glob
 
 log = logging.getLogger(__name__)
 
 # What a table reflects, in the terms of the job that writes it: the number of a batch, say.
-Mark = int | dict[str, str] | None
+Mark = int | dict | None
 
 # Beside a table's folder: a second one to take turns with, and a note of which is in use.
 _SPARE = ".spare"
@@ -43,21 +44,51 @@ def read_stored(spark: SparkSession, name: str, schema: StructType | None = None
     return spark.read.load(table_location(spark, name), "parquet", schema)
 
 
-def replace_table(df: DataFrame, name: str, comment: str = "", partition_by: str | None = None) -> None:
+def replace_table(
+    df: DataFrame,
+    name: str,
+    comment: str = "",
+    partition_by: str | None = None,
+    approve: Callable[[DataFrame], None] | None = None,
+    drop_first: bool = False,
+) -> None:
     """Make the table ``name`` hold just the rows of ``df``, with its columns and their comments.
 
-    The rows go into the one of two folders that is not in use, and the name moves over once they are all
-    there. Readers thus have the old rows until then, and keep them if the job fails.
+    The rows go into the one of two folders that is not in use, and the name moves over once they are all there and
+    ``approve`` has seen them without raising. Readers thus have the old rows until then, keep them if the job fails,
+    and can finish reading them until the next replacement. With ``drop_first`` the table is emptied beforehand
+    instead, and none of its earlier data is left.
     """
     spark = df.sparkSession
     in_use = table_location(spark, name)
     home, files = in_use.removesuffix(_SPARE), Files(spark, in_use)
     turn = _SPARE if in_use == home and files.exists(home) else ""
-    df.write.option("partitionOverwriteMode", "static").parquet(home + turn, "overwrite", partition_by)
+
+    def overwrite(rows: DataFrame, folder: str) -> None:
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+
+    if drop_first and files.exists(in_use):
+        overwrite(local_frame(spark, [], df.schema), in_use)
+    overwrite(df, home + turn)
+    if approve:
+        approve(spark.read.schema(df.schema).parquet(home + turn))
     if in_use != home + turn:
         files.write_note(home + _IN_USE, turn)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _register(spark, name, df.schema, home + turn, comment, partition_by)
+    if not partition_by and _is_declared_as(spark, name, df.schema, comment):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(home + turn)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _register(spark, name, df.schema, home + turn, comment, partition_by)
+
+
+def _is_declared_as(spark: SparkSession, name: str, schema: StructType, comment: str) -> bool:
+    """Whether the catalog already has such an unpartitioned table, whose name then need not be absent for a moment."""
+    if not spark.catalog.tableExists(name):
+        return False
+    declared = _describe(spark, name)
+    if declared.get("partition_columns") or declared.get("comment", "") != comment:
+        return False
+    return spark.table(name).schema.toDDL() == schema.toNullable().toDDL()
 
 
 def _describe(spark: SparkSession, name: str) -> dict:
@@ -113,7 +144,7 @@ class PartitionedTable:
 
     def recreate(self, schema: StructType, comment: str = "") -> None:
         """Drop the table and create it again, empty."""
-        replace_table(local_frame(self.spark, [], schema), self.name, comment, self.column)
+        replace_table(local_frame(self.spark, [], schema), self.name, comment, self.column, drop_first=True)
         self.location = table_location(self.spark, self.name)
 
     def read(self, partitions: Collection[Value] | None = None) -> DataFrame:
@@ -121,6 +152,12 @@ class PartitionedTable:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(one_of(self.column, partitions))
 
+    def data_files(self) -> DataFrame:
+        """The partition, ``path`` and ``length`` of each file. They come from a listing; no file is opened."""
+        columns = f"path string, length bigint, {self.column} {dict(self.read().dtypes)[self.column]}"
+        listing = self.spark.read.format("binaryFile").schema(columns).option("pathGlobFilter", "*.parquet")
+        return local_frame(self.spark, [], columns) if self.is_blank else listing.load(escape_glob(self.location))
+
     def partitions_in(self, df: DataFrame) -> set[Value]:
         """The partitions that the rows of ``df`` belong to."""
         return {row[0] for row in df.select(self.column).distinct().collect()}
@@ -137,9 +174,12 @@ class PartitionedTable:
         """Add rows to their partitions. After a stop, any part of them may be there."""
         self._write(df, "append")
 
-    def replace(self, df: DataFrame) -> None:
-        """Replace or add the partitions that ``df`` has rows for. After a stop, the caller must do it again."""
-        self._write(df, "overwrite")
+    def replace(self, df: DataFrame) -> set[str | None]:
+        """Replace or add the partitions that ``df`` has rows for, and return their values as text.
+
+        After a stop, the caller must do it again.
+        """
+        return self._write(df, "overwrite")
 
     def clear(self, partitions: Collection[Value]) -> None:
         """Leave ``partitions`` without rows."""
@@ -191,11 +231,16 @@ class PartitionedTable:
     def _changes(self) -> str:
         return f"{self.location}/_changes"
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str) -> set[str | None]:
         # With the default attempt number, an append would also commit the finished tasks of one that was killed.
         options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
-        df.write.options(**options).parquet(self.location, mode, partitionBy=self.column)
-        self.register_partitions()
+        seen = Observation()
+        rows = df.observe(seen, F.expr(f"to_json(collect_set(array({self.column}))) AS partitions"))
+        rows.write.options(**options).parquet(self.location, mode, partitionBy=self.column)
+        if written := {value for (value,) in json.loads(seen.get["partitions"])}:
+            partitions = " ".join(f"PARTITION ({self.column} = {literal(value)})" for value in written)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        return written
 
     def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, mark: Mark) -> None:
         self.replace(staged.repartitionById(files, "_file").drop("_file") if files else staged)

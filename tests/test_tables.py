@@ -1,10 +1,12 @@
 """Published tables, partition changes that are stopped, and compaction."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from mixlake.operators.frames import local_frame
+from mixlake.session import LoopState
 from mixlake.sources.compaction import compact, file_counts
 from mixlake.sources.files import Files
 from mixlake.sources.lake import Lake, Partition, Product
@@ -19,6 +21,7 @@ BOXES = Product(
     columns={"number": ("bigint", "The box's number"), "shelf": ("string", "Where it lies")},
     partition=Partition("shelf"),
 )
+LOOSE_BOXES = replace(BOXES, partition=None)
 
 
 def boxes(spark, *rows):
@@ -34,30 +37,59 @@ def test_publishing_replaces_the_rows_and_stores_comments_and_run_time(spark, la
     lake.publish(BOXES, boxes(spark, (1, "a")))
     lake.publish(BOXES, boxes(spark, (2, "b")), datetime(2024, 7, 1, 6))
     name = lake.table(BOXES)
-    assert values(spark.table(name), "*") == [(2, "b", datetime(2024, 7, 1, 6))]
+    assert values(spark.table(name), "number", "shelf", "created_at") == [(2, "b", datetime(2024, 7, 1, 6))]
     assert spark.catalog.getTable(name).description == BOXES.comment
     assert spark.catalog.listColumns(name)[0].description == "The box's number"
     forget(lake)
     assert values(lake.read(BOXES), "number") == [2]
 
 
-def test_a_failed_refresh_leaves_the_published_rows(spark, lake):
+@pytest.mark.parametrize("product", [BOXES, LOOSE_BOXES], ids=["partitioned", "whole"])
+def test_a_failed_refresh_leaves_the_published_rows(spark, lake, product):
     failing = spark.range(1).selectExpr("id AS number", "string(raise_error('stopped by the test')) AS shelf")
     for number in range(3):
-        lake.publish(BOXES, boxes(spark, (number, "a")))
+        lake.publish(product, boxes(spark, (number, "a")))
         with pytest.raises(Exception, match="stopped by the test"):
-            lake.publish(BOXES, failing)
-        assert values(lake.read(BOXES), "number") == [number]
+            lake.publish(product, failing)
+        assert values(lake.read(product), "number") == [number]
         forget(lake)
-        assert values(lake.read(BOXES), "number") == [number]
+        assert values(lake.read(product), "number") == [number]
 
 
-def test_a_table_with_another_layout_is_not_written_into(spark, lake):
+def test_rows_that_are_not_approved_are_never_published(spark, lake):
+    def odd_only(rows):
+        assert rows.where("number % 2 = 0").isEmpty(), "an even number"
+
+    for number in (1, 3, 5):
+        assert values(lake.publish(LOOSE_BOXES, boxes(spark, (number, "a")), approve=odd_only), "number") == [number]
+        with pytest.raises(AssertionError, match="an even number"):
+            lake.publish(LOOSE_BOXES, boxes(spark, (2, "a")), approve=odd_only)
+        assert values(lake.read(LOOSE_BOXES), "number") == [number]
+
+
+def test_a_table_that_is_dropped_first_leaves_none_of_its_rows_on_disk(spark, lake):
+    for number in (1, 2, 3):
+        lake.publish(BOXES, boxes(spark, (number, str(number))), drop_first=number == 3)
+    assert values(spark.read.parquet(lake.root, recursiveFileLookup=True, pathGlobFilter="*.parquet"), "number") == [3]
+
+
+def test_a_published_table_can_be_changed_by_partition_unless_it_has_another_layout(spark, lake):
     lake.publish(BOXES, boxes(spark, (1, "a")))
+    assert lake.open(BOXES).replace(boxes(spark, (2, "b"), (3, None))) == {"b", None}
+    assert values(lake.read(BOXES), "number") == [1, 2, 3]
+    lake.publish(LOOSE_BOXES, boxes(spark, (1, "a")))
     with pytest.raises(ValueError, match="not partitioned by shelf"):
         lake.open(BOXES)
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    state = LoopState()
+    first = state.store(spark.range(3))
+    earlier_file = first.inputFiles()[0]
+    assert values(state.store(first.selectExpr("id + 1 AS id")), "id") == [1, 2, 3]
+    assert not Files(spark, earlier_file).exists(earlier_file)
+
+
 def test_a_lake_may_have_blanks_in_its_path(spark, lake):
     spaced = Lake(spark, f"{lake.root}/our lake 100%", lake.prefix)
     spaced.open(BOXES).add(boxes(spark, (1, "a")), None)
