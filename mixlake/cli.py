@@ -18,6 +18,7 @@ from mixlake.plans.ingest import dated, diagnostics, extracts, reconciliation, s
 from mixlake.plans.ingest import queries as ingest_queries
 from mixlake.plans.models import queries as model_queries
 from mixlake.plans.orders import queries as order_queries
+from mixlake.plans.orders.products import DEMAND_RESTATEMENTS
 from mixlake.plans.quality import queries as quality_queries
 from mixlake.plans.quality.contracts import enforce
 from mixlake.plans.runs import domains, gold, totals
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "folder that holds the bronze, silver and gold tables"},
     "--landing": {"required": True, "help": "folder with one subfolder of CSV files per feed"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per source table"},
+    "--to": {"required": True, "help": "folder for the priced sale lines and their summary, as CSV"},
     "--as-of": {"type": date.fromisoformat, "help": "report date as YYYY-MM-DD (default: today)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when drained)"},
 }
@@ -100,6 +102,27 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return totals.profile_totals(lake)
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Drop the silver order and delivery tables and make them anew from bronze, as after a change of rules."""
+    lake = _lake(spark, args)
+    domains.rebuild_silver(lake)
+    return totals.silver_totals(lake)
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the order domain, and store which customer months that adds to the published demand or changes in it."""
+    lake = _lake(spark, args)
+    domains.run_orders(lake, args.landing, restatements=True)
+    return lake.read(DEMAND_RESTATEMENTS)
+
+
+def recount(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank all months of the landed stock counts anew, and price a file of sale lines."""
+    lake = _lake(spark, args)
+    domains.run_stock_recount(lake, args.landing, args.sale_lines, args.to)
+    return totals.stock_totals(lake, args.to)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the gold tables against their contracts, and fail if one is broken."""
     checked = gold.check_gold(_lake(spark, args), _as_of(args))
@@ -212,6 +235,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(run, "--lake", "--landing", "--as-of").add_argument(
         "domain", choices=["orders", "dispatches", "customers", "all", "stock"]
     )
+    add(rebuild, "--lake")
+    add(restate, "--lake", "--landing")
+    add(recount, "--lake", "--landing", "--to").add_argument("--sale-lines", required=True, help="headed CSV to price")
     add(check, "--lake", "--as-of")
     add(load, "--lake", "--landing", feeds=DATED_FEEDS).add_argument(
         "--full-refresh", action="store_true", help="drop the table first"
@@ -226,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(diagnose, "--landing", feeds=list(FEEDS.values())).add_argument("check", choices=["misfits", "types"])
     add(compact, "--lake", feeds=DATED_FEEDS)
     add(track_customers, "--lake", "--as-of")
-    add(price_sales, "--landing").add_argument("--to", required=True, help="folder for the two CSV outputs")
+    add(price_sales, "--landing", "--to")
     add(watch, "--lake", "--landing", "--every", feeds=DATED_FEEDS)
     add(follow, "--lake", "--data", "--every").add_argument("table", choices=[*_TICKET_STREAMS, "order-progress"])
 

@@ -30,9 +30,9 @@ OTIF_CATEGORY = Rules(
 ORDER_KEYS = ("order_code", "order_date", "cust_code", "de_obr", "plant_name", "file_date")
 
 
-def on_time(delay: str) -> str:
+def on_time(delay: str, grace_minutes: int = GRACE_MINUTES) -> str:
     """Whether a delay in minutes is within the grace period; null if unknown."""
-    return f"({delay} <= {GRACE_MINUTES})"
+    return f"({delay} <= {grace_minutes})"
 
 
 def in_full(delivered: str, ordered: str) -> str:
@@ -41,8 +41,13 @@ def in_full(delivered: str, ordered: str) -> str:
     return f"CASE WHEN {ordered} > 0 THEN {delivered} >= {needed} WHEN {ordered} < 0 THEN {delivered} <= {needed} END"
 
 
-TICKET_ON_TIME = on_time(delay_minutes("start_time", "on_job_time"))
-TICKET_OTIF = f"({TICKET_ON_TIME} AND delv_qty >= {FULL_SHARE} * order_qty)"
+_TICKET_DELAY = delay_minutes("start_time", "on_job_time")
+TICKET_ON_TIME = on_time(_TICKET_DELAY)
+
+
+def ticket_otif(grace_minutes: int = GRACE_MINUTES) -> str:
+    """Whether a single ticket came on time and in full."""
+    return f"({on_time(_TICKET_DELAY, grace_minutes)} AND delv_qty >= {FULL_SHARE} * order_qty)"
 
 
 def ticket_totals(tickets: DataFrame) -> DataFrame:
@@ -75,10 +80,11 @@ def combine_totals(totals: DataFrame, order_qty: Literal["sum", "max"] = "sum")
     )
 
 
-def with_verdict(totals: DataFrame) -> DataFrame:
+def with_verdict(totals: DataFrame, grace_minutes: int = GRACE_MINUTES) -> DataFrame:
     """Turn order totals into OTIF rows. The delay runs from the first scheduled to the last actual arrival."""
     timed = derive(totals, delivery_delay_minutes=delay_minutes("planned_delivery_time", "actual_delivery_time"))
-    tested = derive(timed, on_time=on_time("delivery_delay_minutes"), in_full=in_full("delv_qty", "order_qty"))
+    punctual = on_time("delivery_delay_minutes", grace_minutes)
+    tested = derive(timed, on_time=punctual, in_full=in_full("delv_qty", "order_qty"))
     verdicts = derive(
         tested,
         qty_fill_rate=percent("delv_qty", "order_qty", 2),
@@ -90,13 +96,15 @@ def with_verdict(totals: DataFrame) -> DataFrame:
     return ORDER_OTIF.shape(verdicts)
 
 
-def order_otif(tickets: DataFrame, order_qty: Literal["sum", "max"] = "sum") -> DataFrame:
+def order_otif(
+    tickets: DataFrame, order_qty: Literal["sum", "max"] = "sum", grace_minutes: int = GRACE_MINUTES
+) -> DataFrame:
     """Whether each order arrived on time and in full.
 
     The ordered quantity is the sum over the tickets, which is right where each states its own load. Pass
     ``order_qty="max"`` for a source that repeats the whole order's quantity on every ticket.
     """
-    return with_verdict(combine_totals(ticket_totals(tickets), order_qty))
+    return with_verdict(combine_totals(ticket_totals(tickets), order_qty), grace_minutes)
 
 
 def otif_summary(orders: DataFrame) -> DataFrame:

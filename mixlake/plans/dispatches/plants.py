@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.functions.clock import in_last_days, midnight, month_of
-from mixlake.functions.numbers import mean, percent, rate, rounded
+from mixlake.functions.numbers import mean, percent, rate, ratio, rounded, total
 from mixlake.functions.rules import at_least, at_most
 from mixlake.operators.frames import aggregate, derive, project, require
 from mixlake.operators.summaries import summarize
-from mixlake.plans.dispatches.otif import TICKET_OTIF
-from mixlake.plans.dispatches.products import PLANT_DAILY, PLANT_OTIF_DAILY
+from mixlake.plans.dispatches.otif import GRACE_MINUTES, ticket_otif
+from mixlake.plans.dispatches.products import ABOVE_OVERALL_LOAD, PLANT_DAILY, PLANT_DAYS, PLANT_OTIF_DAILY
 from mixlake.plans.dispatches.trips import SHIFT_MINUTES, cycle_efficiency, estimated_km, productivity, with_cycle_parts
 
 PLANT = ("plant_code", "plant_name", "plant_latitud", "plant_longitud")
@@ -46,6 +46,11 @@ _TIMED_PARTS = (
 
 def plant_daily(tickets: DataFrame) -> DataFrame:
     """Volume, cycle times and speed mix per plant and day. Unknown legs and loads count as 0."""
+    return against_overall_load(plant_days(tickets), load_totals(tickets))
+
+
+def plant_days(tickets: DataFrame) -> DataFrame:
+    """All columns of ``plant_daily`` that follow from a row's own tickets."""
     trips = with_cycle_parts(require(tickets, "plant_code", "plant_name", "order_date", "start_time"))
     days = summarize(
         derive(trips, fecha_analisis="date(order_date)", start_hour="hour(start_time)"),
@@ -87,19 +92,28 @@ def plant_daily(tickets: DataFrame) -> DataFrame:
         clasificacion_eficiencia=EFFICIENCY_CLASS.of("tiempo_promedio_ciclo_total"),
         clasificacion_volumen=VOLUME_CLASS.of("total_despachos"),
     )
-    overall_load = aggregate(tickets, [], load=mean("coalesce(delv_qty, 0)")).scalar()
-    above_overall = F.col("volumen_promedio_por_despacho") - overall_load
-    return PLANT_DAILY.shape(described.withColumn("diferencia_volumen_vs_promedio_general", above_overall))
+    return PLANT_DAYS.shape(described)
+
+
+def load_totals(tickets: DataFrame) -> DataFrame:
+    """The number and volume of all tickets per file date."""
+    return aggregate(tickets, ["file_date"], tickets="count(*)", delv_qty=total("delv_qty"))
+
+
+def against_overall_load(days: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add to ``plant_days`` how far their mean load lies above that of all ``load_totals``."""
+    overall_load = aggregate(loads, [], load=f"{ratio('100 * sum(delv_qty)', 'sum(tickets)')} / 100").scalar()
+    return PLANT_DAILY.shape(days.withColumn(ABOVE_OVERALL_LOAD, F.col("volumen_promedio_por_despacho") - overall_load))
 
 
-def plant_otif_daily(tickets: DataFrame) -> DataFrame:
+def plant_otif_daily(tickets: DataFrame, grace_minutes: int = GRACE_MINUTES) -> DataFrame:
     """Ticket-level service per plant, day and file date. Unknown measures are skipped, not counted as 0.
 
     The cycle here is the one that truck use is planned by: it leaves out the exit from the site.
     """
     cycle = mean("tiempo_a_obra + tiempo_espera + tiempo_vaciado + tiempo_a_planta")
     days = summarize(
-        derive(require(tickets, "plant_code"), fecha_analisis="date(order_date)", is_otif=TICKET_OTIF),
+        derive(require(tickets, "plant_code"), fecha_analisis="date(order_date)", is_otif=ticket_otif(grace_minutes)),
         [*PLANT, "fecha_analisis", "file_date"],
         measures={
             "total_despachos": "count(*)",

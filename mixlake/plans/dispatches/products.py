@@ -1,5 +1,6 @@
 """The tables that the delivery domain publishes."""
 
+from mixlake.functions.clock import month_of
 from mixlake.sources.lake import Partition, Product
 
 _PLANT_DAY = {
@@ -158,6 +159,26 @@ PLANT_DAILY = Product(
     stamp="fecha_calculo",
 )
 
+ABOVE_OVERALL_LOAD = "diferencia_volumen_vs_promedio_general"
+
+PLANT_DAYS = Product(
+    domain="operaciones",
+    layer="silver",
+    name="plant_days",
+    comment="The columns of plant_daily that follow from a plant day's own tickets",
+    columns={name: column for name, column in PLANT_DAILY.columns.items() if name != ABOVE_OVERALL_LOAD},
+    partition=Partition("month", "date", month_of("fecha_analisis")),
+)
+
+LOAD_TOTALS = Product(
+    domain="operaciones",
+    layer="silver",
+    name="load_totals",
+    comment="Tickets and volume per file date, from which the mean load of all tickets follows",
+    columns={**_FILE_DATE, "tickets": ("bigint", "Tickets"), "delv_qty": ("decimal(20,2)", "Cubic metres delivered")},
+    partition=Partition("month", "date", month_of("file_date")),
+)
+
 CUSTOMER_PUNCTUALITY = Product(
     domain="operaciones",
     layer="gold",

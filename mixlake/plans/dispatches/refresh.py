@@ -1,34 +1,59 @@
-"""Incremental refresh of the silver tables in which each row stems from a single file date.
-
-``plant_daily`` is not among them: its days span files, and it compares them with all tickets ever.
-"""
+"""Incremental refresh of the silver delivery tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mixlake.functions.clock import run_time
-from mixlake.plans.dispatches.otif import order_otif
-from mixlake.plans.dispatches.plants import plant_otif_daily
-from mixlake.plans.dispatches.products import DISPATCH_CYCLE, ORDER_OTIF, PLANT_OTIF_DAILY
+from mixlake.functions.clock import month_of, run_time
+from mixlake.plans.dispatches import plants, products
+from mixlake.plans.dispatches.otif import GRACE_MINUTES, order_otif
 from mixlake.plans.dispatches.trips import dispatch_cycle
 from mixlake.session import run_together
-from mixlake.sources.lake import Lake
-from mixlake.sources.refresh import BronzeParts, refresh
-
-# Trips keep the layout of bronze. An aggregate scatters each date over all tasks, and is gathered again.
-INCREMENTAL_PRODUCTS = (
-    (DISPATCH_CYCLE, dispatch_cycle),
-    (PLANT_OTIF_DAILY, lambda tickets: plant_otif_daily(tickets).hint("rebalance", "file_date")),
-    (ORDER_OTIF, lambda tickets: order_otif(tickets).hint("rebalance", "file_date")),
-)
+from mixlake.sources.lake import Lake, Product
+from mixlake.sources.refresh import Source, refresh
+
+
+def by_file_date(grace_minutes: int = GRACE_MINUTES) -> list[tuple[Product, Callable[[DataFrame], DataFrame]]]:
+    """The tables in which each row stems from a single file date, and how each is made from tickets."""
+    return [
+        (products.DISPATCH_CYCLE, dispatch_cycle),
+        (products.PLANT_OTIF_DAILY, partial(plants.plant_otif_daily, grace_minutes=grace_minutes)),
+        (products.ORDER_OTIF, partial(order_otif, grace_minutes=grace_minutes)),
+    ]
+
+
+def refresh_silver(
+    lake: Lake,
+    tickets: Source,
+    run_ts: datetime | None = None,
+    full_refresh: bool = False,
+    grace_minutes: int = GRACE_MINUTES,
+) -> set[date]:
+    """Bring the trip, plant and OTIF tables up to date with bronze. Returns the file dates it rewrote.
+
+    Dates that are already stored keep the ``grace_minutes`` they were judged by until a ``full_refresh``.
+    """
+    run_ts = run_time(run_ts)
+    jobs = (
+        partial(refresh, lake, product, tickets, "file_date", build, run_ts, full_refresh)
+        for product, build in by_file_date(grace_minutes)
+    )
+    return set().union(*run_together(lake.spark, *jobs))
 
 
-def refresh_silver(lake: Lake, tickets: DataFrame, run_ts: datetime | None = None) -> set[date]:
-    """Bring the trip, plant and OTIF tables up to date with bronze. Returns the file dates it rewrote."""
-    bronze, run_ts = BronzeParts.of(tickets, "file_date"), run_time(run_ts)
-    jobs = (partial(refresh, lake, product, bronze, build, run_ts) for product, build in INCREMENTAL_PRODUCTS)
-    return set().union(*run_together(lake.spark, *jobs))
+def refresh_plant_daily(
+    lake: Lake, tickets: Source, run_ts: datetime | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Store ``plant_daily`` anew. Only its comparison with all tickets ever is redone for unchanged months."""
+    partials = (
+        (products.PLANT_DAYS, month_of("order_date"), plants.plant_days),
+        (products.LOAD_TOTALS, month_of("file_date"), plants.load_totals),
+    )
+    jobs = (partial(refresh, lake, product, tickets, *how, run_ts, full_refresh) for product, *how in partials)
+    run_together(lake.spark, *jobs)
+    compared = plants.against_overall_load(lake.read(products.PLANT_DAYS), lake.read(products.LOAD_TOTALS))
+    return lake.publish(products.PLANT_DAILY, compared, run_ts, drop_first=full_refresh)

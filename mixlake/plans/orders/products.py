@@ -254,3 +254,44 @@ DEMAND_QUARTERLY = Product(
     },
     stamp="fecha_calculo",
 )
+
+ORDERS_MONTHLY = Product(
+    domain="comercial",
+    layer="silver",
+    name="orders_monthly",
+    comment="The columns of the monthly demand that follow from a customer month's own orders",
+    columns={
+        name: column
+        for name, column in DEMAND_MONTHLY.columns.items()
+        if name not in MONTH_TREND_COLUMNS | MONTH_MARKET_COLUMNS
+    },
+    partition=Partition("month", "date", month_of("primera_fecha_actividad_mes")),
+)
+
+# The columns of the monthly demand whose changes its readers are told about, by their short names.
+WATCHED_FIGURES = {
+    "pedidos": "total_pedidos_mes",
+    "volumen": "volumen_pedido_mes",
+    "entregado": "volumen_entregado_mes",
+}
+WATCHED_CLASSES = {
+    "segmento": "segmentacion_estrategica",
+    "crecimiento": "clasificacion_crecimiento",
+    "salud": "salud_cliente",
+}
+
+DEMAND_RESTATEMENTS = Product(
+    domain="comercial",
+    layer="gold",
+    name="demand_restatements",
+    comment="The customer months that the latest edition of the monthly demand added or changed",
+    columns={
+        **MONTH_KEYS,
+        "change_type": ("string", "Added, restated in its figures, or only reclassified"),
+        **{
+            f"{name}_{edition}": (DEMAND_MONTHLY.columns[column][0], f"{column} {edition} the change")
+            for name, column in (WATCHED_FIGURES | WATCHED_CLASSES).items()
+            for edition in ("before", "after")
+        },
+    },
+)

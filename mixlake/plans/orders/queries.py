@@ -12,6 +12,7 @@ from mixlake.plans.orders import cohorts, current, daily, monthly, products, ref
 from mixlake.plans.orders.products import DAY_KEYS, MONTH_KEYS
 from mixlake.sources.dataset import REPORT_DATE, read_orders
 from mixlake.sources.lake import Lake
+from mixlake.sources.refresh import Source
 
 LAST_WEEK = REPORT_DATE - timedelta(days=7)
 
@@ -32,7 +33,7 @@ def order_geo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full table of orders per customer, day and place."""
     lake = Lake.scratch(spark)
-    refresh.refresh_orders_daily(lake, read_orders(spark, data_dir))
+    refresh.refresh_orders_daily(lake, Source(read_orders(spark, data_dir)))
     return lake.read(products.ORDERS_DAILY)
 
 

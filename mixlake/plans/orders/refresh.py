@@ -1,22 +1,28 @@
-"""Incremental refresh of the daily order table."""
+"""Incremental refresh of the silver order tables."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
 from mixlake.functions.clock import month_of
 from mixlake.plans.orders.daily import orders_daily
-from mixlake.plans.orders.products import ORDERS_DAILY
+from mixlake.plans.orders.monthly import monthly_measures
+from mixlake.plans.orders.products import ORDERS_DAILY, ORDERS_MONTHLY
 from mixlake.sources.lake import Lake
-from mixlake.sources.refresh import BronzeParts, refresh
+from mixlake.sources.refresh import Source, refresh
 
 
-def refresh_orders_daily(lake: Lake, orders: DataFrame, run_ts: datetime | None = None) -> set[date]:
+def refresh_orders_daily(
+    lake: Lake, orders: Source, run_ts: datetime | None = None, full_refresh: bool = False
+) -> set[date]:
     """Bring the daily table up to date with bronze. Returns the first days of the months it rewrote.
 
     Its running totals and positions span files, but never two months.
     """
-    months = BronzeParts.of(orders, month_of("order_date"))
-    return refresh(lake, ORDERS_DAILY, months, lambda rows: orders_daily(rows).hint("rebalance", "mes_pedido"), run_ts)
+    return refresh(lake, ORDERS_DAILY, orders, month_of("order_date"), orders_daily, run_ts, full_refresh)
+
+
+def refresh_orders_monthly(lake: Lake, run_ts: datetime | None = None, full_refresh: bool = False) -> set[date]:
+    """Bring each month's own measures up to date with the daily table. Returns the months it rewrote."""
+    days = Source.stored(lake.open(ORDERS_DAILY))
+    return refresh(lake, ORDERS_MONTHLY, days, days.column, monthly_measures, run_ts, full_refresh)

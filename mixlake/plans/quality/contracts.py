@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.functions.fields import matches_whole
 from mixlake.functions.literals import identifier, literal, one_of
-from mixlake.operators.frames import derive, local_frame, require, union_all
+from mixlake.operators.frames import aggregate, derive, local_frame, union_all
 from mixlake.operators.joins import lookup
 
 _EMAIL = r"[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++"
 
 # The oldest date that each promise of freshness allows.
 _OLDEST = {"updated_daily": "date_sub({as_of}, 1)", "updated_monthly": "add_months({as_of}, -1)"}
+_DATED_BY = "file_date"
 _FIELD_RULES = ("not_null", "email", "dob")
 _CHECK = ["table_name", "rule", "column_name"]
 
@@ -39,25 +40,24 @@ class Contract:
     rules_field_not_null: Sequence[str] = ()
     rules_field_email: Sequence[str] = ()
     rules_field_dob: Sequence[str] = ()
+    freshness_column: str = _DATED_BY
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The contract as a one-row table."""
         lists = ", ".join(f"rules_field_{rule} array<string>" for rule in _FIELD_RULES)
-        schema = f"data_product_name string, table_name string, freshness string, {lists}"
+        schema = f"data_product_name string, table_name string, freshness string, {lists}, freshness_column string"
         return local_frame(spark, [astuple(self)], schema)
 
 
-def check_contracts(
-    contracts: DataFrame, tables: Mapping[str, DataFrame], as_of: date, dated_by: str = "file_date"
-) -> DataFrame:
+def check_contracts(contracts: DataFrame, tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """One row per product, table, rule and column, with its ``violations`` and whether it ``passed``.
 
     Each table is scanned once, however many contracts name it. A rule that cannot be tested, because its
     table or column is missing or of the wrong type, fails with null violations and holds up no other.
-    Freshness is judged by the column ``dated_by``.
+    Freshness is judged by a contract's ``freshness_column``, or by ``file_date`` where contracts have no such field.
     """
     spark = contracts.sparkSession
-    rules = _rules(contracts, dated_by)
+    rules = _rules(contracts)
     tests = {
         (name, *check): sql for name, table in tables.items() for check, sql in _possible_tests(table, as_of).items()
     }
@@ -73,6 +73,13 @@ def check_contracts(
     return derive(lookup(rules, union_all(results), _CHECK), passed="violations <=> 0")
 
 
+def with_table_rows(checked: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of ``check_contracts`` with each table's ``table_rows``, against which to weigh its violations."""
+    sizes = (aggregate(table, [], table_name=literal(name), table_rows="count(*)") for name, table in tables.items())
+    sized = checked.join(union_all(sizes), "table_name", "left")
+    return sized.select("data_product_name", *_CHECK, "table_rows", "violations", "passed")
+
+
 def enforce(checked: DataFrame) -> None:
     """Raise ``ContractError`` if any rule in the result of ``check_contracts`` did not pass."""
     if broken := checked.where("NOT passed").collect():
@@ -80,12 +87,12 @@ def enforce(checked: DataFrame) -> None:
         raise ContractError(f"Broken rules: {', '.join(found)}")
 
 
-def _rules(contracts: DataFrame, dated_by: str) -> DataFrame:
-    lists = [f"struct({literal(rule)} AS rule, rules_field_{rule} AS columns)" for rule in _FIELD_RULES]
-    dating = f"if({one_of('freshness', _OLDEST)}, array({literal(dated_by)}), NULL)"
-    lists.append(f"struct(freshness AS rule, {dating} AS columns)")
+def _rules(contracts: DataFrame) -> DataFrame:
+    lists = [f"struct({literal(rule)} AS rule, array_compact(rules_field_{rule}) AS columns)" for rule in _FIELD_RULES]
+    dated_by = "freshness_column" if "freshness_column" in contracts.columns else literal(_DATED_BY)
+    lists.append(f"struct(freshness AS rule, if({one_of('freshness', _OLDEST)}, array({dated_by}), NULL) AS columns)")
     listed = contracts.selectExpr("data_product_name", "table_name", f"inline(array({', '.join(lists)}))")
-    return require(derive(listed, column_name="explode(columns)").drop("columns"), "column_name").distinct()
+    return derive(listed, column_name="explode(columns)").drop("columns").distinct()
 
 
 def _possible_tests(table: DataFrame, as_of: date) -> dict[tuple[str, str], str]:

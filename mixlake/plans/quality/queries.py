@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.plans.quality import audits, contracts, matching
+from mixlake.plans.runs import gold
 from mixlake.sources.dataset import REPORT_DATE, read_customers, read_orders, read_table, read_tickets
 from mixlake.sources.feeds import CUSTOMERS, DATED_FEEDS
+from mixlake.sources.lake import Lake
+
+NEXT_MORNING = REPORT_DATE + timedelta(days=1)
 
 
 def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -21,6 +25,15 @@ def contract_check(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     return contracts.check_contracts(declared, _bronze_tables(spark, data_dir), as_of)
 
 
+def gold_contract_check(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, checked_on: date = NEXT_MORNING
+) -> DataFrame:
+    """Publish the demand and punctuality tables, and check them against their owners' data contracts."""
+    lake = Lake.scratch(spark)
+    gold.publish_gold(lake, read_orders(spark, data_dir), read_tickets(spark, data_dir), as_of)
+    return gold.check_declared(lake, read_table(spark, data_dir, "gold_contracts"), checked_on)
+
+
 def order_ticket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match what the order system says was delivered against the truck tickets."""
     return matching.reconcile_deliveries(read_orders(spark, data_dir), read_tickets(spark, data_dir))

@@ -13,37 +13,56 @@ from mixlake.functions.clock import run_time
 from mixlake.plans.customers.products import ACTIVE_CUSTOMERS, CUSTOMER_PROFILE, CUSTOMER_SEGMENTS
 from mixlake.plans.customers.profile import customer_profile
 from mixlake.plans.customers.segments import active_customers, customer_segments
-from mixlake.plans.dispatches.plants import plant_daily
-from mixlake.plans.dispatches.products import CUSTOMER_PUNCTUALITY, ORDER_OTIF, PLANT_DAILY
+from mixlake.plans.dispatches.otif import GRACE_MINUTES
+from mixlake.plans.dispatches.products import CUSTOMER_PUNCTUALITY, ORDER_OTIF
 from mixlake.plans.dispatches.punctuality import customer_punctuality
-from mixlake.plans.dispatches.refresh import refresh_silver
-from mixlake.plans.ingest.dated import Load, load_dated_files
+from mixlake.plans.dispatches.refresh import refresh_plant_daily, refresh_silver
+from mixlake.plans.ingest.dated import Load, load_dated_files, open_bronze
 from mixlake.plans.ingest.snapshots import load_snapshot
-from mixlake.plans.orders.monthly import demand_monthly, demand_quarterly
-from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, ORDERS_DAILY
-from mixlake.plans.orders.refresh import refresh_orders_daily
-from mixlake.plans.quality.contracts import enforce
-from mixlake.plans.runs.gold import check_published
+from mixlake.plans.orders.monthly import demand_from_measures, demand_quarterly
+from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, DEMAND_RESTATEMENTS, ORDERS_MONTHLY
+from mixlake.plans.orders.refresh import refresh_orders_daily, refresh_orders_monthly
+from mixlake.plans.orders.restatements import demand_restatements
+from mixlake.plans.runs.gold import enforce_field_rules
 from mixlake.plans.stock import rotation
+from mixlake.plans.stock.sales import deliver_sales
 from mixlake.session import run_together
-from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALES, TICKETS
+from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALE_LINES, SALES, TICKETS, Feed
 from mixlake.sources.lake import Lake
+from mixlake.sources.landing import read_delivery
+from mixlake.sources.refresh import Source
 
 
-def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None) -> Load:
-    """Load new order files, refresh the daily table, and publish monthly and quarterly demand.
+def _bronze(lake: Lake, feed: Feed) -> Source:
+    return Source.stored(open_bronze(lake.spark, feed, lake.bronze(feed)))
 
-    Raises ``ContractError`` if the published demand breaks its contract.
+
+def publish_demand(lake: Lake, run_ts: datetime | None = None, restatements: bool = False) -> None:
+    """Refresh the silver order tables from bronze, and publish monthly and quarterly demand.
+
+    Raises ``ContractError``, and leaves the published demand as it is, if the new one breaks its contract. With
+    ``restatements``, what it changes is stored too, before the earlier edition goes.
     """
     run_ts = run_time(run_ts)
+    refresh_orders_daily(lake, _bronze(lake, ORDERS), run_ts)
+    refresh_orders_monthly(lake, run_ts)
+    was_published = lake.has(DEMAND_MONTHLY)
+
+    def approve(edition: DataFrame) -> None:
+        enforce_field_rules(DEMAND_MONTHLY, edition, run_ts.date())
+        if restatements:
+            earlier = lake.read(DEMAND_MONTHLY) if was_published else edition.limit(0)
+            lake.publish(DEMAND_RESTATEMENTS, demand_restatements(earlier, edition), run_ts)
+
+    months = lake.publish(DEMAND_MONTHLY, demand_from_measures(lake.read(ORDERS_MONTHLY)), run_ts, approve)
+    lake.publish(DEMAND_QUARTERLY, demand_quarterly(months), run_ts)
+
+
+def run_orders(lake: Lake, landing_path: str, run_ts: datetime | None = None, restatements: bool = False) -> Load:
+    """Load new order files, then ``publish_demand``."""
+    run_ts = run_time(run_ts)
     load = load_dated_files(lake.spark, ORDERS, lake.bronze(ORDERS), landing_path, run_ts)
-    refresh_orders_daily(lake, lake.read_bronze(ORDERS), run_ts)
-    months = lake.publish(DEMAND_MONTHLY, demand_monthly(lake.read(ORDERS_DAILY)), run_ts)
-    run_together(
-        lake.spark,
-        lambda: lake.publish(DEMAND_QUARTERLY, demand_quarterly(months), run_ts),
-        lambda: enforce(check_published(lake, DEMAND_MONTHLY, run_ts.date(), freshness=False)),
-    )
+    publish_demand(lake, run_ts, restatements)
     return load
 
 
@@ -51,16 +70,31 @@ def run_dispatches(lake: Lake, landing_path: str, as_of: date, run_ts: datetime
     """Load new ticket files, refresh the four silver tables, and publish the customers' punctuality."""
     run_ts = run_time(run_ts)
     load = load_dated_files(lake.spark, TICKETS, lake.bronze(TICKETS), landing_path, run_ts)
-    tickets = lake.read_bronze(TICKETS)
+    tickets = _bronze(lake, TICKETS)
     run_together(
-        lake.spark,
-        lambda: refresh_silver(lake, tickets, run_ts),
-        lambda: lake.publish(PLANT_DAILY, plant_daily(tickets), run_ts),
+        lake.spark, lambda: refresh_silver(lake, tickets, run_ts), lambda: refresh_plant_daily(lake, tickets, run_ts)
     )
     lake.publish(CUSTOMER_PUNCTUALITY, customer_punctuality(lake.read(ORDER_OTIF), as_of), run_ts)
     return load
 
 
+def rebuild_silver(lake: Lake, run_ts: datetime | None = None, grace_minutes: int = GRACE_MINUTES) -> None:
+    """Drop the silver order and delivery tables and make them anew, so that a changed rule reaches all history."""
+    run_ts, orders, tickets = run_time(run_ts), _bronze(lake, ORDERS), _bronze(lake, TICKETS)
+
+    def rebuild_orders() -> None:
+        refresh_orders_daily(lake, orders, run_ts, full_refresh=True)
+        if lake.has(ORDERS_MONTHLY):
+            refresh_orders_monthly(lake, run_ts, full_refresh=True)
+
+    run_together(
+        lake.spark,
+        rebuild_orders,
+        lambda: refresh_silver(lake, tickets, run_ts, full_refresh=True, grace_minutes=grace_minutes),
+        lambda: refresh_plant_daily(lake, tickets, run_ts, full_refresh=True),
+    )
+
+
 def run_customers(lake: Lake, landing_path: str, as_of: date, run_ts: datetime | None = None) -> None:
     """Replace the customer snapshot, and store its segments and the directory of active customers."""
     run_ts = run_time(run_ts)
@@ -80,6 +114,26 @@ def run_stock(lake: Lake, landing_path: str, as_of: date, run_ts: datetime | Non
     return rotation.publish_latest(lake, run_ts)
 
 
+def run_stock_recount(
+    lake: Lake, landing_path: str, sale_lines_path: str, output_folder: str, run_ts: datetime | None = None
+) -> None:
+    """Replace the stock counts, and rank every month in them anew against the stored sales.
+
+    Other months of the history stay as they are. Beside that, the sale lines in the CSV at ``sale_lines_path`` are
+    priced and delivered with their summary to ``output_folder``.
+    """
+    run_ts = run_time(run_ts)
+    inventory = load_snapshot(lake.spark, INVENTORY, lake.bronze(INVENTORY), landing_path, run_ts=run_ts)
+    sales = lake.read_bronze(SALES)
+    run_together(
+        lake.spark,
+        lambda: rotation.publish_rotation(lake, inventory, sales, run_ts),
+        lambda: rotation.record_months(lake, inventory, sales, run_ts),
+        lambda: deliver_sales(read_delivery(lake.spark, sale_lines_path, SALE_LINES.columns), output_folder),
+    )
+    rotation.publish_latest(lake, run_ts)
+
+
 def run_all(lake: Lake, landing_path: str, as_of: date, run_ts: datetime | None = None) -> DataFrame:
     """Run the three domains side by side, then publish and return the customer profile that joins them."""
     run_ts = run_time(run_ts)

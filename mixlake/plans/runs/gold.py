@@ -8,24 +8,52 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from mixlake.operators.frames import union_all
+from mixlake.plans.dispatches.otif import order_otif
 from mixlake.plans.dispatches.products import CUSTOMER_PUNCTUALITY
-from mixlake.plans.orders.products import DEMAND_MONTHLY
-from mixlake.plans.quality.contracts import Contract, check_contracts
+from mixlake.plans.dispatches.punctuality import customer_punctuality
+from mixlake.plans.orders.daily import daily_measures
+from mixlake.plans.orders.monthly import demand_monthly, demand_quarterly
+from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY
+from mixlake.plans.quality.contracts import Contract, check_contracts, enforce, with_table_rows
+from mixlake.session import run_together
 from mixlake.sources.lake import Lake, Product
 
+
+def _daily_and_filled(owner: str, product: Product, *columns: str) -> Contract:
+    return Contract(owner, product.name, "updated_daily", columns, freshness_column=product.stamp)
+
+
+# Their freshness is that of the run that wrote their rows.
 CONTRACTS = {
-    DEMAND_MONTHLY.name: Contract("pedidos", DEMAND_MONTHLY.name, "updated_daily", ["cust_code"]),
-    CUSTOMER_PUNCTUALITY.name: Contract("despachos", CUSTOMER_PUNCTUALITY.name, "updated_monthly", ["tasa_otif_pct"]),
+    DEMAND_MONTHLY.name: _daily_and_filled("pedidos", DEMAND_MONTHLY, "cust_code"),
+    CUSTOMER_PUNCTUALITY.name: _daily_and_filled("despachos", CUSTOMER_PUNCTUALITY, "cust_code", "tasa_otif_pct"),
 }
 
 
-def check_published(lake: Lake, product: Product, as_of: date, freshness: bool = True) -> DataFrame:
-    """Check one gold table against its contract. Its ``freshness`` is that of the run that wrote its rows."""
-    contract = CONTRACTS[product.name] if freshness else replace(CONTRACTS[product.name], freshness=None)
-    stored = {product.name: lake.read_stamped(product)}
-    return check_contracts(contract.frame(lake.spark), stored, as_of, dated_by=product.stamp)
+def enforce_field_rules(product: Product, rows: DataFrame, as_of: date) -> None:
+    """Raise ``ContractError`` unless ``rows``, which are about to be published, keep the product's contract."""
+    contract = replace(CONTRACTS[product.name], freshness=None)
+    enforce(check_contracts(contract.frame(rows.sparkSession), {product.name: rows}, as_of))
 
 
 def check_gold(lake: Lake, as_of: date) -> DataFrame:
-    """Check every gold table that has a contract."""
-    return union_all(check_published(lake, product, as_of) for product in (DEMAND_MONTHLY, CUSTOMER_PUNCTUALITY))
+    """Check the published tables against ``CONTRACTS``."""
+    stored = {product.name: lake.read_stamped(product) for product in (DEMAND_MONTHLY, CUSTOMER_PUNCTUALITY)}
+    return check_contracts(union_all(contract.frame(lake.spark) for contract in CONTRACTS.values()), stored, as_of)
+
+
+def publish_gold(lake: Lake, orders: DataFrame, tickets: DataFrame, as_of: date) -> None:
+    """Publish the demand and punctuality tables straight from bronze rows, without storing silver."""
+
+    def publish_demand() -> None:
+        months = lake.publish(DEMAND_MONTHLY, demand_monthly(daily_measures(orders)))
+        lake.publish(DEMAND_QUARTERLY, demand_quarterly(months))
+
+    service = customer_punctuality(order_otif(tickets), as_of)
+    run_together(lake.spark, publish_demand, lambda: lake.publish(CUSTOMER_PUNCTUALITY, service))
+
+
+def check_declared(lake: Lake, contracts: DataFrame, checked_on: date) -> DataFrame:
+    """Check the published demand and punctuality tables against a table of their owners' ``contracts``."""
+    stored = {product.name: lake.read(product) for product in (DEMAND_MONTHLY, DEMAND_QUARTERLY, CUSTOMER_PUNCTUALITY)}
+    return with_table_rows(check_contracts(contracts, stored, checked_on), stored)

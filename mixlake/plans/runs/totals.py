@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from mixlake.functions.clock import quarter_label
+from mixlake.functions.clock import month_label, quarter_label
 from mixlake.functions.literals import literal
 from mixlake.functions.numbers import mean, total
-from mixlake.operators.frames import aggregate, derive, require, union_all
+from mixlake.operators.frames import aggregate, derive, project, require, union_all
+from mixlake.operators.joins import lookup
 from mixlake.plans.customers.products import CUSTOMER_PROFILE
 from mixlake.plans.dispatches.products import (
     CUSTOMER_PUNCTUALITY,
@@ -18,7 +19,9 @@ from mixlake.plans.dispatches.products import (
 )
 from mixlake.plans.orders.classes import ALERT
 from mixlake.plans.orders.products import DEMAND_MONTHLY, DEMAND_QUARTERLY, ORDERS_DAILY
-from mixlake.sources.feeds import ORDERS, TICKETS
+from mixlake.plans.stock.products import ROTATION_ALL, ROTATION_HISTORY, ROTATION_LATEST
+from mixlake.plans.stock.sales import delivered_totals
+from mixlake.sources.feeds import INVENTORY, ORDERS, TICKETS
 from mixlake.sources.lake import Lake
 
 
@@ -88,6 +91,50 @@ def silver_rows_by_date(lake: Lake, tickets: DataFrame) -> DataFrame:
     )
 
 
+def silver_totals(lake: Lake) -> DataFrame:
+    """For each silver order and delivery table and month: its rows, their volume, and how many count as ``otif``."""
+    tables = (
+        (ORDERS_DAILY, "fecha_pedido", "volumen_entregado_dia", "bigint(NULL)"),
+        (DISPATCH_CYCLE, "fecha_despacho", "delv_qty", "bigint(NULL)"),
+        (PLANT_DAILY, "fecha_analisis", "volumen_total_entregado", "bigint(NULL)"),
+        (PLANT_OTIF_DAILY, "fecha_analisis", "volumen_total", "sum(despachos_otif)"),
+        (ORDER_OTIF, "order_date", "delv_qty", "count_if(is_otif)"),
+    )
+    return union_all(
+        aggregate(
+            lake.read(product),
+            [f"{literal(product.name)} AS product", f"{month_label(day)} AS periodo_mes"],
+            row_count="count(*)",
+            delivered_qty=total(volume),
+            otif=otif,
+        )
+        for product, day, volume, otif in tables
+    )
+
+
+def rebuild_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``silver_totals`` after a rebuild, with the OTIF counts from before it beside them."""
+    keys = ["product", "periodo_mes"]
+    both = lookup(after, project(before, *keys, otif_before="otif"), keys)
+    return project(both, *keys, "row_count", "delivered_qty", "otif_before", otif_after="otif")
+
+
+def stock_totals(lake: Lake, output_folder: str) -> DataFrame:
+    """The rows and units of each stock table per month, and the rows and revenue of the delivered sales files."""
+
+    def totalled(name: str, rows: DataFrame, keys: list[str], **sums: str) -> DataFrame:
+        measures = {figure: f"coalesce(sum({column}), 0)" for figure, column in sums.items()}
+        return derive(aggregate(rows, keys, row_count="count(*)", **measures), product=literal(name))
+
+    units = {"stock_units": "stock_actual", "sold_units": "total_ventas", "rank_sum": "ranking_rotacion"}
+    layers = [totalled(INVENTORY.bronze_name, lake.read_bronze(INVENTORY), ["cod_mes AS periodo"], stock_units="stock")]
+    for product in (ROTATION_ALL, ROTATION_HISTORY, ROTATION_LATEST):
+        layers.append(totalled(product.name, lake.read(product), ["periodo"], **units))
+    for name, rows in delivered_totals(lake.spark, output_folder).items():
+        layers.append(totalled(name, rows, [], revenue="total"))
+    return union_all(layers).select("product", "periodo", "row_count", *units, "revenue")
+
+
 def profile_totals(lake: Lake) -> DataFrame:
     """The published customer profile by class, status and main zone."""
     return aggregate(

@@ -25,7 +25,8 @@ def rotation_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotation_month(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Rank the products of the month before ``as_of``, and add that month to the rotation history."""
-    return rotation.record_last_month(Lake.scratch(spark), *_stock_and_sales(spark, data_dir), as_of)
+    month = rotation.record_last_month(Lake.scratch(spark), *_stock_and_sales(spark, data_dir), as_of)
+    return rotation.with_int_totals(month)
 
 
 def rotation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def rotation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the rotation history for all months, and publish the newest."""
     lake = Lake.scratch(spark)
     rotation.record_months(lake, *_stock_and_sales(spark, data_dir))
-    return rotation.publish_latest(lake)
+    return rotation.with_int_totals(rotation.publish_latest(lake))
 
 
 def priced_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:

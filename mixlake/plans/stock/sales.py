@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.operators.frames import aggregate, derive, require
 from mixlake.session import checkpoint
 from mixlake.sources.csv_files import write_csv
+from mixlake.sources.landing import read_delivery
+
+_LINES_FILE = "sale_lines.csv"
+_SUMMARY_FILE = "sales_summary.csv"
 
 
 def with_line_total(lines: DataFrame) -> DataFrame:
@@ -23,6 +27,12 @@ def deliver_sales(lines: DataFrame, folder: str) -> DataFrame:
     """Write ``sale_lines.csv`` and ``sales_summary.csv`` into ``folder``, over earlier ones. Returns the summary."""
     priced = with_line_total(lines)
     summary = checkpoint(revenue_by_product(priced))
-    write_csv(priced, f"{folder}/sale_lines.csv")
-    write_csv(summary, f"{folder}/sales_summary.csv")
+    write_csv(priced, f"{folder}/{_LINES_FILE}")
+    write_csv(summary, f"{folder}/{_SUMMARY_FILE}")
     return summary
+
+
+def delivered_totals(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ``total`` of every row of the two outputs in ``folder``, as read back from their files."""
+    outputs = {"priced_sale_lines": _LINES_FILE, "sales_summary": _SUMMARY_FILE}
+    return {name: read_delivery(spark, f"{folder}/{file}", {"total": "double"}) for name, file in outputs.items()}

@@ -16,6 +16,19 @@ STREAM_BATCH_BYTES = 2**40
 
 _ROW_GROUP_BYTES = 16 * 2**20
 
+_CONTRACTS = {
+    "data_product_name": "string",
+    "catalog_name": "string",
+    "schema_name": "string",
+    "table_name": "string",
+    "domain_name": "string",
+    "owner_email": "string",
+    "freshness": "string",
+    "rules_field_not_null": "array<string>",
+    "rules_field_email": "array<string>",
+    "rules_field_dob": "array<string>",
+}
+
 TABLES = {
     "raw_pedidos": {**ORDERS.columns, **LINEAGE},
     "raw_despachos": {**TICKETS.columns, **LINEAGE},
@@ -30,18 +43,8 @@ TABLES = {
         "landed_at": "timestamp_ntz",
     },
     "landing_lines": {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
-    "data_contracts": {
-        "data_product_name": "string",
-        "catalog_name": "string",
-        "schema_name": "string",
-        "table_name": "string",
-        "domain_name": "string",
-        "owner_email": "string",
-        "freshness": "string",
-        "rules_field_not_null": "array<string>",
-        "rules_field_email": "array<string>",
-        "rules_field_dob": "array<string>",
-    },
+    "data_contracts": _CONTRACTS,
+    "gold_contracts": {**_CONTRACTS, "freshness_column": "string"},
 }
 
 

@@ -1,73 +1,86 @@
-"""Incremental refresh of a table whose every partition is made from its own part of the bronze rows."""
+"""Incremental refresh of a table whose every partition is made from its own part of another table's rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from mixlake.functions.literals import one_of
-from mixlake.operators.frames import aggregate, require
+from mixlake.operators.frames import aggregate
 from mixlake.sources.lake import Lake, Product
 from mixlake.sources.tables import PartitionedTable
 
 
+def _dates(texts: Collection[str]) -> set[date]:
+    return set(map(date.fromisoformat, texts))
+
+
 @dataclass(frozen=True)
-class BronzeParts:
-    """Bronze ``rows``, divided by the date that the expression ``part`` gives each.
+class Source:
+    """The ``rows`` that tables are made from, with a version for each date in their partition ``column``.
 
-    ``loads`` describes every part by its row count and latest load time, one of which any load changes.
-    ``file_dates`` says in which partitions of bronze its rows lie.
+    Without ``versions`` nothing tells what has changed, and a refresh rebuilds everything.
     """
 
     rows: DataFrame
-    part: str
-    loads: dict[str, str]
-    file_dates: dict[date, list[date]]
+    column: str = "file_date"
+    versions: Mapping[str, str] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, part: str) -> BronzeParts:
-        """Take stock of ``rows``. Those without a part are left out."""
-        parts = aggregate(
-            require(rows, part),
-            [f"{part} AS part"],
-            load="concat(count(*), ' rows at ', max(inserted_at))",
-            file_dates="collect_set(file_date)",
-        ).collect()
-        return cls(rows, part, {str(p.part): p.load for p in parts}, {p.part: p.file_dates for p in parts})
-
-    def rows_of(self, parts: set[date]) -> DataFrame:
-        """The rows of some parts, read from only the partitions that have any."""
-        file_dates = {day for part in parts for day in self.file_dates.get(part, ())}
-        return self.rows.where(one_of("file_date", file_dates)).where(one_of(self.part, parts))
+    def stored(cls, table: PartitionedTable) -> Source:
+        """An open table. A version sums up the names and sizes of a partition's files, which any write changes."""
+        version = "concat(count(*), ':', bit_xor(xxhash64(substring_index(path, '/', -1), length)))"
+        listed = aggregate(table.data_files(), [f"string({table.column})"], version=version)
+        return cls(table.read(), table.column, dict(listed.collect()))
+
+    def parts_fed(self, partitions: Collection[str], part: str) -> dict[str, list[str]]:
+        """For each of these ``partitions``, the dates that the expression ``part`` gives its rows."""
+        if part == self.column or not partitions:
+            return {partition: [partition] for partition in partitions}
+        rows = self.rows.where(one_of(self.column, _dates(partitions)))
+        found = dict(aggregate(rows, [f"string({self.column})"], parts=f"collect_set(string({part}))").collect())
+        return {partition: found.get(partition, []) for partition in partitions}
 
 
 def refresh(
     lake: Lake,
     product: Product,
-    bronze: BronzeParts,
+    source: Source,
+    part: str,
     build: Callable[[DataFrame], DataFrame],
     run_ts: datetime | None = None,
+    full_refresh: bool = False,
 ) -> set[date]:
-    """Make the stored ``product`` equal to ``build`` over all of ``bronze``. Returns the partitions it rewrote.
+    """Make the stored ``product`` equal to ``build`` over all of ``source``. Returns the partitions it rewrote.
 
-    The table is marked with the loads it reflects. Parts that are new, late, reloaded or gone show up as
-    differences from that mark; all others are neither computed nor written.
+    ``part`` gives the partition of the product that a source row goes into. The table is marked with the versions it
+    reflects and the parts that each fed. Source partitions that are new, rewritten or gone differ from that mark, and
+    only their parts are computed and written; if there are none, no row is read. ``full_refresh`` drops the table
+    first, which is how a changed ``build`` reaches all history.
     """
     table = PartitionedTable(lake.spark, lake.table(product), product.partition.column)
-    reflected = table.recover() or {}
-    if reflected or table.is_blank:
+    mark = (None if full_refresh or source.versions is None else table.recover()) or {}
+    reflected, fed_before = mark.get("versions", {}), mark.get("parts", {})
+    if reflected or (table.is_blank and not full_refresh):
         table.open(product.schema, product.comment)
     else:
         table.recreate(product.schema, product.comment)
+    if source.versions is None:
+        return _dates(table.replace(table.clustered(product.stamped(build(source.rows), run_ts))))
 
-    changed = {date.fromisoformat(part) for part, _ in bronze.loads.items() ^ reflected.items()}
+    changed = {partition for partition, _ in source.versions.items() ^ reflected.items()}
+    fed = {partition: fed_before[partition] for partition in source.versions.keys() - changed}
+    fed |= source.parts_fed(changed & source.versions.keys(), part)
+    affected = {partition: [*fed.get(partition, []), *fed_before.get(partition, [])] for partition in changed}
+    if stale := set().union(*affected.values()):
+        table.set_mark({"versions": reflected | dict.fromkeys(changed, "rewriting"), "parts": fed_before | affected})
+        needed = [partition for partition, parts in fed.items() if stale.intersection(parts)]
+        rows = source.rows.where(one_of(source.column, _dates(needed))).where(one_of(part, _dates(stale)))
+        written = table.replace(table.clustered(product.stamped(build(rows), run_ts)))
+        table.clear(_dates(stale.intersection(set().union(*fed_before.values())) - written))
     if changed:
-        table.set_mark(reflected | dict.fromkeys(map(str, changed), "being rewritten"))
-        table.replace(product.stamped(build(bronze.rows_of(changed)), run_ts))
-        if stale := {part for part in changed if str(part) in reflected}:
-            table.clear(stale - table.partitions_in(product.stamped(build(bronze.rows_of(stale)))))
-        table.set_mark(bronze.loads)
-    return changed
+        table.set_mark({"versions": dict(source.versions), "parts": fed})
+    return _dates(stale)

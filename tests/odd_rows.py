@@ -46,7 +46,7 @@ def write_odd_dataset(source: str, target: str) -> None:
         if name == "landing_lines":
             for row in random.sample(rows, len(rows) // 40):
                 row["line_text"] = _odd_line(random, row["line_text"])
-        elif name not in ("landing_files", "data_contracts"):
+        elif name not in ("landing_files", "data_contracts", "gold_contracts"):
             for row in rows:
                 for column, sql_type in columns.items():
                     if column not in LINEAGE and random.random() < 0.03:

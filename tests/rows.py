@@ -12,8 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlake.operators.frames import local_frame
+from mixlake.plans.ingest.dated import open_bronze
 from mixlake.sources.dataset import TABLES, table_path
 from mixlake.sources.feeds import HEADER_SPELLINGS, LEGS, Feed, ddl
+from mixlake.sources.lake import Lake
+from mixlake.sources.refresh import Source
 
 _FILED = {"file_date": "2024-03-11", "source_file_path": "made/up.csv", "inserted_at": "2024-03-11 12:00:00"}
 _ORDERED = {
@@ -79,6 +82,14 @@ def customers(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
     return table(spark, "raw_clientes", *rows)
 
 
+def store_bronze(lake: Lake, feed: Feed, *rows: Mapping[str, object], without: Sequence[date] = ()) -> Source:
+    """Replace or add the file dates of ``rows`` in a dated feed's table, and take the dates ``without`` away."""
+    bronze = open_bronze(lake.spark, feed, lake.bronze(feed))
+    bronze.replace(table(lake.spark, feed.bronze_name, *rows))
+    bronze.clear(without)
+    return Source.stored(bronze)
+
+
 def values(df: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several; nulls first."""
     rows = df.selectExpr(*columns).collect()

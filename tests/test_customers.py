@@ -91,3 +91,24 @@ def test_holdings_end_at_unknown_owners_and_loops_have_no_top(spark):
         ("q", None, None, True, 0, None, None),
         ("self", "self", 0, False, 0, 1, 0),
     ]
+
+
+def test_the_segment_summary_sizes_and_averages_each_segment(spark):
+    credit = [{"credit_line": 1000, "available_credit": 250, "average_delay": 3}, {"credit_line": 2001, "average_delay": 4}]
+    segmented = segments.customer_segments(customers(spark, *credit, {"customer_behaviour_calification": "MALO"}))
+    assert values(segments.segment_summary(segmented), "*") == [
+        ("Masivo A", 2, 25, 3.5, 1501, 66.67),
+        ("Riesgo", 1, None, None, None, 33.33),
+    ]
+
+
+def test_service_subtotals_count_each_order_once_at_every_level(spark):
+    late = {"order_code": 2, "plant_name": "South", "on_job_time": "2024-03-05 09:00"}
+    judged = order_otif(tickets(spark, {}, late, {"order_code": 3, "cust_code": "unknown"}))
+    subtotals = profile.service_by_segment(judged, segments.customer_segments(customers(spark, {}, {})))
+    assert values(subtotals.groupBy("total_level").sum("total_ordenes"), "*") == [(level, 3) for level in range(8)]
+    assert values(subtotals.where("total_level IN (3, 7)"), "segmento_principal", "tasa_otif_pct") == [
+        (None, 66.67),
+        ("Masivo A", 50),
+        ("Sin Cliente", 100),
+    ]

@@ -5,12 +5,14 @@ from collections import Counter
 from datetime import date, datetime
 
 from mixlake.plans.dispatches import fleet, otif, plants, punctuality, queries, trips
-from mixlake.plans.dispatches.products import ORDER_OTIF
-from mixlake.plans.dispatches.refresh import INCREMENTAL_PRODUCTS, refresh_silver
+from mixlake.plans.dispatches.products import ORDER_OTIF, PLANT_DAYS
+from mixlake.plans.dispatches.refresh import by_file_date, refresh_plant_daily, refresh_silver
+from mixlake.plans.ingest.dated import open_bronze
 from mixlake.sources.dataset import read_tickets
-from mixlake.sources.feeds import LEGS
+from mixlake.sources.feeds import LEGS, TICKETS
+from mixlake.sources.refresh import Source
 from tests.comparing import connect
-from tests.rows import data_files, tickets, values
+from tests.rows import data_files, store_bronze, tickets, values
 from tests.stops import stopped
 
 AS_OF = date(2024, 7, 1)
@@ -93,26 +95,52 @@ def test_trips_over_midnight_count_on_both_days_and_overlaps_once(spark):
 def test_refresh_rewrites_only_what_changed_and_equals_a_rebuild(spark, lake):
     kept, reloaded, emptied, gone = ({"file_date": f"2024-03-{day}"} for day in ("04", "11", "18", "25"))
     lake.publish(ORDER_OTIF, otif.order_otif(tickets(spark, {"order_code": 99})))
-    refresh_silver(lake, tickets(spark, kept, reloaded, emptied))
+    refresh_silver(lake, store_bronze(lake, TICKETS, kept, reloaded, emptied))
+    with_gone = store_bronze(lake, TICKETS, gone)
     with stopped("after", ORDER_OTIF.name):
-        refresh_silver(lake, tickets(spark, kept, reloaded, emptied, gone))
+        refresh_silver(lake, with_gone)
     location = lake.open(ORDER_OTIF).location
     before = data_files(location)
 
-    later = {"inserted_at": "2024-04-01"}
-    late = {"file_date": "2023-01-02"}
-    changes = [{**reloaded, **later, "delv_qty": 1}, {**emptied, **later, "order_code": None}, late]
-    bronze = tickets(spark, kept, *changes)
+    # The corrections have the row count and load time of what they replace.
+    changes = [{**reloaded, "delv_qty": 1}, {**emptied, "order_code": None}, {"file_date": "2023-01-02"}]
+    bronze = store_bronze(lake, TICKETS, *changes, without=[date(2024, 3, 25)])
     assert refresh_silver(lake, bronze) == {date(2023, 1, 2), *(date(2024, 3, day) for day in (11, 18, 25))}
     assert [path.parent.name for path in before & data_files(location)] == ["file_date=2024-03-04"]
-    for product, build in INCREMENTAL_PRODUCTS:
-        assert values(lake.read(product), "*") == values(build(bronze), "*")
-
-    after = data_files(location)
-    assert refresh_silver(lake, bronze) == set()
+    for product, build in by_file_date():
+        assert values(lake.read(product), "*") == values(build(bronze.rows), "*")
+
+    # Deliberately corrupted, with their names and sizes kept, the bronze files would fail any scan.
+    after, stored = data_files(location), open_bronze(spark, TICKETS, lake.bronze(TICKETS))
+    for path in data_files(stored.location):
+        path.write_bytes(bytes(path.stat().st_size))
+    assert refresh_silver(lake, Source.stored(stored)) == set()
     assert data_files(location) == after
 
 
+def test_plant_days_are_kept_while_the_overall_load_moves(lake):
+    refresh_plant_daily(lake, store_bronze(lake, TICKETS, {"delv_qty": 4}))
+    march = data_files(lake.open(PLANT_DAYS).location)
+    april = {"order_date": "2024-04-02", "file_date": "2024-04-08", "delv_qty": 10}
+    stored = refresh_plant_daily(lake, store_bronze(lake, TICKETS, april, {**april, "plant_code": None}))
+    assert values(stored, "mes", "diferencia_volumen_vs_promedio_general") == [(3, -4), (4, 2)]
+    assert march < data_files(lake.open(PLANT_DAYS).location)
+
+
+def test_the_summary_shares_out_the_orders_by_verdict(spark):
+    late = {"order_code": 3, "on_job_time": "2024-03-05 08:45", "delv_qty": 96}
+    judged = otif.order_otif(tickets(spark, {}, {"order_code": 2, "on_job_time": "2024-03-05 08:05", "delv_qty": 99}, late))
+    assert values(otif.otif_summary(judged), "*") == [("Late", 1, 96, 45, 33.33), ("Perfect", 2, 99.5, 2.5, 66.67)]
+
+
+def test_a_gap_opens_only_when_no_truck_is_pouring(spark):
+    times = [("08:00", "08:40"), ("08:10", "08:20"), ("08:50", "09:00"), ("09:30", "09:45")]
+    pours = [{"begin_unld_time": f"2024-03-05 {a}", "end_unld_time": f"2024-03-05 {b}", "frecuencia": 10} for a, b in times]
+    found = fleet.pour_gaps(tickets(spark, *pours, {**pours[0], "order_code": 2}))
+    figures = ("order_code", "pours", "gaps", "gap_minutes", "longest_gap_minutes", "gaps_over_spacing")
+    assert values(found, *figures) == [(1, 4, 2, 40, 30, 1)]
+
+
 def test_the_preview_shows_ten_real_trips(spark, odd_dir):
     shown = queries.dispatch_cycle_preview(spark, odd_dir)
     real = trips.dispatch_cycle(read_tickets(spark, odd_dir)).select(*shown.columns)

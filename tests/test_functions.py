@@ -98,3 +98,7 @@ def test_a_record_splits_into_the_fields_it_was_made_of(evaluate):
         ONE_LINE_TEXTS,
         ["", "a", ""],
     ]
+
+
+def test_rounding_leaves_huge_values_where_they_are(evaluate):
+    assert evaluate(numbers.percent("99999999.99", "0.01", 2)) == [999999999900]

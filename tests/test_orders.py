@@ -4,10 +4,13 @@ from datetime import date
 
 import pytest
 
+from mixlake.operators.frames import derive, local_frame
 from mixlake.plans.orders import cohorts, current, daily, monthly
-from mixlake.plans.orders.products import ORDERS_DAILY
-from mixlake.plans.orders.refresh import refresh_orders_daily
-from tests.rows import data_files, orders, values
+from mixlake.plans.orders.products import MONTH_KEYS, ORDERS_DAILY, ORDERS_MONTHLY, WATCHED_CLASSES, WATCHED_FIGURES
+from mixlake.plans.orders.refresh import refresh_orders_daily, refresh_orders_monthly
+from mixlake.plans.orders.restatements import demand_restatements
+from mixlake.sources.feeds import ORDERS
+from tests.rows import data_files, orders, store_bronze, values
 
 
 def day_of(spark, *rows):
@@ -102,17 +105,46 @@ def test_alerts_are_counted_per_daily_row_and_may_pass_all_days(spark):
 
 def test_a_late_file_refreshes_only_the_months_it_has_orders_for(spark, lake):
     rows = [{"order_date": "2024-01-31 23:59"}, {"order_date": "2024-02-01"}, {}, {"order_date": None}]
-    refresh_orders_daily(lake, orders(spark, *rows))
+    refresh_orders_daily(lake, store_bronze(lake, ORDERS, *rows))
+    refresh_orders_monthly(lake)
     before = data_files(lake.open(ORDERS_DAILY).location)
 
-    late = {"order_date": "2024-02-01", "cust_code": "C2", "order_qty": 300, "inserted_at": "2024-04-01"}
-    bronze = orders(spark, *rows, late)
-    assert refresh_orders_daily(lake, bronze) == {date(2024, 2, 1)}
-    assert values(lake.read(ORDERS_DAILY), "*") == values(daily.orders_daily(bronze), "*")
+    late = {"order_date": "2024-02-01", "cust_code": "C2", "order_qty": 300, "file_date": "2024-04-01"}
+    bronze = store_bronze(lake, ORDERS, late)
+    assert refresh_orders_daily(lake, bronze) == refresh_orders_monthly(lake) == {date(2024, 2, 1)}
+    assert values(lake.read(ORDERS_DAILY), "*") == values(daily.orders_daily(bronze.rows), "*")
+    assert values(lake.read(ORDERS_MONTHLY), "*") == values(monthly.monthly_measures(lake.read(ORDERS_DAILY)), "*")
     untouched = before & data_files(lake.open(ORDERS_DAILY).location)
     assert {path.parent.name for path in untouched} == {"month=2024-01-01", "month=2024-03-01"}
 
 
+def test_market_positions_break_ties_by_customer_and_share_out_the_month(spark):
+    rows = [{"cust_code": "C3", "order_qty": 400}, {"cust_code": "C2"}, {"order_qty": 50}, {"order_qty": 50}]
+    ranked = monthly.with_market_position(months_of(spark, *rows).select(*monthly.MARKET_INPUTS))
+    positions = (f"ranking_{figure}_general_mes" for figure in ("pedidos", "volumen", "eficiencia"))
+    shares = (f"participacion_{figure}_mercado_pct" for figure in ("pedidos", "volumen"))
+    assert values(ranked, "cust_code", *positions, *shares) == [
+        ("C1", 1, 2, 1, 50, 16.667),
+        ("C2", 2, 3, 2, 25, 16.667),
+        ("C3", 3, 1, 3, 25, 66.667),
+    ]
+
+
+def test_restatements_tell_new_months_from_changed_figures_and_classes(spark):
+    def edition(*rows):
+        months = local_frame(spark, rows, "cust_code string, volumen_pedido_mes int, salud_cliente string")
+        others = {*MONTH_KEYS, *WATCHED_FIGURES.values(), *WATCHED_CLASSES.values()} - set(months.columns)
+        return derive(months, **dict.fromkeys(others, "string(NULL)"))
+
+    before = edition(("same", 1, "good"), ("more", 1, "good"), ("worse", 1, "good"), ("gone", 1, "good"))
+    after = edition(("same", 1, "good"), ("more", 2, "poor"), ("worse", 1, "poor"), ("new", 3, "good"))
+    assert values(demand_restatements(before, after), "cust_code", "change_type", "volumen_before", "volumen_after") == [
+        ("more", "restated", 1, 2),
+        ("new", "added", None, 3),
+        ("worse", "reclassified", 1, 1),
+    ]
+
+
 def test_a_cohort_is_followed_through_months_without_orders(spark):
     rows = [{"order_date": "2023-12-31"}, {"order_date": "2023-12-01", "cust_code": "C2"}, {"order_date": "2024-02-01"}]
     retention = cohorts.cohort_retention(orders(spark, *rows))

@@ -86,3 +86,9 @@ def test_the_audit_sample_draws_evenly_from_each_stratum(spark, large_dir):
         assert len(drawn[stratum]) == min(len(codes), 25)
         assert sum(drawn[stratum]) == pytest.approx(len(codes))
     assert mean(positions) == pytest.approx(0.5, abs=0.02)
+
+
+def test_rows_are_late_from_the_second_file_after_their_day(spark):
+    rows = orders(spark, {}, {"order_date": "2024-03-04"}, {"order_date": "2024-03-03"}, {"file_date": "2024-04-01"})
+    profile = audits.late_row_profile({"pedidos": rows})
+    assert values(profile, "weeks_late", "row_count", "arrived_pct") == [(0, 2, 50), (1, 1, 75), (3, 1, 100)]

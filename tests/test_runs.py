@@ -6,11 +6,13 @@ import pytest
 
 from mixlake.cli import main
 from mixlake.plans.customers.products import CUSTOMER_HISTORY
+from mixlake.plans.dispatches.products import ORDER_OTIF
+from mixlake.plans.dispatches.refresh import refresh_silver
 from mixlake.plans.quality.contracts import ContractError
 from mixlake.plans.runs import domains, totals
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALE_LINES, SALES, TICKETS
 from mixlake.streaming.deliveries import order_progress
-from tests.rows import add_file, land, orders, tickets, values
+from tests.rows import add_file, data_files, land, orders, store_bronze, tickets, values
 from tests.stops import stopped
 
 AS_OF = date(2024, 7, 1)
@@ -57,9 +59,63 @@ def test_a_stopped_run_finishes_when_started_again(lake, landing, command):
         ("plant_otif_daily", 1, 2, 200),
         ("raw_despachos", 2, 2, 200),
     ]
+    assert values(totals.silver_rows_by_date(lake, lake.read_bronze(TICKETS)), "*") == [(date(2024, 3, 11), 1, 1, 1, 1)]
+    assert values(totals.profile_totals(lake).drop("zona_principal"), "*") == [
+        ("REGULAR", "ACTIVO", 1, 1, 100, 100),
+        ("RIESGO", "SUSPENDIDO", 1, 1, 0, 0),
+    ]
     assert all(values(command("check --lake LAKE --as-of 2024-07-02"), "passed"))
-    with pytest.raises(ContractError, match="updated_daily on demand_monthly"):
+    with pytest.raises(ContractError, match="updated_daily on demand_monthly") as stale:
         command("check --lake LAKE --as-of 2024-07-03")
+    assert stale.match("updated_daily on customer_punctuality")
+
+
+def test_a_rebuild_brings_a_changed_rule_to_unchanged_bronze(lake, command):
+    store_bronze(lake, ORDERS, {})
+    bronze = store_bronze(lake, TICKETS, {"on_job_time": "2024-03-05 08:20"})
+    refresh_silver(lake, bronze, grace_minutes=15)
+    refresh_silver(lake, bronze)
+    outdated = data_files(lake.open(ORDER_OTIF).location)
+    assert values(lake.read(ORDER_OTIF), "is_otif") == [False]
+    assert values(command("rebuild --lake LAKE"), "product", "row_count", "delivered_qty", "otif") == [
+        ("dispatch_cycle", 1, 100, None),
+        ("order_otif", 1, 100, 1),
+        ("orders_daily", 1, 100, None),
+        ("plant_daily", 1, 100, None),
+        ("plant_otif_daily", 1, 100, 1),
+    ]
+    assert outdated and not any(path.exists() for path in outdated)
+
+
+def test_a_late_file_is_reported_as_a_restatement(landing, command):
+    assert values(command("restate --lake LAKE --landing LANDING"), "change_type") == ["added"]
+    land(landing, ORDERS, "pedidos_20240408.csv", {"order_qty": 50}, {"order_date": "2024-04-02 00:00:00"})
+    changes = command("restate --lake LAKE --landing LANDING")
+    assert values(changes, "periodo_mes", "change_type", "volumen_before", "volumen_after") == [
+        ("2024-03", "restated", 100, 150),
+        ("2024-04", "added", None, 100),
+    ]
+
+
+def test_a_recount_replaces_the_landed_months_and_a_second_changes_nothing(landing, command):
+    land(landing, SALES, "all.csv", "202404,1,4", "202405,1,6", "202405,2,9", "202406,2,1")
+    land(landing, INVENTORY, "counts.csv", "202404,1,Nails,2")
+    command("run stock --lake LAKE --landing LANDING --as-of 2024-05-01")
+    land(landing, INVENTORY, "counts.csv", "202405,1,Nails,3", "202405,2,Wire,3", "202406,2,Wire,5")
+    lines = land(landing, SALE_LINES, "lines.csv", "1,Nails,10,0.5", "2,,1,2")
+    for _ in range(2):
+        assert values(command(f"recount --lake LAKE --landing LANDING --sale-lines {lines} --to DATA"), "*") == [
+            ("priced_sale_lines", None, 2, None, None, None, 7),
+            ("raw_inventario", "202405", 2, 6, None, None, None),
+            ("raw_inventario", "202406", 1, 5, None, None, None),
+            ("rotation_all", "202405", 2, 6, 15, 3, None),
+            ("rotation_all", "202406", 1, 5, 1, 3, None),
+            ("rotation_history", "202404", 1, 2, 4, 1, None),
+            ("rotation_history", "202405", 2, 6, 15, 3, None),
+            ("rotation_history", "202406", 1, 5, 1, 1, None),
+            ("rotation_latest", "202406", 1, 5, 1, 1, None),
+            ("sales_summary", None, 1, None, None, None, 5),
+        ]
 
 
 def test_a_first_run_without_any_files_publishes_empty_tables(lake, tmp_path):

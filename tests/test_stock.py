@@ -47,6 +47,21 @@ def test_recording_a_month_replaces_it_and_leaves_the_others(spark, lake):
     assert latest() == ["202312"]
 
 
+def test_totals_beyond_an_int_are_stored_exactly(spark, lake, caplog):
+    tables = stock_and_sales(spark, ("202401", "a", 2_000_000_000, 5), ("202401", "a", 2_000_000_000, 6))
+    assert values(rotation.publish_rotation(lake, *tables), "total_ventas") == [4_000_000_000] * 2
+    month = rotation.record_last_month(lake, *tables, date(2024, 2, 1))
+    assert values(month, "total_ventas") == [4_000_000_000] * 2
+    assert values(rotation.with_int_totals(month), "total_ventas") == [None] * 2
+    assert "2 sales totals do not fit" in caplog.text
+
+
+def test_a_malformed_month_does_not_displace_the_others_in_its_partition(spark, lake):
+    rotation.record_months(lake, *stock_and_sales(spark, ("2024-01", "a", 1, 5), ("2024-02", "a", 2, 5)))
+    rotation.record_months(lake, *stock_and_sales(spark, ("2024-02", "a", 3, 5), ("202403", "a", 4, 5)))
+    assert values(lake.read(ROTATION_HISTORY), "total_ventas") == [1, 3, 4]
+
+
 def test_sales_are_delivered_as_csv_over_the_earlier_files(spark, tmp_path):
     def delivered(name):
         return values(spark.read.csv(str(tmp_path / name), header=True), "producto", "total")
