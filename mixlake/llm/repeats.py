@@ -69,7 +69,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 def _marks(texts: DataFrame, counted: DataFrame, search: RepeatSearch) -> DataFrame:
     """The ``start`` and ``end`` of runs of repeated windows in ``texts``; ``counted`` adds the ``copies`` of each."""
     with materialized(_segments(counted, search)) as segments:
-        anchors = aggregate(segments, ["anchor"], total="sum(copies)").where("total > 1").select("anchor")
+        anchors = aggregate(segments, ["anchor"], shared="sum(copies) > 1 OR bool_or(recurs)").where("shared")
         shared = materialize(lookup(segments, anchors, ["anchor"], "left_semi"))
     one_of_each = {"copies": "sum(copies)", **{name: f"first({name})" for name in ("id", "start", "length")}}
     distinct = materialize(aggregate(shared, ["anchor", "digest"], **one_of_each))
@@ -86,7 +86,7 @@ def _marks(texts: DataFrame, counted: DataFrame, search: RepeatSearch) -> DataFr
 
 
 def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    names = ["id", "copies", "anchor", "digest", "start", "length"]
+    names = ["id", "copies", "anchor", "digest", "start", "length", "recurs"]
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
@@ -96,14 +96,18 @@ def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
                 yield pa.record_batch([*batch.select(["id", "copies"]).take(done + owner).columns, *found], names)
                 done += len(chunk)
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"id {id_type}, " + ", ".join(f"{name} bigint" for name in names[1:]))
+    types = {"id": texts.schema["id"].dataType.simpleString(), "recurs": "boolean"}
+    return texts.mapInArrow(cut, ", ".join(f"{name} {types.get(name, 'bigint')}" for name in names))
 
 
 def _segments_of(chunk: Chunk, search: RepeatSearch) -> tuple[np.ndarray, ...]:
-    """The text, anchor, digest, start and length of each segment. Every window is in exactly one."""
+    """The text, anchor, digest, start and length of each segment, and whether its anchor recurs in the chunk.
+
+    Every window is in exactly one segment. One that is alone with its anchor repeats itself only if that recurs.
+    """
     hashes, anchor_bytes = SpanHashes(chunk.data), min(search.anchor, search.window)
-    anchors = _sliding_minimum(hashes.sliding(anchor_bytes).view(np.int64), search.window - anchor_bytes + 1)
+    substrings = hashes.sliding(anchor_bytes).view(np.int64)
+    anchors = _sliding_minimum(substrings, search.window - anchor_bytes + 1)
     breaks = np.pad(run_heads(anchors), (0, len(chunk.data) - len(anchors)))
     breaks[chunk.offsets[:-1]] = True
     firsts = np.flatnonzero(breaks)
@@ -113,8 +117,16 @@ def _segments_of(chunk: Chunk, search: RepeatSearch) -> tuple[np.ndarray, ...]:
     run = np.repeat(np.arange(len(firsts)), parts)
     starts = firsts[run] + _SEGMENT_WINDOWS * ranges(np.zeros_like(parts), parts)
     ends = np.minimum(starts + _SEGMENT_WINDOWS, stops[run]) + search.window - 1
-    digests = hashes.of(starts, ends).view(np.int64)
-    return owner[run], anchors[starts], digests, starts - chunk.offsets[owner[run]], ends - starts
+    owner, anchors, digests = owner[run], anchors[starts], hashes.of(starts, ends).view(np.int64)
+    return owner, anchors, digests, starts - chunk.offsets[owner], ends - starts, _occur_twice(anchors, substrings)
+
+
+def _occur_twice(few: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each of ``few`` is among ``values`` more than once. Their low bits sift out most of the others."""
+    sieve = np.zeros(2**16, bool)
+    sieve[few.astype(np.uint16)] = True
+    sifted = np.sort(values[sieve.take(values.astype(np.uint16))])
+    return np.searchsorted(sifted, few, "right") - np.searchsorted(sifted, few) > 1
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
