@@ -47,6 +47,11 @@ def hour_of(moment: str) -> str:
     return f"({midnight(f'date({moment})')} + hour({moment}) * INTERVAL 1 HOUR)"
 
 
+def week_of(moment: str) -> str:
+    """The Monday of the week of a date or time."""
+    return f"trunc(date({moment}), 'week')"
+
+
 def month_of(moment: str) -> str:
     """The first day of the month of ``moment``."""
     return f"trunc(date({moment}), 'month')"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlake.functions.clock import month_of
+from mixlake.functions.clock import week_of
 from mixlake.operators.frames import aggregate, derive, project, require
-from mixlake.sources.merge import merge_into
+from mixlake.sources.merge import ANYWHERE, MergeKey, merge_into
 from mixlake.sources.tables import PartitionedTable
 
 # The greatest of an order's rows by these columns is its current version.
@@ -23,9 +23,9 @@ def upsert_orders(orders: DataFrame, table_name: str) -> None:
     """
     per_file = aggregate(require(orders, "order_code"), ["order_code", "file_date"], rows="count(*)", newest=_NEWEST)
     changes = _combine(project(per_file, "order_code", "newest.*", filings="array(struct(file_date, rows))"))
-    table = PartitionedTable(orders.sparkSession, table_name, "first_month")
+    table = PartitionedTable(orders.sparkSession, table_name, "first_week")
     table.open(changes.schema, "The current version of each order")
-    merge_into(table, changes, _combine, meets="stored.order_code = change.order_code")
+    merge_into(table, changes, MergeKey(["order_code"], ANYWHERE), _combine)
 
 
 def _combine(versions: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _combine(versions: DataFrame) -> DataFrame:
         "filings",
         first_file_date="filings[0].file_date",
         versions="aggregate(filings, 0L, (so_far, filing) -> so_far + filing.rows)",
-        first_month=month_of("filings[0].file_date"),
+        first_week=week_of("filings[0].file_date"),
     )
 
 

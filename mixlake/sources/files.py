@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# The columns of Spark's binaryFile source, which opens no file unless the content is selected.
+LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 # What writers and file managers leave beside the data.
 _BOOKKEEPING = re.compile(
     r"_SUCCESS|_LINE_BREAKS|_temporary|_(started|committed)_.*|\.spark-staging-.*|\..*\.crc|\.DS_Store"

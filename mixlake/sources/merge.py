@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import project
+from mixlake.operators.joins import lookup
 from mixlake.session import materialized
 from mixlake.sources.tables import PartitionedTable
 
+ANYWHERE = "array(0)"
+
+
+class MergeKey(NamedTuple):
+    """Only rows that agree on ``columns`` are ever combined.
+
+    ``slots`` is needed where those do not decide the partition. It is an array expression of which two rows must also
+    share a value: ``ANYWHERE``, or slots of time that keep the rows of a busy key from all meeting each other.
+    """
+
+    columns: Sequence[str]
+    slots: str | None = None
+
 
 def merge_into(
     table: PartitionedTable,
     changes: DataFrame,
+    key: MergeKey,
     combine: Callable[[DataFrame], DataFrame],
-    meets: str | None = None,
     batch_id: int | None = None,
 ) -> None:
     """Fold ``changes``, which are rows as an empty table would store them, into the open ``table``.
 
-    ``combine`` gets the changes together with the stored rows of every partition they touch, and returns
-    what those partitions hold afterwards. A change touches its own partition, and that of each stored row
-    it ``meets``: a join condition on ``stored`` and ``change`` that is needed when a key does not decide its
-    partition. Finding those reads only the columns it names.
+    A change touches its own partition, and that of each stored row with its key and slot; finding those reads no other
+    columns. ``combine`` gets the changes with the stored rows of their keys in the touched partitions, and returns
+    what replaces them. The other rows there are carried over as they are.
 
     Repeating the latest ``batch_id`` does nothing, which makes the replay of a stream's batch harmless.
     """
@@ -36,23 +50,28 @@ def merge_into(
         return
     with materialized(changes) as computed:
         reached = computed.select(table.column)
-        if meets is not None:
-            met = table.read().alias("stored").join(computed.alias("change"), F.expr(meets), "left_semi")
-            reached = reached.union(met.select(table.column))
+        if key.slots:
+            stored = project(table.read(), table.column, *key.columns, _slot=f"explode({key.slots})")
+            changed = project(computed, *key.columns, _slot=f"explode({key.slots})")
+            reached = reached.union(lookup(stored, changed, changed.columns, "left_semi").select(table.column))
         if touched := table.partitions_in(reached):
-            table.rewrite(combine(table.read(touched).unionByName(computed)), touched, batch_id)
+            keys = computed.select(*key.columns)
+            met, others = (lookup(table.read(touched), keys, key.columns, how) for how in ("left_semi", "left_anti"))
+            table.rewrite(combine(met.unionByName(computed)).unionByName(others), touched, batch_id)
 
 
-def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+def append_unseen(table: PartitionedTable, rows: DataFrame, keys: Sequence[str], hashed: str) -> None:
     """Append those of ``rows`` whose ``keys`` the open ``table`` does not have. The keys must decide the partition.
 
-    Only the partitions of ``rows`` are searched. Whatever part of them a stopped attempt wrote counts as seen.
+    Only the partitions of ``rows`` are searched, and only stored rows with the same value in the column ``hashed``, a
+    hash of the keys, are compared in full. Whatever part of them a stopped attempt wrote counts as seen.
     """
     if table.is_blank:
         table.append(rows)
         return
-    table.register_partitions()
     key = f"struct({', '.join(keys)})"
     with materialized(rows) as computed:
-        seen = project(table.read(table.partitions_in(computed)), _key=key)
-        table.append(computed.join(seen.hint("merge"), F.expr(f"_key = {key}"), "left_anti"))
+        partitions = table.partitions_in(computed)
+        table.register_partitions(partitions)
+        alike = table.read(partitions).join(computed.select(hashed), hashed, "left_semi")
+        table.append(computed.join(project(alike, _key=key), F.expr(f"_key = {key}"), "left_anti"))

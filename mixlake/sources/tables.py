@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from mixlake.functions.literals import Value, literal, one_of
 from mixlake.operators.frames import local_frame
-from mixlake.sources.files import Files, escape_glob
+from mixlake.sources.files import LISTING_COLUMNS, Files, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -154,9 +154,10 @@ class PartitionedTable:
 
     def data_files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of each file. They come from a listing; no file is opened."""
-        columns = f"path string, length bigint, {self.column} {dict(self.read().dtypes)[self.column]}"
-        listing = self.spark.read.format("binaryFile").schema(columns).option("pathGlobFilter", "*.parquet")
-        return local_frame(self.spark, [], columns) if self.is_blank else listing.load(escape_glob(self.location))
+        columns = f"{LISTING_COLUMNS}, {self.column} {dict(self.read().dtypes)[self.column]}"
+        reader = self.spark.read.format("binaryFile").schema(columns).option("pathGlobFilter", "*.parquet")
+        listing = local_frame(self.spark, [], columns) if self.is_blank else reader.load(escape_glob(self.location))
+        return listing.select(self.column, "path", "length")
 
     def partitions_in(self, df: DataFrame) -> set[Value]:
         """The partitions that the rows of ``df`` belong to."""
@@ -166,9 +167,13 @@ class PartitionedTable:
         """Gather each partition's rows for writing, into few files but as many tasks as its size needs."""
         return df.hint("rebalance", self.column)
 
-    def register_partitions(self) -> None:
-        """Bring the catalog up to date with the partition folders."""
-        self.spark.catalog.recoverPartitions(self.name)
+    def register_partitions(self, partitions: Collection[Value] | None = None) -> None:
+        """Make the catalog know these ``partitions``, or all that have a folder."""
+        if partitions is None:
+            self.spark.catalog.recoverPartitions(self.name)
+        elif partitions:
+            listed = " ".join(f"PARTITION ({self.column} = {literal(value)})" for value in partitions)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
 
     def append(self, df: DataFrame) -> None:
         """Add rows to their partitions. After a stop, any part of them may be there."""
@@ -237,9 +242,8 @@ class PartitionedTable:
         seen = Observation()
         rows = df.observe(seen, F.expr(f"to_json(collect_set(array({self.column}))) AS partitions"))
         rows.write.options(**options).parquet(self.location, mode, partitionBy=self.column)
-        if written := {value for (value,) in json.loads(seen.get["partitions"])}:
-            partitions = " ".join(f"PARTITION ({self.column} = {literal(value)})" for value in written)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        written = {value for (value,) in json.loads(seen.get["partitions"])}
+        self.register_partitions(written)
         return written
 
     def _publish(self, staged: DataFrame, emptied: list[Value], files: int | None, mark: Mark) -> None:

@@ -15,8 +15,9 @@ from mixlake.operators.frames import aggregate, derive, distinct_rows, project,
 from mixlake.operators.intervals import sessions
 from mixlake.operators.ranking import first_per_group
 from mixlake.plans.dispatches import otif
+from mixlake.sources.feeds import TICKETS
 from mixlake.sources.lake import Lake
-from mixlake.sources.merge import append_unseen, merge_into
+from mixlake.sources.merge import ANYWHERE, MergeKey, append_unseen, merge_into
 from mixlake.streaming.products import DISTINCT_TICKETS, LIVE_ORDER_OTIF, ORDER_PROGRESS, PLANT_HOURLY, SITE_SESSIONS
 from mixlake.streaming.sinks import fold_stream, start_stream
 
@@ -34,7 +35,7 @@ def follow_order_otif(lake: Lake, tickets: DataFrame, every: str | None = None)
     def verdicts(totals: DataFrame) -> DataFrame:
         return otif.with_verdict(otif.combine_totals(totals))
 
-    return fold_stream(lake, LIVE_ORDER_OTIF, otif.ticket_totals(tickets), verdicts, every=every)
+    return fold_stream(lake, LIVE_ORDER_OTIF, otif.ticket_totals(tickets), MergeKey(otif.ORDER_KEYS), verdicts, every)
 
 
 def follow_plant_hours(lake: Lake, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,12 +48,15 @@ def follow_plant_hours(lake: Lake, tickets: DataFrame, every: str | None = None)
         delv_qty=total("delv_qty"),
         mean_wait_minutes=mean("tiempo_espera"),
     )
-    table = lake.open(PLANT_HOURLY)
+    table, key = lake.open(PLANT_HOURLY), MergeKey(["plant_code", "hour_start"])
 
     def newest(versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, ["plant_code", "hour_start"], "arrivals DESC")
+        return first_per_group(versions, key.columns, "arrivals DESC")
 
-    return start_stream(hours, table, lambda batch, _: merge_into(table, PLANT_HOURLY.stamped(batch), newest), every)
+    def write_batch(batch: DataFrame, _: int) -> None:
+        merge_into(table, PLANT_HOURLY.stamped(batch), key, newest)
+
+    return start_stream(hours, table, write_batch, every)
 
 
 def follow_site_sessions(
@@ -73,12 +77,8 @@ def follow_site_sessions(
         found = sessions(spans, ["co_obr"], gap_minutes, ["arrivals", "delv_qty"])
         return derive(found, first_arrival="starts", last_arrival="ends")
 
-    gap = f"INTERVAL {gap_minutes} MINUTES"
-    meets = (
-        f"stored.co_obr = change.co_obr AND stored.first_arrival <= change.last_arrival + {gap}"
-        f" AND change.first_arrival <= stored.last_arrival + {gap}"
-    )
-    return fold_stream(lake, SITE_SESSIONS, arrivals, joined_up, meets, every)
+    days_in_reach = f"sequence(date(first_arrival), date(last_arrival + INTERVAL {gap_minutes} MINUTES))"
+    return fold_stream(lake, SITE_SESSIONS, arrivals, MergeKey(["co_obr"], days_in_reach), joined_up, every)
 
 
 def follow_order_progress(
@@ -109,7 +109,7 @@ def follow_order_progress(
         return derive(totals, status=f"if(is_ordered, {_PROGRESS.of()}, NULL)")
 
     partials = require(union_all([from_orders, from_tickets]), "order_code")
-    return fold_stream(lake, ORDER_PROGRESS, partials, matched, "stored.order_code = change.order_code", every)
+    return fold_stream(lake, ORDER_PROGRESS, partials, MergeKey(["order_code"], ANYWHERE), matched, every)
 
 
 def order_progress(lake: Lake) -> DataFrame:
@@ -120,9 +120,15 @@ def order_progress(lake: Lake) -> DataFrame:
 def follow_distinct_tickets(lake: Lake, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each ticket row when it is first seen. A row sent again with any value changed is a new one."""
     table = lake.open(DISTINCT_TICKETS)
-    columns = list(DISTINCT_TICKETS.columns)
+    columns = list(TICKETS.columns)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        append_unseen(table, DISTINCT_TICKETS.stamped(distinct_rows(batch, columns)), columns)
+        rows = derive(distinct_rows(batch, columns), row_hash=f"xxhash64({', '.join(columns)})")
+        append_unseen(table, table.clustered(DISTINCT_TICKETS.stamped(rows)), columns, "row_hash")
 
     return start_stream(tickets.selectExpr(*columns), table, write_batch, every)
+
+
+def distinct_tickets(lake: Lake) -> DataFrame:
+    """The stored ticket rows, as the dispatch system sent them."""
+    return lake.read(DISTINCT_TICKETS).drop("row_hash")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mixlake.plans.ingest.dated import load_deliveries, open_bronze
 from mixlake.sources.feeds import Feed
-from mixlake.sources.files import ANY_FILE_AGE, escape_glob
+from mixlake.sources.files import ANY_FILE_AGE, LISTING_COLUMNS, escape_glob
 from mixlake.sources.landing import LandingArea
 from mixlake.streaming.sinks import start_stream
 
@@ -46,7 +46,7 @@ def follow_landing(
 
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(LISTING_COLUMNS)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(f"{escape_glob(landing.root)}/{feed.name}/{feed.file_pattern}")
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from mixlake.functions.clock import month_of
+from mixlake.functions.clock import week_of
 from mixlake.plans.dispatches.products import ORDER_OTIF
 from mixlake.sources.feeds import TICKETS
 from mixlake.sources.lake import Partition, Product
@@ -23,7 +23,7 @@ PLANT_HOURLY = Product(
         "mean_wait_minutes": ("double", "Mean known minutes waiting to pour"),
     },
     stamp="updated_at",
-    partition=Partition("month", "date", month_of("hour_start")),
+    partition=Partition("week", "date", week_of("hour_start")),
 )
 
 SITE_SESSIONS = Product(
@@ -39,7 +39,7 @@ SITE_SESSIONS = Product(
         "delv_qty": ("decimal(20,2)", "Cubic metres delivered"),
     },
     stamp="updated_at",
-    partition=Partition("month", "date", month_of("first_arrival")),
+    partition=Partition("week", "date", week_of("first_arrival")),
 )
 
 ORDER_PROGRESS = Product(
@@ -57,7 +57,7 @@ ORDER_PROGRESS = Product(
         "first_file_date": ("date", "Date of the first file that named the order"),
     },
     stamp="updated_at",
-    partition=Partition("month", "date", month_of("first_file_date")),
+    partition=Partition("week", "date", week_of("first_file_date")),
 )
 
 DISTINCT_TICKETS = Product(
@@ -65,6 +65,9 @@ DISTINCT_TICKETS = Product(
     layer="silver",
     name="distinct_tickets",
     comment="Every ticket row once, however often it was sent",
-    columns={name: (sql_type, "As the dispatch system sent it") for name, sql_type in TICKETS.columns.items()},
-    partition=Partition("month", "date", month_of("order_date")),
+    columns={
+        **{name: (sql_type, "As the dispatch system sent it") for name, sql_type in TICKETS.columns.items()},
+        "row_hash": ("bigint", "Hash of the other columns, by which a row that is sent again is looked up"),
+    },
+    partition=Partition("week", "date", week_of("order_date")),
 )

@@ -47,4 +47,4 @@ def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each ticket row on once, however often and however late it is sent again."""
     lake = Lake.scratch(spark)
     deliveries.follow_distinct_tickets(lake, _tickets(spark, data_dir)).awaitTermination()
-    return lake.read(products.DISTINCT_TICKETS)
+    return deliveries.distinct_tickets(lake)

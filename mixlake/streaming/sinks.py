@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mixlake.sources.lake import Lake, Product
-from mixlake.sources.merge import merge_into
+from mixlake.sources.merge import MergeKey, merge_into
 from mixlake.sources.tables import PartitionedTable
 
 
@@ -25,14 +25,14 @@ def fold_stream(
     lake: Lake,
     product: Product,
     partials: DataFrame,
+    key: MergeKey,
     combine: Callable[[DataFrame], DataFrame],
-    meets: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``product`` equal to ``combine`` over all ``partials`` so far.
 
-    ``combine`` must also take its own results as input, and not care how its input was split. ``meets`` is
-    as in ``merge_into``.
+    ``combine`` must also take its own results as input, and not care how its input was split. It never joins
+    rows that differ in ``key``.
     """
     table = lake.open(product)
 
@@ -40,6 +40,6 @@ def fold_stream(
         return product.stamped(combine(rows))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        merge_into(table, stored(batch), stored, meets, batch_id=number)
+        merge_into(table, stored(batch), key, stored, batch_id=number)
 
     return start_stream(partials, table, write_batch, every)

@@ -19,11 +19,7 @@ STREAMS = {
     "order_otif": (deliveries.follow_order_otif, [TICKETS], lambda lake: lake.read(products.LIVE_ORDER_OTIF)),
     "plant_hourly": (deliveries.follow_plant_hours, [TICKETS], lambda lake: lake.read(products.PLANT_HOURLY)),
     "site_sessions": (deliveries.follow_site_sessions, [TICKETS], lambda lake: lake.read(products.SITE_SESSIONS)),
-    "distinct_tickets": (
-        deliveries.follow_distinct_tickets,
-        [TICKETS],
-        lambda lake: lake.read(products.DISTINCT_TICKETS),
-    ),
+    "distinct_tickets": (deliveries.follow_distinct_tickets, [TICKETS], deliveries.distinct_tickets),
     "order_progress": (deliveries.follow_order_progress, [ORDERS, TICKETS], deliveries.order_progress),
 }
 
@@ -45,7 +41,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, lake, odd_dir, tmp_pa
     assert_matches_sql(read(lake), statement(name), odd_dir)
 
 
-def test_a_late_ticket_joins_two_sessions_and_other_months_are_not_rewritten(spark, lake, tmp_path):
+def test_a_late_ticket_joins_two_sessions_and_other_weeks_are_not_rewritten(spark, lake, tmp_path):
     def arrive(*times):
         add_file(tmp_path, TICKETS.bronze_name, tickets(spark, *({"on_job_time": time} for time in times)).toArrow())
         deliveries.follow_site_sessions(lake, stream_table(spark, tmp_path, TICKETS.bronze_name)).awaitTermination()
@@ -58,7 +54,21 @@ def test_a_late_ticket_joins_two_sessions_and_other_months_are_not_rewritten(spa
         (datetime(2024, 1, 10, 10, 0, 0, 1), 1),
         (datetime(2024, 3, 31, 23), 3),
     ]
-    assert [path.parent.name for path in before & after] == ["month=2024-01-01"]
+    assert [path.parent.name for path in before & after] == ["week=2024-01-08"]
+
+
+def test_one_more_ticket_rewrites_one_week_of_a_full_table_and_restamps_one_row(spark, lake, data_dir, tmp_path):
+    def drain(rows):
+        add_file(tmp_path, TICKETS.bronze_name, rows)
+        deliveries.follow_site_sessions(lake, stream_table(spark, tmp_path, TICKETS.bronze_name)).awaitTermination()
+        return data_files(lake.open(products.SITE_SESSIONS).location)
+
+    before = drain(pq.read_table(table_path(data_dir, TICKETS.bronze_name)))
+    written = drain(tickets(spark, {}).toArrow()) - before
+    earlier, latest = values(lake.read_stamped(products.SITE_SESSIONS).groupBy("updated_at").count(), "*")
+    assert {path.parent.name for path in written} == {"week=2024-03-04"}
+    assert sum(pq.read_metadata(path).num_rows for path in written) < earlier[1] / 30
+    assert latest[1] == 1
 
 
 def test_a_running_stream_takes_up_new_files(spark, lake, tmp_path):
