@@ -11,23 +11,27 @@ n-grams whose presence goes with the label beyond chance get a vector; all other
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlake.llm.chunks import Chunk, byte_set, chunks, per_text, sorted_distinct
+from mixlake.llm.chunks import Chunk, byte_set, chunks, per_text, run_heads
 from mixlake.llm.training import Adam, SparseRows, balanced_sample, softmax, stack
 
-NGRAM_BYTES = range(3, 7)
+NGRAM_BYTES = range(3, 8)
 BUCKET_BITS = 21
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _IN_WORD = byte_set([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8) * _IN_WORD
 
+# In choosing the n-grams that get a vector: how often one counts per text, and how much likelier it is in toxic ones.
+_SIGHTINGS = 6
+_MIN_LIFT = 10
+
 # The mean is taken over at least so many n-grams, so that one chance n-gram does not decide a text of a few words.
 _MIN_BAG = 400
 
@@ -63,27 +67,30 @@ def _bags(chunk: Chunk, slots: np.ndarray, vocabulary: int) -> SparseRows:
     return SparseRows(owner, np.concatenate(columns), shares[owner], (len(chunk), vocabulary))
 
 
-def _texts_per_bucket(texts: Sequence[bytes]) -> np.ndarray:
+def _sightings(texts: Collection[bytes]) -> np.ndarray:
+    """How often the n-grams of each bucket occur, counting only the first few in each text."""
     counts = np.zeros(2**BUCKET_BITS, np.int64)
     for chunk in chunks(texts):
         owner = np.repeat(np.arange(len(chunk)) << BUCKET_BITS, chunk.lengths + 1)
-        pairs = np.concatenate([(owner | buckets)[within_word] for buckets, within_word in _subwords(chunk)])
-        np.add.at(counts, sorted_distinct(pairs) & (2**BUCKET_BITS - 1), 1)
+        pairs = np.sort(np.concatenate([(owner | buckets)[within_word] for buckets, within_word in _subwords(chunk)]))
+        heads = np.flatnonzero(run_heads(pairs))
+        np.add.at(counts, pairs[heads] & (2**BUCKET_BITS - 1), np.diff(heads, append=len(pairs)).clip(max=_SIGHTINGS))
     return counts
 
 
-def _telling_buckets(toxic: Sequence[bytes], clean: Sequence[bytes], limit: int) -> np.ndarray:
-    """Up to ``limit`` buckets that toxic texts have more often than clean ones, the most significant first.
+def _telling_buckets(toxic: Collection[bytes], clean: Collection[bytes], limit: int) -> np.ndarray:
+    """Up to ``limit`` buckets that toxic texts have several times as often as clean ones, the most significant first.
 
     The measure is a likelihood-ratio test. The bar is what chance alone reaches in about one of the buckets seen,
     or half the best value where the texts are too few for that.
     """
 
-    def likelihood(hits: np.ndarray, total: int) -> np.ndarray:
+    def likelihood(hits: np.ndarray, texts: int) -> np.ndarray:
+        total = _SIGHTINGS * texts
         return sum(count * np.log(np.maximum(count, 1) / max(total, 1)) for count in (hits, total - hits))
 
-    in_toxic, in_clean = _texts_per_bucket(toxic), _texts_per_bucket(clean)
-    buckets = np.flatnonzero(in_toxic * len(clean) > in_clean * len(toxic))
+    in_toxic, in_clean = _sightings(toxic), _sightings(clean)
+    buckets = np.flatnonzero(in_toxic * len(clean) > _MIN_LIFT * in_clean * len(toxic))
     a, b = in_toxic[buckets], in_clean[buckets]
     gain = likelihood(a, len(toxic)) + likelihood(b, len(clean)) - likelihood(a + b, len(toxic) + len(clean))
     best = np.argsort(-gain, kind="stable")[:limit]
