@@ -28,7 +28,7 @@ def balanced_sample(examples: DataFrame, max_bytes: int, stratum: str = "label")
 
     Each value of the expression ``stratum`` gets an equal share, and what a small one leaves goes to the others, so
     a table within the bound is taken whole. Rows with a null text or stratum, or a text above the bound, take no
-    part. The draw is a hash of ``doc_id``.
+    part. The draw is a hash of ``doc_id`` and ``text``, and a repeated row is taken once.
     """
     rows = examples.select("text", "label", F.expr(stratum).alias("stratum"), _draw().alias("draw"))
     rows = rows.withColumn("size", F.octet_length("text") + _ROW_BYTES).where(F.col("size") <= max_bytes)
@@ -39,13 +39,13 @@ def balanced_sample(examples: DataFrame, max_bytes: int, stratum: str = "label")
         share = min(size, left / (len(strata) - done))
         rate, left = F.when(F.col("stratum") == value, share / size).otherwise(rate), left - share
     drawn = rows.withColumn("place", F.col("draw") / rate).where("place < 1").select("place", "size", "text", "label")
-    ordered = drawn.toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
+    ordered = drawn.distinct().toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
     taken = ordered[: int(np.searchsorted(np.cumsum(ordered["size"].to_numpy()), max_bytes, "right"))]
     return Sample(list(as_bytes(taken["text"])), taken["label"].to_pylist())
 
 
 def _draw() -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_DRAWS)) / _DRAWS
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
