@@ -3,7 +3,7 @@
 Patterns propose candidate spans. Labellers of three families vote on each: regular expressions on its form, gazetteers
 on its words and prefixes, and cues in its context. The votes of the whole corpus are counted by pattern;
 expectation-maximisation estimates from those counts how reliable each labeller is, and the resulting probabilities
-train a logistic span classifier. Candidates that pass a strict check are always reported, and the classifier adds others.
+train a logistic span classifier. Candidates that pass a strict check are always reported; the classifier adds others.
 
 All work on rows is column expressions. Only the counts, whose number does not grow with the corpus, are fetched.
 """

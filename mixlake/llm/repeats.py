@@ -153,7 +153,8 @@ def _matches(segments: DataFrame, window: int) -> DataFrame:
         is_long = RunLengthIndex.build(chunk).matching_statistics() >= window
         firsts, stops = np.flatnonzero(np.diff(is_long, prepend=False)).reshape(-1, 2).T
         owner = chunk.owners(firsts)
-        found = [anchors[owner], digests[owner], firsts - chunk.offsets[owner], stops - chunk.offsets[owner] + window - 1]
+        origins = chunk.offsets[owner]
+        found = [anchors[owner], digests[owner], firsts - origins, stops - origins + window - 1]
         return pa.record_batch(found, names).filter((run_heads(anchors) | run_heads(digests))[owner])
 
     def index(batches: Batches) -> Batches:

@@ -80,7 +80,8 @@ def peak_entropy(value: Column, alphabet: Column) -> Column:
 
 
 def _span(match: Column, kind: Column, entropy: Column) -> Column:
-    return F.struct(match["start"].alias("start"), match["end"].alias("end"), kind.alias("kind"), entropy.alias("entropy"))
+    place = (match[edge].alias(edge) for edge in ("start", "end"))
+    return F.struct(*place, kind.alias("kind"), entropy.alias("entropy"))
 
 
 def _known_forms(text: Column) -> list[Column]:

@@ -24,7 +24,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     truth = np.where(rng.random((60_000, 1)) < 0.3, 1, -1)
     right = rng.random((len(truth), 4)) < np.where(truth > 0, on_yes, on_no)
     votes = np.where(right, truth, -truth) * (rng.random(right.shape) < 0.8)
-    model = LabelModel(0.5, np.full(4, 0.7), np.full(4, 0.7)).refined(*np.unique(votes, axis=0, return_counts=True), steps=500)
+    assumed = LabelModel(0.5, np.full(4, 0.7), np.full(4, 0.7))
+    model = assumed.refined(*np.unique(votes, axis=0, return_counts=True), steps=500)
     assert [model.prior, *model.right_on_yes, *model.right_on_no] == pytest.approx([0.3, *on_yes, *on_no], abs=0.03)
 
 
@@ -61,7 +62,8 @@ def test_language_of_held_out_documents(spark, data_dir):
 
 
 def test_language_of_odd_texts(spark):
-    texts = [prose(80, seed, OTHER_SYLLABLES) if seed % 2 else prose(80, seed) for seed in range(40)] + ["123", None, "x"]
+    texts = [prose(80, seed, OTHER_SYLLABLES) if seed % 2 else prose(80, seed) for seed in range(40)]
+    texts += ["123", None, "x"]
     lang = "CASE WHEN doc_id = 42 THEN NULL WHEN doc_id >= 40 THEN 'none' WHEN doc_id % 2 = 1 THEN 'b' ELSE 'a' END"
     model = fit_language(derive(documents(spark, texts), lang=lang), steps=60)
     mostly_other = f"{prose(2000, 0)} {prose(80_000, 1, OTHER_SYLLABLES)}"
@@ -73,13 +75,14 @@ def test_language_of_odd_texts(spark):
 
 def test_network_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    model = LanguageModel("abc", [rng.normal(size=(w, 256, 2)) for w in (1, 3)], rng.normal(size=(4, 3)) / 5, np.zeros(3))
+    banks = [rng.normal(size=(width, 256, 2)) for width in (1, 3)]
+    model = LanguageModel("abc", banks, rng.normal(size=(4, 3)) / 5, np.zeros(3))
     windows, labels = rng.integers(97, 123, (5, WINDOW_BYTES)).astype(np.uint8), np.array([0, 1, 2, 0, 1])
 
     def loss():
         return -np.log(model.probabilities(windows)[np.arange(5), labels]).mean()
 
-    for values, gradient in zip([*model.banks, model.output, model.bias], model.gradients(windows, labels), strict=True):
+    for values, gradient in zip([*banks, model.output, model.bias], model.gradients(windows, labels), strict=True):
         nudge, before = 1e-7 * rng.normal(size=values.shape), loss()
         values += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)

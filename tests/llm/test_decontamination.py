@@ -54,7 +54,8 @@ def test_copies_edits_and_odd_texts(spark):
     docs, benchmark = documents(spark, texts), table(spark, [*enumerate(items), (0, items[0]), (None, "x")], "item_id")
     found = rows_of(find_benchmark_items(docs.union(docs), benchmark))
     expected = every_window(texts, items)
-    assert sorted(expected) == sorted(row[:2] for row in found) == [(0, 0), (1, 1), (2, 0), (2, 2), (3, 1), (6, 8), (7, 3)]
+    assert sorted(expected) == sorted(row[:2] for row in found)
+    assert sorted(expected) == [(0, 0), (1, 1), (2, 0), (2, 2), (3, 1), (6, 8), (7, 3)]
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected)
     assert (0, 0, 1.0, 40, 0) in found
 
@@ -84,7 +85,8 @@ def test_an_empty_benchmark(spark):
 
 
 def test_query_marks_the_documents_that_quote_an_item(spark, data_dir):
-    texts, items = (dict(row[:2] for row in rows_of(read_corpus_table(spark, data_dir, t))) for t in ("documents", "benchmark"))
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    texts, items = (dict(row[:2] for row in rows_of(rows)) for rows in tables)
     quoting = {i for i, text in texts.items() if any(item.lower() in text.lower() for item in items.values())}
     found = rows_of(queries.decontamination(spark, data_dir))
     assert len(found) == len(texts)

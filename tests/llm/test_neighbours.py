@@ -35,7 +35,7 @@ def test_ties_crowds_and_odd_vectors_over_many_shards(spark):
     expected = []
     for query_id, query in usable.items():
         others = [(i, other) for i, other in usable.items() if i != query_id and len(other) == len(query)]
-        best = sorted((math.sqrt(sum((a - b) ** 2 for a, b in zip(query, other, strict=True))), i) for i, other in others)
+        best = sorted((math.sqrt(np.square(np.subtract(query, other)).sum()), i) for i, other in others)
         expected += [(query_id, rank, i, score) for rank, (score, i) in enumerate(best[:4], 1)]
     assert_same_rows(rows_of(found), expected, found.columns)
 

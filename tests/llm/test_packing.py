@@ -11,13 +11,20 @@ import pytest
 from tokenizers import Tokenizer
 
 from mixlake.llm import queries
-from mixlake.llm.packing import assemble_sequences, fullest_combination, minimum_slack_bins, pack_pieces, tokenize_pieces
+from mixlake.llm.packing import (
+    assemble_sequences,
+    fullest_combination,
+    minimum_slack_bins,
+    pack_pieces,
+    tokenize_pieces,
+)
 from mixlake.llm.tables import read_corpus_table
 from mixlake.llm.tokens import Encoder, read_tokenizer
 from tests.comparing import rows_of
 from tests.llm.texts import documents, prose, table
 
-FRAGMENTS = [*"aZéÉßÿİΣ中😀1²'.,!-<| \t\n\x0b\x1c\x85\xa0́ \0", " ", "'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = "aZéÉßÿİΣ中😀1²'.,!-<| \t\n\x0b\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}\N{EN QUAD}\0"
+FRAGMENTS = [*CHARACTERS, " ", "'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,14 +65,18 @@ def test_two_bins_where_best_fit_takes_three():
 def test_sequences_give_back_every_piece(spark, definition):
     texts = [None, "", "a " * 63, "a " * 64, prose(20_000, 0), *(prose(seed % 40, seed) for seed in range(200))]
     rows = [*enumerate(texts), (7, texts[7]), (None, "no id")]
-    packed = pack_pieces(tokenize_pieces(table(spark, rows), definition, 64).selectExpr("*", "1 AS row", "2 AS offset"), 64, 300)
+    pieces = tokenize_pieces(table(spark, rows), definition, 64)
+    packed = pack_pieces(pieces.selectExpr("*", "1 AS row", "2 AS offset"), 64, 300)
     found = Counter()
     for _, length, data, doc_ids, offsets in rows_of(assemble_sequences(packed)):
         ids = np.frombuffer(data, "<u4")
         assert len(ids) == length <= 64 and offsets[0] == 0
         found.update(zip(doc_ids, map(tuple, np.split(ids, offsets[1:])), strict=True))
-    whole = [(row[0], (*ids, 0)) for row, ids in zip(rows, plain_ids(definition, [row[1] for row in rows]), strict=True)]
-    assert found == Counter((doc_id, ids[start : start + 64]) for doc_id, ids in whole for start in range(0, len(ids), 64))
+    expected = Counter()
+    for (doc_id, _), ids in zip(rows, plain_ids(definition, [text for _, text in rows]), strict=True):
+        whole = (*ids, 0)
+        expected.update((doc_id, whole[start : start + 64]) for start in range(0, len(whole), 64))
+    assert found == expected
 
 
 def test_an_empty_table(spark):

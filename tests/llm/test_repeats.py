@@ -49,7 +49,8 @@ def test_index_holds_the_transform_and_gives_matching_statistics(seed):
 
 def test_copies_add_few_runs():
     text = prose(300, 0).encode()
-    assert len(RunLengthIndex.build(Chunk([text] * 50)).lengths) <= len(RunLengthIndex.build(Chunk([text])).lengths) + 50
+    once, often = (RunLengthIndex.build(Chunk([text] * copies)) for copies in (1, 50))
+    assert len(often.lengths) <= len(once.lengths) + 50
 
 
 def test_suffixes_too_many_to_pack_with_their_ranks():
