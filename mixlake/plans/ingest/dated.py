@@ -191,7 +191,7 @@ def _judge(
     if count_all:
         lines.append(landing.read_text(ruled_out, []))
     counts = aggregate(union_all(lines), ["file_path"], row_count="count(*)", bad_rows="count_if(is_bad)")
-    columns = "file_path string, file_date date, stored_rows bigint, fault string, lacks_column boolean, is_read boolean"
+    columns = "file_path string, file_date date, stored_rows long, fault string, lacks_column boolean, is_read boolean"
     files = local_frame(landing.spark, listing, columns).join(counts, "file_path", "left")
 
     earlier = "OVER (PARTITION BY file_date ORDER BY file_path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

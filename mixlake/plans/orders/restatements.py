@@ -15,7 +15,11 @@ def _differs(names: dict[str, str]) -> str:
 
 
 _CHANGE = Rules(
-    {"added": "was_published IS NULL", "restated": _differs(WATCHED_FIGURES), "reclassified": _differs(WATCHED_CLASSES)},
+    {
+        "added": "was_published IS NULL",
+        "restated": _differs(WATCHED_FIGURES),
+        "reclassified": _differs(WATCHED_CLASSES),
+    },
     None,
 )
 

@@ -26,7 +26,8 @@ rules AS (
 ), facts AS (
     SELECT table_name, column_name, cell[1] IN ('DATE', 'TIMESTAMP') AS is_dated, count(*) - count(cell[2]) AS nulls,
            count(*) FILTER (NOT regexp_full_match(cell[2], '[^@\s\v]+@[^@\s\v]+\.[^@\s\v]+')) AS malformed,
-           count(*) FILTER (try_cast(cell[2] AS DATE) > '2024-07-02') AS future, max(try_cast(cell[2] AS DATE)) AS newest
+           count(*) FILTER (try_cast(cell[2] AS DATE) > '2024-07-02') AS future,
+           max(try_cast(cell[2] AS DATE)) AS newest
     FROM cells
     GROUP BY ALL
 )

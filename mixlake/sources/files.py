@@ -65,7 +65,10 @@ class Files:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
-        """What lies directly in ``folder``, by name. ``hidden`` adds what Spark hides, but for markers and checksums."""
+        """What lies directly in ``folder``, by name.
+
+        What Spark hides is listed only with ``hidden``, and markers and checksums never are.
+        """
         if not self.exists(folder):
             return []
         found = ((item.getPath().getName(), item.isDirectory()) for item in self._fs.listStatus(self._path(folder)))

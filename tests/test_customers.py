@@ -94,7 +94,8 @@ def test_holdings_end_at_unknown_owners_and_loops_have_no_top(spark):
 
 
 def test_the_segment_summary_sizes_and_averages_each_segment(spark):
-    credit = [{"credit_line": 1000, "available_credit": 250, "average_delay": 3}, {"credit_line": 2001, "average_delay": 4}]
+    credit = [{"credit_line": 1000, "available_credit": 250, "average_delay": 3}]
+    credit.append({"credit_line": 2001, "average_delay": 4})
     segmented = segments.customer_segments(customers(spark, *credit, {"customer_behaviour_calification": "MALO"}))
     assert values(segments.segment_summary(segmented), "*") == [
         ("Masivo A", 2, 25, 3.5, 1501, 66.67),

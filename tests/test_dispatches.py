@@ -129,14 +129,15 @@ def test_plant_days_are_kept_while_the_overall_load_moves(lake):
 
 def test_the_summary_shares_out_the_orders_by_verdict(spark):
     late = {"order_code": 3, "on_job_time": "2024-03-05 08:45", "delv_qty": 96}
-    judged = otif.order_otif(tickets(spark, {}, {"order_code": 2, "on_job_time": "2024-03-05 08:05", "delv_qty": 99}, late))
+    nearly = {"order_code": 2, "on_job_time": "2024-03-05 08:05", "delv_qty": 99}
+    judged = otif.order_otif(tickets(spark, {}, nearly, late))
     assert values(otif.otif_summary(judged), "*") == [("Late", 1, 96, 45, 33.33), ("Perfect", 2, 99.5, 2.5, 66.67)]
 
 
 def test_a_gap_opens_only_when_no_truck_is_pouring(spark):
     times = [("08:00", "08:40"), ("08:10", "08:20"), ("08:50", "09:00"), ("09:30", "09:45")]
-    pours = [{"begin_unld_time": f"2024-03-05 {a}", "end_unld_time": f"2024-03-05 {b}", "frecuencia": 10} for a, b in times]
-    found = fleet.pour_gaps(tickets(spark, *pours, {**pours[0], "order_code": 2}))
+    pours = [{"begin_unld_time": f"2024-03-05 {a}", "end_unld_time": f"2024-03-05 {b}"} for a, b in times]
+    found = fleet.pour_gaps(tickets(spark, *pours, {"frecuencia": 10}, {**pours[0], "order_code": 2}))
     figures = ("order_code", "pours", "gaps", "gap_minutes", "longest_gap_minutes", "gaps_over_spacing")
     assert values(found, *figures) == [(1, 4, 2, 40, 30, 1)]
 

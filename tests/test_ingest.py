@@ -155,7 +155,8 @@ def test_each_piece_is_read_as_a_plain_file_would_be(spark, lake, load, configur
     assert stored(lake, *row, "promedio_tiempo_a_planta") == [(9, 1, 20)] * 102
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     landing = LandingArea(spark, tmp_path)
-    assert landing.read(landing.deliveries(ORDERS)[:1], ORDERS).selectExpr("spark_partition_id()").distinct().count() > 3
+    lines = landing.read(landing.deliveries(ORDERS)[:1], ORDERS)
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
 @pytest.mark.parametrize(("name", "fault"), [("new.csv/part-0.csv", "unfinished"), ("_b.csv", "unreadable_name")])

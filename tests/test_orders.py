@@ -138,7 +138,8 @@ def test_restatements_tell_new_months_from_changed_figures_and_classes(spark):
 
     before = edition(("same", 1, "good"), ("more", 1, "good"), ("worse", 1, "good"), ("gone", 1, "good"))
     after = edition(("same", 1, "good"), ("more", 2, "poor"), ("worse", 1, "poor"), ("new", 3, "good"))
-    assert values(demand_restatements(before, after), "cust_code", "change_type", "volumen_before", "volumen_after") == [
+    changes = demand_restatements(before, after)
+    assert values(changes, "cust_code", "change_type", "volumen_before", "volumen_after") == [
         ("more", "restated", 1, 2),
         ("new", "added", None, 3),
         ("worse", "reclassified", 1, 1),
