@@ -172,8 +172,7 @@ class PartitionedTable:
         if partitions is None:
             self.spark.catalog.recoverPartitions(self.name)
         elif partitions:
-            listed = " ".join(f"PARTITION ({self.column} = {literal(value)})" for value in partitions)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._named(partitions))}")
 
     def append(self, df: DataFrame) -> None:
         """Add rows to their partitions. After a stop, any part of them may be there."""
@@ -188,11 +187,12 @@ class PartitionedTable:
 
     def clear(self, partitions: Collection[Value]) -> None:
         """Leave ``partitions`` without rows."""
-        for value in partitions:
-            nulls = ", ".join("NULL" for _ in self.read().columns[:-1])
-            partition = f"PARTITION ({self.column} = {literal(value)})"
+        if not partitions:
+            return
+        nulls, named = ", ".join("NULL" for _ in self.read().columns[:-1]), self._named(partitions)
+        for partition in named:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(named)}")
 
     def add(self, df: DataFrame, partitions: Collection[Value] | None, mark: Mark = None) -> None:
         """Fill ``partitions``, which have no rows yet, with ``df``. None stands for all of a blank table."""
@@ -236,6 +236,9 @@ class PartitionedTable:
     def _changes(self) -> str:
         return f"{self.location}/_changes"
 
+    def _named(self, partitions: Collection[Value]) -> list[str]:
+        return [f"PARTITION ({self.column} = {literal(value)})" for value in partitions]
+
     def _write(self, df: DataFrame, mode: str) -> set[str | None]:
         # With the default attempt number, an append would also commit the finished tasks of one that was killed.
         options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
