@@ -7,11 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**17
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -105,8 +108,18 @@ def chunks(texts: Iterable[bytes]) -> Iterator[Chunk]:
         yield Chunk(held)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    Both the JVM and its workers hold on to buffers several times the size of their largest batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def per_text(compute: Callable[[Chunk], np.ndarray | pa.Array], sql_type: str) -> Callable[[Column], Column]:
     """A column function from one that gives a value for each text of a chunk."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(sql_type)
     def apply(texts: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlake.llm.chunks import mix, offsets_of
+from mixlake.llm.chunks import mix, offsets_of, use_small_batches
 from mixlake.llm.components import connected_components, least_members
 from mixlake.llm.shingles import SIGNATURE_TOKENS, intersection_sizes, shingle_sets, signature, signature_matrix
 from mixlake.llm.tables import side_table
@@ -84,6 +84,7 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
     ``doc_id`` must identify the text: a repeated row gets the same result each time, and a row with a null id takes
     no part, has a null component and is kept. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketches(texts, join))
     firsts = {name: f"min({name})" for name in ("doc_id", "n_shingles", "signature")}

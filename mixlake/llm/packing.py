@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlake.llm.chunks import offsets_of, ranges
+from mixlake.llm.chunks import offsets_of, ranges, use_small_batches
 from mixlake.llm.tokens import Encoder
 from mixlake.session import materialize
 
@@ -33,6 +33,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TO
     little-endian unsigned 32-bit numbers. A null or empty text is the one id ``end_id``. Every row is a document,
     also one that is repeated or has a null id. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

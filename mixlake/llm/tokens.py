@@ -15,8 +15,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from mixlake.llm.chunks import offsets_of
 
 _IDS = pa.large_list(pa.uint32())
-_CALL_BYTES = 2**16
-_RESULT_TEXTS = 256
+_CALL_BYTES = 2**14
+_PART_BYTES = 2**22
+_REMEMBERED_WORDS = 400_000
 
 # The settings of tokenizers that fold case, drop white space and never join letters to what follows them.
 _WORDWISE = {
@@ -51,17 +52,39 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _parts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Whole texts, about ``size`` bytes at a time."""
+    numbers = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // size
+    _, starts, counts = np.unique(numbers, return_index=True, return_counts=True)
+    return map(texts.slice, starts, counts)
+
+
 def _call(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     """The ids of each text, asked for a few at a time because the library's results are bulky."""
-    calls = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // _CALL_BYTES
-    _, starts, counts = np.unique(calls, return_index=True, return_counts=True)
     found = [pa.array([], _IDS)]
-    for start, count in zip(starts, counts, strict=True):
-        encodings = tokenizer.encode_batch_fast(texts.slice(start, count).to_pylist(), add_special_tokens=False)
+    for part in _parts(texts, _CALL_BYTES):
+        encodings = tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
         found.append(pa.array([encoding.ids for encoding in encodings], _IDS))
     return pa.concat_arrays(found)
 
 
+class _Memo:
+    """Encodes distinct words, and remembers a bounded number: those that came first, as the frequent ones do."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._words, self._ids = tokenizer, pa.array([], pa.string()), pa.array([], _IDS)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        places, rows = pc.index_in(self._words, value_set=words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = words.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._ids, _call(self._tokenizer, unknown)])
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+        return ids.take(rows)
+
+
 def _once_each(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     distinct = texts.dictionary_encode()
     return encode(distinct.dictionary).take(distinct.indices)
@@ -72,39 +95,43 @@ def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(lists.offsets.to_numpy()[bounds], lists.values)
 
 
+def _is_wordwise(definition: str) -> bool:
+    settings = json.loads(definition)
+    added = [token["content"] for token in settings["added_tokens"]]
+    only_tags = all(token.startswith("<") and token.split() == [token] for token in added)
+    return only_tags and all(settings[name] == value for name, value in _WORDWISE.items())
+
+
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, truncation or padding.
 
-    Where the tokenizer treats each word by itself, each distinct word of a batch is encoded only once.
+    Where the tokenizer treats each word by itself, a word that comes again is looked up instead of encoded again.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._full = Tokenizer.from_str(definition)
-        self._full.no_truncation()
-        self._full.no_padding()
-        self._bare = Tokenizer(self._full.model)
-        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        settings = json.loads(definition)
-        added = [token["content"] for token in settings["added_tokens"]]
-        only_tags = all(token.startswith("<") and token.split() == [token] for token in added)
-        self._wordwise = only_tags and all(settings[name] == value for name, value in _WORDWISE.items())
+        self._wordwise = _is_wordwise(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._stems, self._rests = _Memo(bare), _Memo(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The list of ids of each text, empty for a null, for a few texts at a time."""
-        texts, starts = texts.fill_null(""), range(0, len(texts), _RESULT_TEXTS)
-        if not self._wordwise:
-            return (_call(self._full, texts.slice(start, _RESULT_TEXTS)) for start in starts)
-        words = pc.ascii_split_whitespace(texts)
-        bounds, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-        of_words = self._words(words.dictionary)
-        parts = (bounds[start : start + _RESULT_TEXTS + 1] for start in starts)
-        return (_joined(of_words.take(words.indices[part[0] : part[-1]]), part - part[0]) for part in parts)
+        for part in _parts(texts.fill_null(""), _PART_BYTES):
+            if self._wordwise:
+                words = pc.ascii_split_whitespace(part)
+                yield _joined(_once_each(self._words, words.values), words.offsets.to_numpy())
+            else:
+                yield _call(self._tokenizer, part)
+            pa.default_memory_pool().release_unused()
 
     def _words(self, words: pa.Array) -> pa.Array:
         """A plain word is its lower-cased letters, which need no normalising, and then its punctuation."""
         stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        of_stems = _once_each(lambda parts: _call(self._bare, parts), pc.utf8_lower(stems).fill_null(""))
-        of_rests = _once_each(lambda parts: _call(self._full, parts), pc.coalesce(rests, words))
+        of_stems = _once_each(self._stems, pc.utf8_lower(stems).fill_null(""))
+        of_rests = _once_each(self._rests, pc.coalesce(rests, words))
         in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
         return _joined(pa.concat_arrays([of_stems, of_rests]).take(in_turn), np.arange(0, 2 * len(words) + 1, 2))

@@ -97,10 +97,10 @@ def stack(blocks: Sequence[SparseRows]) -> SparseRows:
     """The ``blocks`` one below another, with the repeats in each added up."""
     rows, columns, values, height = [], [], [], 0
     for block in blocks:
-        cells, cell = np.unique(block.rows * block.shape[1] + block.columns, return_inverse=True)
-        rows.append(height + cells // block.shape[1])
-        columns.append(cells % block.shape[1])
-        values.append(np.bincount(cell, block.values, len(cells)))
+        cells, cell = np.unique(block.rows.astype(np.int64) * block.shape[1] + block.columns, return_inverse=True)
+        rows.append((height + cells // block.shape[1]).astype(np.int32))
+        columns.append((cells % block.shape[1]).astype(np.int32))
+        values.append(np.bincount(cell, block.values, len(cells)).astype(np.float32))
         height += block.shape[0]
     return SparseRows(*map(np.concatenate, (rows, columns, values)), (height, blocks[0].shape[1]))
 
