@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from mixlake.operators.frames import aggregate, project
 from mixlake.operators.joins import lookup
-from mixlake.session import materialize
+from mixlake.session import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step an id takes its least neighbour as parent, and it and its other lower neighbours are linked to its
     parent's parent, which shortens chains by half. An id with many links is only ever aggregated or joined.
     """
-    links = materialize(links)
+    state = LoopState()
+    links = state.store(links)
     while True:
         parents = aggregate(links, ["high"], parent="min(low)")
         family = lookup(lookup(links, parents, ["high"]), parents.toDF("parent", "grandparent"), ["parent"])
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             low="coalesce(grandparent, parent)",
             changed="low != parent OR grandparent IS NOT NULL",
         )
-        stepped = materialize(aggregate(moved, ["high", "low"], changed="bool_or(changed)"))
+        stepped = state.store(aggregate(moved, ["high", "low"], changed="bool_or(changed)"))
         links = stepped.drop("changed")
         if not stepped.where("changed").count():
             return links

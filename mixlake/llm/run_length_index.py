@@ -14,7 +14,7 @@ _WORD_BYTES = 8
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of ``symbols`` in sorted order. The last symbol must occur only once.
 
-    Suffixes are ranked by ever longer prefixes. Each round packs as many ranks into one number as leave room for
+    Suffixes are ranked by ever longer prefixes. Each pass packs as many ranks into one number as leave room for
     the position, sorts those, and sets aside the suffixes that have become unique.
     """
     size = len(symbols)
