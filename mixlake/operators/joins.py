@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.operators.frames import local_frame
-from mixlake.session import materialize
+from mixlake.session import materialize, scratch_path
+from mixlake.sources.files import Files
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 4 * 2**20
 
 
-def _fetch(df: DataFrame, max_rows: int) -> DataFrame | None:
-    head = df.take(max_rows + 1)
-    return local_frame(df.sparkSession, head, df.schema) if len(head) <= max_rows else None
-
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute ``df`` once into the shared folder, and mark it for broadcast if its rows and stored bytes are few.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow ``df`` now and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    A larger one is returned as it came and gets a shuffle join. Left alone, Spark would learn that an
-    aggregate is small only after it had begun to shuffle the large side of the join.
+    A larger one gets a shuffle join, which gives the same rows. Left alone, Spark would learn that an aggregate is
+    small only after it had begun to shuffle the large side of the join.
     """
-    small = _fetch(df, max_rows)
-    return df if small is None else F.broadcast(small)
+    spark = df.sparkSession
+    path = scratch_path(spark, "side")
+    stored = materialize(df, path)
+    is_small = Files(spark, path).size(path) <= max_bytes and stored.count() <= max_rows
+    return F.broadcast(stored) if is_small else stored
 
 
 def settle(df: DataFrame, max_rows: int = 1000) -> DataFrame:
     """Compute a ``df`` that is used many times: into a local table up to ``max_rows``, else into the shared folder."""
-    small = _fetch(df, max_rows)
-    return materialize(df) if small is None else small
+    head = df.take(max_rows + 1)
+    return local_frame(df.sparkSession, head, df.schema) if len(head) <= max_rows else materialize(df)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

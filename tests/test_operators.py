@@ -110,12 +110,24 @@ def test_lookup_matches_null_keys(spark, skewed):
 
 def test_only_small_tables_are_held_locally(spark):
     many = spark.range(11)
-    assert broadcast_if_small(many, max_rows=10) is many
     assert settle(many, max_rows=11).isLocal()
     assert settle(many, max_rows=10).inputFiles()
     assert values(settle(many, max_rows=10), "id") == values(broadcast_if_small(many), "id") == list(range(11))
 
 
+@pytest.mark.parametrize(
+    ("limits", "is_broadcast"), [({"max_rows": 11}, True), ({"max_rows": 10}, False), ({"max_bytes": 100}, False)]
+)
+def test_a_side_is_stored_and_broadcast_only_within_both_limits(spark, configure, capsys, limits, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    side = broadcast_if_small(spark.range(11), **limits)
+    joined = spark.range(5, 100).join(side, "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert side.inputFiles()
+    assert sorted(values(joined, "id")) == list(range(5, 11))
+
+
 def test_occupancy_equals_counting_open_intervals(spark, spans):
     steps = intervals.daily_occupancy(span_frame(spark, spans * 2), ["key"]).where("elapsed IS NOT NULL").collect()
     for step in steps:
