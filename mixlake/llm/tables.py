@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mixlake.session import materialize, scratch_path
+from mixlake.operators.joins import broadcast_if_small
 from mixlake.sources.dataset import table_path
-from mixlake.sources.files import Files
 
 BROADCAST_ROWS_SETTING = "spark.mixlake.maxBroadcastRows"
 _BROADCAST_ROWS = 500_000
-_BROADCAST_BYTES = 4 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,13 +17,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def side_table(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the shared folder, and mark it for broadcast if its stored rows and bytes are few.
-
-    A larger one gets a shuffle join, which gives the same rows.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, "side")
-    stored = materialize(df, path)
-    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    is_small = Files(spark, path).size(path) <= _BROADCAST_BYTES and stored.count() <= max_rows
-    return F.broadcast(stored) if is_small else stored
+    """``broadcast_if_small`` for tables of ids and hashes, with the session's limit on their rows."""
+    return broadcast_if_small(df, int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))))
