@@ -6,7 +6,8 @@ segments of windows with one anchor, and all segments with the same anchor go to
 repetitive as text can be, and matching statistics mark the windows that start elsewhere as well.
 
 Segments travel as hashes until their anchor is known to be shared, and equal segments travel once. An anchor that is
-still crowded, as that of a common line is, has its segments cut again by longer anchors.
+still crowded, as that of a common line is, has its segments cut again by longer anchors. One shuffle of the texts
+serves both to fetch the bytes of the segments and to cut out what repeats.
 """
 
 from __future__ import annotations
@@ -75,8 +76,9 @@ def _marks(texts: DataFrame, counted: DataFrame, search: RepeatSearch) -> DataFr
     distinct = materialize(aggregate(shared, ["anchor", "digest"], **one_of_each))
     crowded = side_table(aggregate(distinct, ["anchor"], kinds="count(*)").where(F.col("kinds") > search.crowd))
     if search.anchor < search.window and crowded.count():
-        again = _with_data(distinct.join(crowded, "anchor", "left_semi"), texts)
-        again = materialize(project(again, "data", "copies", id="struct(anchor, digest)"))
+        in_crowds = distinct.join(crowded, "anchor", "left_semi")
+        holders = texts.join(side_table(in_crowds.select("id").distinct()), "id", "left_semi")
+        again = materialize(project(_with_data(in_crowds, holders), "data", "copies", id="struct(anchor, digest)"))
         matches = _matches(_with_data(distinct.join(crowded, "anchor", "left_anti"), texts), search.window)
         matches = matches.union(_marks(again.drop("copies"), again, search.finer()).select("id.*", "start", "end"))
     else:
@@ -138,9 +140,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes of each segment. Only the texts that have one are shuffled, if they are few."""
-    needed = texts.join(side_table(segments.select("id").distinct()), "id", "left_semi")
-    return project(segments.join(needed, "id"), "anchor", "digest", "copies", data="substring(data, start + 1, length)")
+    """The bytes of each segment. Spark shares the shuffle of ``texts`` with any join to the very same rows."""
+    return project(segments.join(texts, "id"), "anchor", "digest", "copies", data="substring(data, start + 1, length)")
 
 
 def _matches(segments: DataFrame, window: int) -> DataFrame:

@@ -76,6 +76,16 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, configure):
     assert sorted(rows_of(found), key=repr) == by_counting(list(enumerate(texts)), 24)
 
 
+def test_the_texts_are_shuffled_once_without_any_broadcast(spark, configure, tmp_path):
+    configure({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(seed, prose(80, seed) + prose(80, 100 + seed % 3)) for seed in range(9)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = remove_repeats(read_corpus_table(spark, str(tmp_path), "documents"))
+    assert {row.doc_id: row.kept for row in found.collect()} == {row[0]: row[3] for row in by_counting(rows, 200)}
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", plan)) == 1
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
