@@ -16,7 +16,7 @@ from mixlake.llm.packing import pack_pieces, tokenize_pieces
 from mixlake.llm.quality import fit_quality, score_quality
 from mixlake.llm.repeats import remove_repeats
 from mixlake.llm.spans import listing
-from mixlake.llm.tables import read_corpus_table, side_table
+from mixlake.llm.tables import read_corpus_table
 from mixlake.llm.tokens import read_tokenizer
 from mixlake.llm.toxicity import fit_toxicity, score_toxicity
 from mixlake.operators.frames import aggregate, derive, project
@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the fifth of them that is ``held_out``."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(0, 5))
     labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0, 5)).select("doc_id", "toxic")
-    return score_toxicity(docs, fit_toxicity(docs.join(side_table(labels), "doc_id"))).drop("text")
+    return score_toxicity(docs, fit_toxicity(docs, labels=labels)).drop("text")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

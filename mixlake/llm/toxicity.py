@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.llm.chunks import Chunk, byte_set, chunks, per_text, run_heads
-from mixlake.llm.training import Adam, SparseRows, balanced_sample, softmax, stack
+from mixlake.llm.training import Adam, SparseRows, balanced_sample, sample_by_labels, softmax, stack
 
 NGRAM_BYTES = range(3, 8)
 BUCKET_BITS = 21
@@ -144,13 +144,18 @@ def train_on_texts(
     return model
 
 
-def fit_toxicity(examples: DataFrame, label: str = "toxic", max_training_bytes: int = 32 * 2**20) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, label: str = "toxic", max_training_bytes: int = 32 * 2**20, labels: DataFrame | None = None
+) -> ToxicityModel:
     """Train on a sample of at most ``max_training_bytes`` of ``examples``, in which a ``label`` of 1 is toxic.
 
-    Rows with a null text or label teach nothing. Without any others, every score is 0.5.
+    That column may instead be in a table of ``labels`` by ``doc_id``, which spares joining it to the texts. Rows with
+    a null text, or with no label or a null one, teach nothing. Without any others, every score is 0.5.
     """
-    labelled = examples.select("doc_id", "text", (F.col(label) == 1).alias("label"))
-    return train_on_texts(*balanced_sample(labelled, max_training_bytes))
+    is_toxic = (F.col(label) == 1).alias("label")
+    if labels is None:
+        return train_on_texts(*balanced_sample(examples.select("doc_id", "text", is_toxic), max_training_bytes))
+    return train_on_texts(*sample_by_labels(examples, labels.select("doc_id", is_toxic), max_training_bytes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlake.llm.chunks import as_bytes
+from mixlake.session import materialized
 
 # What a sampled row costs beside its text, so that a bound on bytes also bounds the rows.
 _ROW_BYTES = 256
 _DRAWS = 2**52
+_ORDER = [("place", "ascending"), ("label", "ascending")]
 
 
 class Sample(NamedTuple):
@@ -23,29 +26,48 @@ class Sample(NamedTuple):
     labels: list
 
 
-def balanced_sample(examples: DataFrame, max_bytes: int, stratum: str = "label") -> Sample:
+def balanced_sample(examples: DataFrame, max_bytes: int) -> Sample:
     """A random sample of ``examples`` (``doc_id``, ``text``, ``label``) of at most ``max_bytes``.
 
-    Each value of the expression ``stratum`` gets an equal share, and what a small one leaves goes to the others, so
-    a table within the bound is taken whole. Rows with a null text or stratum, or a text above the bound, take no
-    part. The draw is a hash of ``doc_id`` and ``text``, and a repeated row is taken once.
+    Each label gets an equal share, and what a rare one leaves goes to the others, so a table within the bound is taken
+    whole. Rows with a null text or label, or a text above the bound, take no part. The draw is a hash of ``doc_id``
+    and ``text``, and a repeated row is taken once.
     """
-    rows = examples.select("text", "label", F.expr(stratum).alias("stratum"), _draw().alias("draw"))
-    rows = rows.withColumn("size", F.octet_length("text") + _ROW_BYTES).where(F.col("size") <= max_bytes)
-    totals = rows.groupBy("stratum").agg(F.sum("size")).collect()
-    strata = sorted((size, value) for value, size in totals if value is not None)
+    return _as_sample(_drawn(examples.select("text", "label", *_size_and_draw()), max_bytes))
+
+
+def sample_by_labels(docs: DataFrame, labels: DataFrame, max_bytes: int) -> Sample:
+    """The ``balanced_sample`` of ``docs`` joined to ``labels`` (``doc_id``, ``label``), with no shuffle of all texts.
+
+    The sample is drawn from ids and sizes. The drawn rows, which ``max_bytes`` bounds, then fetch their own texts.
+    """
+    texts = docs.select("doc_id", "text", *_size_and_draw())
+    with materialized(texts.drop("text").join(labels.select("doc_id", "label"), "doc_id")) as labelled:
+        chosen = docs.sparkSession.createDataFrame(_drawn(labelled, max_bytes))
+    return _as_sample(texts.join(F.broadcast(chosen), ["doc_id", "size", "draw"]).distinct().toArrow())
+
+
+def _size_and_draw() -> list[Column]:
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
+    return [(F.octet_length("text") + _ROW_BYTES).alias("size"), draw.alias("draw")]
+
+
+def _drawn(rows: DataFrame, max_bytes: int) -> pa.Table:
+    """The ``rows`` that are in the sample, each with its ``place`` there."""
+    rows = rows.where(F.col("size") <= max_bytes)
+    totals = rows.groupBy("label").agg(F.sum("size")).collect()
+    strata = sorted((size, label) for label, size in totals if label is not None)
     rate, left = F.lit(None), max_bytes
-    for done, (size, value) in enumerate(strata):
+    for done, (size, label) in enumerate(strata):
         share = min(size, left / (len(strata) - done))
-        rate, left = F.when(F.col("stratum") == value, share / size).otherwise(rate), left - share
-    drawn = rows.withColumn("place", F.col("draw") / rate).where("place < 1").select("place", "size", "text", "label")
-    ordered = drawn.distinct().toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
-    taken = ordered[: int(np.searchsorted(np.cumsum(ordered["size"].to_numpy()), max_bytes, "right"))]
-    return Sample(list(as_bytes(taken["text"])), taken["label"].to_pylist())
+        rate, left = F.when(F.col("label") == label, share / size).otherwise(rate), left - share
+    ordered = rows.withColumn("place", F.col("draw") / rate).where("place < 1").distinct().toArrow().sort_by(_ORDER)
+    return ordered[: int(np.searchsorted(np.cumsum(ordered["size"].to_numpy()), max_bytes, "right"))]
 
 
-def _draw() -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
+def _as_sample(rows: pa.Table) -> Sample:
+    ordered = rows.sort_by(_ORDER)
+    return Sample(list(as_bytes(ordered["text"])), ordered["label"].to_pylist())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from mixlake.llm.language import WINDOW_BYTES, LanguageModel, fit_language, iden
 from mixlake.llm.quality import drop_low_quality, fit_quality, score_quality
 from mixlake.llm.tables import read_corpus_table
 from mixlake.llm.toxicity import fit_toxicity, score_toxicity
-from mixlake.llm.training import balanced_sample
+from mixlake.llm.training import balanced_sample, sample_by_labels
 from mixlake.operators.frames import derive
 from tests.comparing import rows_of
 from tests.llm.texts import column, documents, prose
@@ -37,6 +37,15 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     assert balanced_sample(examples.repartition(5), 60_000) == sample
 
 
+def test_a_table_of_labels_gives_the_sample_of_the_join(spark):
+    docs = documents(spark, [prose(100, seed) for seed in range(300)] + [None, ""])
+    labels = docs.where("doc_id % 7 > 0").selectExpr("doc_id", "if(doc_id = 2, NULL, doc_id % 30 = 1) AS label", "size")
+    expected = balanced_sample(docs.select("doc_id", "text").join(labels, "doc_id"), 60_000)
+    assert sample_by_labels(docs, labels, 60_000) == expected and 0 < sum(expected.labels) < len(expected.labels)
+    assert sample_by_labels(docs.union(docs), labels.union(labels), 10**7) == sample_by_labels(docs, labels, 10**7)
+    assert sample_by_labels(docs, labels.where("false"), 60_000) == ([], [])
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, data_dir):
     judged = queries.quality_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     kept = dict(rows_of(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
