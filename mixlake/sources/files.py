@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -16,6 +17,10 @@ ANY_FILE_AGE = "36500d"
 # The columns of Spark's binaryFile source, which opens no file unless the content is selected.
 LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Opening a file on an object store is mostly waiting, so many are opened side by side.
+_FILES_PER_THREAD = 16
+_MAX_THREADS = 32
+
 # What writers and file managers leave beside the data.
 _BOOKKEEPING = re.compile(
     r"_SUCCESS|_LINE_BREAKS|_temporary|_(started|committed)_.*|\.spark-staging-.*|\..*\.crc|\.DS_Store"
@@ -81,6 +86,14 @@ class Files:
         with closing(self._io.BufferedReader(stream)) as reader:
             return reader.readLine() or ""
 
+    def first_lines(self, paths: Sequence[str]) -> list[str]:
+        """The ``first_line`` of each file, in order."""
+        threads = min(len(paths) // _FILES_PER_THREAD, _MAX_THREADS)
+        if threads < 2:
+            return list(map(self.first_line, paths))
+        with ThreadPoolExecutor(threads) as pool:
+            return list(pool.map(self.first_line, paths))
+
     def write_note(self, path: str, text: str = "") -> None:
         """Write a small file."""
         with closing(self._fs.create(self._path(path))) as stream:

@@ -70,11 +70,12 @@ class Delivery:
     def headers(self) -> dict[str, tuple[str, ...]]:
         """For the path of each piece, its column names as the tables spell them; none for an empty one."""
 
-        def names(path: str) -> tuple[str, ...]:
-            line = self._files.first_line(path).removeprefix("\N{BYTE ORDER MARK}")
-            return tuple(TABLE_SPELLINGS.get(name, name) for name in next(csv.reader([line])))
+        def names(line: str) -> tuple[str, ...]:
+            fields = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+            return tuple(TABLE_SPELLINGS.get(name, name) for name in fields)
 
-        return {piece.path: names(piece.path) for piece in self.pieces}
+        paths = [piece.path for piece in self.pieces]
+        return dict(zip(paths, map(names, self._files.first_lines(paths)), strict=True))
 
     @property
     def columns(self) -> list[str]:

@@ -12,7 +12,7 @@ from mixlake.plans.ingest.reconciliation import reconcile_load, reload_totals
 from mixlake.plans.ingest.snapshots import load_snapshot
 from mixlake.sources.dataset import read_table
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, TICKETS
-from mixlake.sources.landing import DeliveryError, LandingArea
+from mixlake.sources.landing import DeliveryError, LandingArea, read_delivery
 from mixlake.sources.tables import table_location
 from tests.rows import add_file, data_files, land, orders, values
 from tests.stops import MOMENTS, stopped
@@ -221,3 +221,14 @@ def test_misfits_get_their_line_number_even_in_a_file_that_many_tasks_read(spark
         (79, "start_time", "soon"),
         (79, "tamano_de_carga", "7,5"),
     ]
+
+
+def test_each_of_many_pieces_is_bound_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "counts.csv"
+    folder.mkdir()
+    (folder / "_SUCCESS").touch()
+    for piece in range(70):
+        text = f"code,units\n{piece},{piece + 100}\n" if piece % 3 else f"units,code\n{piece + 100},{piece}\n"
+        (folder / f"part-{piece}.csv").write_text(text)
+    rows = read_delivery(spark, str(folder), {"code": "int", "units": "int"})
+    assert sorted(values(rows, "code", "units")) == [(piece, piece + 100) for piece in range(70)]
