@@ -8,7 +8,8 @@ Candidates come from a multi-index: fingerprints are cut into blocks, and two wi
 radius's share of each other in at least one block. Each item is filed under all such values of each block.
 
 Windows start at every word, but one is fingerprinted only if it holds enough weight of the benchmark's shingles to
-reach the threshold with some item, which loses no match. All work on rows is DataFrame operations.
+reach the threshold with some item, which loses no match. Shingles pass a sieve of fixed size before they are looked up,
+so a benchmark too large to broadcast does not have them all shuffled. All work on rows is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 
-from mixlake.llm.tables import side_table
+from mixlake.llm.tables import side_table, sieved
 from mixlake.operators.frames import aggregate, derive, project
 from mixlake.session import materialize
 
@@ -133,7 +134,7 @@ def _promising_windows(docs: DataFrame, items: DataFrame, search: WindowSearch)
     spread = derive(_with_words(docs, "doc_id"), place=f"explode(sequence(0, {search.places} - 1))")
     hits = project(spread, "doc_id", "place", places=search.places, shingle=search.shingle_at("place"))
     covering = "sequence(greatest(place - size + 1, 0), least(place, greatest(places - size, 0)))"
-    windows = derive(hits.join(shares, "shingle"), start=f"explode({covering})")
+    windows = derive(sieved(hits, shares, "shingle").join(shares, "shingle"), start=f"explode({covering})")
     held = aggregate(windows, ["doc_id", "start", "size"], share="sum(share)")
     # The margin is for rounding in the sum.
     promising = held.where(f"share >= {search.similarity} - 1e-9")

@@ -1,14 +1,17 @@
-"""The tables of a corpus dataset, and the way to join a computed table to one that is too wide to shuffle lightly."""
+"""The tables of a corpus dataset, and ways to join a computed table to one that is too wide to shuffle lightly."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mixlake.operators.frames import aggregate
 from mixlake.operators.joins import broadcast_if_small
 from mixlake.sources.dataset import table_path
 
 BROADCAST_ROWS_SETTING = "spark.mixlake.maxBroadcastRows"
 _BROADCAST_ROWS = 500_000
+_SIEVE_SLOTS = 2**19
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +22,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def side_table(df: DataFrame) -> DataFrame:
     """``broadcast_if_small`` for tables of ids and hashes, with the session's limit on their rows."""
     return broadcast_if_small(df, int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))))
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key``, a 64-bit hash, is among those of ``wanted``, and few others, without a shuffle.
+
+    The sieve is a Bloom filter in which a key sets three bits of one 64-bit slot. The slots have a fixed number, so
+    it can be broadcast whatever ``wanted`` holds. With three million keys it lets about 2% of the other rows through.
+    """
+    slot = f"({key} & {_SIEVE_SLOTS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({key}, {at}) & 63))" for at in (46, 52, 58))
+    sieve = F.broadcast(aggregate(wanted, [f"{slot} AS _slot"], _bits=f"bit_or({bits})"))
+    return rows.join(sieve, F.expr(f"_slot = {slot} AND (_bits | {bits}) = _bits")).drop("_slot", "_bits")

@@ -8,7 +8,7 @@ import pytest
 
 from mixlake.llm import queries
 from mixlake.llm.decontamination import WindowSearch, drop_contaminated, find_benchmark_items
-from mixlake.llm.tables import BROADCAST_ROWS_SETTING, read_corpus_table
+from mixlake.llm.tables import BROADCAST_ROWS_SETTING, read_corpus_table, sieved
 from mixlake.operators.frames import local_frame
 from tests.comparing import rows_of
 from tests.llm.texts import documents, prose, table
@@ -80,6 +80,13 @@ def test_dropping_without_any_broadcast(spark, configure):
     assert sorted(rows_of(kept)) == rows_of(docs)[1:]
 
 
+def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(4_000_000).selectExpr("xxhash64(id) AS shingle", "id < 3000000 AS is_wanted")
+    passed = dict(rows_of(sieved(rows, rows.where("is_wanted"), "shingle").groupBy("is_wanted").count()))
+    assert passed[True] == 3_000_000
+    assert passed[False] < 0.025 * 1_000_000
+
+
 def test_an_empty_benchmark(spark):
     assert rows_of(find_benchmark_items(documents(spark, ["some text"]), table(spark, [], "item_id"))) == []
 
