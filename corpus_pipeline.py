@@ -16,7 +16,7 @@ from mixlake.llm.personal_data import fit_span_classifier, redact_personal_data
 from mixlake.llm.quality import drop_low_quality, fit_quality
 from mixlake.llm.queries import packing_plan
 from mixlake.llm.tables import read_corpus_table
-from mixlake.session import materialize, scratch_path
+from mixlake.session import LoopState
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), scratch_path(spark, name))
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A result is removed once the next is complete, so the folder never holds more than two of them.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), LoopState()
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
