@@ -1,6 +1,8 @@
 """The pipeline's stages each take effect, and leave clean documents alone."""
 
+import gc
 import zlib
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -8,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from mixlake.llm.queries import TOKENIZER_FILE
 from mixlake.llm.tokens import read_tokenizer
+from mixlake.session import shared_folder
 from tests.comparing import rows_of
 from tests.llm.texts import prose, table
 
@@ -34,6 +37,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32"))) == expected
 
 
+def test_only_the_last_result_and_the_input_stay(spark, tmp_path, monkeypatch):
+    write_dataset(spark, tmp_path, [(1, "text")], "item")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, folder: docs)] * 3)
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    gc.collect()
+    assert len(set(shared.iterdir()) - before) == 1
+    assert rows_of(result) == rows_of(spark.read.parquet(f"{tmp_path}/documents.parquet")) != []
+
+
 def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, tmp_path):
     write_dataset(spark, tmp_path, [], prose(30, 0))
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
