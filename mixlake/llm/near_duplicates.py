@@ -8,8 +8,8 @@ are grown to reach the wanted recall.
 Only components are wanted, so documents already known to be connected are never compared again:
 
 1. Equal sets are represented by one document.
-2. Each document is checked against the one that heads most of its nodes, which joins up a crowd of near copies with
-   one comparison per member.
+2. Each document is checked against the one that heads most of its nodes, a few such documents at a time, which joins
+   up a crowd of near copies with work in proportion to its size.
 3. A node is small if few of its documents are outside its largest component. It is cut into tiles of bounded size,
    whose signatures are compared in full; what comes near the threshold is then checked on the whole sets.
 """
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlake.llm.chunks import mix, offsets_of, use_small_batches
+from mixlake.llm.chunks import mix, offsets_of, run_heads, use_small_batches
 from mixlake.llm.components import connected_components, least_members
 from mixlake.llm.shingles import SIGNATURE_TOKENS, intersection_sizes, shingle_sets, signature, signature_matrix
 from mixlake.llm.tables import side_table
@@ -46,7 +46,8 @@ class ChosenPath:
     right at that threshold shares a node after the first ``levels``; more similar pairs are missed far less often.
     Nodes are measured after every so many levels. A block holds about ``block_documents``, or fewer if they have more
     than ``block_shingles`` together, and a node is small if those outside its largest component fill at most
-    ``leaf_blocks``. One that is still large after ``max_descents`` is compared in full, block by block.
+    ``leaf_blocks``. One that is still large after ``max_descents`` is compared in full, block by block. A head is
+    checked against up to ``cell_documents`` at a time, or fewer if they have more than ``cell_shingles`` together.
     """
 
     shingle_words: int = 5
@@ -57,6 +58,8 @@ class ChosenPath:
     block_shingles: int = 2**19
     leaf_blocks: int = 4
     max_descents: int = 8
+    cell_documents: int = 32
+    cell_shingles: int = 2**15
 
     @property
     def trees(self) -> int:
@@ -90,14 +93,14 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
     firsts = {name: f"min({name})" for name in ("doc_id", "n_shingles", "signature")}
     sets = materialize(aggregate(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), ["digest"], **firsts))
 
-    nodes = _descend(derive(sets, node="0L"), join.trees, join.levels).select("node", "doc_id")
+    nodes = _descend(derive(sets, node="0L"), join.trees, join.levels).select("node", "doc_id", "n_shingles")
     heads = aggregate(nodes, ["node"], head="min(doc_id)", last="max(doc_id)").where("head < last").drop("last")
     nodes = materialize(lookup(nodes, side_table(heads), ["node"], "inner"))
     suspects = materialize(texts.join(side_table(nodes.select("doc_id").distinct()), "doc_id", "left_semi"))
 
-    known = connected_components(_confirmed_links(_with_usual_head(nodes), suspects, join))
-    cells = _close_cells(_leaf_tiles(nodes.drop("head"), materialize(_with_component(sets, known)), join), join)
-    linked = connected_components(known.union(_confirmed_links(cells, suspects, join)))
+    known = connected_components(_confirmed_links(head_cells(_with_usual_head(nodes), join), suspects, join))
+    tiles = _leaf_tiles(nodes.select("node", "doc_id"), materialize(_with_component(sets, known)), join)
+    linked = connected_components(known.union(_confirmed_links(_close_cells(tiles, join), suspects, join)))
 
     placed = lookup(sketches, _with_component(sets, linked).select("digest", "component"), ["digest"])
     component = "if(doc_id IS NULL, NULL, coalesce(component, doc_id))"
@@ -147,10 +150,28 @@ def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_usual_head(nodes: DataFrame) -> DataFrame:
-    """A ``cell`` of each document and the other that heads most of its nodes, unless they met only once."""
-    meetings = aggregate(nodes.where("doc_id != head"), ["doc_id", "head"], times="count(*)").where("times > 1")
-    usual = aggregate(meetings, ["doc_id"], head="min(struct(-times, head)).head")
-    return project(usual, cell="array(head, doc_id)")
+    """Each document with the other that is the ``head`` of most of its nodes, unless they met only once."""
+    meetings = aggregate(nodes.where("doc_id != head"), ["doc_id", "n_shingles", "head"], times="count(*)")
+    return aggregate(meetings.where("times > 1"), ["doc_id", "n_shingles"], head="min(struct(-times, head)).head")
+
+
+def head_cells(followers: DataFrame, join: ChosenPath) -> DataFrame:
+    """Put each of ``followers`` (``doc_id``, ``n_shingles``, ``head``) in one ``cell``: its head, then a few followers.
+
+    Cells are filled within partitions, so a crowd is never brought together, and its head's text is later copied
+    once per cell instead of once per follower.
+    """
+    room, least_load = join.cell_shingles, math.ceil(join.cell_shingles / join.cell_documents)
+
+    def fill(batches: Batches) -> Batches:
+        for batch in batches:
+            ids, sizes, heads = (batch[name].to_numpy() for name in ("doc_id", "n_shingles", "head"))
+            filled = offsets_of(np.maximum(sizes, least_load))[:-1] // room
+            firsts = np.flatnonzero(run_heads(heads) | run_heads(filled))
+            bounds = offsets_of(np.diff(firsts, append=len(ids)) + 1)
+            yield pa.record_batch([pa.ListArray.from_arrays(bounds, np.insert(ids, firsts, heads[firsts]))], ["cell"])
+
+    return followers.sortWithinPartitions("head", "doc_id").mapInArrow(fill, "cell array<bigint>")
 
 
 def _leaf_tiles(nodes: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:

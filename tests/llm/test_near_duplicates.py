@@ -5,7 +5,7 @@ from itertools import combinations
 
 from mixlake.llm import queries
 from mixlake.llm.components import connected_components
-from mixlake.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicate_groups
+from mixlake.llm.near_duplicates import ChosenPath, drop_near_duplicates, head_cells, near_duplicate_groups
 from mixlake.llm.tables import BROADCAST_ROWS_SETTING
 from mixlake.operators.frames import local_frame
 from mixlake.statements import statement
@@ -61,6 +61,18 @@ def test_dropping_keeps_one_row_of_each_group_and_rows_without_an_id(spark):
     assert sorted(row[0] or 0 for row in rows_of(kept)) == [0, 3, 4, 5, 7]
 
 
+def test_a_crowd_shares_few_small_cells_with_its_head_and_long_texts_share_none(spark):
+    join = ChosenPath()
+    crowd = [(doc_id, 100, 0) for doc_id in range(10, 3010)]
+    rows = [*crowd, *((doc_id, 2 * join.cell_shingles, 1) for doc_id in range(4000, 4020)), (5000, 7, 2)]
+    followers = local_frame(spark, rows, "doc_id bigint, n_shingles bigint, head bigint").repartition(4, "doc_id")
+    cells = [row.cell for row in head_cells(followers, join).collect()]
+    assert sorted((doc_id, head) for head, *own in cells for doc_id in own) == [(row[0], row[2]) for row in rows]
+    assert max(map(len, cells)) == 1 + join.cell_documents
+    assert sum(cell[0] == 0 for cell in cells) <= len(crowd) / join.cell_documents + 4
+    assert {len(cell) for cell in cells if cell[0] == 1} == {2}
+
+
 def test_more_recall_takes_more_trees():
     assert ChosenPath(recall=0.9).trees < ChosenPath().trees < ChosenPath(percent=60).trees
 
