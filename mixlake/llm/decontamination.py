@@ -29,6 +29,9 @@ FINGERPRINT_BITS = 64
 # The weight of a shingle that at most one item has. It falls by one whenever their number doubles.
 _FULL_WEIGHT = 8
 
+# Windows are cut this many starts at a time, one for each bit of a long.
+_STRETCH = 64
+
 _WORDS = r"regexp_extract_all(lower(text), '[a-z\\p{L}\\p{N}\\p{M}]++', 0)"
 
 
@@ -50,10 +53,14 @@ class WindowSearch:
         """How many shingles ``words`` has."""
         return f"greatest(size(words) - {self.shingle_words - 1}, 1)"
 
-    def shingles(self, start: str, size: str) -> str:
-        """The distinct shingles of ``words`` from ``start`` on, ``size`` places or up to its end."""
+    def shingles_in_order(self, start: str, size: str) -> str:
+        """The shingle at each place of ``words`` from ``start`` on, ``size`` places or up to its end."""
         places = f"sequence({start}, least({start} + {size}, {self.places}) - 1)"
-        return f"array_distinct(transform({places}, place -> {self.shingle_at('place')}))"
+        return f"transform({places}, place -> {self.shingle_at('place')})"
+
+    def shingles(self, start: str, size: str) -> str:
+        """The distinct ones of ``shingles_in_order``."""
+        return f"array_distinct({self.shingles_in_order(start, size)})"
 
     def block_keys(self, flips: int) -> str:
         """A number for each block of ``fingerprint`` and each value of that block with up to ``flips`` bits changed."""
@@ -137,8 +144,25 @@ def _promising_windows(docs: DataFrame, items: DataFrame, search: WindowSearch)
     windows = derive(sieved(hits, shares, "shingle").join(shares, "shingle"), start=f"explode({covering})")
     held = aggregate(windows, ["doc_id", "start", "size"], share="sum(share)")
     # The margin is for rounding in the sum.
-    promising = held.where(f"share >= {search.similarity} - 1e-9")
-    wanted = side_table(aggregate(promising, ["doc_id"], windows="collect_list(struct(start, size))"))
-    texts = _with_words(docs.select("doc_id", "text").join(wanted, "doc_id"), "doc_id", "windows")
-    cut = project(texts, "doc_id", "words", "inline_outer(windows)")
-    return project(cut, "doc_id", "start", "size", shingles=search.shingles("start", "size")).distinct()
+    return _cut_windows(docs, held.where(f"share >= {search.similarity} - 1e-9"), search)
+
+
+def _cut_windows(docs: DataFrame, windows: DataFrame, search: WindowSearch) -> DataFrame:
+    """The ``shingles`` of the ``windows`` (``doc_id``, ``start``, ``size``).
+
+    A text is cut into short stretches first, and each window out of its stretch. A text that repeats a passage has a
+    window at every word, so giving each window the whole text would take memory in the square of its length.
+    """
+    keys = ["doc_id", "size", f"start - start % {_STRETCH} AS origin"]
+    stretches = aggregate(windows, keys, starts=f"bit_or(shiftleft(1L, start % {_STRETCH}))")
+    wanted = side_table(aggregate(stretches, ["doc_id"], stretches="collect_list(struct(size, origin, starts))"))
+    texts = _with_words(docs.select("doc_id", "text").join(wanted, "doc_id"), "doc_id", "stretches")
+
+    # Texts that share an id share their stretches, which may then lie beyond the end of one.
+    inside = f"filter(stretches, own -> own.origin < {search.places})"
+    hashes = search.shingles_in_order("own.origin", f"own.size + {_STRETCH - 1}")
+    stretch = f"struct(own.size AS size, own.origin AS origin, own.starts AS starts, {hashes} AS hashes)"
+    pieces = project(texts, "doc_id", f"inline(transform({inside}, own -> {stretch}))")
+    cut = derive(pieces, step=f"explode(sequence(0, {_STRETCH - 1}))").where("getbit(starts, step) = 1")
+    shingles = "array_distinct(slice(hashes, step + 1, size))"
+    return project(cut, "doc_id", start="origin + step", size="size", shingles=shingles).distinct()

@@ -37,6 +37,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32"))) == expected
 
 
+def test_a_long_text_that_repeats_a_benchmark_item_is_dropped(spark, tmp_path):
+    item = prose(30, 1000)
+    # The first text is made up to match at each of its 45,000 words.
+    write_dataset(spark, tmp_path, [(1, " ".join([item] * 1500)), (2, prose(60, 2))], item)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).select("doc_id")) == [(2,)]
+
+
 def test_only_the_last_result_and_the_input_stay(spark, tmp_path, monkeypatch):
     write_dataset(spark, tmp_path, [(1, "text")], "item")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, folder: docs)] * 3)
