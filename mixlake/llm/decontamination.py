@@ -62,14 +62,31 @@ class WindowSearch:
         """The distinct ones of ``shingles_in_order``."""
         return f"array_distinct({self.shingles_in_order(start, size)})"
 
+    @property
+    def flips(self) -> int:
+        """A block's share of the radius."""
+        return self.radius // self.blocks
+
+    @property
+    def block_bits(self) -> list[tuple[int, int]]:
+        """The first bit of each block, and the one after its last."""
+        return list(pairwise(FINGERPRINT_BITS * block // self.blocks for block in range(self.blocks + 1)))
+
+    def first_near_block(self, difference: str) -> str:
+        """The first block in which two fingerprints meet, from the bits of their ``difference``."""
+        cases = (
+            f"WHEN bit_count({_bits(difference, low, high)}) <= {self.flips} THEN {block}"
+            for block, (low, high) in enumerate(self.block_bits)
+        )
+        return f"CASE {' '.join(cases)} END"
+
     def block_keys(self, flips: int) -> str:
         """A number for each block of ``fingerprint`` and each value of that block with up to ``flips`` bits changed."""
         keys = []
-        bounds = [FINGERPRINT_BITS * block // self.blocks for block in range(self.blocks + 1)]
-        for block, (low, high) in enumerate(pairwise(bounds)):
+        for block, (low, high) in enumerate(self.block_bits):
             changes = (combinations(range(high - low), count) for count in range(flips + 1))
             masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for own in changes for bits in own)
-            value = f"(shiftrightunsigned(fingerprint, {low}) & {(1 << high - low) - 1})"
+            value = _bits("fingerprint", low, high)
             keys.append(f"transform(array({masks}), mask -> ({value} ^ mask) * {self.blocks} + {block})")
         return f"concat({', '.join(keys)})"
 
@@ -88,12 +105,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: WindowSe
     items = side_table(_fingerprinted(asked, ["item_id", "size"], weights, by_weight=True))
     windows = _fingerprinted(_promising_windows(docs, items, search), ["doc_id", "start", "size"], weights)
 
-    flips = search.radius // search.blocks
-    index = project(items, "size", item_fingerprint="fingerprint", key=f"explode({search.block_keys(flips)})")
+    index = project(items, "size", item_fingerprint="fingerprint", key=f"explode({search.block_keys(search.flips)})")
     probed = derive(windows, key=f"explode({search.block_keys(0)})").join(side_table(index.distinct()), ["size", "key"])
     near = derive(probed, hamming="bit_count(fingerprint ^ item_fingerprint)").where(f"hamming <= {search.radius}")
     filed = project(items, "item_id", "size", "by_weight", item_fingerprint="fingerprint", item_weight="weight")
-    pairs = near.drop("key").distinct().join(filed, ["size", "item_fingerprint"])
+    # A pair may meet in several blocks. Taking the first keeps it once, without a table of the pairs seen.
+    once = near.where(f"key % {search.blocks} = {search.first_near_block('fingerprint ^ item_fingerprint')}")
+    pairs = once.join(filed, ["size", "item_fingerprint"])
 
     shared = "aggregate(by_weight, 0L, (sum, own) -> sum + own.weight * size(array_intersect(own.shingles, shingles)))"
     verified = derive(derive(pairs, shared=shared), similarity="shared / (weight + item_weight - shared)")
@@ -108,10 +126,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: WindowSearc
     return docs.join(side_table(contaminated), "doc_id", "left_anti").to(docs.schema)
 
 
+def _bits(number: str, low: int, high: int) -> str:
+    return f"(shiftrightunsigned({number}, {low}) & {(1 << high - low) - 1})"
+
+
 def _with_words(rows: DataFrame, key: str, *kept: str) -> DataFrame:
     return project(rows.where(f"{key} IS NOT NULL AND text IS NOT NULL"), key, *kept, words=_WORDS)
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with its documents' texts. If it is too large to broadcast, hardly any other text is shuffled."""
+    hashed = {"id_hash": "xxhash64(doc_id)"}
+    likely = sieved(project(docs, "doc_id", "text", **hashed), project(wanted, **hashed), "id_hash")
+    return likely.drop("id_hash").join(wanted, "doc_id")
+
+
 def _weights(items: DataFrame) -> DataFrame:
     weight = f"greatest({_FULL_WEIGHT + 1} - length(bin(count(*))), 1)"
     return aggregate(project(items, shingle="explode(shingles)"), ["shingle"], shingle_weight=weight)
@@ -156,7 +185,7 @@ def _cut_windows(docs: DataFrame, windows: DataFrame, search: WindowSearch) -> D
     keys = ["doc_id", "size", f"start - start % {_STRETCH} AS origin"]
     stretches = aggregate(windows, keys, starts=f"bit_or(shiftleft(1L, start % {_STRETCH}))")
     wanted = side_table(aggregate(stretches, ["doc_id"], stretches="collect_list(struct(size, origin, starts))"))
-    texts = _with_words(docs.select("doc_id", "text").join(wanted, "doc_id"), "doc_id", "stretches")
+    texts = _with_words(_texts_of(docs, wanted), "doc_id", "stretches")
 
     # Texts that share an id share their stretches, which may then lie beyond the end of one.
     inside = f"filter(stretches, own -> own.origin < {search.places})"

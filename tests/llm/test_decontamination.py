@@ -12,6 +12,7 @@ from mixlake.llm.tables import BROADCAST_ROWS_SETTING, read_corpus_table, sieved
 from mixlake.operators.frames import local_frame
 from tests.comparing import rows_of
 from tests.llm.texts import documents, prose, table
+from tests.shuffles import shuffles
 
 
 def shingles(text):
@@ -80,6 +81,22 @@ def test_dropping_without_any_broadcast(spark, configure):
     assert sorted(rows_of(kept)) == rows_of(docs)[1:]
 
 
+def test_an_item_is_found_wherever_it_starts(spark):
+    item, starts = prose(20, 1), range(135)
+    docs = documents(spark, [f"{prose(start, 2)} {item} {prose(start % 3, 3)}" for start in starts])
+    shorter_namesake = table(spark, [(134, prose(8, 4))])
+    found = find_benchmark_items(docs.union(shorter_namesake), table(spark, [(7, item)], "item_id"))
+    assert sorted(rows_of(found)) == [(start, 7, 1.0, start, 0) for start in starts]
+
+
+def test_clean_texts_are_not_shuffled_when_nothing_is_broadcast(spark, configure):
+    configure({BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    item = prose(20, 1000)
+    docs = documents(spark, [item, *(prose(30, seed) for seed in range(200))])
+    found = find_benchmark_items(docs, table(spark, [(7, item)], "item_id"))
+    assert [rows for columns, rows in shuffles(found) if "text" in columns] == [1]
+
+
 def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
     rows = spark.range(4_000_000).selectExpr("xxhash64(id) AS shingle", "id < 3000000 AS is_wanted")
     passed = dict(rows_of(sieved(rows, rows.where("is_wanted"), "shingle").groupBy("is_wanted").count()))
