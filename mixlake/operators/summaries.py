@@ -71,16 +71,27 @@ def summarize_small_groups(
     way. That count may go by ``sized_by``, a part of the keys.
     """
     ordinary, hot = split_hot(df, sized_by or keys)
-    summary = aggregate(
-        ordinary,
+    summary = summarize_at_once(ordinary, keys, measures, distinct, lists)
+    if hot is None:
+        return summary
+    return summary.unionByName(summarize(materialize(hot), keys, measures, distinct, lists))
+
+
+def summarize_at_once(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    distinct: Mapping[str, str],
+    lists: Mapping[str, ValueList],
+) -> DataFrame:
+    """The same as ``summarize`` in a single aggregate, for groups that are known to be small."""
+    return aggregate(
+        df,
         keys,
         **measures,
         **{name: f"bigint(size(collect_set({column})))" for name, column in distinct.items()},
         **{name: spec.of(f"string({spec.column})") for name, spec in lists.items()},
     )
-    if hot is None:
-        return summary
-    return summary.unionByName(summarize(materialize(hot), keys, measures, distinct, lists))
 
 
 def _value_lists(keyed: DataFrame, lists: Mapping[str, ValueList]) -> DataFrame:

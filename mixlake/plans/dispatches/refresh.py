@@ -38,8 +38,10 @@ def refresh_silver(
     Dates that are already stored keep the ``grace_minutes`` they were judged by until a ``full_refresh``.
     """
     run_ts = run_time(run_ts)
+    # Trips are made ticket by ticket, so those of a stored table stay together by file date.
+    clustered = [] if tickets.versions is None else [products.DISPATCH_CYCLE]
     jobs = (
-        partial(refresh, lake, product, tickets, "file_date", build, run_ts, full_refresh)
+        partial(refresh, lake, product, tickets, "file_date", build, run_ts, full_refresh, product in clustered)
         for product, build in by_file_date(grace_minutes)
     )
     return set().union(*run_together(lake.spark, *jobs))

@@ -12,12 +12,13 @@ from mixlake.functions.geo import LIMA, City, box_area_and_diagonal
 from mixlake.functions.numbers import denoised, mean, percent, rounded, zero_unless_positive
 from mixlake.operators.frames import aggregate, derive, require
 from mixlake.operators.ranking import Ranking, with_positions
-from mixlake.operators.skew import Groups, GroupStep, with_group_columns
-from mixlake.operators.summaries import ValueList, summarize_small_groups
+from mixlake.operators.skew import Groups, GroupStep, split_around_hot, with_group_columns
+from mixlake.operators.summaries import ValueList, summarize_at_once, summarize_small_groups
 from mixlake.operators.windows import with_group_totals, with_running_sums
 from mixlake.plans.dispatches.trips import cycle_efficiency
 from mixlake.plans.orders import classes
 from mixlake.plans.orders.products import DAY_KEYS, DAY_LOCATION_COLUMNS, DAY_STANDING_COLUMNS, ORDERS_DAILY
+from mixlake.session import materialize
 
 # The daily mean of each leg, and the order system's figure that it is taken from.
 _LEG_MEANS = {
@@ -50,7 +51,17 @@ _EDGES = {
 }
 _AREA, _DIAGONAL = box_area_and_diagonal(*_EDGES.values())
 
+# All that a daily row takes from its order lines.
+_LINE_COLUMNS = sorted(
+    {*DAY_KEYS, "order_qty", "delv_qty", "frecuencia", "obra_latitud", "obra_longitud"}
+    | {*_LEG_MEANS.values(), *_DISTINCT_COUNTS.values(), *(spec.column for spec in _LISTS.values())}
+)
+
 _CUSTOMER_AND_DAY = ("cust_code", "fecha_pedido")
+_ZONE_MONTH = ("mes_pedido", "zona_geografica_obra")
+_CUSTOMER_IN_ZONE_MONTH = ("cust_code", *_ZONE_MONTH)
+_ZONE_DAY = ("fecha_pedido", "zona_geografica_obra")
+_IN_TIME = ("fecha_pedido", *DAY_KEYS)
 _STANDING_INPUTS = (*DAY_KEYS, "mes_pedido", "total_pedidos_dia", "volumen_pedido_dia")
 
 
@@ -105,20 +116,24 @@ def daily_measures(orders: DataFrame, city: City = LIMA, variety: bool = True) -
     Select what you need: Spark drops the work behind the other columns. Without ``variety`` there are no
     distinct counts and lists, which are the only columns for which hot groups have to be looked for.
     """
-    return ORDERS_DAILY.shape_part(_classified(_rated_days(orders, city, variety)))
+    return ORDERS_DAILY.shape_part(_classified(_rated_days(_order_lines(orders, city), variety)))
 
 
-def _rated_days(orders: DataFrame, city: City, variety: bool) -> DataFrame:
-    legs = {leg: f"coalesce(double({leg}), 0)" for leg in _LEG_MEANS.values()}
-    lines = derive(_dated_lines(orders, city).fillna(0, ["order_qty", "delv_qty"]), **legs)
+def _rated_days(lines: DataFrame, variety: bool) -> DataFrame:
     if not variety:
         return _with_rates(aggregate(lines, DAY_KEYS, **_MEASURES))
     days = summarize_small_groups(lines, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS, _CUSTOMER_AND_DAY)
-    return derive(_with_rates(days), diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
+    return _with_diversity(_with_rates(days))
+
+
+def _order_lines(orders: DataFrame, city: City) -> DataFrame:
+    placed = with_place(require(orders, "cust_code", "order_date"), city).fillna(0, ["order_qty", "delv_qty"])
+    legs = {leg: f"coalesce(double({leg}), 0)" for leg in _LEG_MEANS.values()}
+    return derive(placed, **legs, fecha_pedido="date(order_date)", mes_pedido=midnight(month_of("order_date")))
 
 
-def _dated_lines(orders: DataFrame, city: City) -> DataFrame:
-    return derive(with_place(require(orders, "cust_code", "order_date"), city), fecha_pedido="date(order_date)")
+def _with_diversity(days: DataFrame) -> DataFrame:
+    return derive(days, diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
 
 
 def _with_rates(days: DataFrame) -> DataFrame:
@@ -171,7 +186,7 @@ def _classified(days: DataFrame) -> DataFrame:
 
 def _month_to_date(days: DataFrame, groups: Groups) -> DataFrame:
     sums = {"pedidos_acumulados_mes_zona": "total_pedidos_dia", "volumen_acumulado_mes_zona": "volumen_pedido_dia"}
-    return with_running_sums(days, groups, ["fecha_pedido", *DAY_KEYS], **sums)
+    return with_running_sums(days, groups, _IN_TIME, **sums)
 
 
 def _zone_position(days: DataFrame, groups: Groups) -> DataFrame:
@@ -184,19 +199,41 @@ def _with_zone_standing(days: DataFrame) -> DataFrame:
     """Add the customer's month-to-date totals in the zone, and the row's position and share there that day."""
     return with_group_columns(
         days,
-        GroupStep(["cust_code", "mes_pedido", "zona_geografica_obra"], _STANDING_INPUTS, _month_to_date),
-        GroupStep(["fecha_pedido", "zona_geografica_obra"], _STANDING_INPUTS, _zone_position),
+        GroupStep(_CUSTOMER_IN_ZONE_MONTH, _STANDING_INPUTS, _month_to_date),
+        GroupStep(_ZONE_DAY, _STANDING_INPUTS, _zone_position),
     )
 
 
+def _days_of_small_groups(lines: DataFrame) -> DataFrame:
+    """The rated days with their zone standing, by shuffling only the lines, which are far narrower.
+
+    The lines of a daily row tie in time, so each of them gets that row's month-to-date totals.
+    """
+    so_far = f"OVER ({Groups(_CUSTOMER_IN_ZONE_MONTH).window(_IN_TIME)} RANGE UNBOUNDED PRECEDING)"
+    totals = {"pedidos_acumulados_mes_zona": "count(*)", "volumen_acumulado_mes_zona": "sum(order_qty)"}
+    running = derive(lines, **{name: f"{call} {so_far}" for name, call in totals.items()})
+    measures = _MEASURES | {name: f"max({name})" for name in totals}
+    days = summarize_at_once(running.repartitionByRange(*_ZONE_DAY), list(DAY_KEYS), measures, _DISTINCT_COUNTS, _LISTS)
+    return _with_diversity(_with_rates(_zone_position(days, Groups(_ZONE_DAY, are_small=True))))
+
+
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:
-    """The full daily table. Its long labels are added last, so that they pass through no shuffle."""
-    return ORDERS_DAILY.shape(_classified(_with_zone_standing(_rated_days(orders, city, variety=True))))
+    """The full daily table, with each month's rows together, so that it can be stored by month as it is.
+
+    Only the months of a zone in which a customer or a day is hot take the long way. The long labels are added last,
+    so that they pass through no shuffle.
+    """
+    ordinary, crowded = split_around_hot(_order_lines(orders, city), _ZONE_MONTH, ["cust_code"], ["fecha_pedido"])
+    days = _days_of_small_groups(ordinary)
+    if crowded is not None:
+        others = _with_zone_standing(_rated_days(materialize(crowded.select(*_LINE_COLUMNS)), variety=True))
+        days = days.unionByName(others.hint("rebalance", "mes_pedido"))
+    return ORDERS_DAILY.shape(_classified(days))
 
 
 def zone_standing(orders: DataFrame, city: City = LIMA) -> DataFrame:
     """Of the daily table, only each customer's month-to-date totals in a zone, and its position and share there."""
-    days = _rated_days(orders, city, variety=False).select(*_STANDING_INPUTS)
+    days = _rated_days(_order_lines(orders, city), variety=False).select(*_STANDING_INPUTS)
     return ORDERS_DAILY.shape(_with_zone_standing(days), DAY_KEYS | DAY_STANDING_COLUMNS)
 
 

@@ -19,7 +19,8 @@ def refresh_orders_daily(
 
     Its running totals and positions span files, but never two months.
     """
-    return refresh(lake, ORDERS_DAILY, orders, month_of("order_date"), orders_daily, run_ts, full_refresh)
+    month = month_of("order_date")
+    return refresh(lake, ORDERS_DAILY, orders, month, orders_daily, run_ts, full_refresh, is_clustered=True)
 
 
 def refresh_orders_monthly(lake: Lake, run_ts: datetime | None = None, full_refresh: bool = False) -> set[date]:

@@ -53,15 +53,22 @@ def refresh(
     build: Callable[[DataFrame], DataFrame],
     run_ts: datetime | None = None,
     full_refresh: bool = False,
+    is_clustered: bool = False,
 ) -> set[date]:
     """Make the stored ``product`` equal to ``build`` over all of ``source``. Returns the partitions it rewrote.
 
     ``part`` gives the partition of the product that a source row goes into. The table is marked with the versions it
     reflects and the parts that each fed. Source partitions that are new, rewritten or gone differ from that mark, and
     only their parts are computed and written; if there are none, no row is read. ``full_refresh`` drops the table
-    first, which is how a changed ``build`` reaches all history.
+    first, which is how a changed ``build`` reaches all history. ``is_clustered`` says that ``build`` leaves each
+    partition's rows together, so that they are written without a further shuffle.
     """
     table = PartitionedTable(lake.spark, lake.table(product), product.partition.column)
+
+    def store(rows: DataFrame) -> set[str | None]:
+        built = product.stamped(build(rows), run_ts)
+        return table.replace(built if is_clustered else table.clustered(built))
+
     mark = (None if full_refresh or source.versions is None else table.recover()) or {}
     reflected, fed_before = mark.get("versions", {}), mark.get("parts", {})
     if reflected or (table.is_blank and not full_refresh):
@@ -69,7 +76,7 @@ def refresh(
     else:
         table.recreate(product.schema, product.comment)
     if source.versions is None:
-        return _dates(table.replace(table.clustered(product.stamped(build(source.rows), run_ts))))
+        return _dates(store(source.rows))
 
     changed = {partition for partition, _ in source.versions.items() ^ reflected.items()}
     fed = {partition: fed_before[partition] for partition in source.versions.keys() - changed}
@@ -79,7 +86,7 @@ def refresh(
         table.set_mark({"versions": reflected | dict.fromkeys(changed, "rewriting"), "parts": fed_before | affected})
         needed = [partition for partition, parts in fed.items() if stale.intersection(parts)]
         rows = source.rows.where(one_of(source.column, _dates(needed))).where(one_of(part, _dates(stale)))
-        written = table.replace(table.clustered(product.stamped(build(rows), run_ts)))
+        written = store(rows)
         table.clear(_dates(stale.intersection(set().union(*fed_before.values())) - written))
     if changed:
         table.set_mark({"versions": dict(source.versions), "parts": fed})

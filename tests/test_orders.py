@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from mixlake.operators.frames import derive, local_frame
+from mixlake.operators.skew import GROUP_LIMIT_SETTING
 from mixlake.plans.orders import cohorts, current, daily, monthly
 from mixlake.plans.orders.products import MONTH_KEYS, ORDERS_DAILY, ORDERS_MONTHLY, WATCHED_CLASSES, WATCHED_FIGURES
 from mixlake.plans.orders.refresh import refresh_orders_daily, refresh_orders_monthly
 from mixlake.plans.orders.restatements import demand_restatements
 from mixlake.sources.feeds import ORDERS
 from tests.rows import data_files, orders, store_bronze, values
+from tests.shuffles import shuffles
 
 
 def day_of(spark, *rows):
@@ -163,3 +165,42 @@ def test_current_orders_do_not_depend_on_the_order_or_repeats_of_files(spark, la
         (1, None, date(2024, 1, 8), 3),
         (2, 100, date(2024, 3, 11), 1),
     ]
+
+
+def test_only_order_lines_are_shuffled_for_the_daily_table(spark):
+    taken = shuffles(daily.orders_daily(orders(spark, {}, {}, {"cust_code": "C2"})))
+    assert ["order_qty" in columns for columns, _ in taken] == [True, True]
+
+
+@pytest.mark.parametrize("group_limit", [1, 3, 100])
+def test_zone_standing_is_the_same_whichever_zones_are_crowded(spark, configure, group_limit):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    lines = [
+        ("A", 4, 11, -12.0, 5),
+        ("A", 4, 11, -12.0, 5),
+        ("A", 4, 18, -12.0, None),
+        ("A", 5, 11, -12.0, 7),
+        ("B", 4, 11, -12.0, 30),
+        ("C", 4, 11, None, 1),
+        ("C", 4, 11, None, 2),
+    ]
+    rows = (
+        {
+            "cust_code": customer,
+            "order_date": f"2024-03-0{day}",
+            "file_date": f"2024-03-{filed}",
+            "obra_latitud": latitude,
+            "obra_longitud": -77.0,
+            "order_qty": quantity,
+        }
+        for customer, day, filed, latitude, quantity in lines
+    )
+    so_far = ("pedidos_acumulados_mes_zona", "volumen_acumulado_mes_zona")
+    position = ("ranking_cliente_dia_zona", "participacion_cliente_zona_dia_pct")
+    assert values(daily.orders_daily(orders(spark, *rows)), "cust_code", *so_far, *position) == [
+        ("A", 2, 10, 2, 25),
+        ("A", 3, 10, 3, 0),
+        ("A", 4, 17, 1, 100),
+        ("B", 1, 30, 1, 75),
+        ("C", 2, 3, 1, 100),
+    ]

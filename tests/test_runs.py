@@ -6,11 +6,13 @@ import pytest
 
 from mixlake.cli import main
 from mixlake.plans.customers.products import CUSTOMER_HISTORY
-from mixlake.plans.dispatches.products import ORDER_OTIF
+from mixlake.plans.dispatches.products import DISPATCH_CYCLE, ORDER_OTIF
 from mixlake.plans.dispatches.refresh import refresh_silver
+from mixlake.plans.orders.products import ORDERS_DAILY
 from mixlake.plans.quality.contracts import ContractError
 from mixlake.plans.runs import domains, totals
 from mixlake.sources.feeds import CUSTOMERS, INVENTORY, ORDERS, SALE_LINES, SALES, TICKETS
+from mixlake.sources.tables import PartitionedTable
 from mixlake.streaming.deliveries import order_progress
 from tests.rows import add_file, data_files, land, orders, store_bronze, tickets, values
 from tests.stops import stopped
@@ -166,3 +168,21 @@ def test_commands_work_on_a_dataset(spark, lake, landing, tmp_path, command):
     assert command("query plant_recent --data DATA --as-of 2024-03-12").count() == 1
     with pytest.raises(SystemExit, match="does not depend on a report date"):
         command("query otif_summary --data DATA --as-of 2024-03-12")
+
+
+def test_a_rebuild_stores_its_largest_tables_in_few_files_without_gathering_them(lake, monkeypatch):
+    for feed in (ORDERS, TICKETS):
+        store_bronze(lake, feed, *({"cust_code": f"C{number}"} for number in range(20)))
+    gathered, clustered = [], PartitionedTable.clustered
+
+    def noted(table, rows):
+        gathered.append(table.name)
+        return clustered(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "clustered", noted)
+    domains.rebuild_silver(lake)
+    bronze = PartitionedTable(lake.spark, lake.bronze(TICKETS), "file_date")
+    for product, most_files in ((ORDERS_DAILY, 1), (DISPATCH_CYCLE, len(data_files(bronze.location)))):
+        assert lake.table(product) not in gathered
+        assert lake.read(product).count() == 20
+        assert len(data_files(lake.open(product).location)) <= most_files
