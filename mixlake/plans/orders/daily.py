@@ -121,9 +121,9 @@ def daily_measures(orders: DataFrame, city: City = LIMA, variety: bool = True) -
 
 def _rated_days(lines: DataFrame, variety: bool) -> DataFrame:
     if not variety:
-        return _with_rates(aggregate(lines, DAY_KEYS, **_MEASURES))
+        return _with_rates(_with_volume_rates(aggregate(lines, DAY_KEYS, **_MEASURES)))
     days = summarize_small_groups(lines, list(DAY_KEYS), _MEASURES, _DISTINCT_COUNTS, _LISTS, _CUSTOMER_AND_DAY)
-    return _with_diversity(_with_rates(days))
+    return _with_diversity(_with_rates(_with_volume_rates(days)))
 
 
 def _order_lines(orders: DataFrame, city: City) -> DataFrame:
@@ -136,18 +136,24 @@ def _with_diversity(days: DataFrame) -> DataFrame:
     return derive(days, diversidad_productos=classes.PRODUCT_DIVERSITY.of("productos_diferentes_dia"))
 
 
-def _with_rates(days: DataFrame) -> DataFrame:
+def _with_volume_rates(days: DataFrame) -> DataFrame:
     delivered = percent("volumen_entregado_dia", "volumen_pedido_dia", 2)
+    return derive(
+        days,
+        volumen_promedio_pedido=rounded("double(volumen_pedido_dia) / total_pedidos_dia", 2),
+        volumen_promedio_entregado=rounded("double(volumen_entregado_dia) / total_pedidos_dia", 2),
+        eficiencia_entrega_pct=zero_unless_positive("volumen_pedido_dia", delivered),
+    )
+
+
+def _with_rates(days: DataFrame) -> DataFrame:
     return derive(
         days,
         mes_pedido=midnight(month_of("fecha_pedido")),
         trimestre_pedido=midnight("trunc(fecha_pedido, 'quarter')"),
         ano_pedido="year(fecha_pedido)",
-        volumen_promedio_pedido=rounded("double(volumen_pedido_dia) / total_pedidos_dia", 2),
-        volumen_promedio_entregado=rounded("double(volumen_entregado_dia) / total_pedidos_dia", 2),
         cumplimiento_promedio_dia=rounded("fulfilment", 2),
         tasa_cumplimiento_completo_pct=percent("pedidos_cumplidos_completos", "total_pedidos_dia", 2),
-        eficiencia_entrega_pct=zero_unless_positive("volumen_pedido_dia", delivered),
         ciclo_total_promedio=rounded("cycle", 1),
         eficiencia_ciclo_promedio_pct=cycle_efficiency("pour", "cycle"),
         dispersion_latitud=rounded("latitude_spread", 6),
@@ -214,7 +220,8 @@ def _days_of_small_groups(lines: DataFrame) -> DataFrame:
     running = derive(lines, **{name: f"{call} {so_far}" for name, call in totals.items()})
     measures = _MEASURES | {name: f"max({name})" for name in totals}
     days = summarize_at_once(running.repartitionByRange(*_ZONE_DAY), list(DAY_KEYS), measures, _DISTINCT_COUNTS, _LISTS)
-    return _with_diversity(_with_rates(_zone_position(days, Groups(_ZONE_DAY, are_small=True))))
+    # With all derived columns on one side of the window, their code would be too long for the JVM to compile.
+    return _with_rates(_zone_position(_with_diversity(_with_volume_rates(days)), Groups(_ZONE_DAY, are_small=True)))
 
 
 def orders_daily(orders: DataFrame, city: City = LIMA) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from mixlake.functions.literals import one_of
-from mixlake.operators.frames import aggregate
+from mixlake.operators.frames import aggregate, project
 from mixlake.sources.lake import Lake, Product
 from mixlake.sources.tables import PartitionedTable
 
@@ -41,7 +41,8 @@ class Source:
         if part == self.column or not partitions:
             return {partition: [partition] for partition in partitions}
         rows = self.rows.where(one_of(self.column, _dates(partitions)))
-        found = dict(aggregate(rows, [f"string({self.column})"], parts=f"collect_set(string({part}))").collect())
+        pairs = project(rows, self.column, part=part).distinct()
+        found = dict(aggregate(pairs, [f"string({self.column})"], parts="collect_list(string(part))").collect())
         return {partition: found.get(partition, []) for partition in partitions}
 
 

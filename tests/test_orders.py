@@ -1,5 +1,6 @@
 """Hand-computed cases for the daily, monthly and current orders."""
 
+import re
 from datetime import date
 
 import pytest
@@ -204,3 +205,10 @@ def test_zone_standing_is_the_same_whichever_zones_are_crowded(spark, configure,
         ("B", 1, 30, 1, 75),
         ("C", 2, 3, 1, 100),
     ]
+
+
+def test_the_code_for_the_daily_table_is_short_enough_for_the_jvm_to_compile(lake, configure, capsys):
+    days = ORDERS_DAILY.stamped(daily.orders_daily(store_bronze(lake, ORDERS, {}).rows))
+    configure({"spark.sql.adaptive.enabled": False})
+    days.select("*").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
